@@ -1,6 +1,5 @@
 """Equipment, thermal type and transport mode from an ordered table of prefix rules."""
 
-import re
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -31,34 +30,25 @@ class Rule(NamedTuple):
 
 
 class LabelRules:
-    """Turns the rules into expressions, so that labelling needs neither a join nor a shuffle.
-
-    The prefixes of a kind form one regular expression, in rule order. Its first matching
-    alternative is the winning rule, so each value is cleaned and scanned only once.
-    """
+    """Turns the rules into expressions, so that labelling needs neither a join nor a shuffle."""
 
     def __init__(self, rules: Iterable[Rule]):
-        self._by_kind: dict[str, dict[str, Rule]] = {}
-        for rule in sorted(rules):
-            self._by_kind.setdefault(rule.kind, {}).setdefault(rule.prefix, rule)
+        self._rules = sorted(rules)
 
-    def _winning(self, kind: str, value: Column | str, field: str) -> Column:
-        rules = self._by_kind.get(kind)
-        if not rules:
-            return F.lit(None)
-        alternatives = "|".join(map(re.escape, rules))
-        prefix = F.regexp_extract(F.upper(trimmed(value)), rf"\A(?:{alternatives})", 0)
-        outcomes = [getattr(rule, field) for rule in rules.values()]
-        return F.try_element_at(F.map_from_arrays(F.lit(list(rules)), F.lit(outcomes)), prefix)
+    def _first_match(self, kind: str, name: str, field: str, default: str | None) -> Column:
+        text, choice = F.upper(trimmed(name)), F.when(F.lit(False), None)
+        for rule in self._rules:
+            if rule.kind == kind:
+                choice = choice.when(text.startswith(rule.prefix), getattr(rule, field))
+        return choice.otherwise(default)
 
-    def rule_id(self, kind: str, value: Column | str) -> Column:
-        """The first rule whose prefix starts the trimmed, upper-cased value; null if none does."""
-        return self._winning(kind, value, "rule_id").cast("bigint")
+    def rule_id(self, kind: str, name: str) -> Column:
+        """The first rule whose prefix starts the trimmed, upper-cased column; null if none does."""
+        return self._first_match(kind, name, "rule_id", None).cast("bigint")
 
-    def label(self, kind: str, value: Column | str) -> Column:
+    def label(self, kind: str, name: str) -> Column:
         """That rule's label; without a rule, ``Outros`` for equipment and empty for the rest."""
-        fallback = OTHER_EQUIPMENT if kind == "equipment" else ""
-        return F.coalesce(self._winning(kind, value, "label"), F.lit(fallback))
+        return self._first_match(kind, name, "label", OTHER_EQUIPMENT if kind == "equipment" else "")
 
     def stage_label(self, name: str) -> Column:
         """One of ``LABEL_INPUTS`` for a stage row. The sender's word on equipment comes first."""

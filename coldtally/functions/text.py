@@ -17,19 +17,30 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def trimmed(value: Column | str) -> Column:
-    """The text without leading and trailing white space of any kind."""
-    return F.btrim(value, F.lit(WHITE_SPACE))
+def _unless_tidy(name: str, cleaned: str) -> Column:
+    """Skip the trimming for text that starts and ends in visible ASCII, as nearly all does.
 
+    The test costs a seventh of trimming by a set of characters, and runs on every key of every row.
+    """
+    text = f"`{name}`"
+    tidy = " AND ".join(f"{end} >= '!' AND {end} <= '~'" for end in (text, f"substr({text}, -1, 1)"))
+    stripped = f"btrim({text}, '{WHITE_SPACE}')"
+    return F.expr(f"if({tidy}, {text}, {cleaned.format(stripped)})")
 
-def as_key(value: Column | str) -> Column:
+
+def trimmed(name: str) -> Column:
+    """The column's text without leading and trailing white space of any kind."""
+    return _unless_tidy(name, "{}")
+
+
+def as_key(name: str) -> Column:
     """The trimmed text; null if nothing is left, so that a blank key matches nothing."""
-    return F.nullif(trimmed(value), F.lit(""))
+    return _unless_tidy(name, "nullif({}, '')")
 
 
-def is_blank(value: Column | str) -> Column:
+def is_blank(name: str) -> Column:
     """True for null and for text that holds only white space."""
-    return or_empty(trimmed(value)) == ""
+    return as_key(name).isNull()
 
 
 def or_empty(value: Column | str) -> Column:

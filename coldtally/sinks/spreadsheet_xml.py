@@ -7,8 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from coldtally.functions.text import or_empty
-
 #: Data rows that fit on a sheet below its header, and UTF-16 units that fit in a cell.
 SHEET_ROWS = 1_048_575
 CELL_LENGTH = 32_767
@@ -45,7 +43,9 @@ def _fitted(values: Column) -> Column:
 
     def cell_sized(value: Column) -> Column:
         # Half the limit in characters fits even if every one of them takes two units.
-        pieces = F.regexp_extract_all(value, F.lit(f"(?s).{{1,{CELL_LENGTH // 2}}}"), 0)
+        size = F.lit(CELL_LENGTH // 2)
+        starts = F.sequence(F.lit(1), F.length(value), size)
+        pieces = F.transform(starts, lambda start: F.substr(value, start, size))
         units = F.octet_length(F.encode(value, "UTF-16LE")) / 2
         return F.when(units > CELL_LENGTH, pieces).otherwise(F.array(value))
 
@@ -54,32 +54,33 @@ def _fitted(values: Column) -> Column:
     return F.concat(F.transform(cut, lambda pieces: pieces[0]), F.flatten(rests))
 
 
-def cell_values(columns: Sequence[str]) -> Column:
-    """The columns as an array of XML-safe texts; most rows need no more than one test for that.
+def cells(schema: StructType) -> list[Column]:
+    """Any table's columns in one shape: their ``texts``, and which of them are ``numbers``."""
+    texts = ", ".join(f"coalesce(string(`{field.name}`), '')" for field in schema)
+    numbers = ", ".join(
+        f"`{field.name}` IS NOT NULL" if isinstance(field.dataType, IntegralType) else "false"
+        for field in schema
+    )
+    return [F.expr(f"array({texts})").alias("texts"), F.expr(f"array({numbers})").alias("numbers")]
+
+
+def row_xml() -> Column:
+    """A sheet row from its ``cells``. Only integers become numbers; text always stays text.
 
-    Text too long for one cell continues in extra cells at the end of its row.
+    Text too long for one cell continues in extra cells at the end of its row. Most rows need
+    neither that nor escaping, which one test of the whole row finds out.
     """
-    values = F.array(*(or_empty(F.col(name).cast("string")) for name in columns))
-    together = F.array_join(values, " ")
-    special = together.rlike(f"[&<>\\r{_FORBIDDEN}]|{_CODE_LOOKALIKE}")
+
+    def cell(text: Column, is_number: Column) -> Column:
+        number = F.concat(F.lit("<c><v>"), text, F.lit("</v></c>"))
+        return F.when(is_number, number).otherwise(F.concat(F.lit(_TEXT_START), text, F.lit(_TEXT_END)))
+
+    texts = F.col("texts")
+    together = F.array_join(texts, " ")
+    special = together.rlike(f"[&<>\\r{_FORBIDDEN}]") | together.contains("_x")
     needs_care = special | (F.octet_length(together) > CELL_LENGTH)
-    return F.when(needs_care, F.transform(_fitted(values), _escaped)).otherwise(values)
-
-
-def row_xml(values: Column, schema: StructType) -> Column:
-    """A sheet row from ``cell_values``: integers become numbers, all else stays text."""
-    parts = [F.lit("<row>")]
-    for index, field in enumerate(schema):
-        value = values[index]
-        if isinstance(field.dataType, IntegralType):
-            number = F.concat(F.lit("<c><v>"), value, F.lit("</v></c>"))
-            parts.append(F.when(value == "", "<c/>").otherwise(number))
-        else:
-            parts += [F.lit(_TEXT_START), value, F.lit(_TEXT_END)]
-    extra = F.array_join(F.slice(values, len(schema) + 1, F.size(values)), _TEXT_END + _TEXT_START)
-    extra_cells = F.concat(F.lit(_TEXT_START), extra, F.lit(_TEXT_END))
-    parts.append(F.when(F.size(values) > len(schema), extra_cells).otherwise(""))
-    return F.concat(*parts, F.lit("</row>"))
+    safe = F.when(needs_care, F.transform(_fitted(texts), _escaped)).otherwise(texts)
+    return F.concat_ws("", F.lit("<row>"), F.zip_with(safe, "numbers", cell), F.lit("</row>"))
 
 
 def sheet_start(headers: Sequence[str]) -> str:

@@ -1,8 +1,7 @@
 """Workbooks built on the cluster.
 
-Spark renders the rows. Every sheet, which the format bounds in size, is compressed by a task of
-its own. The task that owns a workbook only copies compressed bytes into the archive, a piece at a
-time.
+Every sheet, which the format bounds in size, is rendered and compressed by a task of its own. The
+task that owns a workbook only copies compressed bytes into the archive, a piece at a time.
 """
 
 import re
@@ -73,13 +72,13 @@ def write_workbooks(
     sheet: ``file_name``, ``sheet_no`` (its table's place, from 1), ``part`` (from 0) and ``place``
     (its own, from 1).
     """
-    rendered = [_rendered(table, number, sheet_rows) for number, table in enumerate(tables, 1)]
+    parts = [_sheet_cells(table, number, sheet_rows) for number, table in enumerate(tables, 1)]
     if even_if_empty:
-        blanks = [(name, 1, 0, 0, "") for name in even_if_empty]
-        rendered.append(fixed_rows(folder.spark, blanks, f"{_SHEET}, line bigint, xml string"))
-    rows = in_order(union_all(rendered), ["file_name", "sheet_no", "part"], ["line"])
+        parts.append(fixed_rows(folder.spark, [(name, 1, 0) for name in even_if_empty], _SHEET))
+    rows = in_order(union_all(parts), ["file_name", "sheet_no", "part"], ["line"])
+    content = F.when(F.isnull("line"), "").otherwise(xml.row_xml()).cast("binary").alias("xml")
     pieces = map_rows(
-        rows.select("file_name", "sheet_no", "part", F.col("xml").cast("binary")),
+        rows.select("file_name", "sheet_no", "part", content),
         partial(_compress_sheets, [list(table.headers.values()) for table in tables]),
         f"{_SHEET}, piece int, content binary, crc bigint, size bigint, packed_size bigint",
     )
@@ -101,14 +100,13 @@ def read_workbooks(sheets: DataFrame, folder: Location) -> DataFrame:
     )
 
 
-def _rendered(table: NamedTable, number: int, sheet_rows: int) -> DataFrame:
-    values = table.rows.select("file_name", "line", xml.cell_values(table.headers).alias("values"))
-    return values.select(
+def _sheet_cells(table: NamedTable, number: int, sheet_rows: int) -> DataFrame:
+    return table.rows.select(
         "file_name",
         F.lit(number).alias("sheet_no"),
         F.expr(f"int((line - 1) div {sheet_rows})").alias("part"),
         "line",
-        xml.row_xml(F.col("values"), table.rows.select(*table.headers).schema).alias("xml"),
+        *xml.cells(table.rows.select(*table.headers).schema),
     )
 
 

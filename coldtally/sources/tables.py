@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from coldtally.sources.schemas import SCHEMAS
+from coldtally.storage.paths import Location
 
 #: Most rows that a table of settings, such as the label rules, may have.
 MAX_SETTINGS_ROWS = 10_000
@@ -53,10 +54,19 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._checked:
             path = self.path(name)
-            rows = self.spark.read.parquet(path) if path else self._supplied[name]
-            self._checked[name] = conform(rows, name)
+            rows = self._read(name, path) if path else conform(self._supplied[name], name)
+            self._checked[name] = rows
         return self._checked[name]
 
+    def _read(self, name: str, path: str) -> DataFrame:
+        """A declared column that the files lack reads as null, so required ones are looked for."""
+        rows = self.spark.read.schema(SCHEMAS[name].ddl).parquet(path)
+        stored = Location(self.spark, path).parquet_columns()
+        if stored and not set(SCHEMAS[name].required) <= set(stored):
+            # One footer does not tell all: a column may also stand in the names of folders.
+            _require_columns(self.spark.read.parquet(path), name)
+        return rows
+
     def settings(self, name: str) -> list[Row]:
         """The rows of a small table of settings, which become part of a job's expressions."""
         rows = self[name].limit(MAX_SETTINGS_ROWS + 1).collect()
@@ -69,12 +79,16 @@ class Tables:
 Source = str | os.PathLike | Tables
 
 
+def _require_columns(rows: DataFrame, name: str) -> None:
+    present = {column.lower() for column in rows.columns}
+    if missing := [column for column in SCHEMAS[name].required if column not in present]:
+        raise SourceError(f"table {name} lacks required column(s): {', '.join(missing)}")
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Bring rows to the declared schema of table ``name``, or say which columns they lack."""
+    _require_columns(rows, name)
     schema, present = SCHEMAS[name], {column.lower() for column in rows.columns}
-    missing = [column for column in schema.required if column not in present]
-    if missing:
-        raise SourceError(f"table {name} lacks required column(s): {', '.join(missing)}")
     return rows.selectExpr(
         *(
             f"CAST({column if column in present else 'NULL'} AS {kind}) AS {column}"

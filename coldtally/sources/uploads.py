@@ -32,7 +32,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     texts = (
         lines.where(F.col("line_no") != 1)
         .withColumn("_fields", F.when(line.rlike(_LINE), split))
-        .withColumns({name: as_key(_unquoted(fields[i])) for i, name in enumerate(FIELDS)})
+        .withColumns({name: _unquoted(fields[i]) for i, name in enumerate(FIELDS)})
+        .withColumns({name: as_key(name) for name in FIELDS})
         .withColumns({f"_{name}": parse_time(name) for name in TIME_FIELDS})
     )
     verdict = (

@@ -3,7 +3,7 @@
 import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
 
@@ -65,6 +65,24 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def file_count(self) -> int:
+        """How many files lie in the folder, at any depth."""
+        return self._file_system.getContentSummary(self._hadoop_path).getFileCount()
+
+    def parquet_columns(self) -> list[str]:
+        """The columns of one of the table's files, found without a Spark job; none if it has none."""
+        files = self._file_system.listFiles(self._hadoop_path, True)
+        while files.hasNext():
+            file = files.next()
+            if file.getLen() and file.getPath().getName().endswith(".parquet"):
+                opener = getattr(self.spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+                reading = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+                source = opener.fromStatus(file, self._file_system.getConf())
+                with closing(reading.open(source)) as reader:
+                    schema = reader.getFileMetaData().getSchema()
+                return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+        return []
+
     def make(self) -> "Location":
         self._file_system.mkdirs(self._hadoop_path)
         return self
@@ -78,20 +96,14 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
     def read_text(self) -> str:
-        stream = self._file_system.open(self._hadoop_path)
-        try:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self.parent / unique_name("_draft")
-        stream = self._file_system.create(draft._hadoop_path, False)
-        try:
+        with closing(self._file_system.create(draft._hadoop_path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         draft.move_to(self)
 
     def store(self, rows: DataFrame) -> DataFrame:

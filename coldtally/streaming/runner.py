@@ -29,10 +29,9 @@ def read_stream(tables: Tables, name: str, folder: Location, batches: int = BATC
         with replacing(inbox) as draft:
             rows.write.option("maxRecordsPerFile", -(-rows.count() // batches)).parquet(draft.path)
 
-    schema = SCHEMAS[name].ddl
-    files = len(spark.read.schema(schema).parquet(inbox.path).inputFiles())
-    per_batch = min(max(files // batches, 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(inbox.path)
+    per_batch = min(max(inbox.file_count() // batches, 1), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[name].ddl).option("maxFilesPerTrigger", per_batch)
+    return reader.parquet(inbox.path)
 
 
 def catch_up(writer: DataStreamWriter, folder: Location) -> None:
