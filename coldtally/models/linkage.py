@@ -6,12 +6,11 @@ would turn up by chance among pending pairs, and what turns up beyond that are t
 (the target-decoy method; Elias and Gygi, 2007).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtally.functions.text import bare_serial
-from coldtally.functions.times import days_between
-from coldtally.operators.joins import lookup, union_all
+from coldtally.operators.joins import join_within_days, lookup, union_all
 from coldtally.operators.reconcile import Reconciliation
 from coldtally.operators.similarity import within_one_edit
 from coldtally.sources.tables import Source
@@ -48,7 +47,11 @@ def learned_pair_linkage(
         .withColumns({"code": bare_serial("order_key"), "serial": bare_serial("logger_key")})
     )
     deliveries = pairs.where("is_delivered").select(
-        *PAIR, "code", "serial", "delivery_time", F.isnull("registrations").alias("is_pending")
+        *PAIR,
+        "code",
+        "serial",
+        F.to_date("delivery_time").alias("delivered_on"),
+        F.isnull("registrations").alias("is_pending"),
     )
     surplus = pairs.where(F.isnull("is_delivered")).selectExpr(
         "order_key AS registry_order",
@@ -89,18 +92,33 @@ def _candidates(deliveries: DataFrame, surplus: DataFrame, window_days: int) ->
 
 
 def _same_serial_nearby(deliveries: DataFrame, surplus: DataFrame, window_days: int) -> DataFrame:
-    """Candidates under unrelated orders: one for each day, standing for all ``alike`` on that day."""
-    first = F.min(F.struct("registry_order", "registry_logger", "registry_code", "registry_serial"))
-    days = surplus.groupBy("serial", "included_on").agg(first.alias("first"), F.count("*").alias("alike"))
-    return (
-        lookup(deliveries, days.select("serial", "included_on", "first.*", "alike"), ["serial"], "inner")
-        .where(F.abs(days_between("delivery_time", "included_on")) <= window_days)
-        .where(F.levenshtein("code", "registry_code", _UNRELATED - 1) < 0)
+    """Candidates under unrelated orders: the nearest of each band of timing stands for its band.
+
+    A placeholder serial thus gives each delivery a handful of candidates, with all counted.
+    """
+    entry = F.struct(*surplus.drop("serial").columns)
+    filed = surplus.groupBy("serial", "included_on").agg(
+        F.min(entry).alias("entry"), F.count("*").alias("alike")
     )
+    occasion = ["serial", "delivered_on"]
+    occasions = deliveries.select(occasion).distinct()
+    nearest = F.min(F.struct(F.abs("days_apart"), "entry")).alias("nearest")
+    bands = (
+        join_within_days(occasions, filed, ["serial"], "delivered_on", "included_on", window_days)
+        .groupBy(*occasion, _timing_band(F.col("days_apart")))
+        .agg(nearest, F.sum("alike").alias("alike"))
+        .select(*occasion, "nearest.entry.*", "alike")
+    )
+    is_unrelated = F.levenshtein("code", "registry_code", _UNRELATED - 1) < 0
+    return lookup(deliveries, bands, occasion, "inner").where(is_unrelated)
+
+
+def _timing_band(days: Column) -> Column:
+    return sum((days >= start).cast("int") for start in TIMING_BANDS).alias("timing_band")
 
 
 def _compared(candidates: DataFrame) -> DataFrame:
-    days = days_between("delivery_time", "included_on")
+    days = F.datediff("included_on", "delivered_on")
     edits = (
         F.least(F.levenshtein(part, f"registry_{part}"), F.lit(_UNRELATED)).alias(name)
         for part, name in (("serial", "serial_edits"), ("code", "order_edits"))
@@ -113,7 +131,7 @@ def _compared(candidates: DataFrame) -> DataFrame:
         "alike",
         *edits,
         days.alias("days_apart"),
-        sum((days >= start).cast("int") for start in TIMING_BANDS).alias("timing_band"),
+        _timing_band(days),
         (F.col("alike") > 1).alias("is_crowded"),
     )
 

@@ -3,12 +3,12 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, where a key may be hot, to a ``table`` with one row per key.
+    """Join ``rows``, where a key may be hot, to a ``table`` with one or few rows per key.
 
     Adaptive execution splits a hot join partition only if both sides come straight from a shuffle
     and nothing above relies on the join's partitioning. A plain join to a table that was just
@@ -26,3 +26,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, aligned by name; a column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def join_within_days(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_day: str, right_day: str, days: int
+) -> DataFrame:
+    """Pair rows with equal keys whose dates are at most ``days`` apart; null dates meet nothing.
+
+    ``days_apart`` counts from the left date to the right. The calendar is cut into stretches as
+    long as the window, which makes this an equi-join: a right row can reach only two of them. Give
+    ``right`` one row per key and day, and no left row has more partners than the window has days.
+    """
+
+    def stretch(day: str, offset: int) -> Column:
+        return F.floor((F.unix_date(day) + offset) / (2 * days + 1))
+
+    reach = F.explode(F.sequence(stretch(right_day, -days), stretch(right_day, days)))
+    ours, theirs = left.withColumn("_stretch", stretch(left_day, 0)), right.withColumn("_stretch", reach)
+    return (
+        lookup(ours, theirs, [*keys, "_stretch"], "inner")
+        .withColumn("days_apart", F.datediff(right_day, left_day))
+        .where(F.abs("days_apart") <= days)
+        .drop("_stretch")
+    )

@@ -1,5 +1,6 @@
 """Greedy one-to-one matching of candidates, in groups of any size."""
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from coldtally.operators.joins import lookup, union_all
 from coldtally.operators.tasks import in_order, map_rows
+from coldtally.storage.commits import schema_text
 from coldtally.storage.scratch import pin
 
-#: A group with at most this many candidates is walked through by one task.
-MAX_WALK = 200_000
+#: About the most candidates that one task walks through.
+MAX_WALK = 500_000
 
 
 def greedy_matching(
@@ -20,40 +22,43 @@ def greedy_matching(
 ) -> DataFrame:
     """Go through each group's candidates by (cost, left, right); accept those with both ends free.
 
-    A larger group is first thinned in parallel. A candidate that comes first at both of its ends
-    would be accepted by the walk as well, so all of those are accepted at once and their rivals
-    removed, until what is left of the group is small enough to walk.
+    The candidates are cut, in that order, into slices that are walked in parallel. A walk settles
+    every candidate whose fate does not hang on an earlier slice, and leaves the rest for the next
+    pass. The first slice of a group is always settled whole, so even a group in which each choice
+    depends on the one before takes no more passes than it has slices.
     """
-    remaining, matches = candidates.select(group, left, right, cost), []
-    schema = remaining.schema.toNullable().toDDL()
-    while True:
-        remaining = pin(remaining)
-        large = remaining.groupBy(group).count().where(F.col("count") > max_walk)
-        finished = large.isEmpty()
-        small = remaining if finished else lookup(remaining, large, [group], "left_anti")
-        matches.append(map_rows(in_order(small, [group], [cost, left, right]), _walk, schema))
-        if finished:
-            return union_all(matches)
-
-        crowd = lookup(remaining, large, [group], "left_semi")
-        firsts = [
-            crowd.groupBy(group, end)
-            .agg(F.min(F.struct(cost, left, right)).alias("first"))
-            .select(group, "first.*")
-            for end in (left, right)
-        ]
-        accepted = pin(firsts[0].join(firsts[1], remaining.columns))
-        matches.append(accepted)
-        remaining = lookup(crowd, accepted, [group, left], "left_anti")
-        remaining = lookup(remaining, accepted, [group, right], "left_anti")
-
-
-def _walk(candidates: Iterator[tuple]) -> Iterator[tuple]:
-    for _, group in groupby(candidates, itemgetter(0)):
-        taken_left, taken_right = set(), set()
-        for candidate in group:
-            _, left, right, _ = candidate
-            if left not in taken_left and right not in taken_right:
-                taken_left.add(left)
-                taken_right.add(right)
-                yield candidate
+    remaining, matches = pin(candidates.select(group, left, right, cost)), []
+    columns, order = remaining.columns, [cost, left, right]
+
+    def walk(rows: DataFrame) -> DataFrame:
+        ordered = in_order(rows, ["_slice", group], order)
+        steps = ordered.select("_slice", *columns, f"_{left}_from", f"_{right}_from")
+        return map_rows(steps, _walk, f"{schema_text(rows.select(columns))}, accepted boolean")
+
+    while (slices := math.ceil(remaining.count() / max_walk)) > 1:
+        ranges = remaining.repartitionByRange(slices, group, *order)
+        rows = sliced = pin(ranges.withColumn("_slice", F.spark_partition_id()))
+        for end in (left, right):
+            first_slices = sliced.groupBy(group, end).agg(F.min("_slice").alias(f"_{end}_from"))
+            rows = lookup(rows, first_slices, [group, end])
+        walked = pin(walk(rows))
+        matches.append(walked.where("accepted"))
+        undecided = walked.where("NOT accepted").select(columns)
+        for end in (left, right):
+            undecided = lookup(undecided, matches[-1], [group, end], "left_anti")
+        remaining = pin(undecided)
+
+    one_slice = dict.fromkeys(["_slice", f"_{left}_from", f"_{right}_from"], F.lit(0))
+    return union_all([*matches, walk(remaining.withColumns(one_slice))]).select(columns)
+
+
+def _walk(steps: Iterator[tuple]) -> Iterator[tuple]:
+    """Yield the accepted and the undecided candidates; rejected ones are dropped."""
+    for (this_slice, group), candidates in groupby(steps, itemgetter(0, 1)):
+        taken, in_doubt = set(), set()
+        for _, _, left, right, cost, left_from, right_from in candidates:
+            ends = (0, left), (1, right)
+            if taken.isdisjoint(ends):
+                is_sure = left_from == right_from == this_slice and in_doubt.isdisjoint(ends)
+                (taken if is_sure else in_doubt).update(ends)
+                yield group, left, right, cost, is_sure

@@ -117,15 +117,27 @@ class Reconciliation:
         """Items with their pair and client. The inner join keeps the registrations only."""
         return items.join(self.devices, "fk_device", how).join(self.orders, "fk_order", how)
 
+    def registrations_of(self, orders: DataFrame) -> DataFrame:
+        """The registrations of some of the ``orders``, with any columns that those have gained."""
+        rows = self.items.join(self.devices, "fk_device").join(orders, "fk_order")
+        return rows.drop("fk_order", "fk_device")
+
     @cached_property
     def registrations(self) -> DataFrame:
-        """One row per registration: ``item_id``, the pair, ``client``, ``included_at``."""
-        return self.resolved(self.items).select("item_id", *PAIR, "client", "included_at")
+        """One row per registration: ``item_id``, ``included_at``, the pair and ``client``."""
+        return self.registrations_of(self.orders)
+
+    @cached_property
+    def sla_registrations(self) -> DataFrame:
+        """Those that are not excluded. Orders are sifted before the join, while they are few."""
+        return self.registrations_of(self.not_excluded(self.orders))
 
     def with_stored_registrations(self) -> "Reconciliation":
         """A reconciliation that joins the registry once, for jobs that write several datasets."""
+        rows = pin(self.registrations_of(lookup(self.orders, self.excluded_orders, ["order_key"])))
         stored = Reconciliation(self.spark, self.tables)
-        stored.registrations = pin(self.registrations)
+        stored.registrations = rows.drop("listed")
+        stored.sla_registrations = rows.where(F.isnull("listed")).drop("listed")
         return stored
 
     @cached_property
@@ -137,8 +149,9 @@ class Reconciliation:
 
     @cached_property
     def registered_orders(self) -> DataFrame:
-        """Each ``order_key`` that has a registration."""
-        return self.registrations.select("order_key").distinct()
+        """Each ``order_key`` that has a registration. A hot order is one row by the second join."""
+        used = self.items.join(self.devices, "fk_device", "left_semi").select("fk_order").distinct()
+        return self.orders.join(used, "fk_order", "left_semi").select("order_key").distinct()
 
     @cached_property
     def excluded_orders(self) -> DataFrame:
@@ -202,24 +215,22 @@ class Reconciliation:
         """The registrations of those pairs."""
         return lookup(self.registrations, self.main_rows(), PAIR, "left_anti")
 
-    def timed_registrations(
-        self, *columns: str, deadline_days: int = defaults.DEADLINE_DAYS
-    ) -> DataFrame:
-        """Registrations of delivered pairs, with ``columns`` of the pair's main row.
+    def not_excluded(self, rows: DataFrame) -> DataFrame:
+        """The rows whose order counts for the SLA."""
+        return lookup(rows, self.excluded_orders, ["order_key"], "left_anti")
+
+    def timed(self, registrations: DataFrame, *columns: str, deadline_days: int) -> DataFrame:
+        """The registrations whose pair is delivered, with ``columns`` of the pair's main row.
 
         ``days`` counts calendar days from delivery to registration. ``on_time`` is never null: an
         item that lacks either time is late.
         """
         deliveries = self.main_rows(*columns).where("is_delivered").drop("is_delivered")
         days = days_between("delivery_time", "included_at")
-        return lookup(self.registrations, deliveries, PAIR, "inner").withColumns(
+        return lookup(registrations, deliveries, PAIR, "inner").withColumns(
             {"days": days, "on_time": F.coalesce(days <= deadline_days, F.lit(False))}
         )
 
-    def not_excluded(self, rows: DataFrame) -> DataFrame:
-        """The rows whose order counts for the SLA."""
-        return lookup(rows, self.excluded_orders, ["order_key"], "left_anti")
-
     def sla_items(self, *columns: str, deadline_days: int = defaults.DEADLINE_DAYS) -> DataFrame:
         """The timed registrations that count for the SLA."""
-        return self.not_excluded(self.timed_registrations(*columns, deadline_days=deadline_days))
+        return self.timed(self.sla_registrations, *columns, deadline_days=deadline_days)

@@ -1,9 +1,9 @@
 """Pending loggers that were keyed in on time, but under the wrong order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtally.operators.joins import lookup
+from coldtally.operators.joins import join_within_days
 from coldtally.operators.reconcile import Reconciliation
 from coldtally.sources.tables import Source
 from coldtally.vocabulary import PAIR
@@ -12,32 +12,24 @@ from coldtally.vocabulary import PAIR
 WINDOW_DAYS = 7
 
 
-def day_offsets(window_days: int) -> Column:
-    """A generator of every number of days within the window, in both directions."""
-    return F.explode(F.sequence(F.lit(-window_days), F.lit(window_days)))
-
-
 def misfiled_loggers(
     spark: SparkSession, source: Source, *, window_days: int = WINDOW_DAYS
 ) -> DataFrame:
     """Find pending loggers that another order registered around their delivery, and the best fit.
 
-    The answer is worked out once per logger and possible delivery day, and pending pairs look it
-    up. A placeholder serial with many rows on both sides therefore multiplies nothing.
+    Registrations are first reduced to one row per logger and day, so a placeholder serial with many
+    rows on both sides does not multiply them.
     """
     book = Reconciliation(spark, source)
     entry = F.struct("item_id", F.col("order_key").alias("filed_under"))
-    answers = (
-        book.registry_only_registrations.where(F.isnotnull("included_at"))
-        .groupBy("logger_key", F.to_date("included_at").alias("included_on"))
-        .agg(F.count("*").alias("entries"), F.min(entry).alias("entry"))
-        .withColumn("days_apart", day_offsets(window_days))
-        .groupBy("logger_key", F.date_sub("included_on", F.col("days_apart")).alias("day"))
-        .agg(
-            F.sum("entries").alias("matches"),
-            F.min(F.struct(F.abs("days_apart"), "entry", "days_apart")).alias("best"),
-        )
+    filed = book.registry_only_registrations.groupBy(
+        "logger_key", F.to_date("included_at").alias("included_on")
+    ).agg(F.count("*").alias("entries"), F.min(entry).alias("entry"))
+    pending = book.pending_pairs().withColumn("delivered_on", F.to_date("delivery_time"))
+    best = F.min(F.struct(F.abs("days_apart"), "entry", "days_apart"))
+    return (
+        join_within_days(pending, filed, ["logger_key"], "delivered_on", "included_on", window_days)
+        .groupBy(*PAIR)
+        .agg(best.alias("best"), F.sum("entries").alias("matches"))
+        .select(*PAIR, "best.entry.*", "best.days_apart", "matches")
     )
-    pending = book.pending_pairs().withColumn("day", F.to_date("delivery_time"))
-    found = lookup(pending, answers, ["logger_key", "day"], "inner")
-    return found.select(*PAIR, "best.entry.*", "best.days_apart", "matches")

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtally.operators.graph import connected_components
-from coldtally.operators.joins import lookup, union_all
+from coldtally.operators.joins import join_within_days, lookup, union_all
 from coldtally.operators.reconcile import Reconciliation
 from coldtally.operators.tasks import side_by_side
-from coldtally.plans.corrections.misfiling import WINDOW_DAYS, day_offsets
+from coldtally.plans.corrections.misfiling import WINDOW_DAYS
 from coldtally.sources.tables import Source
 from coldtally.storage.scratch import pin
 
@@ -37,7 +37,8 @@ def mixup_groups(
     groups = components.groupBy("component").agg(
         F.min("order_key").alias("group_key"), F.count("*").alias("group_size")
     )
-    return lookup(components, groups, ["component"]).join(neighbours, "order_key").drop("component")
+    grouped = lookup(components, pin(groups), ["component"]).drop("component")
+    return grouped.join(neighbours, "order_key")
 
 
 def _cell(is_pending: Column, logger: Column, day: Column) -> Column:
@@ -56,21 +57,22 @@ def _members(book: Reconciliation) -> DataFrame:
 
 
 def _meetings(members: DataFrame, window_days: int) -> DataFrame:
-    """Each ``cell`` with every ``met`` cell, that cell's first order, and if both are ``crowded``."""
-    cells = members.groupBy("cell").agg(F.count("*").alias("size"), F.min("order_key").alias("first"))
-    nearby = _cell(F.lit(True), F.col("met.logger"), F.date_add("met.day", F.col("offset")))
-    reach = (
-        cells.where("NOT cell.is_pending")
-        .toDF("met", "met_size", "met_first")
-        .withColumn("offset", day_offsets(window_days))
-        .withColumn("cell", nearby)
-    )
-    directions = F.expr(
-        "inline(array(struct(cell, met, met_first),"
-        " struct(met AS cell, cell AS met, first AS met_first)))"
+    """Each ``cell`` with every cell it has ``met``, and that one's first order."""
+    cells = members.groupBy("cell").agg(F.count("*"), F.min("order_key"))
+
+    def kind(name: str, condition: str) -> DataFrame:
+        rows = cells.where(condition).select("cell.logger", "*")
+        return rows.toDF("logger", name, f"{name}_size", f"{name}_first")
+
+    def seen_from(ours: str, theirs: str) -> Column:
+        return F.expr(f"struct({ours} AS cell, {theirs} AS met, {theirs}_first AS met_first)")
+
+    pending, filed = kind("pending", "cell.is_pending"), kind("filed", "NOT cell.is_pending")
+    met = join_within_days(pending, filed, ["logger"], "pending.day", "filed.day", window_days)
+    return met.select(
+        F.inline(F.array(seen_from("pending", "filed"), seen_from("filed", "pending"))),
+        (F.least("pending_size", "filed_size") > CROWD).alias("crowded"),
     )
-    crowded = (F.least("size", "met_size") > CROWD).alias("crowded")
-    return cells.where("cell.is_pending").join(reach, "cell").select(directions, crowded)
 
 
 def _linked(members: DataFrame, meetings: DataFrame, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldtally.functions.text import bare_serial
+from coldtally.operators.joins import lookup
 from coldtally.operators.matching import greedy_matching
 from coldtally.operators.reconcile import Reconciliation
 from coldtally.operators.similarity import within_one_edit
@@ -27,6 +28,7 @@ def _candidates(book: Reconciliation) -> DataFrame:
         return rows.toDF("order_key", f"{name}_logger", f"{name}_bare")
 
     pending, surplus = side("stage", "is_delivered"), side("registry", "is_delivered IS NULL")
+    pending = lookup(pending, surplus.select("order_key").distinct(), ["order_key"], "left_semi")
     near = within_one_edit(pending, surplus, ["order_key"], "stage_bare", "registry_bare")
     return near.select("order_key", "stage_logger", "registry_logger", "distance")
 

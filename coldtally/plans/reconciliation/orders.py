@@ -61,7 +61,7 @@ def pending_causes(spark: SparkSession, source: Source) -> DataFrame:
     any_case = book.registrations.withColumns(in_upper_case).select(*in_upper_case).distinct()
     orders = (
         book.orders.select("order_key", F.lit(False).alias("has_items"))
-        .unionByName(book.registrations.select("order_key", F.lit(True).alias("has_items")))
+        .unionByName(book.registered_orders.withColumn("has_items", F.lit(True)))
         .groupBy("order_key")
         .agg(F.max("has_items").alias("has_items"))
     )

@@ -46,9 +46,9 @@ def sla_exclusion_impact(
 ) -> DataFrame:
     """Show how many items, and how many late ones, each excluded order takes out of the SLA."""
     book = Reconciliation(spark, source)
-    timed = book.timed_registrations(deadline_days=deadline_days)
+    excluded = lookup(book.orders, book.excluded_orders, ["order_key"], "left_semi")
     removed = (
-        lookup(timed, book.excluded_orders, ["order_key"], "left_semi")
+        book.timed(book.registrations_of(excluded), deadline_days=deadline_days)
         .groupBy("order_key")
         .agg(
             F.count("*").alias("removed_items"), F.count_if(~F.col("on_time")).alias("removed_late")

@@ -1,18 +1,17 @@
 """Workbooks built on the cluster.
 
-Every sheet, which the format bounds in size, is rendered and compressed by a task of its own. The
-task that owns a workbook only copies compressed bytes into the archive, a piece at a time.
+Rows are rendered and compressed in blocks, in parallel whichever sheet they belong to. The task
+that owns a workbook only copies compressed bytes into the archive, one sheet at a time.
 """
 
 import re
-import zlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 from xml.etree import ElementTree
-from zipfile import ZIP_DEFLATED, ZipFile, ZipInfo
+from zipfile import ZipFile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +21,15 @@ from coldtally.operators.joins import union_all
 from coldtally.operators.tasks import in_order, map_rows
 from coldtally.sinks import spreadsheet_xml as xml
 from coldtally.sinks.files import TaskFolder, open_file, spread_out, task_folder
+from coldtally.sinks.zip_blocks import Block, add_entry
 from coldtally.storage.paths import Location
 from coldtally.storage.scratch import pin
 
+#: Rows that are compressed together.
+BLOCK_ROWS = 4_096
+
 _SHEET = "file_name string, sheet_no int, part int"
+_BLOCK = "content binary, crc bigint, size bigint"
 _MAX_SHEET_NAME = 31
 
 
@@ -75,17 +79,17 @@ def write_workbooks(
     parts = [_sheet_cells(table, number, sheet_rows) for number, table in enumerate(tables, 1)]
     if even_if_empty:
         parts.append(fixed_rows(folder.spark, [(name, 1, 0) for name in even_if_empty], _SHEET))
-    rows = in_order(union_all(parts), ["file_name", "sheet_no", "part"], ["line"])
+    place = ["file_name", "sheet_no", "part", "block"]
     content = F.when(F.isnull("line"), "").otherwise(xml.row_xml()).cast("binary").alias("xml")
-    pieces = map_rows(
-        rows.select("file_name", "sheet_no", "part", content),
-        partial(_compress_sheets, [list(table.headers.values()) for table in tables]),
-        f"{_SHEET}, piece int, content binary, crc bigint, size bigint, packed_size bigint",
-    )
-    layout = [(table.name, list(table.headers.values()), table.optional) for table in tables]
+    rows = in_order(union_all(parts), place, ["line"]).select(*place, content)
+    blocks = map_rows(rows, _compress, f"{_SHEET}, block bigint, {_BLOCK}")
+    layout = [
+        (table.name, Block.of(xml.sheet_start(table.headers.values()).encode()), table.optional)
+        for table in tables
+    ]
     with task_folder(folder) as target:
-        pieces = in_order(pieces, ["file_name"], ["sheet_no", "part", "piece"])
-        return pin(map_rows(pieces, partial(_assemble, layout, target), f"{_SHEET}, place int"))
+        blocks = in_order(blocks, place[:1], place[1:])
+        return pin(map_rows(blocks, partial(_assemble, layout, target), f"{_SHEET}, place int"))
 
 
 def read_workbooks(sheets: DataFrame, folder: Location) -> DataFrame:
@@ -105,73 +109,42 @@ def _sheet_cells(table: NamedTable, number: int, sheet_rows: int) -> DataFrame:
         "file_name",
         F.lit(number).alias("sheet_no"),
         F.expr(f"int((line - 1) div {sheet_rows})").alias("part"),
+        F.expr(f"line div {BLOCK_ROWS}").alias("block"),
         "line",
         *xml.cells(table.rows.select(*table.headers).schema),
     )
 
 
-def _compressed(chunks: Iterable[bytes]) -> Iterator[tuple]:
-    """Deflate an archive entry into numbered pieces. Piece 0, made last, has its totals."""
-    packer = zlib.compressobj(level=3, wbits=-zlib.MAX_WBITS)
-    number = crc = size = packed_size = 0
-    for chunk in chain(chunks, [None]):
-        if chunk is None:
-            packed = packer.flush()
-        else:
-            crc, size, packed = zlib.crc32(chunk, crc), size + len(chunk), packer.compress(chunk)
-        if packed:
-            number, packed_size = number + 1, packed_size + len(packed)
-            yield number, packed, None, None, None
-    yield 0, b"", crc, size, packed_size
-
-
-def _compress_sheets(headers: list[list[str]], rows: Iterator[tuple]) -> Iterator[tuple]:
-    for sheet, sheet_rows in groupby(rows, itemgetter(0, 1, 2)):
-        start, end = xml.sheet_start(headers[sheet[1] - 1]).encode(), xml.SHEET_END.encode()
-        for piece in _compressed(chain([start], map(itemgetter(3), sheet_rows), [end])):
-            yield *sheet, *piece
-
-
-def _add_entry(archive: ZipFile, name: str, pieces: Iterable[tuple]) -> None:
-    """Append an entry that is compressed already; the archive lists it when it is closed."""
-    for number, content, crc, size, packed_size in pieces:
-        if number == 0:
-            entry = ZipInfo(name)
-            entry.compress_type, entry.header_offset = ZIP_DEFLATED, archive.fp.tell()
-            entry.CRC, entry.file_size, entry.compress_size = crc, size, packed_size
-            archive.filelist.append(entry)
-            archive.fp.write(entry.FileHeader())
-        archive.fp.write(content)
-    archive.start_dir = archive.fp.tell()
-
-
-def _small_entry(text: str) -> list[tuple]:
-    return sorted(_compressed([text.encode()]))
-
-
-def _with_empty_sheets(layout: list[tuple], pieces: Iterator[tuple]) -> Iterator[tuple]:
-    """A workbook's sheets as (table, part, pieces), with a bare header where rows are lacking."""
-    filled = groupby(pieces, itemgetter(1, 2))
-    sheet, sheet_pieces = next(filled)
-    for number, (_, headers, optional) in enumerate(layout, 1):
+def _compress(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for place, block_rows in groupby(rows, itemgetter(0, 1, 2, 3)):
+        yield *place, *Block.of(b"".join(map(itemgetter(4), block_rows)))
+
+
+def _sheets(layout: list[tuple], blocks: Iterator[tuple]) -> Iterator[tuple]:
+    """A workbook's sheets as (table, part, blocks), with empty ones for tables that lack rows."""
+    filled = groupby(blocks, itemgetter(1, 2))
+    sheet, sheet_blocks = next(filled)
+    for number, (_, _, optional) in enumerate(layout, 1):
         if sheet[0] != number and not optional:
-            yield number, 0, _small_entry(xml.sheet_start(headers) + xml.SHEET_END)
+            yield number, 0, []
         while sheet[0] == number:
-            yield *sheet, (piece[3:] for piece in sheet_pieces)
-            sheet, sheet_pieces = next(filled, ((None, None), None))
+            yield *sheet, [Block(*row[4:]) for row in sheet_blocks]
+            sheet, sheet_blocks = next(filled, ((None, None), None))
 
 
-def _assemble(layout: list[tuple], target: TaskFolder, pieces: Iterator[tuple]) -> Iterator[tuple]:
-    for file_name, file_pieces in groupby(pieces, itemgetter(0)):
+def _assemble(layout: list[tuple], target: TaskFolder, blocks: Iterator[tuple]) -> Iterator[tuple]:
+    end = Block.of(xml.SHEET_END.encode())
+    for file_name, file_blocks in groupby(blocks, itemgetter(0)):
         with target.create(file_name) as stream, ZipFile(stream, "w") as archive:
             names = []
-            for number, part, sheet_pieces in _with_empty_sheets(layout, file_pieces):
+            for number, part, rows in _sheets(layout, file_blocks):
+                name, start, _ = layout[number - 1]
                 suffix = f" ({part + 1})" if part else ""
-                names.append(layout[number - 1][0][: _MAX_SHEET_NAME - len(suffix)] + suffix)
-                _add_entry(archive, xml.sheet_entry(len(names)), sheet_pieces)
+                names.append(name[: _MAX_SHEET_NAME - len(suffix)] + suffix)
+                add_entry(archive, xml.sheet_entry(len(names)), [start, *rows, end])
                 yield file_name, number, part, len(names)
-            for name, text in xml.index_entries(names).items():
-                _add_entry(archive, name, _small_entry(text))
+            for entry, text in xml.index_entries(names).items():
+                add_entry(archive, entry, [Block.of(text.encode())])
 
 
 def _read_sheets(folder_uri: str, sheets: Iterator[tuple]) -> Iterator[tuple]:

@@ -24,7 +24,7 @@ def test_one_edit_join_finds_what_comparing_all_finds(spark):
     assert rows_of(within_one_edit(left, right, ["g"], "a", "b")) == rows_of(expected)
 
 
-@pytest.mark.parametrize("max_walk", [0, 20, 1_000])
+@pytest.mark.parametrize("max_walk", [1, 20, 1_000])
 def test_matching_is_the_greedy_one_however_it_is_divided(spark, max_walk):
     draw = random.Random(2)
     ends = {(draw.choice("aaaabc"), draw.randrange(25), draw.randrange(25)) for _ in range(200)}

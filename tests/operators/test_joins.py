@@ -1,8 +1,10 @@
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from coldtally.operators.grouping import fixed_rows, greatest_per, top_per
-from coldtally.operators.joins import lookup, union_all
+from coldtally.operators.joins import join_within_days, lookup, union_all
 from tests.support.results import physical_plan, rows_of
 
 
@@ -35,6 +37,16 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(touchy, how, hot)
     assert not splits(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("days", [0, 3])
+def test_join_within_days_finds_what_comparing_all_finds(spark, days):
+    dates = [None, *(date(1969, 12, 15) + timedelta(n) for n in range(40))]
+    left = fixed_rows(spark, [(key, day) for key in (1, 2) for day in dates], "key int, a date")
+    right = left.toDF("key", "b")
+    compared = left.join(right, "key").withColumn("days_apart", F.datediff("b", "a"))
+    expected = compared.where(F.abs("days_apart") <= days)
+    assert rows_of(join_within_days(left, right, ["key"], "a", "b", days)) == rows_of(expected)
+
+
 def test_union_fills_absent_columns(spark):
     frames = [fixed_rows(spark, [(1, 2)], "a int, b int"), fixed_rows(spark, [(3,)], "b int")]
     assert rows_of(union_all(frames)) == [(1, 2), (None, 3)]

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from coldtally.operators.grouping import fixed_rows
 from coldtally.sinks.files import task_folder
 from coldtally.sinks.spreadsheet_xml import CELL_LENGTH
-from coldtally.sinks.workbook import NamedTable, in_volumes, read_workbooks, write_workbooks
+from coldtally.sinks.workbook import (
+    BLOCK_ROWS,
+    NamedTable,
+    in_volumes,
+    read_workbooks,
+    write_workbooks,
+)
 from tests.support.results import open_workbook
 
 HEADERS = {"text": "A & B", "number": "Qtd"}
@@ -55,6 +61,12 @@ def test_long_tables_continue_and_only_optional_ones_may_be_absent(scattered, fo
     assert open_workbook(Path(folder, "other.xlsx"))["Optional"] == [HEADER, values[0]]
 
 
+def test_a_sheet_of_many_blocks_is_one_valid_entry(scattered, folder):
+    values = [[f"row {n}", n] for n in range(3 * BLOCK_ROWS)]
+    write_workbooks([table(scattered, "T", values)], folder)
+    assert open_workbook(Path(folder, "book.xlsx")) == {"T": [HEADER, *values]}
+
+
 def test_volumes_bound_each_workbook(spark, folder):
     values = [[f"row {n}", n] for n in range(5)]
     write_workbooks([in_volumes(table(spark, "T", values), F.lit("r"), 2)], folder, sheet_rows=2)
