@@ -17,6 +17,7 @@ from coldtally import defaults
 from coldtally.jobs import JOBS
 from coldtally.session import build_session
 from coldtally.sources.database import REGISTRY_TABLES, Database
+from coldtally.sources.folders import read_page_files, read_upload_files
 from coldtally.sources.tables import Tables
 from coldtally.storage.scratch import release_scratch
 
@@ -40,15 +41,11 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the chosen job, then store or show its result. Returns 0, or 1 if anything failed."""
     job = JOBS[options.job]
     try:
-        tables, given = Tables(spark, options.source), dict(vars(options))
-        if options.database:
-            secrets = json.loads(options.login.read_text()) if options.login else {}
-            given["database"] = database = Database(options.database, secrets)
-            if "database" not in _parameters(job):
-                tables = tables.replace(**{n: database.read(spark, n) for n in REGISTRY_TABLES})
+        given = {**vars(options), "database": _database(options)}
         if given.get("filters"):
             given["filters"] = spark.read.parquet(given["filters"])
-
+        registry = None if "database" in _parameters(job) else given["database"]
+        tables = _tables(spark, options, registry)
         result = job(spark, tables, **{name: given[name] for name in _parameters(job)})
         if options.result:
             result.write.parquet(options.result)
@@ -66,6 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--source", help="folder that holds the input tables as <name>.parquet")
     common.add_argument("--database", metavar="URL", help="read the registry over JDBC instead")
     common.add_argument("--login", type=Path, help="JSON file of JDBC options, such as the user")
+    common.add_argument("--page-files", metavar="FOLDER", help="read pages from .html files")
+    common.add_argument("--upload-files", metavar="FOLDER", help="read uploads from .csv files")
     common.add_argument("--master", help="such as local[8]; leave out under spark-submit")
     common.add_argument("--result", help="new folder in which to store the result as Parquet")
     common.add_argument("--show", type=int, default=20, help="rows to print without --result")
@@ -87,6 +86,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _database(options: argparse.Namespace) -> Database | None:
+    login = json.loads(options.login.read_text()) if options.login else {}
+    return Database(options.database, login) if options.database else None
+
+
+def _tables(spark: SparkSession, options: argparse.Namespace, registry: Database | None) -> Tables:
+    frames = {name: registry.read(spark, name) for name in REGISTRY_TABLES if registry}
+    if options.page_files:
+        frames["dashboard_pages"] = read_page_files(spark, options.page_files)
+    if options.upload_files:
+        frames["stage_uploads"] = read_upload_files(spark, options.upload_files)
+    return Tables(spark, options.source, frames)
+
+
 def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
     parameters = inspect.signature(job).parameters
     return {name: p for name, p in parameters.items() if p.kind is p.KEYWORD_ONLY}

@@ -48,7 +48,8 @@ class LabelRules:
 
     def label(self, kind: str, name: str) -> Column:
         """That rule's label; without a rule, ``Outros`` for equipment and empty for the rest."""
-        return self._first_match(kind, name, "label", OTHER_EQUIPMENT if kind == "equipment" else "")
+        default = OTHER_EQUIPMENT if kind == "equipment" else ""
+        return self._first_match(kind, name, "label", default)
 
     def stage_label(self, name: str) -> Column:
         """One of ``LABEL_INPUTS`` for a stage row. The sender's word on equipment comes first."""

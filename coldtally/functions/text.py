@@ -23,7 +23,8 @@ def _unless_tidy(name: str, cleaned: str) -> Column:
     The test costs a seventh of trimming by a set of characters, and runs on every key of every row.
     """
     text = f"`{name}`"
-    tidy = " AND ".join(f"{end} >= '!' AND {end} <= '~'" for end in (text, f"substr({text}, -1, 1)"))
+    ends = text, f"substr({text}, -1, 1)"
+    tidy = " AND ".join(f"{end} >= '!' AND {end} <= '~'" for end in ends)
     stripped = f"btrim({text}, '{WHITE_SPACE}')"
     return F.expr(f"if({tidy}, {text}, {cleaned.format(stripped)})")
 
@@ -73,6 +74,16 @@ def bare_serial(logger: Column | str) -> Column:
     return F.regexp_replace(F.upper(logger), "[^A-Z0-9]+", "")
 
 
+def site_file_stem() -> Column:
+    """What a site's own files are called, without their extension."""
+    return F.concat(F.lit("site_"), "site_id")
+
+
+def site_of_file(path: Column | str) -> Column:
+    """The site in the last such name along a path; null if there is none."""
+    return F.regexp_extract(path, r".*site_(-?\d+)", 1).try_cast("bigint")
+
+
 def chart_label(value: Column | str) -> Column:
     """The label under which a chart shows the value."""
     return default_if_empty(value, F.lit(NO_CATEGORY))

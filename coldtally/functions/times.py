@@ -48,11 +48,15 @@ def day_first_time(time: Column | str) -> Column:
     return F.concat_ws(" ", _date_text(time, "dd/MM/yyyy"), clock)
 
 
+def leading_iso_date(text: Column | str) -> Column:
+    """The date that fills the text's first ten characters, or all of a shorter text; else null."""
+    opening = F.substring(text, 1, 10)
+    return F.when(opening.rlike(rf"\A{_ISO_DATE}\z"), opening.try_cast("date"))
+
+
 def reformat_iso_date(text: Column | str) -> Column:
     """Text that opens with an ISO date becomes that date, day first; other text stays whole."""
-    opening = F.substring(text, 1, 10)
-    day = F.when(opening.rlike(rf"\A{_ISO_DATE}\z"), opening.try_cast("date"))
-    return F.coalesce(_date_text(day, "dd/MM/yyyy"), text, F.lit(""))
+    return F.coalesce(_date_text(leading_iso_date(text), "dd/MM/yyyy"), text, F.lit(""))
 
 
 def parse_time(text: Column | str) -> Column:

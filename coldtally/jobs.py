@@ -8,6 +8,7 @@ from coldtally.models.segments import site_segments
 from coldtally.models.transit_time import transit_time_model
 from coldtally.models.volume import delivery_volume_forecast
 from coldtally.plans.archive.history import snapshot_diff, snapshot_status_history, snapshot_trend
+from coldtally.plans.archive.replay import snapshot_panels
 from coldtally.plans.archive.scans import snapshot_audit, snapshot_scan_sla, snapshot_scan_stage
 from coldtally.plans.backlog.aging import backlog_aging, backlog_daily, site_pending_spikes
 from coldtally.plans.backlog.breakdowns import (
@@ -45,7 +46,7 @@ from coldtally.plans.reconciliation.orders import (
     unregistered_orders,
 )
 from coldtally.plans.reconciliation.screen import registered_pair_screen
-from coldtally.plans.reports.listing import pending_listing
+from coldtally.plans.reports.listing import pending_listing, source_fallback
 from coldtally.plans.reports.pending import (
     all_reports_run,
     pending_report,
@@ -58,6 +59,7 @@ from coldtally.plans.reports.summaries import (
     order_summary,
     order_summary_text_dates,
     pending_by_state,
+    report_totals,
     unregistered_order_summary,
 )
 from coldtally.plans.reports.workbooks import site_workbooks
@@ -95,6 +97,7 @@ SUBJECTS = {
     ],
     "reports": [
         pending_listing,
+        source_fallback,
         pending_report,
         prefix_report,
         unregistered_report,
@@ -103,6 +106,7 @@ SUBJECTS = {
         order_summary,
         order_summary_text_dates,
         unregistered_order_summary,
+        report_totals,
         dimension_summaries,
         cutoff_summary,
         site_workbooks,
@@ -122,6 +126,7 @@ SUBJECTS = {
         snapshot_trend,
         snapshot_diff,
         snapshot_status_history,
+        snapshot_panels,
         snapshot_audit,
         snapshot_scan_stage,
         snapshot_scan_sla,

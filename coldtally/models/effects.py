@@ -46,10 +46,11 @@ def adjusted_sla_rates(
         .sla_items("site_id", deadline_days=deadline_days)
         .groupBy("site_id", or_empty("client").alias("client"))
         .agg(*item_counts("items"))
-        .selectExpr("'site:' || site_id AS node", "'client:' || client AS other", "items", "on_time")
+        .selectExpr("'site:' || site_id node", "'client:' || client other", "items", "on_time")
     )
     size, mean = cells.agg(F.count("*"), F.sum("on_time") / F.sum("items")).first()
-    links = both_ways(cells).withColumn("surplus", F.col("on_time") - F.col("items") * (mean or 0.0))
+    surplus = F.col("on_time") - F.col("items") * (mean or 0.0)
+    links = both_ways(cells).withColumn("surplus", surplus)
     solve = _solve_in_memory if size <= max_cells_in_memory else _solve_with_joins
     return (
         links.groupBy("node")

@@ -52,7 +52,7 @@ def equipment_model(
         )
     judged = predicted.where("held_out AND declared IS NOT NULL")
     report_quality(
-        judged.selectExpr("count(*) AS loggers", "avg(int(predicted = declared)) AS accuracy"), folder
+        judged.selectExpr("count(*) loggers", "avg(int(predicted = declared)) accuracy"), folder
     )
     return predicted
 
@@ -74,7 +74,7 @@ def _loggers(stage: DataFrame, holdout_from: date) -> DataFrame:
 
 
 def _traits() -> Column:
-    """The serial's shape, with digits blanked, and every two adjacent characters with their place."""
+    """The serial's shape, digits blanked, and every two adjacent characters with their place."""
     edged = F.concat(F.lit("^"), "serial", F.lit("$"))
     places = F.sequence(F.lit(1), F.length("serial") + 1)
     couples = F.transform(places, lambda at: F.concat_ws(":", at, F.substr(edged, at, F.lit(2))))

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from coldtally import defaults
 from coldtally.functions.text import as_key
 from coldtally.functions.times import wall_clock
 from coldtally.models.artifacts import report_quality, store_and_reload
+from coldtally.models.features import hashed_categories
 from coldtally.operators.grouping import fixed_rows
 from coldtally.operators.joins import union_all
 from coldtally.operators.reconcile import Reconciliation
@@ -32,13 +32,12 @@ def late_registration_model(
     *,
     holdout_from: date = defaults.HOLDOUT_FROM,
     deadline_days: int = defaults.DEADLINE_DAYS,
-    hash_bits: int = 16,
     output: str | None = None,
 ) -> DataFrame:
     """Score the items delivered from ``holdout_from`` on with their chance of being late.
 
-    A logistic regression learns from the earlier items. Its categories are hashed into
-    ``2 ** hash_bits`` weights, so its size is fixed and an unseen site or client is no error.
+    A logistic regression learns from the earlier items. It sees the site, the client, the
+    labels and the weekday and hour of delivery, and nothing that is known only afterwards.
     """
     stored = ("site_id", "equipment", "mode_label")
     features = {
@@ -60,15 +59,10 @@ def late_registration_model(
         )
     )
     # One featureless item of each outcome keeps the fit defined however little history there is.
-    prior = fixed_rows(spark, [(True,), (False,)], "is_late boolean")
+    prior = fixed_rows(spark, [(True,), (False,)], "is_late boolean").coalesce(1)
     learning = union_all([items.where("NOT held_out"), prior])
     steps = [
-        FeatureHasher(
-            inputCols=list(features),
-            categoricalCols=list(features),
-            outputCol="features",
-            numFeatures=2**hash_bits,
-        ),
+        hashed_categories(learning, list(features)),
         LogisticRegression(
             regParam=_PRIOR_WEIGHT / learning.count(), standardization=False, maxIter=30, tol=1e-4
         ),
@@ -77,7 +71,8 @@ def late_registration_model(
 
     folder = output_folder(spark, output)
     scored = store_and_reload(fitted, folder).transform(items.where("held_out"))
-    scored = scored.select("item_id", "is_late", vector_to_array("probability")[1].alias("late_score"))
+    score = vector_to_array("probability")[1].alias("late_score")
+    scored = scored.select("item_id", "is_late", score)
     report_quality(ranking_quality(scored), folder)
     return scored
 

@@ -61,11 +61,12 @@ def learned_pair_linkage(
         "to_date(first_included_at) AS included_on",
     )
     candidates = pin(_compared(_candidates(deliveries, surplus, window_days)))
-    pending, decoys = deliveries.selectExpr("count_if(is_pending)", "count_if(NOT is_pending)").first()
+    is_pending = F.col("is_pending")
+    pending, decoys = deliveries.agg(F.count_if(is_pending), F.count_if(~is_pending)).first()
     learned = _learn(candidates, pending / max(decoys, 1))
     patterns = publish(learned, output_folder(spark, output) / "patterns")
 
-    # At most one candidate of a pending pair is right, so they compete with each other and with none.
+    # At most one candidate of a pending pair is right: they compete with each other and with none.
     weighed = lookup(candidates.where("is_pending"), patterns, _PATTERN)
     rivalry = weighed.groupBy(*PAIR).agg(F.sum(F.col("odds") * F.col("alike")).alias("all_odds"))
     return lookup(weighed, rivalry, PAIR).select(
@@ -87,14 +88,16 @@ def _candidates(deliveries: DataFrame, surplus: DataFrame, window_days: int) ->
 
     same_order = within_one_edit(*sharing("code"), ["code"], "serial", "registry_serial")
     same_serial = within_one_edit(*sharing("serial"), ["serial"], "code", "registry_code")
-    mistyped = union_all([same_order, same_serial.where("distance > 0")]).withColumn("alike", F.lit(1))
+    mistyped = union_all([same_order, same_serial.where("distance > 0")])
+    mistyped = mistyped.withColumn("alike", F.lit(1))
     return union_all([mistyped, _same_serial_nearby(*sharing("serial"), window_days)])
 
 
 def _same_serial_nearby(deliveries: DataFrame, surplus: DataFrame, window_days: int) -> DataFrame:
     """Candidates under unrelated orders: the nearest of each band of timing stands for its band.
 
-    A placeholder serial thus gives each delivery a handful of candidates, with all counted.
+    A placeholder serial thus gives each delivery only a handful. If the nearest has a related
+    order code, it is a candidate already and a better one than the rest of its band.
     """
     entry = F.struct(*surplus.drop("serial").columns)
     filed = surplus.groupBy("serial", "included_on").agg(

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from coldtally import defaults
 from coldtally.functions.text import as_key
 from coldtally.functions.times import hours_between, wall_clock
 from coldtally.models.artifacts import report_quality, store_and_reload
+from coldtally.models.features import hashed_categories
 from coldtally.operators.grouping import fixed_rows
 from coldtally.operators.joins import union_all
 from coldtally.operators.reconcile import Reconciliation
@@ -34,7 +34,6 @@ def transit_time_model(
     source: Source,
     *,
     holdout_from: date = defaults.HOLDOUT_FROM,
-    hash_bits: int = 16,
     output: str | None = None,
 ) -> DataFrame:
     """Predict the hours in transit of every pair collected from ``holdout_from`` on.
@@ -64,14 +63,11 @@ def transit_time_model(
     def plausible(value: Column | str) -> Column:
         return F.least(F.greatest(value, F.lit(shortest)), F.lit(longest))
 
-    learning = union_all([finished, fixed_rows(spark, [(median,)], "actual_hours double")])
+    # One featureless trip keeps the fit defined however little history there is.
+    prior = fixed_rows(spark, [(median,)], "actual_hours double").coalesce(1)
+    learning = union_all([finished, prior])
     steps = [
-        FeatureHasher(
-            inputCols=list(features),
-            categoricalCols=list(features),
-            outputCol="features",
-            numFeatures=2**hash_bits,
-        ),
+        hashed_categories(learning, list(features)),
         LinearRegression(
             regParam=_PRIOR_TRIPS / learning.count(),
             standardization=False,
@@ -80,7 +76,8 @@ def transit_time_model(
             tol=1e-4,
         ),
     ]
-    fitted = Pipeline(stages=steps).fit(learning.withColumn("label", F.log(plausible("actual_hours"))))
+    label = F.log(plausible("actual_hours"))
+    fitted = Pipeline(stages=steps).fit(learning.withColumn("label", label))
 
     folder = output_folder(spark, output)
     predicted = (

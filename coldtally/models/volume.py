@@ -34,7 +34,8 @@ def delivery_volume_forecast(
     delivered = F.col("delivered_at")
     counts = (
         tables["shipment_stage"]
-        .where(F.col("is_delivered") & (delivered >= wall_clock(start)) & (delivered < wall_clock(end)))
+        .where("is_delivered")
+        .where((delivered >= wall_clock(start)) & (delivered < wall_clock(end)))
         .groupBy("state", days_between(F.lit(first_day), delivered).alias("offset"))
         .agg(F.count("*").alias("actual"))
     )
@@ -61,7 +62,8 @@ def delivery_volume_forecast(
     def error(guess: str) -> Column:
         return F.sum(F.abs(F.col(guess) - F.col("actual"))).alias(f"{guess}_error")
 
-    figures = forecast.agg(F.sum("actual").alias("deliveries"), error("forecast"), error("baseline"))
+    errors = map(error, ("forecast", "baseline"))
+    figures = forecast.agg(F.sum("actual").alias("deliveries"), *errors)
     report_quality(figures, output_folder(spark, output))
     return forecast
 

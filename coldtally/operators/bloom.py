@@ -43,4 +43,5 @@ def certainly_absent(
     """The rows whose key is surely not in the filter. A few absent keys go unnoticed."""
     probes = rows.withColumn("_hash", F.xxhash64(*keys)).withColumn("block", _block(blocks))
     unset = (F.zeroifnull(word).bitwiseAND(bit) == 0 for word, bit in _bits().items())
-    return probes.join(bloom, "block", "left").where(reduce(Column.__or__, unset)).select(rows.columns)
+    absent = probes.join(bloom, "block", "left").where(reduce(Column.__or__, unset))
+    return absent.select(rows.columns)

@@ -25,8 +25,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     moves, links = [], pin(links.select("node", "other"))
     for draw in count():
-        lots = (F.struct(F.xxhash64(F.lit(draw), end).alias("lot"), F.col(end).alias("end")) for end in ("node", "other"))
-        move = pin(both_ways(links).groupBy("node").agg(F.min(F.least(*lots))["end"].alias("component")))
+        lots = (F.expr(f"struct(xxhash64({draw}, {n}) lot, {n} name)") for n in ("node", "other"))
+        lowest = F.min(F.least(*lots))["name"].alias("component")
+        move = pin(both_ways(links).groupBy("node").agg(lowest))
         moves.append(move)
         moved = _renamed(_renamed(links, "node", move), "other", move)
         ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
@@ -44,4 +45,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _renamed(rows: DataFrame, name: str, move: DataFrame) -> DataFrame:
     """Replace the node in column ``name`` with the one that it moved into, if it has moved."""
     targets = move.select(F.col("node").alias(name), F.col("component").alias("_target"))
-    return lookup(rows, targets, [name]).withColumn(name, F.coalesce("_target", name)).drop("_target")
+    moved = lookup(rows, targets, [name])
+    return moved.withColumn(name, F.coalesce("_target", name)).drop("_target")

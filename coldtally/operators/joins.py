@@ -42,7 +42,8 @@ def join_within_days(
         return F.floor((F.unix_date(day) + offset) / (2 * days + 1))
 
     reach = F.explode(F.sequence(stretch(right_day, -days), stretch(right_day, days)))
-    ours, theirs = left.withColumn("_stretch", stretch(left_day, 0)), right.withColumn("_stretch", reach)
+    ours = left.withColumn("_stretch", stretch(left_day, 0))
+    theirs = right.withColumn("_stretch", reach)
     return (
         lookup(ours, theirs, [*keys, "_stretch"], "inner")
         .withColumn("days_apart", F.datediff(right_day, left_day))

@@ -21,7 +21,7 @@ class Ledger:
     """
 
     def __init__(self, book: Reconciliation, folder: Location, shipped: DataFrame | None = None):
-        """Open the ledger. A new one starts from the registry's extract and the ``shipped`` pairs."""
+        """Open the ledger. A new one starts from the registry's items and the ``shipped`` pairs."""
         self._book = book
         self.shipments = KeyedTable(folder / "shipments", PAIR)
         self.registrations = KeyedTable(folder / "registrations", ["item_id"])

@@ -26,7 +26,8 @@ _VALUE_LISTS = {"modes": "mode_label", "packagings": "packaging", "thermal_types
 def cutoff_bucket(cutoff: date) -> Column:
     """``before`` the cutoff, ``after`` (from its midnight on), or ``undated``, by delivery time."""
     delivered, limit = F.col("delivery_time"), wall_clock(cutoff)
-    return F.when(delivered < limit, "before").when(delivered >= limit, "after").otherwise("undated")
+    side = F.when(delivered < limit, "before").when(delivered >= limit, "after")
+    return side.otherwise("undated")
 
 
 def in_scopes(rows: DataFrame, cutoff: date) -> DataFrame:

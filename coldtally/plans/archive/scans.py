@@ -20,7 +20,8 @@ from coldtally.storage.scratch import output_folder, pin
 def snapshot_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Say of every page whether it is whole, what ails its data block, and if that can be read."""
     pages = with_payload(with_data_block(Tables.of(spark, source)["dashboard_pages"]))
-    return pages.select("page_id", is_whole("html").alias("is_whole"), "payload_fault", "is_readable")
+    whole = is_whole("html").alias("is_whole")
+    return pages.select("page_id", whole, "payload_fault", "is_readable")
 
 
 def snapshot_scan_stage(

@@ -17,9 +17,9 @@ CUBE_DIMENSIONS = ["equipment", "mode_label", "thermal_type", "state", "delivere
 
 
 def pending_cube(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Write ``<output>/pending_cube``: loggers and distinct orders for every roll-up of five fields.
+    """Write ``<output>/pending_cube``: loggers and distinct orders for all roll-ups of five fields.
 
-    ``rolled_up`` has a bit for each field that shows ``Todos``, the first field's being the highest.
+    ``rolled_up`` has a bit for each field that shows ``Todos``; the first field has the highest.
 
     A plain cube with a distinct count would shuffle every order 32 times. Here rows are brought
     together by order first, so the roll-ups of an order are formed and made distinct within one

@@ -62,7 +62,8 @@ def month_partition_refresh(
 
 def _with_folder(rows: DataFrame) -> DataFrame:
     delivered = default_if_empty(month_label("delivered_at"), F.lit("undated"))
-    return rows.withColumn("folder", F.when(F.col("is_delivered"), delivered).otherwise("in_transit"))
+    folder = F.when(F.col("is_delivered"), delivered).otherwise("in_transit")
+    return rows.withColumn("folder", folder)
 
 
 def _sizes(rows: DataFrame) -> Counter:

@@ -23,12 +23,14 @@ def incremental_reconcile(
     ledger = Ledger(book, folder / "ledger", book.main_rows().select(*PAIR, "is_delivered"))
     first = with_status(ledger.shipments.extract(), ledger.registrations.extract())
     first = first.select(*PAIR, "status")
-    statuses = KeyedTable(folder / "statuses", PAIR, BATCH_ORDER).create(as_changes(first, 0), first)
+    statuses = KeyedTable(folder / "statuses", PAIR, BATCH_ORDER)
+    statuses.create(as_changes(first, 0), first)
 
     # After a stop the ledger may be a batch ahead; that one is finished before the feeds go in.
     ahead = max(ledger.shipments.next_batch, ledger.registrations.next_batch)
     for batch in range(statuses.next_batch, ahead + 1):
-        restated = ledger.apply(book.tables["stage_changes"], book.tables["registry_changes"], batch)
+        feeds = book.tables["stage_changes"], book.tables["registry_changes"]
+        restated = ledger.apply(*feeds, batch)
         restated = pin(restated.select(*PAIR, "status"))
         news = _differences(statuses.read(only=restated), restated)
         news = news.select(*PAIR, F.col("new_status").alias("status"))

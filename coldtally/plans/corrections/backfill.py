@@ -36,7 +36,7 @@ def registration_backfill(
     book = Reconciliation(spark, tables.replace(registry_items=items))
 
     pairs = book.pending_pairs().select(*PAIR)
-    for known, key, link in ((book.orders, PAIR[0], "fk_order"), (book.devices, PAIR[1], "fk_device")):
+    for known, key, link in zip((book.orders, book.devices), PAIR, ("fk_order", "fk_device")):
         pairs = lookup(pairs, known.groupBy(key).agg(F.min(link).alias(link)), [key])
     no_order, no_device = F.isnull("fk_order"), F.isnull("fk_device")
     outcome = (

@@ -1,23 +1,21 @@
 """The series that the dashboard's charts and its map draw."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldtally import defaults
 from coldtally.functions.text import alphabetical, chart_equipment, chart_label, trimmed
 from coldtally.functions.times import month_label
-from coldtally.operators.filters import filter_sla, filter_stage, saved_filters
+from coldtally.operators.filters import saved_filters
 from coldtally.operators.grouping import fixed_rows, one_row_per
-from coldtally.operators.joins import union_all
+from coldtally.operators.panels import panel_series
 from coldtally.operators.reconcile import Reconciliation
 from coldtally.operators.windows import SplitWindow
 from coldtally.plans.dashboard.records import SLA_LABELS
 from coldtally.sources.tables import Source, Tables
 from coldtally.storage.paths import publish
 from coldtally.storage.scratch import output_folder
-from coldtally.vocabulary import ARES_TYPES, IN_TRANSIT, NO_CATEGORY, PENDING, REGISTERED
-
-_SLA_PANEL = "sla_month"
+from coldtally.vocabulary import NO_CATEGORY, PENDING
 
 
 def dashboard_panels(
@@ -36,52 +34,11 @@ def dashboard_panels(
     given = Tables(spark, frames={"dashboard_filters": filters})
     settings = saved_filters(book.tables if filters is None else given)
 
-    open_rows = book.labelled(book.shipments.where(F.col("status") != REGISTERED))
     items = book.sla_items(*SLA_LABELS, deadline_days=deadline_days)
     month = {"month": month_label("delivery_time")}
-    ares = items.where(F.col("equipment").isin(ARES_TYPES))
-    series = union_all(
-        [
-            _stage_series(filter_stage(open_rows.withColumns(month), settings)),
-            _sla_series(filter_sla(ares.withColumns(month), settings)),
-        ]
-    )
-    size = F.when(F.col("panel") != _SLA_PANEL, F.col("total"))
-    bars = Window.partitionBy("filter_id", "panel").orderBy(size.desc(), *alphabetical("label"))
-    placed = series.withColumn("position", F.row_number().over(bars).cast("bigint"))
-    return publish(placed, output_folder(spark, output) / "panels")
-
-
-def _stage_series(rows: DataFrame) -> DataFrame:
-    """Rows are counted once per combination of categories; the panels add those counts up."""
-
-    def bar(status: str, value: Column | str) -> Column:
-        return F.when(F.col("status") == status, chart_label(value))
-
-    panels = {
-        "pending_equipment": bar(PENDING, chart_equipment("equipment")),
-        "pending_month": bar(PENDING, "month"),
-        "pending_thermal": bar(PENDING, "thermal_type"),
-        "pending_state": bar(PENDING, "state"),
-        "transit_equipment": bar(IN_TRANSIT, chart_equipment("equipment")),
-    }
-    return (
-        rows.groupBy("filter_id", "status", "equipment", "month", "thermal_type", "state")
-        .count()
-        .select("filter_id", "count", one_row_per(panels, "panel"))
-        .where(F.isnotnull("label"))
-        .groupBy("filter_id", "panel", "label")
-        .agg(F.sum("count").alias("total"))
-    )
-
-
-def _sla_series(items: DataFrame) -> DataFrame:
-    keys = ["filter_id", F.lit(_SLA_PANEL).alias("panel"), chart_label("month").alias("label")]
-    return (
-        items.groupBy(*keys)
-        .agg(F.count("*").alias("total"), F.count_if("on_time").alias("on_time"))
-        .withColumn("late", F.col("total") - F.col("on_time"))
-    )
+    shipments = book.labelled(book.shipments)
+    series = panel_series(shipments.withColumns(month), items.withColumns(month), settings)
+    return publish(series, output_folder(spark, output) / "panels")
 
 
 def category_counts(spark: SparkSession, source: Source) -> DataFrame:

@@ -51,7 +51,8 @@ def logger_double_booking(spark: SparkSession, source: Source) -> DataFrame:
     that have ended by the time it starts; both are running counts along the logger's timeline.
     """
     trips = _trips(Reconciliation(spark, source)).where("delivered_at > collected_at")
-    events = trips.select("*", one_row_per({1: "collected_at", 0: "delivered_at"}, "starts", "time"))
+    ends = one_row_per({1: "collected_at", 0: "delivered_at"}, "starts", "time")
+    events = trips.select("*", ends)
     # At the same time, ends come before starts: trips that only touch do not overlap.
     timeline = SplitWindow(
         events.withColumn("ends", 1 - F.col("starts")), ["logger_key"], ["time", "starts"]
@@ -72,7 +73,7 @@ def overdue_in_transit(
     min_trips: int = 20,
     as_of: datetime = defaults.AS_OF,
 ) -> DataFrame:
-    """Flag loggers in transit for longer than nearly all finished trips to their state by their mode.
+    """Flag loggers in transit for longer than nearly all finished trips of their state and mode.
 
     A lane with fewer than ``min_trips`` finished trips takes the limit of all lanes together.
     """

@@ -21,7 +21,8 @@ from coldtally.storage.paths import publish, replacing
 from coldtally.storage.scratch import output_folder
 from coldtally.vocabulary import PAIR
 
-_ATTRIBUTES = [name for name in STAGE_COLUMNS if name not in ("order_code", "logger")]
+_AS_WRITTEN = ["order_code", "logger"]
+_ATTRIBUTES = [name for name in STAGE_COLUMNS if name not in _AS_WRITTEN]
 
 #: Sketches of the input's partitions are merged in this many groups before the final merge.
 _MERGE_GROUPS = 256
@@ -34,7 +35,7 @@ def stage_quality_profile(
     as_of: datetime = defaults.AS_OF,
     output: str | None = None,
 ) -> DataFrame:
-    """Count each kind of fault per site. ``<output>/faulty_rows`` gets the rows with their faults."""
+    """Count each kind of fault per site; ``<output>/faulty_rows`` gets the rows that have any."""
     book = Reconciliation(spark, source)
     states = [row.state for row in book.tables.settings("state_codes")]
     pairs = book.stage.where(has_pair()).groupBy(*PAIR).agg(F.count("*").alias("copies"))
@@ -81,7 +82,7 @@ def stage_deduplicate(
     pairs = (
         stage.where(has_pair())
         .groupBy(*PAIR, *_ATTRIBUTES)
-        .agg(F.count("*").alias("copies"), F.max(F.struct("order_code", "logger")).alias("spelling"))
+        .agg(F.count("*").alias("copies"), F.max(F.struct(*_AS_WRITTEN)).alias("spelling"))
         .select("*", "spelling.*")
         .groupBy(*PAIR)
         .agg(

@@ -79,7 +79,8 @@ class Report:
             tables = self._tables(detail, orders, dimensions, totals)
             write_report(tables, draft, self.stem, self._csv_files())
         for line in sorted(totals.collect(), key=lambda line: line.position):
-            log.info("%s, %s: %d orders, %d loggers", self.stem, line.label, line.orders, line.loggers)
+            figures = self.stem, line.label, line.orders, line.loggers
+            log.info("%s, %s: %d orders, %d loggers", *figures)
         return detail.drop("line")
 
     def _detail(self, ranked: DataFrame, rows: DataFrame) -> DataFrame:

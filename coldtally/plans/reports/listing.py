@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtally import defaults
-from coldtally.functions.text import or_empty
+from coldtally.functions.text import or_empty, site_file_stem
 from coldtally.functions.times import day_first_date, generation_stamp, reformat_iso_date
 from coldtally.operators.grouping import greatest_per
 from coldtally.operators.joins import lookup
@@ -16,10 +16,10 @@ from coldtally.operators.tasks import side_by_side
 from coldtally.operators.windows import SplitWindow
 from coldtally.plans.reports.titles import LISTING_HEADERS
 from coldtally.sinks.csv import write_csv
-from coldtally.sinks.workbook import NamedTable, in_volumes, write_workbooks
+from coldtally.sinks.workbook import NamedTable, write_workbooks
 from coldtally.sources.pages import PAGE_ORDER, with_payload
 from coldtally.sources.tables import Source, Tables
-from coldtally.storage.paths import Location, replacing
+from coldtally.storage.paths import replacing
 from coldtally.storage.scratch import output_folder, pin
 from coldtally.vocabulary import PENDING, SENSOR_WEB
 
@@ -46,33 +46,40 @@ def pending_listing(
     """
     book = Reconciliation(spark, source)
     sites = pin(_site_sources(book.tables, equipment, run_time))
-
-    from_pages = sites.select(*_ORIGIN, F.inline("records")).select(
-        *_ORIGIN,
-        *_listed("pedido", reformat_iso_date("data_coleta"), reformat_iso_date("data_entrega"), "uf"),
-    )
-    fallen_back = sites.where(F.col("source") == FROM_TABLES).select(_ORIGIN)
-    from_tables = lookup(book.pending_of(equipment), fallen_back, ["site_id"], "inner").select(
-        *_ORIGIN,
-        *_listed("order_code", day_first_date("collected_at"), day_first_date("delivery_time"), "state"),
-    )
     keys = ["collected_date", "order_code", "logger"]
-    window = SplitWindow(from_pages.union(from_tables), ["site_id"], [F.desc(keys[0]), *keys[1:]])
+    window = SplitWindow(_rows(book, sites, equipment), ["site_id"], [F.desc(keys[0]), *keys[1:]])
     listing = pin(window.rank("position", keys, "line"))
 
+    sheet = NamedTable(f"{equipment} pendentes", listing, LISTING_HEADERS)
+    all_sites = replace(sheet, headers={"site_id": "Unidade", **LISTING_HEADERS})
     with replacing(output_folder(spark, output) / "listing") as draft:
-        _write(NamedTable(f"{equipment} pendentes", listing, LISTING_HEADERS), sites, draft)
+        writes = [
+            lambda: write_workbooks([sheet], draft / "workbooks", site_file_stem()),
+            lambda: write_csv(all_sites.titled(listing.orderBy("site_id", "line")), draft / "csv"),
+            lambda: (draft / "sites").store(_overview(sites, listing)),
+        ]
+        side_by_side(spark, writes)
     return listing.drop("line")
 
 
-def _listed(order: str, collected: Column, delivered: Column, state: str) -> list[Column]:
-    values = [or_empty(order), or_empty("logger"), collected, delivered, or_empty(state)]
-    return [value.alias(name) for name, value in zip(LISTING_HEADERS, values, strict=True)]
+def source_fallback(
+    spark: SparkSession,
+    source: Source,
+    *,
+    equipment: str = SENSOR_WEB,
+    run_time: datetime = defaults.RUN_TIME,
+) -> DataFrame:
+    """Show which sites the listing takes from their page and which from the live tables.
+
+    Every site has a row with its source, stamp and row count, even if it has nothing to list.
+    """
+    book = Reconciliation(spark, source)
+    sites = pin(_site_sources(book.tables, equipment, run_time))
+    return _overview(sites, _rows(book, sites, equipment))
 
 
 def _site_sources(tables: Tables, equipment: str, run_time: datetime) -> DataFrame:
-    """Every site's source and stamp, and the wanted ``records`` of its page. Only newest pages
-    are parsed."""
+    """Every site's source and stamp, and the wanted ``records`` of its newest page."""
     newest = greatest_per(tables["dashboard_pages"], ["site_id"], PAGE_ORDER)
     shipping = tables["shipment_stage"].select("site_id").distinct()
     readable = F.col("is_readable")
@@ -90,16 +97,20 @@ def _site_sources(tables: Tables, equipment: str, run_time: datetime) -> DataFra
     )
 
 
-def _write(listing: NamedTable, sites: DataFrame, folder: Location) -> None:
-    counts = listing.rows.groupBy("site_id").agg(F.count("*").alias("row_count"))
-    overview = sites.select(_ORIGIN).join(counts, "site_id", "left").fillna(0)
-    per_site = in_volumes(listing, F.format_string("site_%d", "site_id"))
-    all_sites = replace(listing, headers={"site_id": "Unidade", **listing.headers})
-    side_by_side(
-        folder.spark,
-        [
-            lambda: write_workbooks([per_site], folder / "workbooks"),
-            lambda: write_csv(all_sites.presented("site_id"), folder / "csv"),
-            lambda: (folder / "sites").store(overview),
-        ],
-    )
+def _rows(book: Reconciliation, sites: DataFrame, equipment: str) -> DataFrame:
+    def listed(rows: DataFrame, order: str, dates: list[Column], state: str) -> DataFrame:
+        values = [or_empty(order), or_empty("logger"), *dates, or_empty(state)]
+        return rows.select(*_ORIGIN, *values).toDF(*_ORIGIN, *LISTING_HEADERS)
+
+    records = sites.select(*_ORIGIN, F.inline("records"))
+    written = [reformat_iso_date("data_coleta"), reformat_iso_date("data_entrega")]
+    fallen_back = sites.where(F.col("source") == FROM_TABLES).select(_ORIGIN)
+    live = lookup(book.pending_of(equipment), fallen_back, ["site_id"], "inner")
+    stored = [day_first_date("collected_at"), day_first_date("delivery_time")]
+    from_pages = listed(records, "pedido", written, "uf")
+    return from_pages.union(listed(live, "order_code", stored, "state"))
+
+
+def _overview(sites: DataFrame, rows: DataFrame) -> DataFrame:
+    counts = rows.groupBy("site_id").agg(F.count("*").alias("row_count"))
+    return sites.select(_ORIGIN).join(counts, "site_id", "left").fillna(0)

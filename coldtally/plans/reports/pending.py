@@ -46,7 +46,7 @@ def prefix_report(
     date_order: DateOrder = "calendar",
     output: str | None = None,
 ) -> DataFrame:
-    """Report pending loggers of unrecognized equipment, with the serial prefixes that lack a rule."""
+    """Report pending loggers of unrecognized equipment, with the prefixes that lack a rule."""
     report = Report(equipment, cutoff, with_prefix=True, date_order=date_order)
     rows = Reconciliation(spark, source).pending_of(equipment)
     return report.write(rows, output_folder(spark, output) / report.stem)

@@ -1,31 +1,3 @@
-WITH current_pages AS (
-    SELECT site_id, page_id FROM judged_pages
-    QUALIFY is_readable
-        AND row_number() OVER (PARTITION BY site_id ORDER BY saved_at DESC, page_id DESC) = 1
-), from_pages AS (
-    SELECT *, list_transform(
-        [record ->> 'data_coleta', record ->> 'data_entrega'],
-        lambda written: coalesce(
-            CASE WHEN regexp_full_match(left(written, 10), '\d{4}-\d\d?-\d\d?')
-                THEN strftime(try_cast(left(written, 10) AS DATE), '%d/%m/%Y')
-            END, written, ''
-        )
-    ) AS dates
-    FROM page_records SEMI JOIN current_pages USING (page_id)
-    WHERE (record ->> 'status') = 'pendente' AND (record ->> 'equipamento') = 'Sensor web'
-), listed AS (
-    SELECT site_id, 'html' AS source, coalesce(generated_at, '') AS generated_at,
-        coalesce(record ->> 'pedido', '') AS order_code,
-        coalesce(record ->> 'logger', '') AS logger,
-        dates[1] AS collected_date, dates[2] AS delivered_date,
-        coalesce(record ->> 'uf', '') AS state
-    FROM from_pages
-    UNION ALL
-    SELECT site_id, 'banco', '01/07/2026 00:00 (banco)', coalesce(order_code, ''),
-        coalesce(logger, ''), coalesce(strftime(collected_at, '%d/%m/%Y'), ''),
-        coalesce(strftime(delivery_time, '%d/%m/%Y'), ''), coalesce(state, '')
-    FROM pending ANTI JOIN current_pages USING (site_id) WHERE equipment = 'Sensor web'
-)
 SELECT *,
     rank() OVER (PARTITION BY site_id ORDER BY collected_date DESC, order_code, logger) AS position
-FROM listed
+FROM listed_rows

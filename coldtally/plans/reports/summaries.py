@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtally import defaults
+from coldtally.functions.text import or_empty
 from coldtally.operators.grouping import once_per_match
 from coldtally.operators.reconcile import Reconciliation
 from coldtally.operators.summaries import (
@@ -58,10 +59,28 @@ def unregistered_order_summary(
     return summarize_orders(rows, latest="collected")
 
 
+def _rows_by_report(book: Reconciliation) -> DataFrame:
+    reports = {name: F.col(name) for name in ("syos", "outros", "unregistered")}
+    return once_per_match(standard_report_rows(book), "report", reports)
+
+
+def report_totals(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the orders and loggers of each report that has any, without writing the reports.
+
+    The report on unregistered orders counts trimmed codes, since that is how it finds them.
+    """
+    unregistered = F.col("report") == "unregistered"
+    order = or_empty(F.when(unregistered, F.col("order_key")).otherwise(F.col("order_code")))
+    return (
+        _rows_by_report(Reconciliation(spark, source))
+        .groupBy("report")
+        .agg(F.count_distinct(order).alias("orders"), F.count("*").alias("loggers"))
+    )
+
+
 def dimension_summaries(spark: SparkSession, source: Source) -> DataFrame:
     """Count each report's orders and loggers by state, mode, month, thermal type and prefix."""
-    reports = {name: F.col(name) for name in ("syos", "outros", "unregistered")}
-    rows = once_per_match(standard_report_rows(Reconciliation(spark, source)), "report", reports)
+    rows = _rows_by_report(Reconciliation(spark, source))
     dimensions = report_dimensions()
     dimensions["prefix"] = F.when(F.col("outros"), dimensions["prefix"])
     return summarize_dimensions(rows, dimensions, ["report"])

@@ -1,9 +1,9 @@
 """A workbook of pending loggers for every site."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtally.functions.text import or_empty
+from coldtally.functions.text import or_empty, site_file_stem, site_of_file
 from coldtally.operators.grouping import once_per_match, one_row_per
 from coldtally.operators.reconcile import Reconciliation
 from coldtally.operators.tasks import side_by_side
@@ -42,11 +42,12 @@ def site_workbooks(
     pending = Reconciliation(spark, source).pending.select("site_id", *_DETAIL_HEADERS)
     target = output_folder(spark, output) / "workbooks"
     with replacing(target) as draft:
-        sheets = write_workbooks(_tables(pending), draft, sheet_rows=sheet_rows)
+        tables, stem = _tables(pending), site_file_stem()
+        sheets = write_workbooks(tables, draft, stem, in_volumes=False, sheet_rows=sheet_rows)
 
     is_summary = F.col("sheet_no").isin([_SHEETS.index(name) + 1 for name in _SUMMARY_HEADERS])
     loggers = F.when(is_summary, F.col("cells")[1].cast("bigint")).otherwise(1)
-    site = F.regexp_extract("file_name", r"-?\d+", 0).cast("bigint")
+    site = site_of_file("file_name").alias("site_id")
     return (
         read_workbooks(sheets, target)
         .groupBy("file_name", "sheet_no")
@@ -55,12 +56,12 @@ def site_workbooks(
             F.count("*").alias("row_count"),
             F.sum(loggers).alias("loggers"),
         )
-        .select(site.alias("site_id"), "sheet_no", "sheet_name", "row_count", "loggers", "file_name")
+        .select(site, "sheet_no", "sheet_name", "row_count", "loggers", "file_name")
     )
 
 
 def _tables(pending: DataFrame) -> list[NamedTable]:
-    listed: dict[str, Column] = {titles.DETAIL: F.lit(True), titles.UNDATED: F.isnull("delivered_at")}
+    listed = {titles.DETAIL: F.lit(True), titles.UNDATED: F.isnull("delivered_at")}
     order = [F.desc_nulls_last("collected_at"), "order_code", "logger"]
     listings = SplitWindow(once_per_match(pending, "sheet", listed), _SHEET_KEYS, order)
 
@@ -82,7 +83,6 @@ def _tables(pending: DataFrame) -> list[NamedTable]:
 
     def table(name: str) -> NamedTable:
         rows = (summaries if name in _SUMMARY_HEADERS else details).where(F.col("sheet") == name)
-        rows = rows.withColumn("file_name", F.format_string("site_%d.xlsx", "site_id"))
         headers = _SUMMARY_HEADERS.get(name, _DETAIL_HEADERS)
         return NamedTable(name, rows, headers, optional=name == titles.UNDATED)
 

@@ -28,7 +28,8 @@ def client_scorecard(
     owners = book.orders.groupBy("order_key").agg(F.min_by("client", "fk_order").alias("owner"))
 
     def with_client(orders: DataFrame) -> DataFrame:
-        return lookup(orders, owners, ["order_key"]).withColumn("client", chart_label(as_key("owner")))
+        owned = lookup(orders, owners, ["order_key"])
+        return owned.withColumn("client", chart_label(as_key("owner")))
 
     orders = (
         book.pairs()

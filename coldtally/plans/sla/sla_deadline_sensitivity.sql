@@ -6,7 +6,8 @@ WITH delays AS (
     ))
     FROM sla_items
 )
-SELECT equipment, clock, deadline, count(*) AS total, count(*) FILTER (delay <= deadline) AS on_time,
+SELECT equipment, clock, deadline, count(*) AS total,
+    count(*) FILTER (delay <= deadline) AS on_time,
     100 * on_time / total AS on_time_pct
 FROM (SELECT *, unnest(generate_series(0, 10))::INT AS deadline FROM delays)
 GROUP BY equipment, clock, deadline

@@ -4,15 +4,19 @@ import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldtally.operators.grouping import fixed_rows
+from coldtally.operators.joins import union_all
 from coldtally.operators.tasks import side_by_side
 from coldtally.sinks.csv import write_csv
-from coldtally.sinks.workbook import NamedTable, in_volumes, write_workbooks
+from coldtally.sinks.workbook import NamedTable, write_workbooks
 from coldtally.storage.paths import Location
 
+#: The most rows that one task sorts and writes.
+LINES_PER_FILE = 500_000
+
 _MANIFEST = "position int, table_name string, folder string, row_count bigint"
 
 
@@ -25,27 +29,41 @@ def write_report(
     ``workbook/<stem>.xlsx``. ``csv_files`` maps table names to folders under ``csv``. The manifest
     comes last and has each table's row count as read back.
     """
-    kept = [table for table in tables if not (table.optional and table.rows.isEmpty())]
-
-    def store(position: int, table: NamedTable) -> tuple:
-        name = f"tables/{position:02d}_{re.sub('[^a-z0-9]+', '_', table.name.lower())}"
-        return position, table.name, name, (folder / name).store(table.presented()).count()
-
-    def workbook() -> None:
-        sheets = [in_volumes(table, F.lit(stem)) for table in kept]
-        write_workbooks(sheets, folder / "workbook", even_if_empty=[f"{stem}.xlsx"])
-
-    exports = [workbook] + [
-        partial(write_csv, table.presented(), folder / "csv" / csv_files[table.name])
-        for table in kept
-        if table.name in csv_files
-    ]
-    stores = [partial(store, position, table) for position, table in enumerate(kept, 1)]
-    entries = side_by_side(folder.spark, exports + stores)[len(exports) :]
+    lengths = _per_table([table.rows.select("line") for table in tables], F.max("line"))
+    kept = [(table, n) for table, n in zip(tables, lengths, strict=True) if n or not table.optional]
+    shown = {table.name: _in_files(table, last_line) for table, last_line in kept}
+    places = {
+        name: f"tables/{position:02d}_{re.sub('[^a-z0-9]+', '_', name.lower())}"
+        for position, name in enumerate(shown, 1)
+    }
+
+    def parquet() -> list[int]:
+        stores = (partial((folder / places[name]).store, rows) for name, rows in shown.items())
+        stored = side_by_side(folder.spark, stores)
+        return _per_table([rows.select() for rows in stored], F.count("*"))
+
+    workbook = partial(write_workbooks, [table for table, _ in kept], folder / "workbook", stem)
+    exports = (partial(write_csv, shown[t], folder / "csv" / to) for t, to in csv_files.items())
+    _, counts, *_ = side_by_side(folder.spark, [workbook, parquet, *exports])
+    entries = [(n + 1, name, place, counts[n]) for n, (name, place) in enumerate(places.items())]
     manifest = fixed_rows(folder.spark, entries, _MANIFEST)
     manifest.coalesce(1).write.parquet((folder / "manifest").path)
 
 
+def _per_table(tables: Sequence[DataFrame], measure: Column) -> list[int]:
+    """One figure for each table, all from a single job; 0 for an empty table."""
+    rows = union_all(table.withColumn("_table", F.lit(n)) for n, table in enumerate(tables))
+    figures = dict(rows.groupBy("_table").agg(measure).collect())
+    return [figures.get(n, 0) for n in range(len(tables))]
+
+
+def _in_files(table: NamedTable, last_line: int) -> DataFrame:
+    """The table sorted into files. Line numbers say which, so nothing needs to be sampled."""
+    file = F.expr(f"int(line div {LINES_PER_FILE})")
+    rows = table.rows.repartitionById(last_line // LINES_PER_FILE + 1, file)
+    return table.titled(rows.sortWithinPartitions("line"))
+
+
 def read_manifest(folder: Location) -> DataFrame:
     """A written report's tables: ``position``, ``table_name``, ``folder`` and ``row_count``."""
     return folder.spark.read.schema(_MANIFEST).parquet((folder / "manifest").path)

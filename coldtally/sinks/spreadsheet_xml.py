@@ -1,11 +1,11 @@
 """The XML inside an ``.xlsx`` file (ECMA-376), for plain cells without styles."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from xml.sax.saxutils import escape, quoteattr
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StructField
 
 #: Data rows that fit on a sheet below its header, and UTF-16 units that fit in a cell.
 SHEET_ROWS = 1_048_575
@@ -54,36 +54,38 @@ def _fitted(values: Column) -> Column:
     return F.concat(F.transform(cut, lambda pieces: pieces[0]), F.flatten(rests))
 
 
-def cells(schema: StructType) -> list[Column]:
+def cells(fields: Sequence[StructField]) -> list[Column]:
     """Any table's columns in one shape: their ``texts``, and which of them are ``numbers``."""
-    texts = ", ".join(f"coalesce(string(`{field.name}`), '')" for field in schema)
+    texts = ", ".join(f"coalesce(string(`{field.name}`), '')" for field in fields)
     numbers = ", ".join(
         f"`{field.name}` IS NOT NULL" if isinstance(field.dataType, IntegralType) else "false"
-        for field in schema
+        for field in fields
     )
-    return [F.expr(f"array({texts})").alias("texts"), F.expr(f"array({numbers})").alias("numbers")]
+    return [F.expr(f"array({texts}) AS texts"), F.expr(f"array({numbers}) AS numbers")]
 
 
-def row_xml() -> Column:
-    """A sheet row from its ``cells``. Only integers become numbers; text always stays text.
+def row_xml(width: int) -> Column:
+    """A sheet row from up to ``width`` of its ``cells``. Text always stays text.
 
     Text too long for one cell continues in extra cells at the end of its row. Most rows need
     neither that nor escaping, which one test of the whole row finds out.
     """
 
     def cell(text: Column, is_number: Column) -> Column:
-        number = F.concat(F.lit("<c><v>"), text, F.lit("</v></c>"))
-        return F.when(is_number, number).otherwise(F.concat(F.lit(_TEXT_START), text, F.lit(_TEXT_END)))
+        as_text = F.concat(F.lit(_TEXT_START), text, F.lit(_TEXT_END))
+        as_number = F.concat(F.lit("<c><v>"), text, F.lit("</v></c>"))
+        return F.when(is_number, as_number).otherwise(as_text)
 
-    texts = F.col("texts")
-    together = F.array_join(texts, " ")
+    texts, numbers = F.col("texts"), F.col("numbers")
+    together = F.concat_ws(" ", texts)
     special = together.rlike(f"[&<>\\r{_FORBIDDEN}]") | together.contains("_x")
-    needs_care = special | (F.octet_length(together) > CELL_LENGTH)
-    safe = F.when(needs_care, F.transform(_fitted(texts), _escaped)).otherwise(texts)
-    return F.concat_ws("", F.lit("<row>"), F.zip_with(safe, "numbers", cell), F.lit("</row>"))
+    careful = F.concat_ws("", F.zip_with(F.transform(_fitted(texts), _escaped), numbers, cell))
+    plain = F.concat_ws("", *(cell(F.get(texts, n), F.get(numbers, n)) for n in range(width)))
+    content = F.when(special | (F.octet_length(together) > CELL_LENGTH), careful).otherwise(plain)
+    return F.concat(F.lit("<row>"), content, F.lit("</row>"))
 
 
-def sheet_start(headers: Sequence[str]) -> str:
+def sheet_start(headers: Iterable[str]) -> str:
     """A sheet up to and including its header row."""
     cells = "".join(_TEXT_START + escape(header) + _TEXT_END for header in headers)
     return f'{_PROLOG}<worksheet xmlns="{MAIN}"><sheetData><row>{cells}</row>'

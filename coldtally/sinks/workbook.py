@@ -6,7 +6,7 @@ that owns a workbook only copies compressed bytes into the archive, one sheet at
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -47,41 +47,40 @@ class NamedTable:
     headers: Mapping[str, str]
     optional: bool = False
 
-    def presented(self, *leading_order: str) -> DataFrame:
-        """The rows in order, under their titles."""
-        ordered = self.rows.orderBy(*leading_order, "line")
-        return ordered.select(*self.headers).toDF(*self.headers.values())
-
-
-def in_volumes(table: NamedTable, stem: Column, sheet_rows: int = xml.SHEET_ROWS) -> NamedTable:
-    """Send rows to ``<stem>.xlsx``, and those beyond one sheet on to ``<stem>_2.xlsx`` and so on.
-
-    No workbook then outgrows what a spreadsheet can open, and all are written in parallel.
-    """
-    volume = F.expr(f"(line - 1) div {sheet_rows} + 1")
-    suffix = F.when(volume > 1, F.format_string("_%d.xlsx", volume)).otherwise(".xlsx")
-    placed = {"file_name": F.concat(stem, suffix), "line": (F.col("line") - 1) % sheet_rows + 1}
-    return replace(table, rows=table.rows.withColumns(placed))
+    def titled(self, rows: DataFrame) -> DataFrame:
+        """The shown columns of the table's rows, under their titles."""
+        return rows.select(*self.headers).toDF(*self.headers.values())
 
 
 def write_workbooks(
     tables: Sequence[NamedTable],
     folder: Location,
-    even_if_empty: Sequence[str] = (),
+    stem: Column | str,
+    in_volumes: bool = True,
     sheet_rows: int = xml.SHEET_ROWS,
 ) -> DataFrame:
-    """Write one workbook for every ``file_name`` in the tables' rows, with a sheet per table.
+    """Write ``<stem>.xlsx`` with a sheet per table; a column as ``stem`` gives a file per value.
 
-    A table longer than ``sheet_rows`` continues on further sheets. Returns a row per written
-    sheet: ``file_name``, ``sheet_no`` (its table's place, from 1), ``part`` (from 0) and ``place``
-    (its own, from 1).
+    Rows beyond ``sheet_rows`` go on in ``<stem>_2.xlsx`` and so on, so that no workbook outgrows
+    what a spreadsheet can open. Without ``in_volumes`` they go on in further sheets of one file.
+
+    Returns a row per written sheet: ``file_name``, ``sheet_no`` (its table's place, from 1),
+    ``part`` (from 0) and ``place`` (its own, from 1).
     """
-    parts = [_sheet_cells(table, number, sheet_rows) for number, table in enumerate(tables, 1)]
-    if even_if_empty:
-        parts.append(fixed_rows(folder.spark, [(name, 1, 0) for name in even_if_empty], _SHEET))
+    named = F.lit(stem).alias("stem")
+    parts = [_sheet_cells(table, number, named) for number, table in enumerate(tables, 1)]
+    if isinstance(stem, str):
+        # A row without a line has no cells, but makes sure that the file is written.
+        parts.append(fixed_rows(folder.spark, [(stem, 1)], "stem string, sheet_no int"))
+    overflow = F.expr(f"int(zeroifnull((line - 1) div {sheet_rows}))")
+    volume, part = (overflow, F.lit(0)) if in_volumes else (F.lit(0), overflow)
+    file_name = F.concat(F.concat_ws("_", "stem", F.when(volume > 0, volume + 1)), F.lit(".xlsx"))
+    cells = union_all(parts).withColumns({"file_name": file_name, "part": part})
+
     place = ["file_name", "sheet_no", "part", "block"]
-    content = F.when(F.isnull("line"), "").otherwise(xml.row_xml()).cast("binary").alias("xml")
-    rows = in_order(union_all(parts), place, ["line"]).select(*place, content)
+    row = xml.row_xml(max(len(table.headers) for table in tables))
+    content = F.when(F.isnull("line"), "").otherwise(row).cast("binary").alias("xml")
+    rows = in_order(cells, place, ["line"]).select(*place, content)
     blocks = map_rows(rows, _compress, f"{_SHEET}, block bigint, {_BLOCK}")
     layout = [
         (table.name, Block.of(xml.sheet_start(table.headers.values()).encode()), table.optional)
@@ -104,15 +103,10 @@ def read_workbooks(sheets: DataFrame, folder: Location) -> DataFrame:
     )
 
 
-def _sheet_cells(table: NamedTable, number: int, sheet_rows: int) -> DataFrame:
-    return table.rows.select(
-        "file_name",
-        F.lit(number).alias("sheet_no"),
-        F.expr(f"int((line - 1) div {sheet_rows})").alias("part"),
-        F.expr(f"line div {BLOCK_ROWS}").alias("block"),
-        "line",
-        *xml.cells(table.rows.select(*table.headers).schema),
-    )
+def _sheet_cells(table: NamedTable, number: int, stem: Column) -> DataFrame:
+    schema = table.rows.schema
+    place = F.expr(f"{number} AS sheet_no"), F.expr(f"line div {BLOCK_ROWS} AS block"), "line"
+    return table.rows.select(stem, *place, *xml.cells([schema[name] for name in table.headers]))
 
 
 def _compress(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -70,7 +70,7 @@ class Location:
         return self._file_system.getContentSummary(self._hadoop_path).getFileCount()
 
     def parquet_columns(self) -> list[str]:
-        """The columns of one of the table's files, found without a Spark job; none if it has none."""
+        """The columns of one of the table's files, if it has any, found without a Spark job."""
         files = self._file_system.listFiles(self._hadoop_path, True)
         while files.hasNext():
             file = files.next()

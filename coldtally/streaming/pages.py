@@ -71,7 +71,8 @@ def _judged(pages: DataFrame) -> DataFrame:
 
 
 def _tallied(judged: DataFrame) -> DataFrame:
-    return judged.selectExpr("site_id", "1L AS pages", "bigint(reason IS NOT NULL) AS rejected", "current")
+    counts = "1L AS pages", "bigint(reason IS NOT NULL) AS rejected"
+    return judged.selectExpr("site_id", *counts, "current")
 
 
 def _per_site(tallies: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from coldtally.operators.ledger import Ledger
 from coldtally.operators.reconcile import Reconciliation, with_pair
 from coldtally.sources.tables import Source, Tables
 from coldtally.storage.keyed import BATCH_ORDER, KeyedTable, as_changes
-from coldtally.storage.paths import Location
+from coldtally.storage.paths import Location, publish
 from coldtally.storage.scratch import output_folder, pin
 from coldtally.streaming.runner import BATCHES, for_each_batch, read_stream
 from coldtally.vocabulary import PAIR, PENDING
@@ -66,9 +66,9 @@ def stream_sla_breach_alerts(
     """Raise one alert for each streamed delivery that was not registered by its deadline.
 
     ``<output>/earliest`` keeps each pair's first delivery and first registration, which no order of
-    arrival can change. ``<output>/alerts`` keeps the deliveries that these leave unmet; a timely
-    registration withdraws an alert however late it arrives. Returns the alerts that fell due
-    before the day of the ``clock``.
+    arrival can change. ``<output>/unmet`` keeps the deliveries that these leave without a timely
+    registration, and drops one however late that arrives. ``<output>/alerts`` gets those among
+    them that fell due before the day of the ``clock``.
     """
     book, folder = Reconciliation(spark, source), output_folder(spark, output)
 
@@ -76,7 +76,7 @@ def stream_sla_breach_alerts(
         times = (F.min(name).alias(name) for name in ("delivered_at", "included_at"))
         return events.groupBy(*PAIR).agg(*times)
 
-    def as_alerts(pairs: DataFrame, batch: int) -> DataFrame:
+    def as_unmet(pairs: DataFrame, batch: int) -> DataFrame:
         watched = book.not_excluded(pairs.where(F.isnotnull("delivered_at")))
         due = watched.withColumn("due_date", F.date_add(F.to_date("delivered_at"), deadline_days))
         met = F.coalesce(F.to_date("included_at") <= F.col("due_date"), F.lit(False))
@@ -84,8 +84,9 @@ def stream_sla_breach_alerts(
 
     registered = book.registrations.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
     known = first_times(registered)
-    earliest = KeyedTable(folder / "earliest", PAIR, BATCH_ORDER).create(as_changes(known, 0), known)
-    alerts = KeyedTable(folder / "alerts", PAIR, BATCH_ORDER).create(as_alerts(known, 0))
+    earliest = KeyedTable(folder / "earliest", PAIR, BATCH_ORDER)
+    earliest.create(as_changes(known, 0), known)
+    unmet = KeyedTable(folder / "unmet", PAIR, BATCH_ORDER).create(as_unmet(known, 0))
 
     def restate(changes: DataFrame, batch: int) -> None:
         shipments, items = (feed.where("NOT is_deleted") for feed in _apart(changes))
@@ -96,7 +97,7 @@ def stream_sla_breach_alerts(
         ]
         news = pin(first_times(union_all(events)))
         earliest.merge(as_changes(first_times(news.union(earliest.read(news))), batch), batch)
-        alerts.merge(as_alerts(earliest.last_changes(), batch), batch)
+        unmet.merge(as_unmet(earliest.last_changes(), batch), batch)
 
     for_each_batch(_both_feeds(book.tables, folder, batches), folder, restate)
-    return alerts.read().where(F.col("due_date") < clock.date())
+    return publish(unmet.read().where(F.col("due_date") < clock.date()), folder / "alerts")

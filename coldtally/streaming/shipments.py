@@ -62,6 +62,7 @@ def stream_feed_cleaning(
         .drop("delivery_time")
     )
     target = (folder / "routed").make().path
-    catch_up(routed.writeStream.format("parquet").partitionBy("route").option("path", target), folder)
+    sink = routed.writeStream.format("parquet").partitionBy("route").option("path", target)
+    catch_up(sink, folder)
     stored = spark.read.schema(routed.schema).parquet(target)
     return stored.select("change_id", *PAIR, "lag_seconds", "route")

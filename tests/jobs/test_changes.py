@@ -32,7 +32,8 @@ def test_a_stopped_registry_merge_leaves_the_earlier_table(spark, messy, folder)
     with stopping(KeyedTable, "merge"):
         registry_merge_changes(spark, messy, output=folder.path)
     items = KeyedTable(folder / "registry_items", ["id"]).read()
-    assert rows_of(items, "id", "fk_order") == truth(messy, "SELECT id, fk_order FROM registry_items")
+    extract = truth(messy, "SELECT id, fk_order FROM registry_items")
+    assert rows_of(items, "id", "fk_order") == extract
     for _ in range(2):
         assert_as_defined(registry_merge_changes, spark, messy, output=folder.path)
 
@@ -44,7 +45,8 @@ def test_statuses_follow_feeds_that_come_in_parts_or_twice(spark, tmp_path, fold
 
     def apply(**feeds) -> list[tuple]:
         source = write_tables(tmp_path, **extracts, **feeds)
-        return [row[1:] for row in rows_of(incremental_reconcile(spark, source, output=folder.path))]
+        differences = incremental_reconcile(spark, source, output=folder.path)
+        return rows_of(differences.drop("order_key"))
 
     first = {
         "registry_changes": [

@@ -19,8 +19,9 @@ def test_counting_crowds_gives_what_listing_all_links_gives(spark, tmp_path, mon
         logger = draw.choice(["sem logger", "sem logger", "nan", f"S{draw.randrange(60)}"])
         return f"P{draw.randrange(250)}", logger, f"05-{draw.choice([1, 2, 8, 9, 16, 30]):02d}"
 
-    stage = [shipment(order, logger, delivered=day) for order, logger, day in (entry() for _ in range(200))]
-    source = write_tables(tmp_path, shipment_stage=stage, **registry(*(entry() for _ in range(300))))
+    entries = [entry() for _ in range(500)]
+    stage = [shipment(order, logger, delivered=day) for order, logger, day in entries[:200]]
+    source = write_tables(tmp_path, shipment_stage=stage, **registry(*entries[200:]))
     monkeypatch.setattr(mixups, "CROWD", crowd)
     assert_as_defined(mixups.mixup_groups, spark, source)
 

@@ -40,7 +40,7 @@ def files_in(folder: Path) -> dict[str, str]:
     return {path.name: path.read_text(encoding="utf-8") for path in folder.iterdir()}
 
 
-def test_only_the_data_block_changes_and_reruns_agree(spark, scattered, source, folder, monkeypatch):
+def test_only_the_data_changes_and_reruns_agree(spark, scattered, source, folder, monkeypatch):
     assert rows_of(site_pages_publish(spark, source, output=folder.path)) == [
         (1, 1, True, "published", 7, 1),
         (2, 3, False, "published", 0, 0),

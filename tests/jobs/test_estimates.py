@@ -61,7 +61,8 @@ def test_fleet_size(spark, source):
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, source):
     exact = """
-        SELECT equipment, delivered_month, list_sort(list(epoch(included_at - delivery_time) / 3600))
+        SELECT equipment, delivered_month,
+            list_sort(list(epoch(included_at - delivery_time) / 3600))
         FROM sla_items WHERE days IS NOT NULL GROUP BY ALL
     """
     found = rows_of(delay_quantiles(spark, source))

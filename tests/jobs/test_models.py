@@ -39,7 +39,8 @@ def test_late_items_score_higher(spark, sample, folder):
 def test_late_scores_do_not_see_the_outcome(spark, messy):
     tables, split = Tables(spark, messy), at("05-25").date()
     before = rows_of(late_registration_model(spark, tables, holdout_from=split))
-    moved = F.when(F.col("id").isin([row[0] for row in before]), F.expr("timestamp_ntz '2099-01-01'"))
+    is_returned = F.col("id").isin([row[0] for row in before])
+    moved = F.when(is_returned, F.expr("timestamp_ntz '2099-01-01'"))
     items = tables["registry_items"].withColumn("included_at", F.coalesce(moved, "included_at"))
     after = late_registration_model(spark, tables.replace(registry_items=items), holdout_from=split)
     assert rows_of(after) == [(item, True, pytest.approx(score)) for item, _, score in before]
@@ -70,11 +71,13 @@ def test_held_out_declarations_teach_nothing(spark, tmp_path):
 
 def test_transit_times_beat_the_overall_median(spark, sample, folder):
     trips = rows_of(transit_time_model(spark, sample, output=folder.path))
-    hours = "CASE WHEN delivery_time > collected_at THEN epoch(delivery_time - collected_at) / 3600 END"
-    recent = f"SELECT order_key, logger_key, {hours} FROM main_rows WHERE collected_at >= '2026-05-01'"
+    hours = "if(delivery_time > collected_at, epoch(delivery_time - collected_at) / 3600, NULL)"
+    split = "TIMESTAMP '2026-05-01'"
+    recent = f"SELECT order_key, logger_key, {hours} FROM main_rows WHERE collected_at >= {split}"
     assert [row[:3] for row in trips] == truth(sample, recent)
     assert all(0 < row[3] < 1_000 for row in trips)
-    [(usual,)] = truth(sample, f"SELECT median({hours}) FROM main_rows WHERE delivery_time < '2026-05-01'")
+    earlier = f"SELECT median({hours}) FROM main_rows WHERE delivery_time < {split}"
+    [(usual,)] = truth(sample, earlier)
     error = median(abs(actual - guess) for *_, actual, guess in trips if actual)
     assert error < 0.8 * median(abs(actual - usual) for *_, actual, _ in trips if actual)
     assert reported(folder)["median_error_hours"] == pytest.approx(error, rel=0.01)
@@ -82,12 +85,14 @@ def test_transit_times_beat_the_overall_median(spark, sample, folder):
 
 def test_the_forecast_beats_repeating_last_week_without_seeing_the_future(spark, sample, folder):
     days = rows_of(delivery_volume_forecast(spark, sample, output=folder.path))
-    counted = truth(sample, "SELECT state, delivery_time::DATE, count(*) FROM shipments GROUP BY ALL")
+    per_day = "SELECT state, delivery_time::DATE, count(*) FROM shipments GROUP BY ALL"
+    counted = truth(sample, per_day)
     counts = {(state, day): count for state, day, count in counted}
     assert len(days) == 27 * 28
     for state, day, actual, baseline, forecast in days:
         last_week = at("05-27").date() + timedelta((day - at("05-27").date()).days % 7)
-        assert (actual, baseline) == (counts.get((state, day), 0), counts.get((state, last_week), 0))
+        assert actual == counts.get((state, day), 0)
+        assert baseline == counts.get((state, last_week), 0)
         assert forecast >= 0
     assert reported(folder)["forecast_error"] == pytest.approx(sum(abs(d[4] - d[2]) for d in days))
     assert reported(folder)["forecast_error"] < sum(abs(d[3] - d[2]) for d in days)
@@ -98,10 +103,13 @@ def test_the_forecast_beats_repeating_last_week_without_seeing_the_future(spark,
     assert [row[4] for row in rows_of(blind)] == [row[4] for row in days]
 
 
-@pytest.mark.parametrize(("tables", "in_memory"), [("sample", 10**6), ("messy", 10**6), ("messy", 0)])
+@pytest.mark.parametrize(
+    ("tables", "in_memory"), [("sample", 10**6), ("messy", 10**6), ("messy", 0)]
+)
 def test_effects_are_the_ridge_solution(request, spark, tables, in_memory):
     source = request.getfixturevalue(tables)
-    items = truth(source, "SELECT site_id::TEXT, coalesce(client, ''), is_on_time::INT FROM sla_items")
+    listed = "SELECT site_id::TEXT, coalesce(client, ''), is_on_time::INT FROM sla_items"
+    items = truth(source, listed)
     found = rows_of(adjusted_sla_rates(spark, source, max_cells_in_memory=in_memory))
     places = {row[:2]: place for place, row in enumerate(found)}
     design, outcome = np.zeros((len(items), len(found))), np.array([item[2] for item in items])
@@ -115,10 +123,11 @@ def test_effects_are_the_ridge_solution(request, spark, tables, in_memory):
 
 def test_sites_with_the_same_habits_share_a_segment(spark, tmp_path):
     habits = {site: ("05-04", "05-20", "never")[site % 3] for site in range(12)}
-    stage = [shipment(f"P{site}", f"AR{n}", site_id=site) for site in habits for n in range(50 + site)]
+    stage = [shipment(f"P{s}", f"AR{n}", site_id=s) for s in habits for n in range(50 + s)]
     keyed_in = [(row["order_code"], row["logger"], habits[row["site_id"]]) for row in stage]
     entries = registry(*(entry for entry in keyed_in if entry[2] != "never"))
-    sites = site_segments(spark, write_tables(tmp_path, shipment_stage=stage, **entries), segments=3)
+    source = write_tables(tmp_path, shipment_stage=stage, **entries)
+    sites = site_segments(spark, source, segments=3)
     found = {(habits[site], *rest) for site, *rest in rows_of(sites, "site_id", "segment", "trait")}
     assert {row[:2] for row in found} == {("05-04", 1), ("never", 2), ("05-20", 3)}
     assert ("never", 2, "high pending_share") in found
@@ -136,7 +145,8 @@ def test_linkage_recovers_planted_slips_among_chance_resemblances(spark, tmp_pat
 
     serials = [f"SY{draw.randrange(10**8):08d}" for _ in range(1_500)]
     for _ in range(4_000):
-        order, logger, when, fate = order_code(), draw.choice(serials), draw.randrange(300), draw.random()
+        order, logger = order_code(), draw.choice(serials)
+        when, fate = draw.randrange(300), draw.random()
         stage.append(shipment(order, logger, delivered=day(when)))
         slips = [(order, logger[:-1]), (order + "7", logger), (order_code(), logger)]
         typed = draw.choice([*slips, (order.lower(), logger)]) if fate < 0.1 else (order, logger)
@@ -144,9 +154,11 @@ def test_linkage_recovers_planted_slips_among_chance_resemblances(spark, tmp_pat
             planted.add((order, logger, *typed))
         if fate < 0.85:
             entries.append((*typed, day(when + draw.randrange(3))))
-    entries += [(order_code(), draw.choice(serials), day(draw.randrange(300))) for _ in range(1_500)]
+    for _ in range(1_500):
+        entries.append((order_code(), draw.choice(serials), day(draw.randrange(300))))
 
-    links = learned_pair_linkage(spark, write_tables(tmp_path, shipment_stage=stage, **registry(*entries)))
+    source = write_tables(tmp_path, shipment_stage=stage, **registry(*entries))
+    links = learned_pair_linkage(spark, source)
     chances = {row[:4]: row[-1] for row in rows_of(links)}
     likely = {link for link, chance in chances.items() if chance > 0.5}
     assert len(chances) > 1.3 * len(planted) and all(0 <= p < 1 for p in chances.values())

@@ -137,7 +137,8 @@ def test_a_rerun_replaces_the_whole_report(spark, tmp_path, folder):
 
 
 def test_the_listing_falls_back_only_without_a_readable_newest_page(spark, tmp_path, folder):
-    record = '{"pedido":"H","status":"pendente","equipamento":"Sensor web","data_coleta":"2025-9-1"}'
+    wanted = '"status":"pendente","equipamento":"Sensor web"'
+    record = f'{{"pedido":"H",{wanted},"data_coleta":"2025-9-1"}}'
     with_record = page(f'{{"generatedAt":"then","stage":[{record}]}}', ending="")
     pages = [
         (1, 1, at("01-01"), with_record),

@@ -64,7 +64,8 @@ def test_a_restart_loses_and_repeats_nothing_in_any_order_of_arrival(restarted,
 
 
 @pytest.mark.parametrize(
-    ("job", "last_table"), [(stream_pending_reconcile, "pending"), (stream_sla_breach_alerts, "alerts")]
+    ("job", "last_table"),
+    [(stream_pending_reconcile, "pending"), (stream_sla_breach_alerts, "unmet")],
 )
 def test_a_stop_between_the_tables_of_one_batch(spark, messy, folder, job, last_table):
     def in_second_batch(table, *_) -> bool:

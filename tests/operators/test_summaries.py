@@ -42,13 +42,15 @@ def test_orders_with_dates_compared_as_text(pending):
 def test_a_large_order_is_put_together_from_many_slices(scattered, tmp_path):
     serials = [f"SY{n % 700}" for n in range(1_000)]
     source = write_tables(tmp_path, shipment_stage=[shipment("A", serial) for serial in serials])
-    [order] = summaries.summarize_orders(Reconciliation(scattered, source).pending_of("Syos")).collect()
+    rows = Reconciliation(scattered, source).pending_of("Syos")
+    [order] = summaries.summarize_orders(rows).collect()
     assert order.loggers == ", ".join(sorted(serials))
 
 
 def test_the_count_on_each_row_skips_null_loggers_and_null_orders(pending):
     counted = summaries.with_order_pending(pending, pending)
-    assert set(rows_of(counted, "order_code", "order_pending")) == {("A", 3), ("B ", 2), (None, None)}
+    counts = set(rows_of(counted, "order_code", "order_pending"))
+    assert counts == {("A", 3), ("B ", 2), (None, None)}
 
 
 def test_an_order_in_several_buckets_counts_once_in_the_total(pending):

@@ -6,28 +6,23 @@ from pyspark.sql import functions as F
 from coldtally.operators.grouping import fixed_rows
 from coldtally.sinks.files import task_folder
 from coldtally.sinks.spreadsheet_xml import CELL_LENGTH
-from coldtally.sinks.workbook import (
-    BLOCK_ROWS,
-    NamedTable,
-    in_volumes,
-    read_workbooks,
-    write_workbooks,
-)
+from coldtally.sinks.workbook import BLOCK_ROWS, NamedTable, read_workbooks, write_workbooks
 from tests.support.results import open_workbook
 
 HEADERS = {"text": "A & B", "number": "Qtd"}
 HEADER = list(HEADERS.values())
 
 
-def table(spark, name, values, file_name="book.xlsx", optional=False) -> NamedTable:
-    rows = [(file_name, line, *value) for line, value in enumerate(values, 1)][::-1]
-    schema = "file_name string, line bigint, text string, number bigint"
+def table(spark, name, values, book="book", optional=False) -> NamedTable:
+    rows = [(book, line, *value) for line, value in enumerate(values, 1)][::-1]
+    schema = "book string, line bigint, text string, number bigint"
     return NamedTable(name, fixed_rows(spark, rows, schema), HEADERS, optional)
 
 
 def test_text_stays_text_whatever_it_holds(spark, folder):
     texts = ["007", "=1+1", " <a>&amp; ", "a\r\nb\t", "\x00\x1f", "_x0041_", "🧊", "]]>", ""]
-    sheets = write_workbooks([table(spark, "Só", [(t, -5) for t in texts] + [(None, None)])], folder)
+    values = [(text, -5) for text in texts] + [(None, None)]
+    sheets = write_workbooks([table(spark, "Só", values)], folder, "book")
     expected = [[text, -5] for text in texts] + [["", ""]]
     assert open_workbook(Path(folder, "book.xlsx")) == {"Só": [HEADER, *expected]}
     read_back = read_workbooks(sheets, folder).orderBy("row_no").collect()
@@ -36,7 +31,7 @@ def test_text_stays_text_whatever_it_holds(spark, folder):
 
 def test_text_too_long_for_a_cell_continues_in_further_cells(spark, folder):
     too_long, just_fits = "🧊&" * 30_000, "é" * CELL_LENGTH
-    write_workbooks([table(spark, "Long", [(too_long, 1), (just_fits, 2)])], folder)
+    write_workbooks([table(spark, "Long", [(too_long, 1), (just_fits, 2)])], folder, "book")
     _, (start, number, *rest), whole = open_workbook(Path(folder, "book.xlsx"))["Long"]
     assert (start + "".join(rest), number, whole) == (too_long, 1, [just_fits, 2])
     assert all(len(cell.encode("utf-16-le")) <= 2 * CELL_LENGTH for cell in (start, *rest))
@@ -47,10 +42,10 @@ def test_long_tables_continue_and_only_optional_ones_may_be_absent(scattered, fo
     tables = [
         table(scattered, "Empty", []),
         table(scattered, "A name of the greatest length..", values),
-        table(scattered, "Optional", values[:1], "other.xlsx", optional=True),
+        table(scattered, "Optional", values[:1], "other", optional=True),
         table(scattered, "Last", []),
     ]
-    write_workbooks(tables, folder, sheet_rows=2)
+    write_workbooks(tables, folder, F.col("book"), in_volumes=False, sheet_rows=2)
     assert list(open_workbook(Path(folder, "book.xlsx")).items()) == [
         ("Empty", [HEADER]),
         ("A name of the greatest length..", [HEADER, *values[:2]]),
@@ -63,20 +58,20 @@ def test_long_tables_continue_and_only_optional_ones_may_be_absent(scattered, fo
 
 def test_a_sheet_of_many_blocks_is_one_valid_entry(scattered, folder):
     values = [[f"row {n}", n] for n in range(3 * BLOCK_ROWS)]
-    write_workbooks([table(scattered, "T", values)], folder)
+    write_workbooks([table(scattered, "T", values)], folder, "book")
     assert open_workbook(Path(folder, "book.xlsx")) == {"T": [HEADER, *values]}
 
 
 def test_volumes_bound_each_workbook(spark, folder):
     values = [[f"row {n}", n] for n in range(5)]
-    write_workbooks([in_volumes(table(spark, "T", values), F.lit("r"), 2)], folder, sheet_rows=2)
+    write_workbooks([table(spark, "T", values)], folder, "r", sheet_rows=2)
     assert folder.names() == ["r.xlsx", "r_2.xlsx", "r_3.xlsx"]
     volumes = [open_workbook(Path(folder, name)) for name in folder.names()]
     assert volumes == [{"T": [HEADER, *values[n : n + 2]]} for n in (0, 2, 4)]
 
 
 def test_a_workbook_can_be_written_without_any_rows(spark, folder):
-    write_workbooks([table(spark, "A", []), table(spark, "B", [])], folder, ["none.xlsx"])
+    write_workbooks([table(spark, "A", []), table(spark, "B", [])], folder, "none")
     assert open_workbook(Path(folder, "none.xlsx")) == {"A": [HEADER], "B": [HEADER]}
 
 

@@ -6,7 +6,8 @@ from tests.support.tables import at
 
 
 def parse(spark, *lines):
-    rows = fixed_rows(spark, list(enumerate(["header", *lines], 1)), "line_no int, line_text string")
+    numbered = list(enumerate(["header", *lines], 1))
+    rows = fixed_rows(spark, numbered, "line_no int, line_text string")
     return parse_lines(rows).drop("line_no", "line_text").collect()
 
 

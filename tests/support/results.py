@@ -85,7 +85,8 @@ def open_workbook(path: Path) -> dict[str, list[list]]:
         return ElementTree.fromstring(archive.read(link.get("Target").lstrip("/")))
 
     def value(cell: ElementTree.Element) -> str | int:
-        text = re.sub("_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), "".join(cell.itertext()))
+        written = "".join(cell.itertext())
+        text = re.sub("_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), written)
         return text if cell.get("t") == "inlineStr" else int(text)
 
     sheets = {}

@@ -8,7 +8,7 @@ import pytest
 
 @contextmanager
 def stopping(owner, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
-    """Expect the block to be stopped at a call of ``owner.method`` whose arguments meet ``when``."""
+    """Expect the block to stop at a call of ``owner.method`` whose arguments meet ``when``."""
     original = getattr(owner, method)
 
     def stop_or_go_on(*arguments, **keywords):

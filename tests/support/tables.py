@@ -17,6 +17,8 @@ _TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+_PAGE_ENDING = ";\nconst stage = []; function render(){}</script></html>"
+
 _RULES = [
     ("equipment", "ARS", "Ares com sonda"),
     ("equipment", "AR", "Ares"),
@@ -63,7 +65,7 @@ def registry(*registrations: tuple) -> dict:
     }
 
 
-def page(data: str, ending: str = ";\nconst stage = []; function render(){}</script></html>") -> str:
+def page(data: str, ending: str = _PAGE_ENDING) -> str:
     """A dashboard page around the given data block."""
     return f"<html><style>p{{margin:0}}</style><script>const DATA = {data}{ending}"
 

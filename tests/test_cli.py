@@ -46,5 +46,6 @@ def test_the_result_can_be_stored(spark, messy, tmp_path):
 def test_a_failure_ends_the_process_with_a_non_zero_code(tmp_path):
     line = f"-m coldtally all_reports_run --master local[1] --source {tmp_path} --output {tmp_path}"
     home = Path(coldtally.__file__).parents[1]
-    ended = subprocess.run([sys.executable, *line.split()], cwd=home, capture_output=True, timeout=300)
+    command = [sys.executable, *line.split()]
+    ended = subprocess.run(command, cwd=home, capture_output=True, timeout=300)
     assert ended.returncode == 1 and b"all_reports_run failed" in ended.stderr
