@@ -6,21 +6,38 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coldtally.operators.skew import HotValues, salted
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+
+def spread_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: HotValues
+) -> DataFrame:
+    """An equi-join to a stored table with unique keys, with the ``hot`` keys of ``rows`` salted."""
+    rows, table, keys = salted(rows, table, keys, hot)
+    return rows.join(table, keys, how).drop("_salt")
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: HotValues | None = None,
+) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` with one or few rows per key.
 
-    Adaptive execution splits a hot join partition only if both sides come straight from a shuffle
-    and nothing above relies on the join's partitioning. A plain join to a table that was just
-    grouped by the same keys meets neither condition, and one task then gets the whole hot key.
-    Null-safe equality shuffles on keys of its own, which restores both.
+    Keys known to be ``hot`` are salted, and any others are left to adaptive execution. That splits
+    a join partition only if both sides come straight from a shuffle and nothing above relies on
+    the join's partitioning. A plain join to a table that was just grouped by the same keys meets
+    neither condition. Null-safe equality shuffles on keys of its own, which restores both.
 
     Null is a key like any other here, so leave it out of ``table`` where it must match nothing.
     """
+    rows, table, keys = salted(rows, table, keys, hot)
     theirs = {key: f"_their_{key}" for key in keys}
     same_key = " AND ".join(f"{key} <=> {their}" for key, their in theirs.items())
     joined = rows.join(table.withColumnsRenamed(theirs), F.expr(same_key), how)
-    return joined.drop(*theirs.values())
+    return joined.drop("_salt", *theirs.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -5,6 +5,7 @@ and device exist and name a pair. A delivered stage row is *pending* until its p
 """
 
 from collections.abc import Sequence
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,8 @@ from coldtally.functions.labels import LABEL_INPUTS, LabelRules, Rule
 from coldtally.functions.text import as_key, has_pair
 from coldtally.functions.times import days_between
 from coldtally.operators.grouping import greatest_per
-from coldtally.operators.joins import lookup
+from coldtally.operators.joins import lookup, spread_join
+from coldtally.operators.skew import HOT_ONE_IN, HotValues, find_hot_values
 from coldtally.sources.schemas import STAGE_COLUMNS
 from coldtally.sources.tables import Source, Tables
 from coldtally.storage.scratch import pin
@@ -71,7 +73,7 @@ class Reconciliation:
     """The datasets that the jobs start from, as lazy plans over one set of input tables.
 
     No side of a join is assumed to be small. Wherever the stage or the items meet a table with one
-    row per key, the join is one whose hot partitions Spark can split.
+    row per key, the values that dominate them are salted.
     """
 
     def __init__(self, spark: SparkSession, source: Source):
@@ -89,8 +91,11 @@ class Reconciliation:
 
     @cached_property
     def stage(self) -> DataFrame:
-        """Every stage row as stored, with its pair and its delivery time."""
-        return with_pair(self.tables["shipment_stage"])
+        """Every stage row as stored, with its pair, its delivery time and its place in its file."""
+        rows = self.tables["shipment_stage"]
+        if self.tables.path("shipment_stage"):
+            rows = rows.withColumn("row_in_file", F.col("_metadata.row_index"))
+        return with_pair(rows)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -113,29 +118,51 @@ class Reconciliation:
         """Registry items, with their id as ``item_id``."""
         return self.tables["registry_items"].withColumnRenamed("id", "item_id")
 
-    def resolved(self, items: DataFrame, how: str = "inner") -> DataFrame:
-        """Items with their pair and client. The inner join keeps the registrations only."""
-        return items.join(self.devices, "fk_device", how).join(self.orders, "fk_order", how)
+    @cached_property
+    def hot_in_stage(self) -> HotValues:
+        """The orders, loggers and sites that dominate the stage."""
+        return find_hot_values(self.stage, [*PAIR, "site_id"], "row_in_file")
+
+    @cached_property
+    def hot_in_items(self) -> HotValues:
+        """The order ids and device ids that dominate the registry's items."""
+        return find_hot_values(self.items, ["fk_order", "fk_device"], "item_id")
 
-    def registrations_of(self, orders: DataFrame) -> DataFrame:
-        """The registrations of some of the ``orders``, with any columns that those have gained."""
-        rows = self.items.join(self.devices, "fk_device").join(orders, "fk_order")
+    @cached_property
+    def hot_in_registrations(self) -> HotValues:
+        """The keys behind those ids, if there are both kinds and a pair can therefore be hot."""
+        ids, hot = self.hot_in_items.by_column, {}
+        if all(ids.values()):
+            for table, link, key in zip((self.orders, self.devices), ids, PAIR, strict=True):
+                named = table.where(F.col(link).isin(ids[link])).select(key)
+                hot[key] = [row[key] for row in named.take(HOT_ONE_IN)]
+        return HotValues(hot, "item_id")
+
+    def resolved(
+        self, items: DataFrame, how: str = "inner", orders: DataFrame | None = None
+    ) -> DataFrame:
+        """Items with their pair and client. The inner join keeps the registrations only.
+
+        ``orders`` narrows them to some of the orders, and brings any columns that those have.
+        """
+        rows = spread_join(items, self.devices, ["fk_device"], how, self.hot_in_items)
+        rows = spread_join(rows, orders or self.orders, ["fk_order"], how, self.hot_in_items)
         return rows.drop("fk_order", "fk_device")
 
     @cached_property
     def registrations(self) -> DataFrame:
         """One row per registration: ``item_id``, ``included_at``, the pair and ``client``."""
-        return self.registrations_of(self.orders)
+        return self.resolved(self.items)
 
     @cached_property
     def sla_registrations(self) -> DataFrame:
         """Those that are not excluded. Orders are sifted before the join, while they are few."""
-        return self.registrations_of(self.not_excluded(self.orders))
+        return self.resolved(self.items, orders=self.not_excluded(self.orders))
 
     def with_stored_registrations(self) -> "Reconciliation":
         """A reconciliation that joins the registry once, for jobs that write several datasets."""
-        rows = pin(self.registrations_of(lookup(self.orders, self.excluded_orders, ["order_key"])))
-        stored = Reconciliation(self.spark, self.tables)
+        marked = lookup(self.orders, self.excluded_orders, ["order_key"])
+        rows, stored = pin(self.resolved(self.items, orders=marked)), copy(self)
         stored.registrations = rows.drop("listed")
         stored.sla_registrations = rows.where(F.isnull("listed")).drop("listed")
         return stored
@@ -150,7 +177,8 @@ class Reconciliation:
     @cached_property
     def registered_orders(self) -> DataFrame:
         """Each ``order_key`` that has a registration. A hot order is one row by the second join."""
-        used = self.items.join(self.devices, "fk_device", "left_semi").select("fk_order").distinct()
+        usable = spread_join(self.items, self.devices, ["fk_device"], "semi", self.hot_in_items)
+        used = usable.select("fk_order").distinct()
         return self.orders.join(used, "fk_order", "left_semi").select("order_key").distinct()
 
     @cached_property
@@ -159,32 +187,43 @@ class Reconciliation:
         codes = self.tables["sla_exclusions"].select(as_key("order_code").alias("order_key"))
         return codes.dropna().groupBy("order_key").agg(F.count("*").alias("listed"))
 
-    @cached_property
-    def shipments(self) -> DataFrame:
-        """Every stage row, once, with its ``status``."""
+    def with_status(self, stage_rows: DataFrame) -> DataFrame:
+        """Stage rows, once each, with their ``status``. Filter them first, so the scan does it."""
         registered = self.registered_pairs.select(*PAIR, F.lit(True).alias("_registered"))
-        rows = lookup(self.stage, registered, PAIR)
+        rows = lookup(stage_rows, registered, PAIR, hot=self.hot_in_stage)
         return rows.withColumn("status", status(F.col("_registered"))).drop("_registered")
 
     @cached_property
-    def pending(self) -> DataFrame:
-        """The pending stage rows."""
-        rows = lookup(self.stage.where("is_delivered"), self.registered_pairs, PAIR, "left_anti")
+    def shipments(self) -> DataFrame:
+        """The whole stage with its ``status``."""
+        return self.with_status(self.stage)
+
+    @cached_property
+    def delivered(self) -> DataFrame:
+        """The delivered stage rows."""
+        return self.stage.where("is_delivered")
+
+    def _pending_among(self, delivered: DataFrame) -> DataFrame:
+        rows = lookup(delivered, self.registered_pairs, PAIR, "left_anti", self.hot_in_stage)
         return rows.withColumn("status", F.lit(PENDING))
 
-    def pending_of(self, *equipment: str) -> DataFrame:
-        """The pending stage rows of the given equipment types, with their labels."""
-        return self.labelled(self.pending).where(F.col("equipment").isin(*equipment))
+    @cached_property
+    def pending(self) -> DataFrame:
+        """The pending stage rows."""
+        return self._pending_among(self.delivered)
 
     def delivered_of(self, *equipment: str) -> DataFrame:
         """The delivered stage rows of the given equipment types, with their labels."""
-        rows = self.labelled(self.stage.where("is_delivered"))
-        return rows.where(F.col("equipment").isin(*equipment))
+        return self.labelled(self.delivered).where(F.col("equipment").isin(*equipment))
+
+    def pending_of(self, *equipment: str) -> DataFrame:
+        """Those of them that are pending."""
+        return self._pending_among(self.delivered_of(*equipment))
 
     def unregistered_of(self, *equipment: str) -> DataFrame:
         """Those of them whose order has no registration at all, which makes each one pending."""
         rows = self.delivered_of(*equipment).withColumn("status", F.lit(PENDING))
-        return lookup(rows, self.registered_orders, ["order_key"], "left_anti")
+        return lookup(rows, self.registered_orders, ["order_key"], "left_anti", self.hot_in_stage)
 
     def main_rows(self, *columns: str) -> DataFrame:
         """One row per stage pair, with the stored columns and labels that are asked for."""
@@ -213,7 +252,8 @@ class Reconciliation:
     @cached_property
     def registry_only_registrations(self) -> DataFrame:
         """The registrations of those pairs."""
-        return lookup(self.registrations, self.main_rows(), PAIR, "left_anti")
+        shipped = self.main_rows()
+        return lookup(self.registrations, shipped, PAIR, "left_anti", self.hot_in_registrations)
 
     def not_excluded(self, rows: DataFrame) -> DataFrame:
         """The rows whose order counts for the SLA."""
@@ -227,7 +267,8 @@ class Reconciliation:
         """
         deliveries = self.main_rows(*columns).where("is_delivered").drop("is_delivered")
         days = days_between("delivery_time", "included_at")
-        return lookup(registrations, deliveries, PAIR, "inner").withColumns(
+        matched = lookup(registrations, deliveries, PAIR, "inner", self.hot_in_registrations)
+        return matched.withColumns(
             {"days": days, "on_time": F.coalesce(days <= deadline_days, F.lit(False))}
         )
 

@@ -86,9 +86,9 @@ def site_pending_spikes(
     In such a week at least half of the deliveries are pending, and at least twice the share of the
     site's other weeks.
     """
+    book = Reconciliation(spark, source)
     weeks = (
-        Reconciliation(spark, source)
-        .shipments.where(F.isnotnull("delivery_time"))
+        book.with_status(book.delivered.where(F.isnotnull("delivered_at")))
         .groupBy("site_id", week_start("delivery_time").alias("week"))
         .agg(
             F.count("*").alias("delivered_rows"),

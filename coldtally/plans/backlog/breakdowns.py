@@ -8,6 +8,7 @@ from coldtally.functions.text import or_empty
 from coldtally.functions.times import month_label
 from coldtally.operators.grouping import one_row_per, top_per
 from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.skew import shuffle_partitions
 from coldtally.sources.tables import Source
 from coldtally.storage.paths import publish
 from coldtally.storage.scratch import output_folder, pin
@@ -38,7 +39,7 @@ def pending_cube(spark: SparkSession, source: Source, *, output: str | None = No
     }
     roll_ups = F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))
     # A fixed number, or Spark would size these partitions for the rows before they multiply.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     cube = (
         book.labelled(book.pending)
         .withColumns(shown)

@@ -11,10 +11,10 @@ from coldtally.functions.text import default_if_empty, has_pair
 from coldtally.functions.times import month_label
 from coldtally.operators.grouping import fixed_rows, greatest_per
 from coldtally.operators.joins import lookup
-from coldtally.operators.reconcile import with_pair
+from coldtally.operators.reconcile import Reconciliation, with_pair
 from coldtally.operators.tasks import side_by_side
 from coldtally.sources.schemas import SCHEMAS, STAGE_COLUMNS
-from coldtally.sources.tables import Source, Tables
+from coldtally.sources.tables import Source
 from coldtally.storage.keyed import FEED_ORDER
 from coldtally.storage.paths import Location, replacing, unique_name
 from coldtally.storage.scratch import output_folder, pin
@@ -34,7 +34,8 @@ def month_partition_refresh(
     The table is plain partitioned Parquet, made from the extract by the first run. Returns the row
     counts of each folder before and after.
     """
-    tables = Tables.of(spark, source)
+    book = Reconciliation(spark, source)
+    tables, hot = book.tables, book.hot_in_stage
     stage = MonthlyStage(output_folder(spark, output) / "stage_by_month")
     feed = with_pair(tables["stage_changes"]).where(has_pair())
     _, changes = side_by_side(
@@ -45,11 +46,11 @@ def month_partition_refresh(
         ],
     )
     stored, additions = with_pair(stage.read()), changes.where("NOT is_deleted")
-    counted = (stored, lookup(stored, changes, PAIR, "left_semi"), additions)
+    counted = (stored, lookup(stored, changes, PAIR, "left_semi", hot), additions)
     before, removed, added = side_by_side(spark, (partial(_sizes, rows) for rows in counted))
 
     touched = sorted(removed | added)
-    kept = lookup(stored.where(F.col("folder").isin(touched)), changes, PAIR, "left_anti")
+    kept = lookup(stored.where(F.col("folder").isin(touched)), changes, PAIR, "left_anti", hot)
     stage.replace(touched, kept.select(STAGE_COLUMNS).union(additions.select(STAGE_COLUMNS)))
 
     after = _sizes(stage.read())

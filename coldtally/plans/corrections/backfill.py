@@ -37,7 +37,8 @@ def registration_backfill(
 
     pairs = book.pending_pairs().select(*PAIR)
     for known, key, link in zip((book.orders, book.devices), PAIR, ("fk_order", "fk_device")):
-        pairs = lookup(pairs, known.groupBy(key).agg(F.min(link).alias(link)), [key])
+        lowest = known.groupBy(key).agg(F.min(link).alias(link))
+        pairs = lookup(pairs, lowest, [key], hot=book.hot_in_stage)
     no_order, no_device = F.isnull("fk_order"), F.isnull("fk_device")
     outcome = (
         F.when(no_order & no_device, "needs_both")

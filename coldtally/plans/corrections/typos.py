@@ -28,7 +28,8 @@ def _candidates(book: Reconciliation) -> DataFrame:
         return rows.toDF("order_key", f"{name}_logger", f"{name}_bare")
 
     pending, surplus = side("stage", "is_delivered"), side("registry", "is_delivered IS NULL")
-    pending = lookup(pending, surplus.select("order_key").distinct(), ["order_key"], "left_semi")
+    orders = surplus.select("order_key").distinct()
+    pending = lookup(pending, orders, ["order_key"], "left_semi", book.hot_in_stage)
     near = within_one_edit(pending, surplus, ["order_key"], "stage_bare", "registry_bare")
     return near.select("order_key", "stage_logger", "registry_logger", "distance")
 
@@ -45,6 +46,6 @@ def typo_candidates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def typo_assignment(spark: SparkSession, source: Source) -> DataFrame:
-    """Settle those suggestions one to one, the closest first."""
+    """Match pending loggers one to one with nearly equal serials of their order, closest first."""
     candidates = _candidates(Reconciliation(spark, source))
     return greedy_matching(candidates, "order_key", "stage_logger", "registry_logger", "distance")

@@ -68,7 +68,7 @@ def state_map(spark: SparkSession, source: Source) -> DataFrame:
     areas = fixed_rows(spark, [*codes, (NO_CATEGORY,) * 2], "state string, macro_region string")
     # Spellings are cleaned after counting, once each instead of once per row.
     spellings = (
-        book.shipments.where("is_delivered")
+        book.with_status(book.delivered)
         .groupBy("state")
         .agg(F.count("*").alias("rows"), F.count_if(F.col("status") == PENDING).alias("pending"))
     )

@@ -54,7 +54,8 @@ def dashboard_refresh(
     Returns the stored records; ``dataset`` tells ``stage`` from ``sla``.
     """
     book = Reconciliation(spark, source).with_stored_registrations()
-    shipments = records.since(book.labelled(book.shipments), "collected_at", stage_min_date)
+    recent = records.since(book.stage, "collected_at", stage_min_date)
+    shipments = book.labelled(book.with_status(recent))
     items = book.sla_items(*records.SLA_LABELS, deadline_days=deadline_days)
     sizes = records.row_counts(
         excluded_orders=book.excluded_orders, registry_only=book.registry_only_pairs

@@ -7,38 +7,41 @@ from pyspark.sql import functions as F
 
 from coldtally.functions.text import as_key
 from coldtally.operators.grouping import once_per_match
-from coldtally.operators.joins import lookup, union_all
-from coldtally.sources.tables import Source, Tables
+from coldtally.operators.joins import lookup, spread_join, union_all
+from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.skew import HotValues
+from coldtally.sources.tables import Source
 from coldtally.vocabulary import PAIR
 
 
 def registry_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """List registry rows with blank keys, links that lead nowhere, no time, or an earlier twin."""
-    tables = Tables.of(spark, source)
+    book = Reconciliation(spark, source)
+    tables, hot = book.tables, book.hot_in_items
     orders = tables["registry_orders"].select("id", as_key("order_code").alias("order_key"))
     devices = tables["registry_devices"].select("id", as_key("serial_number").alias("logger_key"))
-    items = tables["registry_items"]
+    items = book.items.withColumn("id", F.col("item_id"))
 
     def linked(rows: DataFrame, name: str) -> DataFrame:
         return rows.withColumnRenamed("id", f"fk_{name}").withColumn(f"has_{name}", F.lit(True))
 
     used = items.select(F.col("fk_order").alias("id")).distinct().withColumn("used", F.lit(True))
-    resolved = items.join(linked(devices, "device"), "fk_device", "left")
-    resolved = resolved.join(linked(orders, "order"), "fk_order", "left")
+    resolved = spread_join(items, linked(devices, "device"), ["fk_device"], "left", hot)
+    resolved = spread_join(resolved, linked(orders, "order"), ["fk_order"], "left", hot)
     findings = {
         "registry_orders": _faulty(
-            _with_first_twin(lookup(orders, used, ["id"]), orders, ["order_key"]),
+            _with_first_twin(orders, ["order_key"]).join(used, "id", "left"),
             blank_code=F.isnull("order_key"),
             duplicate_code=_is_later_twin(),
             no_items=F.isnull("used"),
         ),
         "registry_devices": _faulty(
-            _with_first_twin(devices, devices, ["logger_key"]),
+            _with_first_twin(devices, ["logger_key"]),
             blank_serial=F.isnull("logger_key"),
             duplicate_serial=_is_later_twin(),
         ),
         "registry_items": _faulty(
-            _with_first_twin(resolved, resolved, PAIR),
+            _with_first_twin(resolved, PAIR, book.hot_in_registrations),
             null_order=F.isnull("fk_order"),
             null_device=F.isnull("fk_device"),
             unknown_order=F.isnotnull("fk_order") & F.isnull("has_order"),
@@ -57,15 +60,17 @@ def _faulty(rows: DataFrame, **faults: Column) -> DataFrame:
     return once_per_match(rows, "fault", faults)
 
 
-def _with_first_twin(rows: DataFrame, among: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_first_twin(
+    rows: DataFrame, keys: Sequence[str], hot: HotValues | None = None
+) -> DataFrame:
     """Add ``first_id``, the lowest id of the key, for keys that several rows share."""
     shared = (
-        among.dropna(subset=keys)
+        rows.dropna(subset=keys)
         .groupBy(*keys)
         .agg(F.min("id").alias("first_id"), F.count("*").alias("twins"))
         .where("twins > 1")
     )
-    return lookup(rows, shared, keys)
+    return lookup(rows, shared, keys, hot=hot)
 
 
 def _is_later_twin() -> Column:

@@ -39,7 +39,7 @@ def stage_quality_profile(
     book = Reconciliation(spark, source)
     states = [row.state for row in book.tables.settings("state_codes")]
     pairs = book.stage.where(has_pair()).groupBy(*PAIR).agg(F.count("*").alias("copies"))
-    rows = book.labelled(lookup(book.stage, pairs.where("copies > 1"), PAIR))
+    rows = book.labelled(lookup(book.stage, pairs.where("copies > 1"), PAIR, hot=book.hot_in_stage))
     found = F.concat_ws(",", *(F.when(test, name) for name, test in _faults(states, as_of).items()))
     faulty = rows.where(found != "").select(*STAGE_COLUMNS, F.split(found, ",").alias("faults"))
     stored = publish(faulty, output_folder(spark, output) / "faulty_rows")

@@ -31,7 +31,7 @@ def reconcile_load(
     """
     book = Reconciliation(spark, source).with_stored_registrations()
     stage_rows = {
-        "delivered": book.shipments.where("is_delivered"),
+        "delivered": book.with_status(book.delivered),
         # Rows in transit have their status without a look at the registry.
         "in_transit": book.stage.where("NOT is_delivered").withColumn("status", F.lit(IN_TRANSIT)),
     }
@@ -67,4 +67,4 @@ def _described(rows: DataFrame) -> DataFrame:
         "delivered_month": month_label("delivery_time"),
         "pair_key": pair_key(),
     }
-    return rows.withColumns(derived).drop("delivery_time")
+    return rows.withColumns(derived).drop("delivery_time", "row_in_file")

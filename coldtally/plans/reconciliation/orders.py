@@ -1,5 +1,7 @@
 """Orders and pairs that one side of the reconciliation has and the other lacks."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,18 +61,20 @@ def pending_causes(spark: SparkSession, source: Source) -> DataFrame:
     book = Reconciliation(spark, source)
     in_upper_case = {f"upper_{key}": F.upper(key) for key in PAIR}
     any_case = book.registrations.withColumns(in_upper_case).select(*in_upper_case).distinct()
+    any_case = any_case.withColumn("in_other_case", F.lit(True))
     orders = (
         book.orders.select("order_key", F.lit(False).alias("has_items"))
         .unionByName(book.registered_orders.withColumn("has_items", F.lit(True)))
         .groupBy("order_key")
         .agg(F.max("has_items").alias("has_items"))
     )
-    devices = book.devices.select("logger_key").distinct()
+    devices = book.devices.select("logger_key").distinct().withColumn("device_known", F.lit(True))
 
+    hot = book.hot_in_stage
+    hot_upper = {f"upper_{key}": [v and v.upper() for v in hot.by_column[key]] for key in PAIR}
     rows = book.pending.withColumns(in_upper_case)
-    rows = lookup(rows, any_case.withColumn("in_other_case", F.lit(True)), list(in_upper_case))
-    rows = lookup(rows, orders, ["order_key"])
-    rows = lookup(rows, devices.withColumn("device_known", F.lit(True)), ["logger_key"])
+    rows = lookup(rows, any_case, list(in_upper_case), hot=replace(hot, by_column=hot_upper))
+    rows = lookup(lookup(rows, orders, ["order_key"], hot=hot), devices, ["logger_key"], hot=hot)
     cause = (
         F.when(~has_pair(), "blank_key")
         .when(F.col("in_other_case"), "case_mismatch")

@@ -35,6 +35,6 @@ def store_registry_summary(registrations: DataFrame, target: Location) -> None:
 def screen_deliveries(stage: DataFrame, summary: Location) -> DataFrame:
     """The delivered pairs that the stored summary has never seen."""
     bloom = stage.sparkSession.read.parquet(summary.path)
-    delivered = stage.where("is_delivered").select(*PAIR).dropna()
+    delivered = stage.where("is_delivered").select(*PAIR).dropna().distinct()
     blocks = int((summary / "_blocks").read_text())
-    return certainly_absent(delivered, PAIR, bloom, blocks).distinct()
+    return certainly_absent(delivered, PAIR, bloom, blocks)

@@ -105,7 +105,7 @@ def _rows(book: Reconciliation, sites: DataFrame, equipment: str) -> DataFrame:
     records = sites.select(*_ORIGIN, F.inline("records"))
     written = [reformat_iso_date("data_coleta"), reformat_iso_date("data_entrega")]
     fallen_back = sites.where(F.col("source") == FROM_TABLES).select(_ORIGIN)
-    live = lookup(book.pending_of(equipment), fallen_back, ["site_id"], "inner")
+    live = lookup(book.pending_of(equipment), fallen_back, ["site_id"], "inner", book.hot_in_stage)
     stored = [day_first_date("collected_at"), day_first_date("delivery_time")]
     from_pages = listed(records, "pedido", written, "uf")
     return from_pages.union(listed(live, "order_code", stored, "state"))

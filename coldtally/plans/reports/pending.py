@@ -69,7 +69,8 @@ def unregistered_report(
 def standard_report_rows(book: Reconciliation) -> DataFrame:
     """The rows of all three reports; ``syos``, ``outros`` and ``unregistered`` say of which."""
     registered = book.registered_orders.withColumn("order_registered", F.lit(True))
-    rows = lookup(book.pending_of(SYOS, OTHER_EQUIPMENT), registered, ["order_key"])
+    rows = book.pending_of(SYOS, OTHER_EQUIPMENT)
+    rows = lookup(rows, registered, ["order_key"], hot=book.hot_in_stage)
     syos = F.col("equipment") == SYOS
     return rows.select(
         *REPORT_INPUT,

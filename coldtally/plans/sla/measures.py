@@ -48,7 +48,7 @@ def sla_exclusion_impact(
     book = Reconciliation(spark, source)
     excluded = lookup(book.orders, book.excluded_orders, ["order_key"], "left_semi")
     removed = (
-        book.timed(book.registrations_of(excluded), deadline_days=deadline_days)
+        book.timed(book.resolved(book.items, orders=excluded), deadline_days=deadline_days)
         .groupBy("order_key")
         .agg(
             F.count("*").alias("removed_items"), F.count_if(~F.col("on_time")).alias("removed_late")

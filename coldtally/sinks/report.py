@@ -14,8 +14,8 @@ from coldtally.sinks.csv import write_csv
 from coldtally.sinks.workbook import NamedTable, write_workbooks
 from coldtally.storage.paths import Location
 
-#: The most rows that one task sorts and writes.
-LINES_PER_FILE = 500_000
+#: A table is spread over the cores in files whose length stays within these bounds.
+FEWEST_LINES, MOST_LINES = 20_000, 1_000_000
 
 _MANIFEST = "position int, table_name string, folder string, row_count bigint"
 
@@ -59,8 +59,9 @@ def _per_table(tables: Sequence[DataFrame], measure: Column) -> list[int]:
 
 def _in_files(table: NamedTable, last_line: int) -> DataFrame:
     """The table sorted into files. Line numbers say which, so nothing needs to be sampled."""
-    file = F.expr(f"int(line div {LINES_PER_FILE})")
-    rows = table.rows.repartitionById(last_line // LINES_PER_FILE + 1, file)
+    per_core = last_line // table.rows.sparkSession.sparkContext.defaultParallelism + 1
+    lines = min(max(per_core, FEWEST_LINES), MOST_LINES)
+    rows = table.rows.repartitionById(last_line // lines + 1, F.expr(f"int(line div {lines})"))
     return table.titled(rows.sortWithinPartitions("line"))
 
 

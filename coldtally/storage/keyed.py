@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coldtally.operators.grouping import greatest_per
 from coldtally.operators.joins import lookup
+from coldtally.operators.skew import HotValues
 from coldtally.storage.commits import CommitLog, schema_text
 from coldtally.storage.paths import Location, unique_name
 
@@ -92,11 +93,13 @@ class KeyedTable:
         """The same for the last merged batch alone."""
         return self._load([self._commit["last"]])
 
-    def read(self, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
+    def read(
+        self, only: DataFrame | None = None, before: int | None = None, hot: HotValues | None = None
+    ) -> DataFrame:
         """The live rows.
 
         ``only`` keeps the keys it lists, before any other work is done. ``before`` shows the table
-        as it was until that batch was merged.
+        as it was until that batch was merged. ``hot`` names values that dominate the extract.
         """
         commit = self._commit
         if before is not None:
@@ -109,7 +112,7 @@ class KeyedTable:
         alive = newest.where(~F.col("is_deleted")).drop("is_deleted", *BATCH_ORDER)
         if commit["extract"] is None:
             return alive
-        untouched = lookup(wanted(self.extract()), newest, self.keys, "left_anti")
+        untouched = lookup(wanted(self.extract()), newest, self.keys, "left_anti", hot)
         return untouched.unionByName(alive, allowMissingColumns=True)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
