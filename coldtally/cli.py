@@ -61,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser derived from the jobs' signatures and docstrings."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--source", help="folder that holds the input tables as <name>.parquet")
+    common.add_argument("--reconciled", metavar="FOLDER", help="reuse what reconcile_load stored")
     common.add_argument("--database", metavar="URL", help="read the registry over JDBC instead")
     common.add_argument("--login", type=Path, help="JSON file of JDBC options, such as the user")
     common.add_argument("--page-files", metavar="FOLDER", help="read pages from .html files")
@@ -97,7 +98,7 @@ def _tables(spark: SparkSession, options: argparse.Namespace, registry: Database
         frames["dashboard_pages"] = read_page_files(spark, options.page_files)
     if options.upload_files:
         frames["stage_uploads"] = read_upload_files(spark, options.upload_files)
-    return Tables(spark, options.source, frames)
+    return Tables(spark, options.source, frames, options.reconciled)
 
 
 def _parameters(job: Callable) -> dict[str, inspect.Parameter]:

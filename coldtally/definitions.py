@@ -14,7 +14,10 @@ def with_terms(query: str) -> str:
     return f"{terms}\nSELECT * FROM (\n{query}\n)"
 
 
-def definition(job: Callable) -> str | None:
-    """The job's result with default parameters; None if it is an estimate or otherwise open."""
-    path = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+def definition(job: Callable, name: str | None = None) -> str | None:
+    """The job's result with default parameters; None if it is an estimate or otherwise open.
+
+    Such a job has the exact figures that it estimates or learns from under another ``name``.
+    """
+    path = files(job.__module__.rpartition(".")[0]) / f"{name or job.__name__}.sql"
     return with_terms(path.read_text(encoding="utf-8")) if path.is_file() else None

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coldtally import defaults
 from coldtally.functions.text import or_empty
 from coldtally.operators.graph import both_ways
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.plans.sla.measures import item_counts
 from coldtally.sources.tables import Source
 from coldtally.storage.scratch import pin
@@ -42,7 +42,7 @@ def adjusted_sla_rates(
     and client, which is all that the fit needs.
     """
     cells = pin(
-        Reconciliation(spark, source)
+        reconcile(spark, source)
         .sla_items("site_id", deadline_days=deadline_days)
         .groupBy("site_id", or_empty("client").alias("client"))
         .agg(*item_counts("items"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coldtally import defaults
 from coldtally.functions.times import wall_clock
 from coldtally.models.artifacts import report_quality, store_and_reload
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.sources.tables import Source
 from coldtally.storage.scratch import output_folder, pin
 
@@ -30,7 +30,7 @@ def equipment_model(
     Naive Bayes learns in a single pass from loggers first collected before ``holdout_from``.
     """
     folder = output_folder(spark, output)
-    loggers = pin(_loggers(Reconciliation(spark, source).stage, holdout_from))
+    loggers = pin(_loggers(reconcile(spark, source).stage, holdout_from))
     described = loggers.withColumn("serial", F.upper("logger_key")).withColumn("traits", _traits())
     learning = described.where("declared IS NOT NULL AND NOT held_out")
     if learning.isEmpty():

@@ -15,7 +15,7 @@ from coldtally.models.artifacts import report_quality, store_and_reload
 from coldtally.models.features import hashed_categories
 from coldtally.operators.grouping import fixed_rows
 from coldtally.operators.joins import union_all
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.sources.tables import Source
 from coldtally.storage.scratch import output_folder, pin
 
@@ -47,7 +47,7 @@ def late_registration_model(
         "hour": F.hour("delivery_time"),
     }
     items = pin(
-        Reconciliation(spark, source)
+        reconcile(spark, source)
         .sla_items(*stored, deadline_days=deadline_days)
         .where(F.isnotnull("days"))
         .withColumns(features)

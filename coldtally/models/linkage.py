@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coldtally.functions.text import bare_serial
 from coldtally.operators.joins import join_within_days, lookup, union_all
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.operators.similarity import within_one_edit
 from coldtally.sources.tables import Source
 from coldtally.storage.paths import publish
@@ -40,7 +40,7 @@ def learned_pair_linkage(
     evidence cannot tell from the one shown. The probabilities of one pending pair add up to less
     than 1. ``<output>/patterns`` gets what was learned.
     """
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     pairs = pin(
         book.main_rows()
         .join(book.registered_pairs, PAIR, "full")

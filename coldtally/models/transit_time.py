@@ -14,7 +14,7 @@ from coldtally.models.artifacts import report_quality, store_and_reload
 from coldtally.models.features import hashed_categories
 from coldtally.operators.grouping import fixed_rows
 from coldtally.operators.joins import union_all
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.sources.tables import Source
 from coldtally.storage.scratch import output_folder, pin
 from coldtally.vocabulary import PAIR
@@ -52,7 +52,7 @@ def transit_time_model(
     }
     hours, split = hours_between("collected_at", "delivery_time"), wall_clock(holdout_from)
     trips = pin(
-        Reconciliation(spark, source)
+        reconcile(spark, source)
         .main_rows("collected_at", "site_id", "state", "mode_label", "thermal_type")
         .withColumns({**features, "actual_hours": F.when(hours > 0, hours)})
     )

@@ -28,6 +28,9 @@ _DECIDING = ["is_delivered", "delivered_at", "collected_at"]
 #: A pair's *main row* is its greatest stage row in this order: the latest delivery wins.
 MAIN_ROW_ORDER = _DECIDING + [name for name in STAGE_COLUMNS if name not in _DECIDING]
 
+#: What stored SLA items have of their main row.
+STORED_SLA_COLUMNS = ("site_id", "equipment", "mode_label")
+
 
 def delivery_time() -> Column:
     """When the row was delivered. In transit, ``delivered_at`` is a forecast and doesn't count."""
@@ -40,6 +43,10 @@ def status(is_registered: Column) -> Column:
     return F.when(F.col("is_delivered"), delivered).otherwise(IN_TRANSIT)
 
 
+def _is_on_time(deadline_days: int) -> Column:
+    return F.coalesce(F.col("days") <= deadline_days, F.lit(False))
+
+
 def with_pair(rows: DataFrame) -> DataFrame:
     """Stage rows or stage changes with ``order_key``, ``logger_key`` and ``delivery_time``."""
     return rows.withColumns(
@@ -268,10 +275,55 @@ class Reconciliation:
         deliveries = self.main_rows(*columns).where("is_delivered").drop("is_delivered")
         days = days_between("delivery_time", "included_at")
         matched = lookup(registrations, deliveries, PAIR, "inner", self.hot_in_registrations)
-        return matched.withColumns(
-            {"days": days, "on_time": F.coalesce(days <= deadline_days, F.lit(False))}
-        )
+        return matched.withColumn("days", days).withColumn("on_time", _is_on_time(deadline_days))
 
     def sla_items(self, *columns: str, deadline_days: int = defaults.DEADLINE_DAYS) -> DataFrame:
         """The timed registrations that count for the SLA."""
         return self.timed(self.sla_registrations, *columns, deadline_days=deadline_days)
+
+
+class StoredReconciliation(Reconciliation):
+    """The same datasets, taken from a stored reconciliation where it has them.
+
+    Statuses, labels and SLA items then cost no join, and pending rows have a folder of their own.
+    """
+
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.tables.reconciled}/{name}")
+
+    @cached_property
+    def delivered(self) -> DataFrame:
+        # The status is in the names of folders, and without any rows there are none.
+        reader = self.spark.read.schema(self._stored("in_transit").schema)
+        return reader.parquet(f"{self.tables.reconciled}/delivered")
+
+    @cached_property
+    def stage(self) -> DataFrame:
+        return self.delivered.unionByName(self._stored("in_transit"))
+
+    @cached_property
+    def registry_only_pairs(self) -> DataFrame:
+        return self._stored("registry_only")
+
+    def labelled(self, rows: DataFrame, *labels: str) -> DataFrame:
+        return rows if "equipment" in rows.columns else super().labelled(rows, *labels)
+
+    def with_stored_registrations(self) -> Reconciliation:
+        return self
+
+    def with_status(self, stage_rows: DataFrame) -> DataFrame:
+        return stage_rows
+
+    def _pending_among(self, delivered: DataFrame) -> DataFrame:
+        return delivered.where(F.col("status") == PENDING)
+
+    def sla_items(self, *columns: str, deadline_days: int = defaults.DEADLINE_DAYS) -> DataFrame:
+        if not set(columns) <= set(STORED_SLA_COLUMNS):
+            return super().sla_items(*columns, deadline_days=deadline_days)
+        return self._stored("sla_items").withColumn("on_time", _is_on_time(deadline_days))
+
+
+def reconcile(spark: SparkSession, source: Source) -> Reconciliation:
+    """The reconciliation of a job's source: the stored one if it names one, else a lazy plan."""
+    tables = Tables.of(spark, source)
+    return (StoredReconciliation if tables.reconciled else Reconciliation)(spark, tables)

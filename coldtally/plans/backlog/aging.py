@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coldtally import defaults
 from coldtally.functions.times import days_between, week_start
 from coldtally.operators.grouping import one_row_per
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.sources.tables import Source
 from coldtally.vocabulary import PENDING
 
@@ -20,7 +20,7 @@ def backlog_aging(
     spark: SparkSession, source: Source, *, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Show how long pending loggers have been waiting, per site and equipment."""
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     age = F.col("age")
     band = F.when(age.isNull(), "undated").when(age < 0, "future")
     for start, end in zip(AGE_BANDS, AGE_BANDS[1:]):
@@ -53,7 +53,7 @@ def backlog_daily(
     opens = F.to_date("delivery_time")
     closes = F.when(F.isnotnull("registrations"), F.greatest(opens, F.to_date("first_included_at")))
     events = (
-        Reconciliation(spark, source)
+        reconcile(spark, source)
         .pairs("equipment")
         .where(F.isnotnull("delivery_time"))
         .select("equipment", one_row_per({"opened": opens, "closed": closes}, "event", "day"))
@@ -86,7 +86,7 @@ def site_pending_spikes(
     In such a week at least half of the deliveries are pending, and at least twice the share of the
     site's other weeks.
     """
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     weeks = (
         book.with_status(book.delivered.where(F.isnotnull("delivered_at")))
         .groupBy("site_id", week_start("delivery_time").alias("week"))

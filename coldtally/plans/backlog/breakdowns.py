@@ -7,7 +7,7 @@ from coldtally.functions.sketches import distinct_sketch, merged_estimate
 from coldtally.functions.text import or_empty
 from coldtally.functions.times import month_label
 from coldtally.operators.grouping import one_row_per, top_per
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.operators.skew import shuffle_partitions
 from coldtally.sources.tables import Source
 from coldtally.storage.paths import publish
@@ -27,7 +27,7 @@ def pending_cube(spark: SparkSession, source: Source, *, output: str | None = No
     task, and only per-cell counts travel. However large an order is, it brings at most one row per
     cell.
     """
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     shown = {
         "state": or_empty("state"),
         "delivered_month": month_label("delivery_time"),
@@ -59,7 +59,7 @@ def pending_cube(spark: SparkSession, source: Source, *, output: str | None = No
 def top_pending_orders(spark: SparkSession, source: Source, *, per_state: int = 10) -> DataFrame:
     """Give each state its orders with the most pending loggers, and their share of the state's."""
     orders = pin(
-        Reconciliation(spark, source)
+        reconcile(spark, source)
         .pending.where(F.isnotnull("order_key"))
         .groupBy(or_empty("state").alias("state"), "order_key")
         .agg(F.count("*").alias("loggers"), F.min("delivery_time").alias("oldest_delivery"))
@@ -83,7 +83,7 @@ def audit_sample(
     partitioning or retries.
     """
     group = ["site_id", "equipment"]
-    pairs = pin(Reconciliation(spark, source).pending_pairs(*group).select(*PAIR, *group))
+    pairs = pin(reconcile(spark, source).pending_pairs(*group).select(*PAIR, *group))
     sizes = pairs.groupBy(*group).agg(F.count("*").alias("group_pairs"))
     weight = F.col("group_pairs") / F.least("group_pairs", F.lit(per_group))
     return (
@@ -100,7 +100,7 @@ def approx_distinct_summaries(spark: SparkSession, source: Source) -> DataFrame:
     for being counted.
     """
     cells = (
-        Reconciliation(spark, source)
+        reconcile(spark, source)
         .shipments.groupBy(
             "status", or_empty("state").alias("state"), month_label("collected_at").alias("month")
         )

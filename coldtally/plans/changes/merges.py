@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coldtally.functions.text import has_pair
 from coldtally.functions.times import wall_clock
-from coldtally.operators.reconcile import Reconciliation, with_pair
+from coldtally.operators.reconcile import reconcile, with_pair
 from coldtally.operators.tasks import side_by_side
 from coldtally.sources.schemas import STAGE_COLUMNS
 from coldtally.sources.tables import Source, Tables
@@ -48,7 +48,7 @@ def stage_merge_changes(
     for end in ends:
         arrived = unmerged().where(has_pair() & (F.col("received_at") <= wall_clock(end)))
         stage.merge(arrived, note=end.isoformat())
-    return stage.read(hot=Reconciliation(spark, tables).hot_in_stage).select(STAGE_COLUMNS)
+    return stage.read(hot=reconcile(spark, tables).hot_in_stage).select(STAGE_COLUMNS)
 
 
 def _batch_ends(feed: DataFrame, batches: int) -> list[datetime]:

@@ -11,7 +11,7 @@ from coldtally.functions.text import default_if_empty, has_pair
 from coldtally.functions.times import month_label
 from coldtally.operators.grouping import fixed_rows, greatest_per
 from coldtally.operators.joins import lookup
-from coldtally.operators.reconcile import Reconciliation, with_pair
+from coldtally.operators.reconcile import reconcile, with_pair
 from coldtally.operators.tasks import side_by_side
 from coldtally.sources.schemas import SCHEMAS, STAGE_COLUMNS
 from coldtally.sources.tables import Source
@@ -34,7 +34,7 @@ def month_partition_refresh(
     The table is plain partitioned Parquet, made from the extract by the first run. Returns the row
     counts of each folder before and after.
     """
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     tables, hot = book.tables, book.hot_in_stage
     stage = MonthlyStage(output_folder(spark, output) / "stage_by_month")
     feed = with_pair(tables["stage_changes"]).where(has_pair())

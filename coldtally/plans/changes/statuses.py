@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtally.operators.ledger import Ledger, with_status
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.sources.tables import Source
 from coldtally.storage.keyed import BATCH_ORDER, KeyedTable, as_changes
 from coldtally.storage.scratch import output_folder, pin
@@ -19,7 +19,7 @@ def incremental_reconcile(
     The first run stores the statuses of the extracts. Every run merges only statuses that differ
     from the stored ones, so the feeds may be whole, overlap earlier ones or hold just what is new.
     """
-    book, folder = Reconciliation(spark, source), output_folder(spark, output)
+    book, folder = reconcile(spark, source), output_folder(spark, output)
     ledger = Ledger(book, folder / "ledger", book.main_rows().select(*PAIR, "is_delivered"))
     first = with_status(ledger.shipments.extract(), ledger.registrations.extract())
     first = first.select(*PAIR, "status")

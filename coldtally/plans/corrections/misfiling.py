@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtally.operators.joins import join_within_days
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.sources.tables import Source
 from coldtally.vocabulary import PAIR
 
@@ -20,7 +20,7 @@ def misfiled_loggers(
     Registrations are first reduced to one row per logger and day, so a placeholder serial with many
     rows on both sides does not multiply them.
     """
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     entry = F.struct("item_id", F.col("order_key").alias("filed_under"))
     filed = book.registry_only_registrations.groupBy(
         "logger_key", F.to_date("included_at").alias("included_on")

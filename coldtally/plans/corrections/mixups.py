@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coldtally.operators.graph import connected_components
 from coldtally.operators.joins import join_within_days, lookup, union_all
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import Reconciliation, reconcile
 from coldtally.operators.tasks import side_by_side
 from coldtally.plans.corrections.misfiling import WINDOW_DAYS
 from coldtally.sources.tables import Source
@@ -25,7 +25,7 @@ def mixup_groups(
     spark: SparkSession, source: Source, *, window_days: int = WINDOW_DAYS
 ) -> DataFrame:
     """Gather orders linked by misfiled loggers into the groups that must be corrected together."""
-    members = pin(_members(Reconciliation(spark, source)))
+    members = pin(_members(reconcile(spark, source)))
     meetings = pin(_meetings(members, window_days))
 
     # Tying each order to one order of every cell it meets connects as much as all links would.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coldtally.functions.text import bare_serial
 from coldtally.operators.joins import lookup
 from coldtally.operators.matching import greedy_matching
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import Reconciliation, reconcile
 from coldtally.operators.similarity import within_one_edit
 from coldtally.sources.tables import Source
 from coldtally.storage.scratch import pin
@@ -41,11 +41,11 @@ def typo_candidates(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").over(Window.partitionBy("order_key", logger)) == 1
         for logger in ("stage_logger", "registry_logger")
     ]
-    candidates = _candidates(Reconciliation(spark, source))
+    candidates = _candidates(reconcile(spark, source))
     return candidates.withColumn("unambiguous", only_choice[0] & only_choice[1])
 
 
 def typo_assignment(spark: SparkSession, source: Source) -> DataFrame:
     """Match pending loggers one to one with nearly equal serials of their order, closest first."""
-    candidates = _candidates(Reconciliation(spark, source))
+    candidates = _candidates(reconcile(spark, source))
     return greedy_matching(candidates, "order_key", "stage_logger", "registry_logger", "distance")

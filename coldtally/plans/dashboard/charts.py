@@ -9,7 +9,7 @@ from coldtally.functions.times import month_label
 from coldtally.operators.filters import saved_filters
 from coldtally.operators.grouping import fixed_rows, one_row_per
 from coldtally.operators.panels import panel_series
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.operators.windows import SplitWindow
 from coldtally.plans.dashboard.records import SLA_LABELS
 from coldtally.sources.tables import Source, Tables
@@ -30,7 +30,7 @@ def dashboard_panels(
 
     ``filters`` is a table of settings to use instead of the saved ones.
     """
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     given = Tables(spark, frames={"dashboard_filters": filters})
     settings = saved_filters(book.tables if filters is None else given)
 
@@ -43,7 +43,7 @@ def dashboard_panels(
 
 def category_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count stage rows per status and value of every category field, in chart order."""
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     plain = ("mode_label", "thermal_type", "state", "packaging", "thermal_range")
     fields = {
         "equipment": chart_equipment("equipment"),
@@ -63,7 +63,7 @@ def category_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 def state_map(spark: SparkSession, source: Source) -> DataFrame:
     """Give every state on the map its pending loggers, pending rate and share of its region."""
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     codes = book.tables.settings("state_codes")
     areas = fixed_rows(spark, [*codes, (NO_CATEGORY,) * 2], "state string, macro_region string")
     # Spellings are cleaned after counting, once each instead of once per row.

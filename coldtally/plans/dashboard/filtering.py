@@ -7,7 +7,7 @@ from coldtally import defaults
 from coldtally.functions.text import or_empty
 from coldtally.operators.filters import filter_sla, filter_stage, saved_filters
 from coldtally.operators.grouping import percentage
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.plans.dashboard.records import SLA_LABELS, sla_status
 from coldtally.sources.tables import Source
 from coldtally.vocabulary import IN_TRANSIT, PAIR, PENDING, REGISTERED
@@ -15,7 +15,7 @@ from coldtally.vocabulary import IN_TRANSIT, PAIR, PENDING, REGISTERED
 
 def stage_filter(spark: SparkSession, source: Source) -> DataFrame:
     """Return the stage rows that each saved filter shows."""
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     return filter_stage(book.labelled(book.shipments), saved_filters(book.tables)).select(
         "filter_id",
         "order_code",
@@ -33,7 +33,7 @@ def sla_filter(
     spark: SparkSession, source: Source, *, deadline_days: int = defaults.DEADLINE_DAYS
 ) -> DataFrame:
     """Return the SLA items that each saved filter shows."""
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     items = book.sla_items(*SLA_LABELS, deadline_days=deadline_days)
     return filter_sla(items, saved_filters(book.tables)).select(
         "filter_id",
@@ -49,7 +49,7 @@ def filter_totals(
     spark: SparkSession, source: Source, *, deadline_days: int = defaults.DEADLINE_DAYS
 ) -> DataFrame:
     """Compute the headline counts and the on-time rate of each saved filter, even an empty one."""
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     filters, status = saved_filters(book.tables), F.col("status")
     shipments = (
         filter_stage(book.labelled(book.shipments), filters)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coldtally import defaults
 from coldtally.operators.joins import union_all
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.plans.dashboard import records
 from coldtally.sinks.snapshot import SnapshotStore
 from coldtally.sources.tables import Source
@@ -24,7 +24,7 @@ def snapshot_metadata(
     run_time: datetime = defaults.RUN_TIME,
 ) -> DataFrame:
     """Describe a snapshot in one row: its stamp, its parameters and the size of each dataset."""
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     stage = records.since(book.stage, "collected_at", stage_min_date)
     sizes = records.row_counts(
         excluded_orders=book.excluded_orders,
@@ -53,7 +53,7 @@ def dashboard_refresh(
     It becomes current only after it has read back intact, and the previous one stays as a backup.
     Returns the stored records; ``dataset`` tells ``stage`` from ``sla``.
     """
-    book = Reconciliation(spark, source).with_stored_registrations()
+    book = reconcile(spark, source).with_stored_registrations()
     recent = records.since(book.stage, "collected_at", stage_min_date)
     shipments = book.labelled(book.with_status(recent))
     items = book.sla_items(*records.SLA_LABELS, deadline_days=deadline_days)

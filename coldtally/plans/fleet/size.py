@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtally.functions.sketches import distinct_sketch, merged_estimate
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.sources.tables import Source
 from coldtally.storage.paths import publish
 from coldtally.storage.scratch import output_folder
@@ -18,7 +18,7 @@ def rolling_fleet_size(
     ``<output>/daily_fleet`` gets the sketches. Any other window can be answered from them with
     ``trailing_estimates``, without reading the stage again.
     """
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     daily = (
         book.labelled(book.stage, "equipment")
         .dropna(subset=["logger_key", "collected_at"])

@@ -14,7 +14,7 @@ from coldtally.functions.text import or_empty
 from coldtally.functions.times import hours_between, wall_clock
 from coldtally.operators.grouping import one_row_per
 from coldtally.operators.joins import lookup
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import Reconciliation, reconcile
 from coldtally.operators.windows import SplitWindow
 from coldtally.sources.tables import Source
 from coldtally.storage.scratch import pin
@@ -30,7 +30,7 @@ def _trips(book: Reconciliation) -> DataFrame:
 
 def logger_trips(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each logger from order to order, with the hours it lay idle in between."""
-    trips = _trips(Reconciliation(spark, source))
+    trips = _trips(reconcile(spark, source))
     window = SplitWindow(trips, ["logger_key"], ["collected_at", "order_key"])
     return window.with_neighbours("trip_no", "delivered_at").select(
         "logger_key",
@@ -50,7 +50,7 @@ def logger_double_booking(spark: SparkSession, source: Source) -> DataFrame:
     No two trips are ever compared. A trip overlaps all that start before it ends, except those
     that have ended by the time it starts; both are running counts along the logger's timeline.
     """
-    trips = _trips(Reconciliation(spark, source)).where("delivered_at > collected_at")
+    trips = _trips(reconcile(spark, source)).where("delivered_at > collected_at")
     ends = one_row_per({1: "collected_at", 0: "delivered_at"}, "starts", "time")
     events = trips.select("*", ends)
     # At the same time, ends come before starts: trips that only touch do not overlap.
@@ -79,7 +79,7 @@ def overdue_in_transit(
     """
     end = F.when(F.col("is_delivered"), F.col("delivery_time")).otherwise(wall_clock(as_of))
     trips = pin(
-        Reconciliation(spark, source)
+        reconcile(spark, source)
         .main_rows("collected_at", *_LANE)
         .withColumns({"state": or_empty("state"), "hours": hours_between("collected_at", end)})
         .where(F.col("hours") > 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coldtally.functions.text import as_key
 from coldtally.operators.grouping import once_per_match
 from coldtally.operators.joins import lookup, spread_join, union_all
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.operators.skew import HotValues
 from coldtally.sources.tables import Source
 from coldtally.vocabulary import PAIR
@@ -16,7 +16,7 @@ from coldtally.vocabulary import PAIR
 
 def registry_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """List registry rows with blank keys, links that lead nowhere, no time, or an earlier twin."""
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     tables, hot = book.tables, book.hot_in_items
     orders = tables["registry_orders"].select("id", as_key("order_code").alias("order_key"))
     devices = tables["registry_devices"].select("id", as_key("serial_number").alias("logger_key"))

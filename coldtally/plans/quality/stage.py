@@ -13,7 +13,7 @@ from coldtally.functions.text import has_pair, or_empty
 from coldtally.functions.times import wall_clock
 from coldtally.operators.grouping import one_row_per
 from coldtally.operators.joins import lookup
-from coldtally.operators.reconcile import MAIN_ROW_ORDER, Reconciliation
+from coldtally.operators.reconcile import MAIN_ROW_ORDER, reconcile
 from coldtally.operators.tasks import side_by_side
 from coldtally.sources.schemas import STAGE_COLUMNS
 from coldtally.sources.tables import Source
@@ -36,7 +36,7 @@ def stage_quality_profile(
     output: str | None = None,
 ) -> DataFrame:
     """Count each kind of fault per site; ``<output>/faulty_rows`` gets the rows that have any."""
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     states = [row.state for row in book.tables.settings("state_codes")]
     pairs = book.stage.where(has_pair()).groupBy(*PAIR).agg(F.count("*").alias("copies"))
     rows = book.labelled(lookup(book.stage, pairs.where("copies > 1"), PAIR, hot=book.hot_in_stage))
@@ -78,7 +78,7 @@ def stage_deduplicate(
 
     ``<output>/deduplicated`` gets the tables ``pairs`` and ``without_pair``.
     """
-    stage = Reconciliation(spark, source).stage
+    stage = reconcile(spark, source).stage
     pairs = (
         stage.where(has_pair())
         .groupBy(*PAIR, *_ATTRIBUTES)
@@ -101,7 +101,7 @@ def stage_deduplicate(
 
 def classify_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Show the rule and label that each raw value gets, and so the values that no rule covers."""
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     raw = {kind: or_empty(name) for kind, name in RULE_INPUTS.items()}
 
     def by_kind(outcome: Callable[[str, str], Column]) -> Column:
@@ -132,7 +132,7 @@ def overused_keys(spark: SparkSession, source: Source, *, one_in: int = 2_000) -
     # A sketch with m counters is off by at most 3.5 / m of the rows.
     counters, most_found = 8 * one_in, 2 * one_in
     return (
-        Reconciliation(spark, source)
+        reconcile(spark, source)
         .stage.select(one_row_per(keys, "field", "key"))
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("field", "merge_group")

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from coldtally import defaults
 from coldtally.functions.text import pair_key
 from coldtally.functions.times import month_label
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import STORED_SLA_COLUMNS, Reconciliation, reconcile
 from coldtally.operators.tasks import side_by_side
-from coldtally.plans.sla.measures import measured_items
-from coldtally.sources.tables import Source
+from coldtally.sources.tables import Source, Tables
 from coldtally.storage.paths import replacing
 from coldtally.storage.scratch import output_folder
 from coldtally.vocabulary import IN_TRANSIT
@@ -27,44 +26,34 @@ def reconcile_load(
     """Give every stage row its status and labels, and store the four reconciled datasets.
 
     ``<output>/reconciled`` gets the tables ``delivered``, ``in_transit``, ``registry_only`` and
-    ``sla_items``, which replace earlier ones together. Returns the first two as read back.
+    ``sla_items``, which replace earlier ones together. Other jobs start from them when their
+    source names that folder as ``reconciled``. Returns the first two as read back.
     """
     book = Reconciliation(spark, source).with_stored_registrations()
-    stage_rows = {
-        "delivered": book.with_status(book.delivered),
-        # Rows in transit have their status without a look at the registry.
-        "in_transit": book.stage.where("NOT is_delivered").withColumn("status", F.lit(IN_TRANSIT)),
+    # Rows in transit have their status without a look at the registry.
+    in_transit = book.stage.where("NOT is_delivered").withColumn("status", F.lit(IN_TRANSIT))
+    writers = {
+        "delivered": book.labelled(book.with_status(book.delivered)).write.partitionBy("status"),
+        "in_transit": book.labelled(in_transit).write,
+        "registry_only": book.registry_only_pairs.write,
+        "sla_items": book.sla_items(*STORED_SLA_COLUMNS, deadline_days=deadline_days).write,
     }
-    datasets = {name: _described(book.labelled(rows)) for name, rows in stage_rows.items()}
-    datasets["registry_only"] = book.registry_only_pairs
-    datasets["sla_items"] = measured_items(book, deadline_days)
-
     target = output_folder(spark, output) / "reconciled"
     with replacing(target) as draft:
-        side_by_side(spark, (partial((draft / n).store, rows) for n, rows in datasets.items()))
+        writes = (partial(writer.parquet, (draft / name).path) for name, writer in writers.items())
+        side_by_side(spark, writes)
 
-    reader = spark.read.schema(datasets["delivered"].schema)
-    return reader.parquet(*((target / name).path for name in stage_rows)).select(
+    return reconcile(spark, Tables(spark, reconciled=target.path)).shipments.select(
         "order_code",
         "logger",
         "site_id",
         "collected_at",
-        "delivered_at",
+        F.col("delivery_time").alias("delivered_at"),
         "status",
         "equipment",
         "mode_label",
         "thermal_type",
-        "collected_month",
-        "delivered_month",
-        "pair_key",
+        month_label("collected_at").alias("collected_month"),
+        month_label("delivery_time").alias("delivered_month"),
+        pair_key().alias("pair_key"),
     )
-
-
-def _described(rows: DataFrame) -> DataFrame:
-    derived = {
-        "delivered_at": F.col("delivery_time"),
-        "collected_month": month_label("collected_at"),
-        "delivered_month": month_label("delivery_time"),
-        "pair_key": pair_key(),
-    }
-    return rows.withColumns(derived).drop("delivery_time", "row_in_file")

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from coldtally.functions.text import has_pair
 from coldtally.operators.joins import lookup
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.sources.tables import Source
 from coldtally.vocabulary import PAIR, SYOS
 
 
 def registered_orders(spark: SparkSession, source: Source) -> DataFrame:
     """List the orders for which the registry has at least one device with a serial."""
-    return Reconciliation(spark, source).registered_orders
+    return reconcile(spark, source).registered_orders
 
 
 def unregistered_orders(spark: SparkSession, source: Source, *, equipment: str = SYOS) -> DataFrame:
     """List the orders that have pending loggers of one type and nothing registered at all."""
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     # Every delivered row of such an order is pending, so pairs need not be matched.
     delivered = book.delivered_of(equipment).select("order_key").dropna().distinct()
     return delivered.join(book.registered_orders, "order_key", "left_anti")
@@ -27,12 +27,12 @@ def unregistered_orders(spark: SparkSession, source: Source, *, equipment: str =
 
 def registry_only_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Find loggers registered on an order that the stage never shows them on."""
-    return Reconciliation(spark, source).registry_only_pairs
+    return reconcile(spark, source).registry_only_pairs
 
 
 def order_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """Count each order's registered, pending, travelling and surplus pairs, and grade the order."""
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     delivered, registered = F.col("is_delivered"), F.isnotnull("registrations")
     orders = (
         book.main_rows()
@@ -58,7 +58,7 @@ def order_completeness(spark: SparkSession, source: Source) -> DataFrame:
 
 def pending_causes(spark: SparkSession, source: Source) -> DataFrame:
     """Name the first thing that stands between each pending row and its registration."""
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     in_upper_case = {f"upper_{key}": F.upper(key) for key in PAIR}
     any_case = book.registrations.withColumns(in_upper_case).select(*in_upper_case).distinct()
     any_case = any_case.withColumn("in_other_case", F.lit(True))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coldtally.operators.bloom import build_filter, certainly_absent
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.sources.tables import Source
 from coldtally.storage.paths import Location, replacing
 from coldtally.storage.scratch import output_folder
@@ -18,7 +18,7 @@ def registered_pair_screen(
     The summary is stored as ``<output>/registry_summary``. No registered pair is ever listed;
     about one pending pair in 1,000 is missed.
     """
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     summary = output_folder(spark, output) / "registry_summary"
     store_registry_summary(book.registrations, summary)
     return screen_deliveries(book.stage, summary)

@@ -11,7 +11,7 @@ from coldtally.functions.text import or_empty, site_file_stem
 from coldtally.functions.times import day_first_date, generation_stamp, reformat_iso_date
 from coldtally.operators.grouping import greatest_per
 from coldtally.operators.joins import lookup
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import Reconciliation, reconcile
 from coldtally.operators.tasks import side_by_side
 from coldtally.operators.windows import SplitWindow
 from coldtally.plans.reports.titles import LISTING_HEADERS
@@ -44,7 +44,7 @@ def pending_listing(
     ``<output>/listing`` gets a workbook per site, the CSV files, and the table ``sites`` with the
     source, stamp and row count of every site.
     """
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     sites = pin(_site_sources(book.tables, equipment, run_time))
     keys = ["collected_date", "order_code", "logger"]
     window = SplitWindow(_rows(book, sites, equipment), ["site_id"], [F.desc(keys[0]), *keys[1:]])
@@ -73,7 +73,7 @@ def source_fallback(
 
     Every site has a row with its source, stamp and row count, even if it has nothing to list.
     """
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     sites = pin(_site_sources(book.tables, equipment, run_time))
     return _overview(sites, _rows(book, sites, equipment))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coldtally import defaults
 from coldtally.operators.joins import lookup, union_all
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import Reconciliation, reconcile
 from coldtally.operators.summaries import DateOrder
 from coldtally.operators.tasks import side_by_side
 from coldtally.plans.reports.builder import REPORT_INPUT, Report
@@ -33,7 +33,7 @@ def pending_report(
 ) -> DataFrame:
     """Report the delivered but unregistered loggers of one type, split at the delivery cutoff."""
     report = Report(equipment, cutoff, date_order=date_order)
-    rows = Reconciliation(spark, source).pending_of(equipment)
+    rows = reconcile(spark, source).pending_of(equipment)
     return report.write(rows, output_folder(spark, output) / report.stem)
 
 
@@ -48,7 +48,7 @@ def prefix_report(
 ) -> DataFrame:
     """Report pending loggers of unrecognized equipment, with the prefixes that lack a rule."""
     report = Report(equipment, cutoff, with_prefix=True, date_order=date_order)
-    rows = Reconciliation(spark, source).pending_of(equipment)
+    rows = reconcile(spark, source).pending_of(equipment)
     return report.write(rows, output_folder(spark, output) / report.stem)
 
 
@@ -62,7 +62,7 @@ def unregistered_report(
 ) -> DataFrame:
     """Report the pending loggers of one type whose order has no registered device at all."""
     report = Report(equipment, unregistered_orders=True, date_order=date_order)
-    rows = Reconciliation(spark, source).unregistered_of(equipment)
+    rows = reconcile(spark, source).unregistered_of(equipment)
     return report.write(rows, output_folder(spark, output) / report.stem)
 
 
@@ -91,7 +91,7 @@ def all_reports_run(
     """Write all three reports from one reading of the sources, and list the tables written.
 
     Work goes on in ``<output>/_unfinished`` and becomes ``<output>/reports`` once the manifest is
-    written. After a stop, a run with the same settings keeps that reading and the finished reports
+    written. After a stop, a run with the same arguments keeps that reading and the finished reports
     and writes only the others.
     """
     reports = {
@@ -101,7 +101,8 @@ def all_reports_run(
     }
     folder = output_folder(spark, output)
     run = folder / "_unfinished"
-    rows = _reading(Reconciliation(spark, source), run, settings=f"{cutoff} {date_order}")
+    book = reconcile(spark, source)
+    rows = _reading(book, run, f"{book.tables.path('shipment_stage')} {cutoff} {date_order}")
     unwritten = {name: report for name, report in reports.items() if not (run / name).exists()}
     side_by_side(spark, (partial(r.write, rows.where(n), run / n) for n, r in unwritten.items()))
 

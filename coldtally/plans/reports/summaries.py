@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coldtally import defaults
 from coldtally.functions.text import or_empty
 from coldtally.operators.grouping import once_per_match
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import Reconciliation, reconcile
 from coldtally.operators.summaries import (
     DateOrder,
     in_scopes,
@@ -26,7 +26,7 @@ _REPORTED = (SYOS, OTHER_EQUIPMENT)
 
 def pending_by_state(spark: SparkSession, source: Source, *, equipment: str = SYOS) -> DataFrame:
     """Count the orders and loggers of one type that are still pending in each state."""
-    rows = Reconciliation(spark, source).pending_of(equipment)
+    rows = reconcile(spark, source).pending_of(equipment)
     counts = summarize_dimensions(rows, {"state": report_dimensions()["state"]})
     states = counts.select(F.col("label").alias("state"), "orders", "loggers")
     return states.orderBy(F.desc("loggers"), "state")
@@ -40,7 +40,7 @@ def order_summary(
     date_order: DateOrder = "calendar",
 ) -> DataFrame:
     """Summarize pending loggers per order, in total and on each side of the cutoff."""
-    rows = in_scopes(Reconciliation(spark, source).pending_of(*_REPORTED), cutoff)
+    rows = in_scopes(reconcile(spark, source).pending_of(*_REPORTED), cutoff)
     return summarize_orders(rows, ["equipment", "scope"], date_order=date_order)
 
 
@@ -55,7 +55,7 @@ def unregistered_order_summary(
     spark: SparkSession, source: Source, *, equipment: str = SYOS
 ) -> DataFrame:
     """Summarize the orders with nothing registered, the most recently collected first."""
-    rows = Reconciliation(spark, source).unregistered_of(equipment)
+    rows = reconcile(spark, source).unregistered_of(equipment)
     return summarize_orders(rows, latest="collected")
 
 
@@ -72,7 +72,7 @@ def report_totals(spark: SparkSession, source: Source) -> DataFrame:
     unregistered = F.col("report") == "unregistered"
     order = or_empty(F.when(unregistered, F.col("order_key")).otherwise(F.col("order_code")))
     return (
-        _rows_by_report(Reconciliation(spark, source))
+        _rows_by_report(reconcile(spark, source))
         .groupBy("report")
         .agg(F.count_distinct(order).alias("orders"), F.count("*").alias("loggers"))
     )
@@ -80,7 +80,7 @@ def report_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 def dimension_summaries(spark: SparkSession, source: Source) -> DataFrame:
     """Count each report's orders and loggers by state, mode, month, thermal type and prefix."""
-    rows = _rows_by_report(Reconciliation(spark, source))
+    rows = _rows_by_report(reconcile(spark, source))
     dimensions = report_dimensions()
     dimensions["prefix"] = F.when(F.col("outros"), dimensions["prefix"])
     return summarize_dimensions(rows, dimensions, ["report"])
@@ -90,4 +90,4 @@ def cutoff_summary(
     spark: SparkSession, source: Source, *, cutoff: date = defaults.CUTOFF
 ) -> DataFrame:
     """Count pending orders and loggers before the cutoff, from it on, undated and in total."""
-    return summarize_cutoff(Reconciliation(spark, source).pending_of(*_REPORTED), cutoff, _REPORTED)
+    return summarize_cutoff(reconcile(spark, source).pending_of(*_REPORTED), cutoff, _REPORTED)

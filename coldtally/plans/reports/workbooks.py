@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from coldtally.functions.text import or_empty, site_file_stem, site_of_file
 from coldtally.operators.grouping import once_per_match, one_row_per
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.operators.tasks import side_by_side
 from coldtally.operators.windows import SplitWindow
 from coldtally.plans.reports import titles
 from coldtally.sinks.spreadsheet_xml import SHEET_ROWS
-from coldtally.sinks.workbook import NamedTable, read_workbooks, write_workbooks
+from coldtally.sinks.workbook import NamedTable, measure_sheets, write_workbooks
 from coldtally.sources.tables import Source
 from coldtally.storage.paths import replacing
 from coldtally.storage.scratch import output_folder, pin
@@ -39,21 +39,21 @@ def site_workbooks(
     Returns what each sheet holds as read back from the files. Continuation sheets count with the
     sheet that they continue.
     """
-    pending = Reconciliation(spark, source).pending.select("site_id", *_DETAIL_HEADERS)
+    pending = reconcile(spark, source).pending.select("site_id", *_DETAIL_HEADERS)
     target = output_folder(spark, output) / "workbooks"
     with replacing(target) as draft:
         tables, stem = _tables(pending), site_file_stem()
         sheets = write_workbooks(tables, draft, stem, in_volumes=False, sheet_rows=sheet_rows)
 
     is_summary = F.col("sheet_no").isin([_SHEETS.index(name) + 1 for name in _SUMMARY_HEADERS])
-    loggers = F.when(is_summary, F.col("cells")[1].cast("bigint")).otherwise(1)
+    loggers = F.when(is_summary, F.col("total")).otherwise(F.col("row_count"))
     site = site_of_file("file_name").alias("site_id")
     return (
-        read_workbooks(sheets, target)
+        measure_sheets(sheets, target)
         .groupBy("file_name", "sheet_no")
         .agg(
             F.min_by("sheet_name", "part").alias("sheet_name"),
-            F.count("*").alias("row_count"),
+            F.sum("row_count").alias("row_count"),
             F.sum(loggers).alias("loggers"),
         )
         .select(site, "sheet_no", "sheet_name", "row_count", "loggers", "file_name")

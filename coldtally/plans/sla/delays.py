@@ -14,7 +14,7 @@ from coldtally.functions.times import (
     weekdays_between,
 )
 from coldtally.operators.grouping import one_row_per, percentage
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.sources.tables import Source
 
 _PERCENTILES = (50, 90, 99)
@@ -32,7 +32,7 @@ def sla_deadline_sensitivity(
     met = F.when(F.col("delay") <= F.col("deadline"), F.col("count")).otherwise(0)
     # The deadlines are tried on the histogram of delays, not on the items.
     return (
-        Reconciliation(spark, source)
+        reconcile(spark, source)
         .sla_items("equipment")
         .select("equipment", one_row_per(clocks, "clock", "delay"))
         .groupBy("equipment", "clock", "delay")
@@ -52,7 +52,7 @@ def registration_survival(
     Loggers that are still waiting count for as long as they have been observed. Leaving them out
     would make registration look faster than it is.
     """
-    pairs = Reconciliation(spark, source).pairs("equipment")
+    pairs = reconcile(spark, source).pairs("equipment")
     registered = F.isnotnull("first_included_at")
     last_observed_day = F.lit((as_of - timedelta(microseconds=1)).date())
     end = F.coalesce(F.to_date("first_included_at"), last_observed_day)
@@ -76,7 +76,7 @@ def delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     delay = hours_between("delivery_time", "included_at")
     quantiles = F.percentile_approx(delay, [p / 100 for p in _PERCENTILES], _QUANTILE_ACCURACY)
     return (
-        Reconciliation(spark, source)
+        reconcile(spark, source)
         .sla_items("equipment")
         .where(F.isnotnull("days"))
         .groupBy("equipment", month_label("delivery_time").alias("delivered_month"))

@@ -8,7 +8,7 @@ from coldtally.functions.text import alphabetical, chart_equipment, chart_label
 from coldtally.functions.times import month_label
 from coldtally.operators.grouping import once_per_match, one_row_per, percentage
 from coldtally.operators.joins import lookup
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.operators.windows import SplitWindow
 from coldtally.sources.tables import Source
 from coldtally.vocabulary import ARES_TYPES, PAIR
@@ -19,8 +19,11 @@ def item_counts(total: str, on_time: str = "on_time") -> list[Column]:
     return [F.count("*").alias(total), F.count_if("on_time").alias(on_time)]
 
 
-def measured_items(book: Reconciliation, deadline_days: int) -> DataFrame:
-    """The SLA dataset as it is stored and shown."""
+def sla_measure(
+    spark: SparkSession, source: Source, *, deadline_days: int = defaults.DEADLINE_DAYS
+) -> DataFrame:
+    """Measure each registration's days since delivery against the deadline."""
+    book = reconcile(spark, source)
     return book.sla_items("equipment", "mode_label", deadline_days=deadline_days).select(
         "item_id",
         *PAIR,
@@ -34,18 +37,11 @@ def measured_items(book: Reconciliation, deadline_days: int) -> DataFrame:
     )
 
 
-def sla_measure(
-    spark: SparkSession, source: Source, *, deadline_days: int = defaults.DEADLINE_DAYS
-) -> DataFrame:
-    """Measure each registration's days since delivery against the deadline."""
-    return measured_items(Reconciliation(spark, source), deadline_days)
-
-
 def sla_exclusion_impact(
     spark: SparkSession, source: Source, *, deadline_days: int = defaults.DEADLINE_DAYS
 ) -> DataFrame:
     """Show how many items, and how many late ones, each excluded order takes out of the SLA."""
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     excluded = lookup(book.orders, book.excluded_orders, ["order_key"], "left_semi")
     removed = (
         book.timed(book.resolved(book.items, orders=excluded), deadline_days=deadline_days)
@@ -62,7 +58,7 @@ def sla_rate_by_month(
 ) -> DataFrame:
     """Give the percentage of Ares loggers registered on time for each delivery month."""
     return (
-        Reconciliation(spark, source)
+        reconcile(spark, source)
         .sla_items("equipment", deadline_days=deadline_days)
         .where(F.col("equipment").isin(ARES_TYPES))
         .groupBy(chart_label(month_label("delivery_time")).alias("label"))
@@ -75,7 +71,7 @@ def sla_breakdown(
     spark: SparkSession, source: Source, *, deadline_days: int = defaults.DEADLINE_DAYS
 ) -> DataFrame:
     """Count on-time and late items by equipment, mode, month and client, for all and for Ares."""
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     items = book.sla_items("equipment", "mode_label", deadline_days=deadline_days)
     fields = {
         "equipment": chart_equipment("equipment"),

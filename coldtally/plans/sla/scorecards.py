@@ -8,7 +8,7 @@ from coldtally.functions.text import as_key, chart_label
 from coldtally.functions.times import week_start
 from coldtally.operators.grouping import percentage
 from coldtally.operators.joins import lookup
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.plans.sla.measures import item_counts
 from coldtally.sources.tables import Source
 from coldtally.storage.scratch import pin
@@ -24,7 +24,7 @@ def client_scorecard(
 
     An order code that the registry has under several ids belongs to the client of the lowest.
     """
-    book = Reconciliation(spark, source)
+    book = reconcile(spark, source)
     owners = book.orders.groupBy("order_key").agg(F.min_by("client", "fk_order").alias("owner"))
 
     def with_client(orders: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def site_weekly_output(
 ) -> DataFrame:
     """Track each site's registrations per week, its four-week on-time rate and its rank."""
     weeks = pin(
-        Reconciliation(spark, source)
+        reconcile(spark, source)
         .sla_items("site_id", deadline_days=deadline_days)
         .where(F.isnotnull("included_at"))
         .groupBy("site_id", week_start("included_at").alias("week"))

@@ -1,6 +1,10 @@
 """The XML inside an ``.xlsx`` file (ECMA-376), for plain cells without styles."""
 
+import re
 from collections.abc import Iterable, Sequence
+from typing import BinaryIO
+from xml.etree import ElementTree
+from xml.parsers import expat
 from xml.sax.saxutils import escape, quoteattr
 
 from pyspark.sql import Column
@@ -11,13 +15,14 @@ from pyspark.sql.types import IntegralType, StructField
 SHEET_ROWS = 1_048_575
 CELL_LENGTH = 32_767
 
-MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats-"
 _PROLOG = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _TEXT_START, _TEXT_END = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
 
+INDEX_ENTRY = "xl/workbook.xml"
 SHEET_END = "</sheetData></worksheet>"
 
 # Characters that XML cannot hold. Spreadsheets write them as _xHHHH_.
@@ -88,7 +93,7 @@ def row_xml(width: int) -> Column:
 def sheet_start(headers: Iterable[str]) -> str:
     """A sheet up to and including its header row."""
     cells = "".join(_TEXT_START + escape(header) + _TEXT_END for header in headers)
-    return f'{_PROLOG}<worksheet xmlns="{MAIN}"><sheetData><row>{cells}</row>'
+    return f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData><row>{cells}</row>'
 
 
 def sheet_entry(number: int) -> str:
@@ -96,9 +101,9 @@ def sheet_entry(number: int) -> str:
     return f"xl/worksheets/sheet{number}.xml"
 
 
-def index_entries(sheet_names: Sequence[str]) -> dict[str, str]:
+def index_entries(names: Sequence[str]) -> dict[str, str]:
     """The archive entries that make a workbook of sheets with these names."""
-    numbers = range(1, len(sheet_names) + 1)
+    numbers = range(1, len(names) + 1)
 
     def links(kind: str, targets: Sequence[str]) -> str:
         items = "".join(
@@ -107,7 +112,7 @@ def index_entries(sheet_names: Sequence[str]) -> dict[str, str]:
         )
         return f'<Relationships xmlns="{_PACKAGE}/relationships">{items}</Relationships>'
 
-    kinds = {"xl/workbook.xml": "sheet.main"} | {sheet_entry(n): "worksheet" for n in numbers}
+    kinds = {INDEX_ENTRY: "sheet.main"} | {sheet_entry(n): "worksheet" for n in numbers}
     types = "".join(
         f'<Override PartName="/{entry}" '
         f'ContentType="{_MEDIA}officedocument.spreadsheetml.{kind}+xml"/>'
@@ -115,7 +120,7 @@ def index_entries(sheet_names: Sequence[str]) -> dict[str, str]:
     )
     sheets = "".join(
         f'<sheet name={quoteattr(name)} sheetId="{n}" r:id="rId{n}"/>'
-        for n, name in zip(numbers, sheet_names, strict=True)
+        for n, name in zip(numbers, names, strict=True)
     )
     entries = {
         "[Content_Types].xml": (
@@ -123,10 +128,27 @@ def index_entries(sheet_names: Sequence[str]) -> dict[str, str]:
             f'<Default Extension="rels" ContentType="{_MEDIA}package.relationships+xml"/>'
             f'<Default Extension="xml" ContentType="application/xml"/>{types}</Types>'
         ),
-        "_rels/.rels": links("officeDocument", ["xl/workbook.xml"]),
+        "_rels/.rels": links("officeDocument", [INDEX_ENTRY]),
         "xl/_rels/workbook.xml.rels": links("worksheet", [sheet_entry(n) for n in numbers]),
-        "xl/workbook.xml": (
-            f'<workbook xmlns="{MAIN}" xmlns:r="{_LINKS}"><sheets>{sheets}</sheets></workbook>'
+        INDEX_ENTRY: (
+            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{sheets}</sheets></workbook>'
         ),
     }
     return {name: _PROLOG + xml for name, xml in entries.items()}
+
+
+def sheet_names(index: bytes) -> list[str]:
+    """The names in a workbook's ``INDEX_ENTRY``, in order."""
+    return [sheet.get("name") for sheet in ElementTree.fromstring(index).iter(f"{{{_MAIN}}}sheet")]
+
+
+def measure(sheet: BinaryIO) -> tuple[int, int]:
+    """The data rows of a sheet written here, and the sum of its numbers. Bad XML is an error."""
+    checker, rows, total, unfinished = expat.ParserCreate(), 0, 0, b""
+    while chunk := sheet.read(1 << 20):
+        checker.Parse(chunk)
+        whole_rows, row_end, unfinished = (unfinished + chunk).rpartition(b"</row>")
+        rows += (whole_rows + row_end).count(b"</row>")
+        total += sum(map(int, re.findall(rb"<v>(-?\d+)</v>", whole_rows)))
+    checker.Parse(b"", True)
+    return rows - 1, total

@@ -4,13 +4,11 @@ Rows are rendered and compressed in blocks, in parallel whichever sheet they bel
 that owns a workbook only copies compressed bytes into the archive, one sheet at a time.
 """
 
-import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from xml.etree import ElementTree
 from zipfile import ZipFile
 
 from pyspark.sql import Column, DataFrame
@@ -91,15 +89,16 @@ def write_workbooks(
         return pin(map_rows(blocks, partial(_assemble, layout, target), f"{_SHEET}, place int"))
 
 
-def read_workbooks(sheets: DataFrame, folder: Location) -> DataFrame:
-    """The data rows of the sheets that ``write_workbooks`` reported, read back in parallel.
+def measure_sheets(sheets: DataFrame, folder: Location) -> DataFrame:
+    """Read back the sheets that ``write_workbooks`` reported, in parallel; damage is an error.
 
-    Columns: ``file_name``, ``sheet_no``, ``part``, ``sheet_name``, ``row_no`` and ``cells``.
+    Adds each one's ``sheet_name``, its ``row_count`` without the header, and the ``total`` of its
+    numbers.
     """
     return map_rows(
         spread_out(sheets, "file_name", "part").sortWithinPartitions("file_name"),
-        partial(_read_sheets, folder.absolute),
-        f"{_SHEET}, sheet_name string, row_no int, cells array<string>",
+        partial(_measure_sheets, folder.absolute),
+        f"{_SHEET}, sheet_name string, row_count bigint, total bigint",
     )
 
 
@@ -141,22 +140,10 @@ def _assemble(layout: list[tuple], target: TaskFolder, blocks: Iterator[tuple])
                 add_entry(archive, entry, [Block.of(text.encode())])
 
 
-def _read_sheets(folder_uri: str, sheets: Iterator[tuple]) -> Iterator[tuple]:
+def _measure_sheets(folder_uri: str, sheets: Iterator[tuple]) -> Iterator[tuple]:
     for file_name, file_sheets in groupby(sheets, itemgetter(0)):
         with open_file(folder_uri, file_name) as file, ZipFile(file) as archive:
-            index = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-            names = [sheet.get("name") for sheet in index.iter(f"{{{xml.MAIN}}}sheet")]
+            names = xml.sheet_names(archive.read(xml.INDEX_ENTRY))
             for _, number, part, place in file_sheets:
                 with archive.open(xml.sheet_entry(place)) as entry:
-                    for row_no, cells in enumerate(_sheet_rows(entry)):
-                        if row_no:
-                            yield file_name, number, part, names[place - 1], row_no, cells
-
-
-def _sheet_rows(entry) -> Iterator[list[str]]:
-    decode = partial(re.compile("_x([0-9A-Fa-f]{4})_").sub, lambda code: chr(int(code[1], 16)))
-    row_tag = f"{{{xml.MAIN}}}row"
-    for _, element in ElementTree.iterparse(entry):
-        if element.tag == row_tag:
-            yield [decode("".join(cell.itertext())) for cell in element]
-            element.clear()
+                    yield file_name, number, part, names[place - 1], *xml.measure(entry)

@@ -20,7 +20,8 @@ class Tables:
     """The input tables of a run, by name.
 
     Each is read from ``<folder>/<name>.parquet``, a file or a folder of files, unless ``frames``
-    supplies it. That is how a job runs on a database or catalog table.
+    supplies it. That is how a job runs on a database or catalog table. ``reconciled`` is the folder
+    in which ``reconcile_load`` stored its work on these tables, which jobs then need not repeat.
     """
 
     def __init__(
@@ -28,8 +29,10 @@ class Tables:
         spark: SparkSession,
         folder: str | os.PathLike | None = None,
         frames: Mapping[str, DataFrame] | None = None,
+        reconciled: str | None = None,
     ):
         self.spark = spark
+        self.reconciled = reconciled
         self._folder = folder
         self._supplied = dict(frames or {})
         self._checked: dict[str, DataFrame] = {}
@@ -41,19 +44,19 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """The same tables, but with these in place of those of their names."""
-        return Tables(self.spark, self._folder, {**self._supplied, **frames})
+        return Tables(self.spark, self._folder, {**self._supplied, **frames}, self.reconciled)
 
     def path(self, name: str) -> str | None:
-        """Where the table is stored; None for one that was supplied as a DataFrame."""
-        if name in self._supplied:
+        """Where the table is stored; None unless it is read from the folder."""
+        if name in self._supplied or self._folder is None:
             return None
-        if self._folder is None:
-            raise SourceError(f"table {name} was not supplied and there is no folder to read")
         return f"{os.fspath(self._folder).rstrip('/')}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._checked:
             path = self.path(name)
+            if not path and name not in self._supplied:
+                raise SourceError(f"table {name} was not supplied and there is no folder to read")
             rows = self._read(name, path) if path else conform(self._supplied[name], name)
             self._checked[name] = rows
         return self._checked[name]

@@ -45,7 +45,7 @@ class Location:
 
     @property
     def parent(self) -> "Location":
-        return Location(self.spark, self.path.rpartition("/")[0])
+        return Location(self.spark, self.absolute.rpartition("/")[0])
 
     @property
     def absolute(self) -> str:
@@ -71,10 +71,11 @@ class Location:
 
     def parquet_columns(self) -> list[str]:
         """The columns of one of the table's files, if it has any, found without a Spark job."""
-        files = self._file_system.listFiles(self._hadoop_path, True)
+        root, files = self.absolute, self._file_system.listFiles(self._hadoop_path, True)
         while files.hasNext():
             file = files.next()
-            if file.getLen() and file.getPath().getName().endswith(".parquet"):
+            inside = file.getPath().toString().removeprefix(root)
+            if file.getLen() and "/_" not in inside and "/." not in inside:
                 opener = getattr(self.spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
                 reading = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
                 source = opener.fromStatus(file, self._file_system.getConf())

@@ -9,7 +9,7 @@ from coldtally import defaults
 from coldtally.functions.text import has_pair
 from coldtally.operators.joins import union_all
 from coldtally.operators.ledger import Ledger
-from coldtally.operators.reconcile import Reconciliation, with_pair
+from coldtally.operators.reconcile import reconcile, with_pair
 from coldtally.sources.tables import Source, Tables
 from coldtally.storage.keyed import BATCH_ORDER, KeyedTable, as_changes
 from coldtally.storage.paths import Location, publish
@@ -39,7 +39,7 @@ def stream_pending_reconcile(
 
     A registration clears a pair whichever comes first, and losing the last one brings it back.
     """
-    book, folder = Reconciliation(spark, source), output_folder(spark, output)
+    book, folder = reconcile(spark, source), output_folder(spark, output)
     ledger = Ledger(book, folder / "ledger")
     shown = [*PAIR, "site_id", F.col("delivery_time").alias("delivered_at"), "change_id"]
     pending = KeyedTable(folder / "pending", PAIR, BATCH_ORDER)
@@ -70,7 +70,7 @@ def stream_sla_breach_alerts(
     registration, and drops one however late that arrives. ``<output>/alerts`` gets those among
     them that fell due before the day of the ``clock``.
     """
-    book, folder = Reconciliation(spark, source), output_folder(spark, output)
+    book, folder = reconcile(spark, source), output_folder(spark, output)
 
     def first_times(events: DataFrame) -> DataFrame:
         times = (F.min(name).alias(name) for name in ("delivered_at", "included_at"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coldtally.operators.reconcile import Reconciliation
+from coldtally.operators.reconcile import reconcile
 from coldtally.sources.tables import Source, Tables
 from coldtally.storage.keyed import BATCH_ORDER, KeyedTable, as_changes
 from coldtally.storage.scratch import output_folder
@@ -20,7 +20,7 @@ def stream_daily_registrations(
     Orders and devices are joined inside each batch, where Spark can split the hot order; in a
     stream with state it could not. A batch rewrites only the days that it adds to.
     """
-    book, folder = Reconciliation(spark, source), output_folder(spark, output)
+    book, folder = reconcile(spark, source), output_folder(spark, output)
     items = read_stream(book.tables, "registry_items", folder, batches)
 
     def tally(rows: DataFrame) -> DataFrame:

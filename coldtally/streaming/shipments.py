@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coldtally.functions.labels import LABEL_INPUTS
 from coldtally.functions.text import has_pair
-from coldtally.operators.reconcile import Reconciliation, with_pair
+from coldtally.operators.reconcile import reconcile, with_pair
 from coldtally.sources.tables import Source, Tables
 from coldtally.storage.keyed import KeyedTable
 from coldtally.storage.scratch import output_folder
@@ -20,7 +20,7 @@ def stream_stage_upsert(
 
     The table itself knows which change is the newest, so the stream carries no state.
     """
-    book, folder = Reconciliation(spark, source), output_folder(spark, output)
+    book, folder = reconcile(spark, source), output_folder(spark, output)
     feed = with_pair(read_stream(book.tables, "stage_changes", folder, batches))
     changes = book.labelled(feed.where(has_pair())).select(
         *PAIR,

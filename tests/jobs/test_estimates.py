@@ -12,7 +12,7 @@ from coldtally.plans.quality.stage import overused_keys
 from coldtally.plans.reconciliation.screen import registered_pair_screen
 from coldtally.plans.sla.delays import delay_quantiles
 from coldtally.sources.tables import Tables
-from tests.support.results import rows_of, truth
+from tests.support.results import exact, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -26,47 +26,27 @@ def source(request):
     return request.getfixturevalue(request.param)
 
 
-def assert_close(estimates: list[tuple], exact: list[tuple], keys: int) -> None:
+def assert_close(estimates: list[tuple], counts: list[tuple], keys: int) -> None:
     """The first ``keys`` columns agree, and the others to within 5%."""
-    assert [row[:keys] for row in estimates] == [row[:keys] for row in exact]
-    for estimate, true in zip(estimates, exact, strict=True):
+    assert [row[:keys] for row in estimates] == [row[:keys] for row in counts]
+    for estimate, true in zip(estimates, counts, strict=True):
         assert estimate[keys:] == pytest.approx(true[keys:], rel=0.05)
 
 
 def test_distinct_counts(spark, source):
-    exact = """
-        SELECT status, dimension, label, count(*), count(DISTINCT order_key),
-            count(DISTINCT logger_key)
-        FROM (
-            SELECT *, unnest(['state', 'month', 'all']) AS dimension,
-                unnest([coalesce(state, ''), collected_month, 'Todos']) AS label
-            FROM shipments
-        ) GROUP BY ALL
-    """
-    assert_close(rows_of(approx_distinct_summaries(spark, source)), truth(source, exact), keys=4)
+    counts = exact(source, approx_distinct_summaries, "exact_distinct_summaries")
+    assert_close(rows_of(approx_distinct_summaries(spark, source)), counts, keys=4)
 
 
 def test_fleet_size(spark, source):
-    exact = """
-        WITH uses AS (
-            SELECT equipment, collected_at::DATE AS day, logger_key FROM shipments
-            WHERE day IS NOT NULL AND logger_key IS NOT NULL
-        )
-        SELECT equipment, d.day, stage_rows, count(DISTINCT logger_key)
-        FROM (SELECT equipment, day, count(*) AS stage_rows FROM uses GROUP BY ALL) d
-        JOIN uses USING (equipment) WHERE uses.day BETWEEN d.day - 29 AND d.day GROUP BY ALL
-    """
-    assert_close(rows_of(rolling_fleet_size(spark, source)), truth(source, exact), keys=3)
+    counts = exact(source, rolling_fleet_size, "exact_fleet_size")
+    assert_close(rows_of(rolling_fleet_size(spark, source)), counts, keys=3)
 
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, source):
-    exact = """
-        SELECT equipment, delivered_month,
-            list_sort(list(epoch(included_at - delivery_time) / 3600))
-        FROM sla_items WHERE days IS NOT NULL GROUP BY ALL
-    """
     found = rows_of(delay_quantiles(spark, source))
-    for row, (*group, delays) in zip(found, truth(source, exact), strict=True):
+    groups = exact(source, delay_quantiles, "sorted_delays")
+    for row, (*group, delays) in zip(found, groups, strict=True):
         n = len(delays)
         assert row[:3] == (*group, n)
         for share, hours in zip((0.5, 0.9, 0.99), row[3:], strict=True):
@@ -76,13 +56,7 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, source):
 
 @pytest.mark.parametrize("one_in", [20, 2_000])
 def test_frequent_keys(spark, source, one_in):
-    exact = """
-        SELECT field, coalesce(key, ''), count(*) FROM (
-            SELECT unnest(['order', 'logger']) AS field, unnest([order_key, logger_key]) AS key
-            FROM shipments
-        ) GROUP BY ALL
-    """
-    counts = {(field, key): count for field, key, count in truth(source, exact)}
+    counts = {row[:2]: row[2] for row in exact(source, overused_keys, "key_counts")}
     threshold = sum(counts.values()) / 2 / one_in
     found = {row[:2]: row[2] for row in rows_of(overused_keys(spark, source, one_in=one_in))}
     assert {key for key, count in counts.items() if count > threshold} <= found.keys()
@@ -92,20 +66,15 @@ def test_frequent_keys(spark, source, one_in):
 
 def test_the_screen_lists_no_registered_pair_and_stays_small(spark, source, folder):
     listed = rows_of(registered_pair_screen(spark, source, output=folder.path))
-    pending = set(truth(source, "SELECT order_key, logger_key FROM pending_pairs"))
+    pairs = exact(source, registered_pair_screen, "pending_and_registered_pairs")
+    pending = {(order, logger) for order, logger, is_pending in pairs if is_pending}
     assert set(listed) <= pending and len(set(listed)) == len(listed) >= 0.99 * len(pending)
-    [(pairs,)] = truth(source, "SELECT count(DISTINCT (order_key, logger_key)) FROM registrations")
     size = sum(path.stat().st_size for path in Path(folder, "registry_summary").iterdir())
-    assert size < 3 * pairs + 10_000
+    assert size < 3 * (len(pairs) - len(pending)) + 10_000
 
 
 def test_the_sample_is_stratified_weighted_and_unbiased(spark, source):
-    placed = """
-        SELECT order_key, logger_key, site_id, equipment, count(*) OVER stratum,
-            row_number() OVER (stratum ORDER BY order_key, logger_key)
-        FROM pending_pairs WINDOW stratum AS (PARTITION BY site_id, equipment)
-    """
-    places = {row[:5]: row[5] for row in truth(source, placed)}
+    places = {row[:5]: row[5] for row in exact(source, audit_sample, "pending_strata")}
     drawn = rows_of(audit_sample(spark, source))
     assert Counter(row[2:5] for row in drawn) == {row[2:]: min(row[4], 5) for row in places}
     assert all(row[5] == row[4] / min(row[4], 5) for row in drawn)

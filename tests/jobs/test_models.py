@@ -18,7 +18,7 @@ from coldtally.models.segments import site_segments
 from coldtally.models.transit_time import transit_time_model
 from coldtally.models.volume import delivery_volume_forecast
 from coldtally.sources.tables import Tables
-from tests.support.results import rows_of, truth
+from tests.support.results import exact, rows_of
 from tests.support.tables import at, registry, shipment, write_tables
 
 
@@ -29,8 +29,7 @@ def reported(folder) -> dict:
 
 def test_late_items_score_higher(spark, sample, folder):
     scored = rows_of(late_registration_model(spark, sample, output=folder.path))
-    held_out = "FROM sla_items WHERE days IS NOT NULL AND delivery_time >= '2026-05-01'"
-    assert [row[:2] for row in scored] == truth(sample, f"SELECT item_id, days > 2 {held_out}")
+    assert [row[:2] for row in scored] == exact(sample, late_registration_model, "held_out_items")
     late, timely = ([score for _, is_late, score in scored if is_late is b] for b in (True, False))
     area = (np.sign(np.subtract.outer(late, timely)).mean() + 1) / 2
     assert area > 0.72 and reported(folder)["area_under_roc"] == pytest.approx(area, abs=1e-3)
@@ -48,16 +47,7 @@ def test_late_scores_do_not_see_the_outcome(spark, messy):
 
 def test_equipment_is_learned_from_serials(spark, sample, folder):
     loggers = rows_of(equipment_model(spark, sample, output=folder.path))
-    described = """
-        SELECT logger_key, first(declared ORDER BY declared IS NULL, n DESC, declared),
-            coalesce(min(first_seen) >= '2026-05-01', false)
-        FROM (
-            SELECT logger_key, nullif(declared_equipment, '') AS declared, count(*) AS n,
-                min(collected_at) AS first_seen
-            FROM shipments WHERE logger_key IS NOT NULL GROUP BY ALL
-        ) GROUP BY logger_key
-    """
-    assert [row[:3] for row in loggers] == truth(sample, described)
+    assert [row[:3] for row in loggers] == exact(sample, equipment_model, "declared_equipment")
     accuracy = mean(guess == known for _, known, held_out, guess in loggers if held_out and known)
     assert accuracy > 0.93 and reported(folder)["accuracy"] == pytest.approx(accuracy)
 
@@ -71,13 +61,10 @@ def test_held_out_declarations_teach_nothing(spark, tmp_path):
 
 def test_transit_times_beat_the_overall_median(spark, sample, folder):
     trips = rows_of(transit_time_model(spark, sample, output=folder.path))
-    hours = "if(delivery_time > collected_at, epoch(delivery_time - collected_at) / 3600, NULL)"
-    split = "TIMESTAMP '2026-05-01'"
-    recent = f"SELECT order_key, logger_key, {hours} FROM main_rows WHERE collected_at >= {split}"
-    assert [row[:3] for row in trips] == truth(sample, recent)
+    known = exact(sample, transit_time_model, "trip_hours")
+    assert [row[:3] for row in trips] == [row[:3] for row in known if row[3] == "held_out"]
     assert all(0 < row[3] < 1_000 for row in trips)
-    earlier = f"SELECT median({hours}) FROM main_rows WHERE delivery_time < {split}"
-    [(usual,)] = truth(sample, earlier)
+    usual = median(hours for *_, hours, role in known if role == "learning")
     error = median(abs(actual - guess) for *_, actual, guess in trips if actual)
     assert error < 0.8 * median(abs(actual - usual) for *_, actual, _ in trips if actual)
     assert reported(folder)["median_error_hours"] == pytest.approx(error, rel=0.01)
@@ -85,8 +72,7 @@ def test_transit_times_beat_the_overall_median(spark, sample, folder):
 
 def test_the_forecast_beats_repeating_last_week_without_seeing_the_future(spark, sample, folder):
     days = rows_of(delivery_volume_forecast(spark, sample, output=folder.path))
-    per_day = "SELECT state, delivery_time::DATE, count(*) FROM shipments GROUP BY ALL"
-    counted = truth(sample, per_day)
+    counted = exact(sample, delivery_volume_forecast, "daily_deliveries")
     counts = {(state, day): count for state, day, count in counted}
     assert len(days) == 27 * 28
     for state, day, actual, baseline, forecast in days:
@@ -108,8 +94,7 @@ def test_the_forecast_beats_repeating_last_week_without_seeing_the_future(spark,
 )
 def test_effects_are_the_ridge_solution(request, spark, tables, in_memory):
     source = request.getfixturevalue(tables)
-    listed = "SELECT site_id::TEXT, coalesce(client, ''), is_on_time::INT FROM sla_items"
-    items = truth(source, listed)
+    items = exact(source, adjusted_sla_rates, "item_outcomes")
     found = rows_of(adjusted_sla_rates(spark, source, max_cells_in_memory=in_memory))
     places = {row[:2]: place for place, row in enumerate(found)}
     design, outcome = np.zeros((len(items), len(found))), np.array([item[2] for item in items])

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from coldtally.operators.grouping import fixed_rows
 from coldtally.sinks.files import task_folder
 from coldtally.sinks.spreadsheet_xml import CELL_LENGTH
-from coldtally.sinks.workbook import BLOCK_ROWS, NamedTable, read_workbooks, write_workbooks
-from tests.support.results import open_workbook
+from coldtally.sinks.workbook import BLOCK_ROWS, NamedTable, measure_sheets, write_workbooks
+from tests.support.results import open_workbook, rows_of
 
 HEADERS = {"text": "A & B", "number": "Qtd"}
 HEADER = list(HEADERS.values())
@@ -21,12 +21,12 @@ def table(spark, name, values, book="book", optional=False) -> NamedTable:
 
 def test_text_stays_text_whatever_it_holds(spark, folder):
     texts = ["007", "=1+1", " <a>&amp; ", "a\r\nb\t", "\x00\x1f", "_x0041_", "🧊", "]]>", ""]
+    texts.append("<v>9</v></row>")
     values = [(text, -5) for text in texts] + [(None, None)]
     sheets = write_workbooks([table(spark, "Só", values)], folder, "book")
     expected = [[text, -5] for text in texts] + [["", ""]]
     assert open_workbook(Path(folder, "book.xlsx")) == {"Só": [HEADER, *expected]}
-    read_back = read_workbooks(sheets, folder).orderBy("row_no").collect()
-    assert [row.cells for row in read_back] == [[text, str(n)] for text, n in expected]
+    assert rows_of(measure_sheets(sheets, folder)) == [("book.xlsx", 1, 0, "Só", 11, -50)]
 
 
 def test_text_too_long_for_a_cell_continues_in_further_cells(spark, folder):
@@ -58,7 +58,9 @@ def test_long_tables_continue_and_only_optional_ones_may_be_absent(scattered, fo
 
 def test_a_sheet_of_many_blocks_is_one_valid_entry(scattered, folder):
     values = [[f"row {n}", n] for n in range(3 * BLOCK_ROWS)]
-    write_workbooks([table(scattered, "T", values)], folder, "book")
+    sheets = write_workbooks([table(scattered, "T", values)], folder, "book")
+    measured = rows_of(measure_sheets(sheets, folder), "row_count", "total")
+    assert measured == [(len(values), sum(range(len(values))))]
     assert open_workbook(Path(folder, "book.xlsx")) == {"T": [HEADER, *values]}
 
 

@@ -52,6 +52,11 @@ def truth(source: str, query: str) -> list[tuple]:
     return rows_of(run_sql(source, with_terms(query)))
 
 
+def exact(source: str, job, name: str) -> list[tuple]:
+    """The rows of the SQL file of that name beside the job."""
+    return rows_of(run_sql(source, definition(job, name)))
+
+
 def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same columns and rows; floating-point values may differ in their last digits."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
