@@ -40,12 +40,8 @@ def learned_pair_linkage(
     evidence cannot tell from the one shown. The probabilities of one pending pair add up to less
     than 1. ``<output>/patterns`` gets what was learned.
     """
-    book = reconcile(spark, source)
-    pairs = pin(
-        book.main_rows()
-        .join(book.registered_pairs, PAIR, "full")
-        .withColumns({"code": bare_serial("order_key"), "serial": bare_serial("logger_key")})
-    )
+    bare = {"code": bare_serial("order_key"), "serial": bare_serial("logger_key")}
+    pairs = pin(reconcile(spark, source).all_pairs.withColumns(bare))
     deliveries = pairs.where("is_delivered").select(
         *PAIR,
         "code",

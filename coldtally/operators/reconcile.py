@@ -251,6 +251,14 @@ class Reconciliation:
         delivered = self.main_rows(*columns).where("is_delivered")
         return delivered.join(self.registered_pairs, PAIR, "left_anti").drop("is_delivered")
 
+    @cached_property
+    def all_pairs(self) -> DataFrame:
+        """The pairs of both sides, for jobs that would otherwise reconcile twice.
+
+        ``is_delivered`` is null for a registry-only pair, ``registrations`` for one that has none.
+        """
+        return self.main_rows().join(self.registered_pairs, PAIR, "full")
+
     @cached_property
     def registry_only_pairs(self) -> DataFrame:
         """The registered pairs that no stage row has, delivered or not."""

@@ -6,9 +6,11 @@ values that really dominate are therefore found beforehand and spread by hand.
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ HOT_ONE_IN = 100
 #: The sample is about this many bytes of the stored table: tens of thousands of rows.
 _SAMPLE_BYTES = 1 << 20
 
+#: It is drawn from files of about this many bytes together, however large the table is.
+SCAN_BYTES = 64 << 30
+
 
 @dataclass(frozen=True)
 class HotValues:
@@ -49,6 +54,12 @@ def find_hot_values(
     if not max(settings.autoBroadcastJoinThreshold(), 0) < size < 2**60:
         return HotValues(hot, row_tag)
 
+    if one_in := size // SCAN_BYTES:
+        # Spark drops the other files when it lists them. A table not made of files is read whole.
+        with suppress(AnalysisException):
+            file = F.hash(table.metadataColumn("_metadata")["file_path"])
+            table, size = table.where(F.pmod(file, F.lit(one_in)) == 0), size // one_in
+
     counts = (
         table.sample(fraction=min(_SAMPLE_BYTES / size, 1.0), seed=0)
         .groupingSets([[], *([name] for name in columns)], *columns)

@@ -50,6 +50,7 @@ class SplitWindow:
         self._order = list(order)
         sliced = in_slices(rows, *within, *order)
         self._sliced = pin(sliced if within else sliced.withColumn("_everything", F.lit(True)))
+        self._has_borders = len(self._sliced.inputFiles()) > 1
         self._local = Window.partitionBy("_slice", *self._within).orderBy(*order)
 
     @property
@@ -107,10 +108,12 @@ class SplitWindow:
         )
 
     def _number(self, local_number: Column) -> Column:
-        return local_number.over(self._local) + F.zeroifnull("_before")
+        return local_number.over(self._local).cast("bigint") + F.zeroifnull("_before")
 
     def _carry(self, rows: DataFrame, *also_by: str, **carries: _Carry) -> DataFrame:
         """Add what other slices carry over to each group, narrowed by the ``also_by`` columns."""
+        if not self._has_borders:
+            return rows.withColumns(dict.fromkeys(carries, F.lit(None)))
         group = [*self._within, *also_by]
 
         def others(carry: _Carry) -> WindowSpec:

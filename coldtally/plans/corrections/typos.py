@@ -16,12 +16,8 @@ from coldtally.vocabulary import PAIR
 def _candidates(book: Reconciliation) -> DataFrame:
     """Pending and registry-only pairs of one order whose bare serials are at most an edit apart."""
     # One pass finds both kinds: is_delivered is true for the first and null for the second.
-    unmatched = pin(
-        book.main_rows()
-        .join(book.registered_pairs, PAIR, "full")
-        .where("is_delivered IS NULL OR (is_delivered AND registrations IS NULL)")
-        .select(*PAIR, bare_serial("logger_key").alias("bare"), "is_delivered")
-    )
+    pairs = book.all_pairs.where("is_delivered IS NULL OR (is_delivered AND registrations IS NULL)")
+    unmatched = pin(pairs.select(*PAIR, bare_serial("logger_key").alias("bare"), "is_delivered"))
 
     def side(name: str, condition: str) -> DataFrame:
         rows = unmatched.where(condition).drop("is_delivered")

@@ -25,14 +25,21 @@ def snapshot_metadata(
 ) -> DataFrame:
     """Describe a snapshot in one row: its stamp, its parameters and the size of each dataset."""
     book = reconcile(spark, source)
-    stage = records.since(book.stage, "collected_at", stage_min_date)
-    sizes = records.row_counts(
-        excluded_orders=book.excluded_orders,
-        registry_only=book.registry_only_pairs,
-        delivered_rows=stage.where("is_delivered"),
-        transit_rows=stage.where("NOT is_delivered"),
-        sla_items=records.since(book.sla_items(), "delivery_time", sla_min_date),
+    in_scope = records.is_since("delivery_time", sla_min_date) & F.col("is_delivered")
+    per_order = book.all_pairs.groupBy("order_key").agg(
+        F.count_if(F.isnull("is_delivered")).alias("registry_only"),
+        F.sum(F.when(in_scope, F.col("registrations"))).alias("items"),
     )
+    of_orders = per_order.join(book.excluded_orders, "order_key", "full").selectExpr(
+        "int(listed IS NOT NULL) AS excluded_orders",
+        "registry_only",
+        "if(listed IS NULL, items, 0) AS sla_items",
+    )
+    of_rows = book.stage.where(records.is_since("collected_at", stage_min_date)).selectExpr(
+        "int(is_delivered) AS delivered_rows", "int(NOT is_delivered) AS transit_rows"
+    )
+    names = ["excluded_orders", "registry_only", *of_rows.columns, "sla_items"]
+    sizes = union_all([of_orders, of_rows]).agg(*(F.sum(n).alias(n) for n in names)).fillna(0)
     made = records.parameters(run_time, stage_min_date, sla_min_date, deadline_days)
     return sizes.select(*made, "*")
 
@@ -54,20 +61,18 @@ def dashboard_refresh(
     Returns the stored records; ``dataset`` tells ``stage`` from ``sla``.
     """
     book = reconcile(spark, source).with_stored_registrations()
-    recent = records.since(book.stage, "collected_at", stage_min_date)
+    recent = book.stage.where(records.is_since("collected_at", stage_min_date))
     shipments = book.labelled(book.with_status(recent))
     items = book.sla_items(*records.SLA_LABELS, deadline_days=deadline_days)
-    sizes = records.row_counts(
-        excluded_orders=book.excluded_orders, registry_only=book.registry_only_pairs
-    )
+    items = items.where(records.is_since("delivery_time", sla_min_date))
     made = records.parameters(run_time, stage_min_date, sla_min_date, deadline_days)
 
     store = SnapshotStore(output_folder(spark, output) / "snapshots")
     store.save(
         {
             "stage": shipments.select(records.stage_record()),
-            "sla": records.since(items, "delivery_time", sla_min_date).select(records.sla_record()),
-            "metadata": sizes.select(*made, "*").select(records.header(source_name)),
+            "sla": items.select(records.sla_record()),
+            "metadata": records.header(book, made, source_name),
         }
     )
     return union_all(

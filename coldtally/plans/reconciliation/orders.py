@@ -32,12 +32,10 @@ def registry_only_pairs(spark: SparkSession, source: Source) -> DataFrame:
 
 def order_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """Count each order's registered, pending, travelling and surplus pairs, and grade the order."""
-    book = reconcile(spark, source)
     delivered, registered = F.col("is_delivered"), F.isnotnull("registrations")
     orders = (
-        book.main_rows()
-        .join(book.registered_pairs, PAIR, "full")
-        .groupBy("order_key")
+        reconcile(spark, source)
+        .all_pairs.groupBy("order_key")
         .agg(
             F.count_if(delivered & registered).alias("registered_pairs"),
             F.count_if(delivered & ~registered).alias("pending_pairs"),

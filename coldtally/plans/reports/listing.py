@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 
 from coldtally import defaults
 from coldtally.functions.text import or_empty, site_file_stem
-from coldtally.functions.times import day_first_date, generation_stamp, reformat_iso_date
+from coldtally.functions.times import (
+    day_first_date,
+    generation_stamp,
+    parse_time,
+    reformat_iso_date,
+)
 from coldtally.operators.grouping import greatest_per
 from coldtally.operators.joins import lookup
 from coldtally.operators.reconcile import Reconciliation, reconcile
+from coldtally.operators.summaries import DateOrder
 from coldtally.operators.tasks import side_by_side
 from coldtally.operators.windows import SplitWindow
 from coldtally.plans.reports.titles import LISTING_HEADERS
@@ -36,19 +42,24 @@ def pending_listing(
     *,
     equipment: str = SENSOR_WEB,
     run_time: datetime = defaults.RUN_TIME,
+    date_order: DateOrder = "text",
     output: str | None = None,
 ) -> DataFrame:
     """List each site's pending loggers of one type, as the site sees them on its dashboard.
 
-    A site whose newest page is missing or unreadable is listed from the live tables.
+    A site whose newest page is missing or unreadable is listed from the live tables. Pages may hold
+    any text for a date, so rows are ordered by that text unless ``date_order`` is ``calendar``.
     ``<output>/listing`` gets a workbook per site, the CSV files, and the table ``sites`` with the
     source, stamp and row count of every site.
     """
     book = reconcile(spark, source)
     sites = pin(_site_sources(book.tables, equipment, run_time))
-    keys = ["collected_date", "order_code", "logger"]
-    window = SplitWindow(_rows(book, sites, equipment), ["site_id"], [F.desc(keys[0]), *keys[1:]])
-    listing = pin(window.rank("position", keys, "line"))
+    shown = F.col("collected_date")
+    compared = shown if date_order == "text" else F.to_date(parse_time(shown))
+    rows = _rows(book, sites, equipment).withColumn("collected", compared)
+    keys = ["collected", "order_code", "logger"]
+    window = SplitWindow(rows, ["site_id"], [F.desc(keys[0]), *keys[1:]])
+    listing = pin(window.rank("position", keys, "line").drop("collected"))
 
     sheet = NamedTable(f"{equipment} pendentes", listing, LISTING_HEADERS)
     all_sites = replace(sheet, headers={"site_id": "Unidade", **LISTING_HEADERS})

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from coldtally import defaults
 from coldtally.functions.text import as_key, chart_label
-from coldtally.functions.times import week_start
+from coldtally.functions.times import days_between, week_start
 from coldtally.operators.grouping import percentage
 from coldtally.operators.joins import lookup
-from coldtally.operators.reconcile import reconcile
+from coldtally.operators.reconcile import Reconciliation, reconcile
 from coldtally.plans.sla.measures import item_counts
 from coldtally.sources.tables import Source
 from coldtally.storage.scratch import pin
-from coldtally.vocabulary import PENDING
+from coldtally.vocabulary import PAIR
 
 _ROLLING_WEEKS = 4
 
@@ -26,57 +26,57 @@ def client_scorecard(
     """
     book = reconcile(spark, source)
     owners = book.orders.groupBy("order_key").agg(F.min_by("client", "fk_order").alias("owner"))
-
-    def with_client(orders: DataFrame) -> DataFrame:
-        owned = lookup(orders, owners, ["order_key"])
-        return owned.withColumn("client", chart_label(as_key("owner")))
-
-    orders = (
-        book.pairs()
-        .where("is_delivered")
-        .groupBy("order_key")
-        .agg(F.count("*").alias("pairs"), F.count_if(F.col("status") == PENDING).alias("pending"))
-    )
-    deliveries = (
-        with_client(orders)
-        .groupBy("client")
+    first_of_order = F.row_number().over(Window.partitionBy("order_key").orderBy("days")) == 1
+    histogram = (
+        _delays_by_order(book)
+        .join(owners, "order_key", "left")
+        .join(book.excluded_orders, "order_key", "left")
+        .withColumn("is_first", first_of_order)
+        .groupBy(chart_label(as_key("owner")).alias("client"), "days")
         .agg(
-            F.count("*").alias("orders"),
-            F.sum("pairs").alias("delivered_pairs"),
-            F.sum("pending").alias("pending_pairs"),
+            F.count_if("is_first").alias("orders"),
+            F.sum("delivered_pairs").alias("delivered_pairs"),
+            F.sum("pending_pairs").alias("pending_pairs"),
+            F.sum(F.when(F.isnull("listed"), F.col("items")).otherwise(0)).alias("sla_items"),
         )
     )
-    delays = with_client(book.sla_items().groupBy("order_key", "days").count())
-    histogram = delays.groupBy("client", "days").agg(F.sum("count").alias("items"))
+
+    client, days, items = Window.partitionBy("client"), F.col("days"), F.col("sla_items")
+    dated = F.sum(F.when(days.isNotNull(), items))
+    past_half = F.when(items > 0, 2 * dated.over(client.orderBy("days")) - dated.over(client))
+    lower, upper = (F.min(F.when(F.col("past_half") >= n, days)) for n in (0, 1))
     return (
-        deliveries.join(_sla_figures(histogram, deadline_days), "client", "left")
-        .fillna(0, ["sla_items", "on_time"])
-        .select(
-            *deliveries.columns,
-            "sla_items",
-            "on_time",
-            percentage("on_time", "sla_items").alias("on_time_pct"),
-            "median_days",
+        histogram.withColumn("past_half", past_half)
+        .groupBy("client")
+        .agg(
+            *(F.sum(name).alias(name) for name in histogram.columns[2:]),
+            F.sum(F.when(days <= deadline_days, items).otherwise(0)).alias("on_time"),
+            ((lower + upper) / 2).alias("middle"),
         )
+        .withColumn("on_time_pct", percentage("on_time", "sla_items"))
+        .withColumn("median_days", F.col("middle"))
+        .drop("middle")
     )
 
 
-def _sla_figures(histogram: DataFrame, deadline_days: int) -> DataFrame:
-    """Counts and the exact median from each client's items per number of days.
+def _delays_by_order(book: Reconciliation) -> DataFrame:
+    """Delivered pairs and their ``items`` per order and number of ``days`` to registration.
 
-    Even the largest client has no more rows here than there are different delays.
+    From here on, the largest order or client has no more rows than there are different delays, and
+    that is enough for an exact median. A pair registered on several days counts under one of them.
     """
-    client, days = Window.partitionBy("client"), F.col("days")
-    dated = F.when(days.isNotNull(), F.col("items"))
-    counted = histogram.withColumns(
-        {"so_far": F.sum(dated).over(client.orderBy("days")), "dated": F.sum(dated).over(client)}
-    )
-    past_half = 2 * F.col("so_far") - F.col("dated")
-    lower, upper = F.min(F.when(past_half >= 0, days)), F.min(F.when(past_half > 0, days))
-    return counted.groupBy("client").agg(
-        F.sum("items").alias("sla_items"),
-        F.sum(F.when(days <= deadline_days, F.col("items"))).alias("on_time"),
-        ((lower + upper) / 2).alias("median_days"),
+    entries = book.registrations.groupBy(*PAIR, F.to_date("included_at").alias("day")).count()
+    first_of_pair = F.row_number().over(Window.partitionBy(*PAIR).orderBy("day")) == 1
+    return (
+        book.main_rows()
+        .where("is_delivered")
+        .join(entries.withColumn("is_first", first_of_pair), PAIR, "left")
+        .groupBy("order_key", days_between("delivery_time", "day").alias("days"))
+        .agg(
+            F.count_if(F.isnull("count") | F.col("is_first")).alias("delivered_pairs"),
+            F.count_if(F.isnull("count")).alias("pending_pairs"),
+            F.sum(F.zeroifnull("count")).alias("items"),
+        )
     )
 
 

@@ -166,6 +166,14 @@ def test_the_listing_falls_back_only_without_a_readable_newest_page(spark, tmp_p
     assert [line[0] for line in csv_lines(listing / "csv")] == ["Unidade", "1", "3", "4"]
 
 
+@pytest.mark.parametrize(("date_order", "first"), [("text", "SW1"), ("calendar", "SW2")])
+def test_the_listing_orders_dates_either_way(spark, tmp_path, date_order, first):
+    stage = [shipment("E", "SW1", "05-31"), shipment("E", "SW2", "06-01")]
+    source = write_tables(tmp_path, shipment_stage=stage)
+    listing = pending_listing(spark, source, date_order=date_order)
+    assert rows_of(listing.where("position = 1"), "logger") == [(first,)]
+
+
 def test_site_workbooks_continue_long_sheets_and_leave_one_file_per_site(spark, tmp_path, folder):
     source = write_tables(tmp_path, shipment_stage=[*STAGE, shipment("D", "SY9", site_id=3)])
     site_workbooks(spark, source, output=folder.path)

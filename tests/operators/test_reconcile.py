@@ -1,7 +1,7 @@
 import pytest
 
 from coldtally.operators.reconcile import Reconciliation
-from coldtally.plans.dashboard.records import since
+from coldtally.plans.dashboard.records import is_since
 from tests.support.results import physical_plan, rows_of
 from tests.support.tables import at, registry, shipment, write_tables
 
@@ -58,5 +58,5 @@ def test_filters_reach_the_scan_and_unused_columns_are_not_read(book):
     assert "EqualTo(is_delivered,true)" in pending
     assert "packaging" not in pending and "client" not in pending
     assert "packaging" not in physical_plan(book.sla_items("site_id"))
-    recent = since(book.shipments, "collected_at", at("05-01").date())
+    recent = book.shipments.where(is_since("collected_at", at("05-01").date()))
     assert "GreaterThanOrEqual(collected_at" in physical_plan(recent)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldtally.operators import skew
 from coldtally.operators.joins import lookup
 from coldtally.operators.reconcile import Reconciliation
 from coldtally.operators.skew import HotValues, find_hot_values
@@ -33,6 +34,15 @@ def test_hot_values_are_found_per_column_and_may_be_null(spark, ids):
     assert find_hot_values(spark.range(5), ["id"]).by_column == {"id": []}
 
 
+def test_a_large_table_is_judged_by_some_of_its_files(ids, folder, monkeypatch):
+    ids.withColumn("file", F.spark_partition_id()).write.parquet(folder.path)
+    monkeypatch.setattr(skew, "SCAN_BYTES", 80_000)
+    stored = ids.sparkSession.read.parquet(folder.path).withColumnRenamed("n", "key")
+    hot = find_hot_values(stored, ["key", "file"]).by_column
+    assert hot["key"] == [0] and len(hot["file"]) < 24
+    assert find_hot_values(ids, ["n"]).by_column == {"n": [0]}
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti", "left_semi"])
 @pytest.mark.parametrize("row_tag", ["id", None])
 def test_salting_changes_no_result(ids, how, row_tag):
