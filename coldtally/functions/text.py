@@ -11,6 +11,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The same characters at either end of a text.
+_PADDING = r"(?U)\A\s++|(?<!\s)\s++\z"
+
 
 def column(value: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
@@ -20,12 +23,12 @@ def column(value: Column | str) -> Column:
 def _unless_tidy(name: str, cleaned: str) -> Column:
     """Skip the trimming for text that starts and ends in visible ASCII, as nearly all does.
 
-    The test costs a seventh of trimming by a set of characters, and runs on every key of every row.
+    The test costs a fraction of the trimming, which would otherwise run on every key of every row.
     """
     text = f"`{name}`"
     ends = text, f"substr({text}, -1, 1)"
     tidy = " AND ".join(f"{end} >= '!' AND {end} <= '~'" for end in ends)
-    stripped = f"btrim({text}, '{WHITE_SPACE}')"
+    stripped = f"regexp_replace({text}, r'{_PADDING}', '')"
     return F.expr(f"if({tidy}, {text}, {cleaned.format(stripped)})")
 
 

@@ -55,7 +55,8 @@ class Ledger:
         changed = (self.shipments.last_changes(), changed_items, left_behind)
         touched = pin(union_all(rows.select(*PAIR) for rows in changed).dropna().distinct())
 
-        registered = lookup(self.registrations.read(), touched, PAIR, "left_semi")
+        hot = self._book.hot_in_registrations
+        registered = lookup(self.registrations.read(), touched, PAIR, "left_semi", hot)
         return touched.join(with_status(self.shipments.read(touched), registered), PAIR, "left")
 
     def _registrations(self, changes: DataFrame) -> DataFrame:

@@ -1,26 +1,18 @@
-"""The summaries of a pending report. Each takes labelled pending stage rows.
+"""The counts of a pending report. Each takes labelled pending stage rows.
 
 ``by`` names columns that keep several reports apart, so that one pass serves them all.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldtally.functions.text import as_key, is_blank, logger_prefix, or_empty
-from coldtally.functions.times import day_first_date, month_label, wall_clock
+from coldtally.functions.text import logger_prefix, or_empty
+from coldtally.functions.times import month_label, wall_clock
 from coldtally.operators.grouping import fixed_rows, once_per_match, one_row_per
 from coldtally.operators.joins import lookup
-from coldtally.operators.windows import SplitWindow, in_slices
-
-#: How dates compare. As day-first ``text``, 31/05 comes after 01/06; older reports did that.
-DateOrder = Literal["calendar", "text"]
-
-_SEPARATOR = ", "
-_VALUE_LISTS = {"modes": "mode_label", "packagings": "packaging", "thermal_types": "thermal_type"}
 
 
 def cutoff_bucket(cutoff: date) -> Column:
@@ -49,75 +41,6 @@ def _orders_and_loggers() -> list[Column]:
     return [F.count_distinct(or_empty("order_code")).alias("orders"), F.count("*").alias("loggers")]
 
 
-def _first_state() -> Column:
-    """A struct whose minimum has the first non-blank state in the order of the report's detail."""
-    newest_first = wall_clock(date(1970, 1, 1)) - F.col("collected_at")
-    place = [F.isnull("collected_at"), newest_first, F.isnull("logger"), F.col("logger")]
-    return F.when(~is_blank("state"), F.struct(*place, "state"))
-
-
-def _listable(name: str) -> Column:
-    """The trimmed value, unless it is blank or a spreadsheet's word for a missing one."""
-    return F.when(F.lower(name) != "nan", as_key(name))
-
-
-def summarize_orders(
-    rows: DataFrame,
-    by: Sequence[str] = (),
-    latest: Literal["delivered", "collected"] = "delivered",
-    date_order: DateOrder = "calendar",
-) -> DataFrame:
-    """One row per stored order code, with its ``position`` by the ``latest`` date, newest first.
-
-    A large order is sorted and summarized in slices of consecutive loggers. The task that
-    finishes it merges one row per slice and strings the slices' logger lists together.
-    """
-    keys = [*by, "order_code"]
-    comparable = day_first_date if date_order == "text" else F.to_date
-    shown = or_empty if date_order == "text" else day_first_date
-    facts = rows.select(
-        *by,
-        or_empty("order_code").alias("order_code"),
-        or_empty("logger").alias("serial"),
-        _first_state().alias("state"),
-        *(_listable(source).alias(name) for name, source in _VALUE_LISTS.items()),
-        comparable("collected_at").alias("collected"),
-        F.when(F.isnotnull("delivery_time"), comparable("delivery_time")).alias("delivered"),
-    )
-    extremes = {
-        f"{name}_{end}": (pick, name)
-        for name in ("collected", "delivered")
-        for end, pick in (("min", F.min), ("max", F.max))
-    }
-    slices = (
-        in_slices(facts, *keys, "serial")
-        .groupBy(*keys, "_slice")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("state").alias("state"),
-            *(F.collect_set(name).alias(name) for name in _VALUE_LISTS),
-            *(pick(source).alias(name) for name, (pick, source) in extremes.items()),
-            F.array_join(F.sort_array(F.collect_list("serial")), _SEPARATOR).alias("loggers"),
-        )
-    )
-
-    def merged(name: str) -> Column:
-        values = F.array_distinct(F.flatten(F.collect_set(name)))
-        return F.array_join(F.sort_array(values), _SEPARATOR).alias(name)
-
-    lists_in_order = F.sort_array(F.collect_list(F.struct("_slice", "loggers")))["loggers"]
-    orders = slices.groupBy(*keys).agg(
-        F.sum("row_count").alias("row_count"),
-        or_empty(F.min("state")["state"]).alias("state"),
-        *map(merged, _VALUE_LISTS),
-        *(pick(name).alias(name) for name, (pick, _) in extremes.items()),
-        F.array_join(lists_in_order, _SEPARATOR).alias("loggers"),
-    )
-    order = [F.desc_nulls_last(f"{latest}_max"), "order_code"]
-    numbered = SplitWindow(orders, by, order).row_number("position")
-    return numbered.withColumns({name: shown(name) for name in extremes})
-
-
 def report_dimensions() -> dict[str, Column]:
     """What the reports group by. A missing value is the label ''."""
     return {

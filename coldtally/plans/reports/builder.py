@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coldtally.functions.text import logger_prefix, or_empty, pair_key
 from coldtally.functions.times import day_first_date, day_first_time, month_label
 from coldtally.operators import summaries
+from coldtally.operators.order_summary import DateOrder, summarize_orders
 from coldtally.operators.tasks import side_by_side
 from coldtally.operators.windows import SplitWindow
 from coldtally.plans.reports import titles
@@ -40,7 +41,7 @@ class Report:
     cutoff: date | None = None
     with_prefix: bool = False
     unregistered_orders: bool = False
-    date_order: summaries.DateOrder = "calendar"
+    date_order: DateOrder = "calendar"
 
     @property
     def stem(self) -> str:
@@ -100,7 +101,7 @@ class Report:
         whole = rows.withColumn("scope", F.lit("all"))
         scoped = summaries.in_scopes(rows, self.cutoff) if self.cutoff else whole
         latest = "collected" if self.unregistered_orders else "delivered"
-        return summaries.summarize_orders(scoped, ["scope"], latest, self.date_order)
+        return summarize_orders(scoped, ["scope"], latest, self.date_order)
 
     def _dimensions(self) -> dict[str, Column]:
         dimensions = summaries.report_dimensions().items()

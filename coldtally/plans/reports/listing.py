@@ -16,8 +16,8 @@ from coldtally.functions.times import (
 )
 from coldtally.operators.grouping import greatest_per
 from coldtally.operators.joins import lookup
+from coldtally.operators.order_summary import DateOrder
 from coldtally.operators.reconcile import Reconciliation, reconcile
-from coldtally.operators.summaries import DateOrder
 from coldtally.operators.tasks import side_by_side
 from coldtally.operators.windows import SplitWindow
 from coldtally.plans.reports.titles import LISTING_HEADERS

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from coldtally import defaults
 from coldtally.operators.joins import lookup, union_all
+from coldtally.operators.order_summary import DateOrder
 from coldtally.operators.reconcile import Reconciliation, reconcile
-from coldtally.operators.summaries import DateOrder
 from coldtally.operators.tasks import side_by_side
 from coldtally.plans.reports.builder import REPORT_INPUT, Report
 from coldtally.sinks.report import read_manifest

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from coldtally import defaults
 from coldtally.functions.text import or_empty
 from coldtally.operators.grouping import once_per_match
+from coldtally.operators.order_summary import DateOrder, summarize_orders
 from coldtally.operators.reconcile import Reconciliation, reconcile
 from coldtally.operators.summaries import (
-    DateOrder,
     in_scopes,
     report_dimensions,
     summarize_cutoff,
     summarize_dimensions,
-    summarize_orders,
 )
+from coldtally.plans.reports.builder import REPORT_INPUT
 from coldtally.plans.reports.pending import standard_report_rows
 from coldtally.sources.tables import Source
+from coldtally.storage.scratch import pin
 from coldtally.vocabulary import OTHER_EQUIPMENT, SYOS
 
 _REPORTED = (SYOS, OTHER_EQUIPMENT)
@@ -40,8 +41,8 @@ def order_summary(
     date_order: DateOrder = "calendar",
 ) -> DataFrame:
     """Summarize pending loggers per order, in total and on each side of the cutoff."""
-    rows = in_scopes(reconcile(spark, source).pending_of(*_REPORTED), cutoff)
-    return summarize_orders(rows, ["equipment", "scope"], date_order=date_order)
+    rows = pin(reconcile(spark, source).pending_of(*_REPORTED).select(REPORT_INPUT))
+    return summarize_orders(in_scopes(rows, cutoff), ["equipment", "scope"], date_order=date_order)
 
 
 def order_summary_text_dates(
@@ -55,7 +56,7 @@ def unregistered_order_summary(
     spark: SparkSession, source: Source, *, equipment: str = SYOS
 ) -> DataFrame:
     """Summarize the orders with nothing registered, the most recently collected first."""
-    rows = reconcile(spark, source).unregistered_of(equipment)
+    rows = pin(reconcile(spark, source).unregistered_of(equipment).select(REPORT_INPUT))
     return summarize_orders(rows, latest="collected")
 
 

@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 
 from coldtally.operators import summaries
+from coldtally.operators.order_summary import summarize_orders
 from coldtally.operators.reconcile import Reconciliation
 from tests.support.results import rows_of
 from tests.support.tables import shipment, write_tables
@@ -25,7 +26,7 @@ def pending(scattered, tmp_path_factory):
 
 
 def test_orders_by_the_calendar(pending):
-    nameless, a, b = summaries.summarize_orders(pending).orderBy("order_code").collect()
+    nameless, a, b = summarize_orders(pending).orderBy("order_code").collect()
     assert a[:6] == ("A", 3, "RJ", "MultiModal, Rodoviário", "Caixa", "")
     assert a[6:] == ("20/05/2026", "02/06/2026", "26/05/2026", "03/06/2026", "SY1, SY2, SY3", 1)
     assert (b.state, b.packagings, b.loggers) == ("MG", "Bolsa, nan", ", SY4, SY4")
@@ -34,17 +35,25 @@ def test_orders_by_the_calendar(pending):
 
 
 def test_orders_with_dates_compared_as_text(pending):
-    _, a, b = summaries.summarize_orders(pending, date_order="text").orderBy("order_code").collect()
+    _, a, b = summarize_orders(pending, date_order="text").orderBy("order_code").collect()
     assert (a.collected_min, a.collected_max, a.position) == ("02/06/2026", "26/05/2026", 2)
     assert (b.collected_min, b.delivered_min, b.position) == ("", "01/05/2026", 1)
 
 
-def test_a_large_order_is_put_together_from_many_slices(scattered, tmp_path):
+@pytest.mark.parametrize(("limit", "lines"), [(10**6, 1), (10_000, 1), (2_000, 4)])
+def test_lists_too_long_for_a_line_go_on_and_lose_nothing(scattered, tmp_path, limit, lines):
     serials = [f"SY{n % 700}" for n in range(1_000)]
-    source = write_tables(tmp_path, shipment_stage=[shipment("A", serial) for serial in serials])
+    boxes = [f"Caixa especial {n % 150}" for n in range(1_000)]
+    stage = [shipment("A", serial, packaging=box) for serial, box in zip(serials, boxes)]
+    source = write_tables(tmp_path, shipment_stage=[*stage, shipment("B", "SY1")])
     rows = Reconciliation(scattered, source).pending_of("Syos")
-    [order] = summaries.summarize_orders(rows).collect()
-    assert order.loggers == ", ".join(sorted(serials))
+    *large, small = summarize_orders(rows, max_list_length=limit).orderBy("position").collect()
+    assert [line.row_count for line in large] == [1_000] + [0] * (lines - 1)
+    assert ", ".join(line.loggers for line in large) == ", ".join(sorted(serials))
+    listed_boxes = ", ".join(line.packagings for line in large if line.packagings)
+    assert listed_boxes == ", ".join(sorted(set(boxes)))
+    assert max(len(line.loggers) for line in large) < limit + 10
+    assert (small.order_code, small.loggers, small.position) == ("B", "SY1", lines + 1)
 
 
 def test_the_count_on_each_row_skips_null_loggers_and_null_orders(pending):
