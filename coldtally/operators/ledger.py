@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from coldtally.functions.text import has_pair
 from coldtally.operators.joins import lookup, union_all
-from coldtally.operators.reconcile import Reconciliation, status, with_pair
+from coldtally.operators.reconcile import status, with_pair
+from coldtally.operators.registry import Registry
 from coldtally.operators.tasks import side_by_side
+from coldtally.sources.tables import Tables
 from coldtally.storage.keyed import FEED_ORDER, KeyedTable
 from coldtally.storage.paths import Location
 from coldtally.storage.scratch import pin
@@ -20,18 +22,18 @@ class Ledger:
     tables are narrowed to those pairs before anything is grouped or joined.
     """
 
-    def __init__(self, book: Reconciliation, folder: Location, shipped: DataFrame | None = None):
+    def __init__(self, tables: Tables, folder: Location, shipped: DataFrame | None = None):
         """Open the ledger. A new one starts from the registry's items and the ``shipped`` pairs."""
-        self._book = book
+        self._spark, self._registry = tables.spark, Registry(tables)
         self.shipments = KeyedTable(folder / "shipments", PAIR)
         self.registrations = KeyedTable(folder / "registrations", ["item_id"])
         side_by_side(
-            book.spark,
+            self._spark,
             [
-                lambda: self.shipments.create(_shipments(book.tables["stage_changes"]), shipped),
+                lambda: self.shipments.create(_shipments(tables["stage_changes"]), shipped),
                 lambda: self.registrations.create(
-                    self._registrations(book.tables["registry_changes"]),
-                    book.registrations.select("item_id", *PAIR),
+                    self._registrations(tables["registry_changes"]),
+                    self._registry.registrations.select("item_id", *PAIR),
                 ),
             ],
         )
@@ -43,7 +45,7 @@ class Ledger:
         as happens after a stop, merges nothing and gives the same answer.
         """
         side_by_side(
-            self._book.spark,
+            self._spark,
             [
                 lambda: self.shipments.merge(_shipments(stage_changes), batch),
                 lambda: self.registrations.merge(self._registrations(registry_changes), batch),
@@ -55,14 +57,14 @@ class Ledger:
         changed = (self.shipments.last_changes(), changed_items, left_behind)
         touched = pin(union_all(rows.select(*PAIR) for rows in changed).dropna().distinct())
 
-        hot = self._book.hot_in_registrations
+        hot = self._registry.hot_pairs
         registered = lookup(self.registrations.read(), touched, PAIR, "left_semi", hot)
         return touched.join(with_status(self.shipments.read(touched), registered), PAIR, "left")
 
     def _registrations(self, changes: DataFrame) -> DataFrame:
         """Item changes as changes of registrations: an item that names no pair registers none."""
         gone = (F.col("is_deleted") | ~has_pair()).alias("is_deleted")
-        return self._book.resolved(changes, "left").select("item_id", *PAIR, *FEED_ORDER, gone)
+        return self._registry.resolved(changes, "left").select("item_id", *PAIR, *FEED_ORDER, gone)
 
 
 def with_status(shipments: DataFrame, registrations: DataFrame) -> DataFrame:

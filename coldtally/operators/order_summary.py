@@ -17,9 +17,12 @@ from coldtally.storage.scratch import pin
 #: How dates compare. As day-first ``text``, 31/05 comes after 01/06; older reports did that.
 DateOrder = Literal["calendar", "text"]
 
-#: A list goes on in a further line after this many characters: some 2.5 million loggers.
+#: The most characters that an order's rows may hold for one list: about two million rows' worth.
 MAX_LIST_LENGTH = 2**25
 
+#: The lists of a larger order run over many lines, with about this many characters on each.
+CONTINUED_LENGTH = 2_000
+
 _SEPARATOR = ", "
 _VALUE_LISTS = {"modes": "mode_label", "packagings": "packaging", "thermal_types": "thermal_type"}
 _LISTS = [*_VALUE_LISTS, "loggers"]
@@ -36,8 +39,8 @@ def summarize_orders(
     """Summarize stored, labelled rows per ``by`` and order code, newest ``latest`` date first.
 
     No task gathers more than ``max_list_length`` of a list. Orders are measured first, and one
-    that might exceed it is sorted across the cluster. If a list really does, it continues on the
-    next lines, which have the same order code and dates and a ``row_count`` of 0.
+    that exceeds it is sorted across the cluster. Its lists continue on further lines, which have
+    the same order code and dates and a ``row_count`` of 0.
     """
     keys, facts = [*by, "order_code"], _facts(rows, by, date_order)
     longest = F.greatest(*(F.sum(_room_taken(name)) for name in _LISTS))
@@ -48,7 +51,7 @@ def summarize_orders(
     else:
         large = pin(large)
         lines = _whole_lines(lookup(facts, large, keys, "left_anti"), keys).unionByName(
-            _continued_lines(lookup(facts, large, keys, "left_semi"), keys, max_list_length)
+            _continued_lines(lookup(facts, large, keys, "left_semi"), keys)
         )
 
     order = [F.desc_nulls_last(f"{latest}_max"), "order_code", "part"]
@@ -105,7 +108,7 @@ def _whole_lines(facts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _continued_lines(facts: DataFrame, keys: list[str], max_list_length: int) -> DataFrame:
+def _continued_lines(facts: DataFrame, keys: list[str]) -> DataFrame:
     """Cut each list by the running length of its sorted values, then put the parts side by side."""
     distinct = facts.select(*keys, one_row_per({n: n for n in _VALUE_LISTS}, "list", "value"))
     loggers = facts.select(*keys, one_row_per({"loggers": "loggers"}, "list", "value"))
@@ -118,7 +121,7 @@ def _continued_lines(facts: DataFrame, keys: list[str], max_list_length: int) ->
 
     parts = (
         window.running_sums(length="room")
-        .groupBy(*keys, F.expr(f"int((length - room) div {max_list_length}) AS part"))
+        .groupBy(*keys, F.expr(f"int((length - room) div {CONTINUED_LENGTH}) AS part"))
         .agg(*map(part_of, _LISTS))
     )
     counted_once = F.when(F.col("part") == 0, F.col("row_count")).otherwise(0)

@@ -1,11 +1,10 @@
 """Matching what was shipped (the stage) with what was keyed in (the registry).
 
-A *pair* is one logger on one order, both trimmed. A *registration* is a registry item whose order
-and device exist and name a pair. A delivered stage row is *pending* until its pair has one.
+A *pair* is one logger on one order, both trimmed. A delivered stage row is *pending* until its pair
+has a registration.
 """
 
 from collections.abc import Sequence
-from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +15,11 @@ from coldtally.functions.labels import LABEL_INPUTS, LabelRules, Rule
 from coldtally.functions.text import as_key, has_pair
 from coldtally.functions.times import days_between
 from coldtally.operators.grouping import greatest_per
-from coldtally.operators.joins import lookup, spread_join
-from coldtally.operators.skew import HOT_ONE_IN, HotValues, find_hot_values
+from coldtally.operators.joins import lookup
+from coldtally.operators.registry import Registry
+from coldtally.operators.skew import HotValues, find_hot_values
 from coldtally.sources.schemas import STAGE_COLUMNS
 from coldtally.sources.tables import Source, Tables
-from coldtally.storage.scratch import pin
 from coldtally.vocabulary import IN_TRANSIT, PAIR, PENDING, REGISTERED
 
 _DECIDING = ["is_delivered", "delivered_at", "collected_at"]
@@ -86,6 +85,7 @@ class Reconciliation:
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self.tables = Tables.of(spark, source)
+        self.registry = Registry(self.tables)
 
     @cached_property
     def rules(self) -> LabelRules:
@@ -105,99 +105,20 @@ class Reconciliation:
         return with_pair(rows)
 
     @cached_property
-    def orders(self) -> DataFrame:
-        """Registry orders that have a code: ``fk_order``, ``order_key``, ``client``."""
-        orders = self.tables["registry_orders"].select(
-            F.col("id").alias("fk_order"), as_key("order_code").alias("order_key"), "client"
-        )
-        return orders.where(F.isnotnull("order_key"))
-
-    @cached_property
-    def devices(self) -> DataFrame:
-        """Registry devices that have a serial: ``fk_device``, ``logger_key``."""
-        devices = self.tables["registry_devices"].select(
-            F.col("id").alias("fk_device"), as_key("serial_number").alias("logger_key")
-        )
-        return devices.where(F.isnotnull("logger_key"))
-
-    @cached_property
-    def items(self) -> DataFrame:
-        """Registry items, with their id as ``item_id``."""
-        return self.tables["registry_items"].withColumnRenamed("id", "item_id")
-
-    @cached_property
-    def hot_in_stage(self) -> HotValues:
+    def hot_keys(self) -> HotValues:
         """The orders, loggers and sites that dominate the stage."""
         return find_hot_values(self.stage, [*PAIR, "site_id"], "row_in_file")
 
-    @cached_property
-    def hot_in_items(self) -> HotValues:
-        """The order ids and device ids that dominate the registry's items."""
-        return find_hot_values(self.items, ["fk_order", "fk_device"], "item_id")
-
-    @cached_property
-    def hot_in_registrations(self) -> HotValues:
-        """The keys behind those ids, if there are both kinds and a pair can therefore be hot."""
-        ids, hot = self.hot_in_items.by_column, {}
-        if all(ids.values()):
-            for table, link, key in zip((self.orders, self.devices), ids, PAIR, strict=True):
-                named = table.where(F.col(link).isin(ids[link])).select(key)
-                hot[key] = [row[key] for row in named.take(HOT_ONE_IN)]
-        return HotValues(hot, "item_id")
-
-    def resolved(
-        self, items: DataFrame, how: str = "inner", orders: DataFrame | None = None
-    ) -> DataFrame:
-        """Items with their pair and client. The inner join keeps the registrations only.
-
-        ``orders`` narrows them to some of the orders, and brings any columns that those have.
-        """
-        rows = spread_join(items, self.devices, ["fk_device"], how, self.hot_in_items)
-        rows = spread_join(rows, orders or self.orders, ["fk_order"], how, self.hot_in_items)
-        return rows.drop("fk_order", "fk_device")
-
-    @cached_property
-    def registrations(self) -> DataFrame:
-        """One row per registration: ``item_id``, ``included_at``, the pair and ``client``."""
-        return self.resolved(self.items)
-
-    @cached_property
-    def sla_registrations(self) -> DataFrame:
-        """Those that are not excluded. Orders are sifted before the join, while they are few."""
-        return self.resolved(self.items, orders=self.not_excluded(self.orders))
-
-    def with_stored_registrations(self) -> "Reconciliation":
-        """A reconciliation that joins the registry once, for jobs that write several datasets."""
-        marked = lookup(self.orders, self.excluded_orders, ["order_key"])
-        rows, stored = pin(self.resolved(self.items, orders=marked)), copy(self)
-        stored.registrations = rows.drop("listed")
-        stored.sla_registrations = rows.where(F.isnull("listed")).drop("listed")
-        return stored
-
-    @cached_property
-    def registered_pairs(self) -> DataFrame:
-        """One row per registered pair, with its ``registrations`` and ``first_included_at``."""
-        return self.registrations.groupBy(*PAIR).agg(
-            F.count("*").alias("registrations"), F.min("included_at").alias("first_included_at")
-        )
-
-    @cached_property
-    def registered_orders(self) -> DataFrame:
-        """Each ``order_key`` that has a registration. A hot order is one row by the second join."""
-        usable = spread_join(self.items, self.devices, ["fk_device"], "semi", self.hot_in_items)
-        used = usable.select("fk_order").distinct()
-        return self.orders.join(used, "fk_order", "left_semi").select("order_key").distinct()
-
-    @cached_property
-    def excluded_orders(self) -> DataFrame:
-        """Each ``order_key`` left out of the SLA, with how often it is ``listed``."""
-        codes = self.tables["sla_exclusions"].select(as_key("order_code").alias("order_key"))
-        return codes.dropna().groupBy("order_key").agg(F.count("*").alias("listed"))
+    def for_several_outputs(self) -> "Reconciliation":
+        """The same reconciliation with the registry joined once, not anew for every output."""
+        shared = Reconciliation(self.spark, self.tables)
+        shared.registry = self.registry.joined_once()
+        return shared
 
     def with_status(self, stage_rows: DataFrame) -> DataFrame:
         """Stage rows, once each, with their ``status``. Filter them first, so the scan does it."""
-        registered = self.registered_pairs.select(*PAIR, F.lit(True).alias("_registered"))
-        rows = lookup(stage_rows, registered, PAIR, hot=self.hot_in_stage)
+        registered = self.registry.pairs.select(*PAIR, F.lit(True).alias("_registered"))
+        rows = lookup(stage_rows, registered, PAIR, hot=self.hot_keys)
         return rows.withColumn("status", status(F.col("_registered"))).drop("_registered")
 
     @cached_property
@@ -211,7 +132,7 @@ class Reconciliation:
         return self.stage.where("is_delivered")
 
     def _pending_among(self, delivered: DataFrame) -> DataFrame:
-        rows = lookup(delivered, self.registered_pairs, PAIR, "left_anti", self.hot_in_stage)
+        rows = lookup(delivered, self.registry.pairs, PAIR, "left_anti", self.hot_keys)
         return rows.withColumn("status", F.lit(PENDING))
 
     @cached_property
@@ -230,7 +151,8 @@ class Reconciliation:
     def unregistered_of(self, *equipment: str) -> DataFrame:
         """Those of them whose order has no registration at all, which makes each one pending."""
         rows = self.delivered_of(*equipment).withColumn("status", F.lit(PENDING))
-        return lookup(rows, self.registered_orders, ["order_key"], "left_anti", self.hot_in_stage)
+        registered = self.registry.registered_orders
+        return lookup(rows, registered, ["order_key"], "left_anti", self.hot_keys)
 
     def main_rows(self, *columns: str) -> DataFrame:
         """One row per stage pair, with the stored columns and labels that are asked for."""
@@ -243,13 +165,13 @@ class Reconciliation:
 
     def pairs(self, *columns: str) -> DataFrame:
         """Main rows with their ``status``, ``registrations`` and ``first_included_at``."""
-        rows = self.main_rows(*columns).join(self.registered_pairs, PAIR, "left")
+        rows = self.main_rows(*columns).join(self.registry.pairs, PAIR, "left")
         return rows.withColumn("status", status(F.isnotnull("registrations")))
 
     def pending_pairs(self, *columns: str) -> DataFrame:
         """Main rows of the pending pairs."""
         delivered = self.main_rows(*columns).where("is_delivered")
-        return delivered.join(self.registered_pairs, PAIR, "left_anti").drop("is_delivered")
+        return delivered.join(self.registry.pairs, PAIR, "left_anti").drop("is_delivered")
 
     @cached_property
     def all_pairs(self) -> DataFrame:
@@ -257,22 +179,18 @@ class Reconciliation:
 
         ``is_delivered`` is null for a registry-only pair, ``registrations`` for one that has none.
         """
-        return self.main_rows().join(self.registered_pairs, PAIR, "full")
+        return self.main_rows().join(self.registry.pairs, PAIR, "full")
 
     @cached_property
     def registry_only_pairs(self) -> DataFrame:
         """The registered pairs that no stage row has, delivered or not."""
-        return self.registered_pairs.join(self.main_rows(), PAIR, "left_anti")
+        return self.registry.pairs.join(self.main_rows(), PAIR, "left_anti")
 
     @cached_property
     def registry_only_registrations(self) -> DataFrame:
         """The registrations of those pairs."""
-        shipped = self.main_rows()
-        return lookup(self.registrations, shipped, PAIR, "left_anti", self.hot_in_registrations)
-
-    def not_excluded(self, rows: DataFrame) -> DataFrame:
-        """The rows whose order counts for the SLA."""
-        return lookup(rows, self.excluded_orders, ["order_key"], "left_anti")
+        registry, shipped = self.registry, self.main_rows()
+        return lookup(registry.registrations, shipped, PAIR, "left_anti", registry.hot_pairs)
 
     def timed(self, registrations: DataFrame, *columns: str, deadline_days: int) -> DataFrame:
         """The registrations whose pair is delivered, with ``columns`` of the pair's main row.
@@ -282,12 +200,12 @@ class Reconciliation:
         """
         deliveries = self.main_rows(*columns).where("is_delivered").drop("is_delivered")
         days = days_between("delivery_time", "included_at")
-        matched = lookup(registrations, deliveries, PAIR, "inner", self.hot_in_registrations)
+        matched = lookup(registrations, deliveries, PAIR, "inner", self.registry.hot_pairs)
         return matched.withColumn("days", days).withColumn("on_time", _is_on_time(deadline_days))
 
     def sla_items(self, *columns: str, deadline_days: int = defaults.DEADLINE_DAYS) -> DataFrame:
         """The timed registrations that count for the SLA."""
-        return self.timed(self.sla_registrations, *columns, deadline_days=deadline_days)
+        return self.timed(self.registry.sla_registrations, *columns, deadline_days=deadline_days)
 
 
 class StoredReconciliation(Reconciliation):
@@ -316,7 +234,7 @@ class StoredReconciliation(Reconciliation):
     def labelled(self, rows: DataFrame, *labels: str) -> DataFrame:
         return rows if "equipment" in rows.columns else super().labelled(rows, *labels)
 
-    def with_stored_registrations(self) -> Reconciliation:
+    def for_several_outputs(self) -> Reconciliation:
         return self
 
     def with_status(self, stage_rows: DataFrame) -> DataFrame:

@@ -20,13 +20,13 @@ def backlog_aging(
     spark: SparkSession, source: Source, *, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Show how long pending loggers have been waiting, per site and equipment."""
-    book = reconcile(spark, source)
+    recon = reconcile(spark, source)
     age = F.col("age")
     band = F.when(age.isNull(), "undated").when(age < 0, "future")
     for start, end in zip(AGE_BANDS, AGE_BANDS[1:]):
         band = band.when(age < end, f"{start}-{end - 1}")
     return (
-        book.labelled(book.pending, "equipment")
+        recon.labelled(recon.pending, "equipment")
         .withColumn("age", days_between("delivery_time", F.lit(as_of.date())))
         .groupBy("site_id", "equipment", band.otherwise(f"{AGE_BANDS[-1]}+").alias("age_band"))
         .agg(
@@ -86,9 +86,9 @@ def site_pending_spikes(
     In such a week at least half of the deliveries are pending, and at least twice the share of the
     site's other weeks.
     """
-    book = reconcile(spark, source)
+    recon = reconcile(spark, source)
     weeks = (
-        book.with_status(book.delivered.where(F.isnotnull("delivered_at")))
+        recon.with_status(recon.delivered.where(F.isnotnull("delivered_at")))
         .groupBy("site_id", week_start("delivery_time").alias("week"))
         .agg(
             F.count("*").alias("delivered_rows"),

@@ -27,7 +27,7 @@ def pending_cube(spark: SparkSession, source: Source, *, output: str | None = No
     task, and only per-cell counts travel. However large an order is, it brings at most one row per
     cell.
     """
-    book = reconcile(spark, source)
+    recon = reconcile(spark, source)
     shown = {
         "state": or_empty("state"),
         "delivered_month": month_label("delivery_time"),
@@ -41,7 +41,7 @@ def pending_cube(spark: SparkSession, source: Source, *, output: str | None = No
     # A fixed number, or Spark would size these partitions for the rows before they multiply.
     partitions = shuffle_partitions(spark)
     cube = (
-        book.labelled(book.pending)
+        recon.labelled(recon.pending)
         .withColumns(shown)
         .groupBy("order_code", *CUBE_DIMENSIONS)
         .count()

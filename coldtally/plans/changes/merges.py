@@ -48,7 +48,7 @@ def stage_merge_changes(
     for end in ends:
         arrived = unmerged().where(has_pair() & (F.col("received_at") <= wall_clock(end)))
         stage.merge(arrived, note=end.isoformat())
-    return stage.read(hot=reconcile(spark, tables).hot_in_stage).select(STAGE_COLUMNS)
+    return stage.read(hot=reconcile(spark, tables).hot_keys).select(STAGE_COLUMNS)
 
 
 def _batch_ends(feed: DataFrame, batches: int) -> list[datetime]:

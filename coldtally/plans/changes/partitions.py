@@ -34,8 +34,8 @@ def month_partition_refresh(
     The table is plain partitioned Parquet, made from the extract by the first run. Returns the row
     counts of each folder before and after.
     """
-    book = reconcile(spark, source)
-    tables, hot = book.tables, book.hot_in_stage
+    recon = reconcile(spark, source)
+    tables, hot = recon.tables, recon.hot_keys
     stage = MonthlyStage(output_folder(spark, output) / "stage_by_month")
     feed = with_pair(tables["stage_changes"]).where(has_pair())
     _, changes = side_by_side(

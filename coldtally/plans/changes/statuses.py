@@ -19,8 +19,8 @@ def incremental_reconcile(
     The first run stores the statuses of the extracts. Every run merges only statuses that differ
     from the stored ones, so the feeds may be whole, overlap earlier ones or hold just what is new.
     """
-    book, folder = reconcile(spark, source), output_folder(spark, output)
-    ledger = Ledger(book, folder / "ledger", book.main_rows().select(*PAIR, "is_delivered"))
+    recon, folder = reconcile(spark, source), output_folder(spark, output)
+    ledger = Ledger(recon.tables, folder / "ledger", recon.main_rows().drop("delivery_time"))
     first = with_status(ledger.shipments.extract(), ledger.registrations.extract())
     first = first.select(*PAIR, "status")
     statuses = KeyedTable(folder / "statuses", PAIR, BATCH_ORDER)
@@ -29,7 +29,7 @@ def incremental_reconcile(
     # After a stop the ledger may be a batch ahead; that one is finished before the feeds go in.
     ahead = max(ledger.shipments.next_batch, ledger.registrations.next_batch)
     for batch in range(statuses.next_batch, ahead + 1):
-        feeds = book.tables["stage_changes"], book.tables["registry_changes"]
+        feeds = recon.tables["stage_changes"], recon.tables["registry_changes"]
         restated = ledger.apply(*feeds, batch)
         restated = pin(restated.select(*PAIR, "status"))
         news = _differences(statuses.read(only=restated), restated)

@@ -33,12 +33,13 @@ def registration_backfill(
     if not copy.exists:
         copy.append(tables["registry_items"])
     items = copy.read()
-    book = Reconciliation(spark, tables.replace(registry_items=items))
+    recon = Reconciliation(spark, tables.replace(registry_items=items))
 
-    pairs = book.pending_pairs().select(*PAIR)
-    for known, key, link in zip((book.orders, book.devices), PAIR, ("fk_order", "fk_device")):
+    pairs = recon.pending_pairs().select(*PAIR)
+    lists = recon.registry.orders, recon.registry.devices
+    for known, key, link in zip(lists, PAIR, ("fk_order", "fk_device"), strict=True):
         lowest = known.groupBy(key).agg(F.min(link).alias(link))
-        pairs = lookup(pairs, lowest, [key], hot=book.hot_in_stage)
+        pairs = lookup(pairs, lowest, [key], hot=recon.hot_keys)
     no_order, no_device = F.isnull("fk_order"), F.isnull("fk_device")
     outcome = (
         F.when(no_order & no_device, "needs_both")

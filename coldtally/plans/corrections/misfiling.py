@@ -20,12 +20,12 @@ def misfiled_loggers(
     Registrations are first reduced to one row per logger and day, so a placeholder serial with many
     rows on both sides does not multiply them.
     """
-    book = reconcile(spark, source)
+    recon = reconcile(spark, source)
     entry = F.struct("item_id", F.col("order_key").alias("filed_under"))
-    filed = book.registry_only_registrations.groupBy(
+    filed = recon.registry_only_registrations.groupBy(
         "logger_key", F.to_date("included_at").alias("included_on")
     ).agg(F.count("*").alias("entries"), F.min(entry).alias("entry"))
-    pending = book.pending_pairs().withColumn("delivered_on", F.to_date("delivery_time"))
+    pending = recon.pending_pairs().withColumn("delivered_on", F.to_date("delivery_time"))
     best = F.min(F.struct(F.abs("days_apart"), "entry", "days_apart"))
     return (
         join_within_days(pending, filed, ["logger_key"], "delivered_on", "included_on", window_days)

@@ -45,15 +45,15 @@ def _cell(is_pending: Column, logger: Column, day: Column) -> Column:
     return F.struct(is_pending.alias("is_pending"), logger.alias("logger"), day.alias("day"))
 
 
-def _members(book: Reconciliation) -> DataFrame:
+def _members(recon: Reconciliation) -> DataFrame:
     """Which ``order_key`` is in which ``cell``."""
 
     def kind(rows: DataFrame, is_pending: bool, time: str) -> DataFrame:
         cell = _cell(F.lit(is_pending), F.col("logger_key"), F.to_date(time))
         return rows.where(F.isnotnull(time)).select("order_key", cell.alias("cell"))
 
-    filed = kind(book.registry_only_registrations, False, "included_at").distinct()
-    return kind(book.pending_pairs(), True, "delivery_time").union(filed)
+    filed = kind(recon.registry_only_registrations, False, "included_at").distinct()
+    return kind(recon.pending_pairs(), True, "delivery_time").union(filed)
 
 
 def _meetings(members: DataFrame, window_days: int) -> DataFrame:

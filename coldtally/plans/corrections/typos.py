@@ -13,10 +13,11 @@ from coldtally.storage.scratch import pin
 from coldtally.vocabulary import PAIR
 
 
-def _candidates(book: Reconciliation) -> DataFrame:
+def _candidates(recon: Reconciliation) -> DataFrame:
     """Pending and registry-only pairs of one order whose bare serials are at most an edit apart."""
     # One pass finds both kinds: is_delivered is true for the first and null for the second.
-    pairs = book.all_pairs.where("is_delivered IS NULL OR (is_delivered AND registrations IS NULL)")
+    is_pending = F.col("is_delivered") & F.isnull("registrations")
+    pairs = recon.all_pairs.where(is_pending | F.isnull("is_delivered"))
     unmatched = pin(pairs.select(*PAIR, bare_serial("logger_key").alias("bare"), "is_delivered"))
 
     def side(name: str, condition: str) -> DataFrame:
@@ -25,7 +26,7 @@ def _candidates(book: Reconciliation) -> DataFrame:
 
     pending, surplus = side("stage", "is_delivered"), side("registry", "is_delivered IS NULL")
     orders = surplus.select("order_key").distinct()
-    pending = lookup(pending, orders, ["order_key"], "left_semi", book.hot_in_stage)
+    pending = lookup(pending, orders, ["order_key"], "left_semi", recon.hot_keys)
     near = within_one_edit(pending, surplus, ["order_key"], "stage_bare", "registry_bare")
     return near.select("order_key", "stage_logger", "registry_logger", "distance")
 

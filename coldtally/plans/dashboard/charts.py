@@ -30,20 +30,20 @@ def dashboard_panels(
 
     ``filters`` is a table of settings to use instead of the saved ones.
     """
-    book = reconcile(spark, source)
+    recon = reconcile(spark, source)
     given = Tables(spark, frames={"dashboard_filters": filters})
-    settings = saved_filters(book.tables if filters is None else given)
+    settings = saved_filters(recon.tables if filters is None else given)
 
-    items = book.sla_items(*SLA_LABELS, deadline_days=deadline_days)
+    items = recon.sla_items(*SLA_LABELS, deadline_days=deadline_days)
     month = {"month": month_label("delivery_time")}
-    shipments = book.labelled(book.shipments)
+    shipments = recon.labelled(recon.shipments)
     series = panel_series(shipments.withColumns(month), items.withColumns(month), settings)
     return publish(series, output_folder(spark, output) / "panels")
 
 
 def category_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count stage rows per status and value of every category field, in chart order."""
-    book = reconcile(spark, source)
+    recon = reconcile(spark, source)
     plain = ("mode_label", "thermal_type", "state", "packaging", "thermal_range")
     fields = {
         "equipment": chart_equipment("equipment"),
@@ -51,7 +51,7 @@ def category_counts(spark: SparkSession, source: Source) -> DataFrame:
         **{name: name for name in plain},
     }
     counts = (
-        book.labelled(book.shipments)
+        recon.labelled(recon.shipments)
         .select("status", one_row_per(fields, "field", "value"))
         .groupBy("status", "field", chart_label("value").alias("label"))
         .agg(F.count("*").alias("total"))
@@ -63,12 +63,12 @@ def category_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 def state_map(spark: SparkSession, source: Source) -> DataFrame:
     """Give every state on the map its pending loggers, pending rate and share of its region."""
-    book = reconcile(spark, source)
-    codes = book.tables.settings("state_codes")
+    recon = reconcile(spark, source)
+    codes = recon.tables.settings("state_codes")
     areas = fixed_rows(spark, [*codes, (NO_CATEGORY,) * 2], "state string, macro_region string")
     # Spellings are cleaned after counting, once each instead of once per row.
     spellings = (
-        book.with_status(book.delivered)
+        recon.with_status(recon.delivered)
         .groupBy("state")
         .agg(F.count("*").alias("rows"), F.count_if(F.col("status") == PENDING).alias("pending"))
     )

@@ -15,8 +15,8 @@ from coldtally.vocabulary import IN_TRANSIT, PAIR, PENDING, REGISTERED
 
 def stage_filter(spark: SparkSession, source: Source) -> DataFrame:
     """Return the stage rows that each saved filter shows."""
-    book = reconcile(spark, source)
-    return filter_stage(book.labelled(book.shipments), saved_filters(book.tables)).select(
+    recon = reconcile(spark, source)
+    return filter_stage(recon.labelled(recon.shipments), saved_filters(recon.tables)).select(
         "filter_id",
         "order_code",
         "logger",
@@ -33,9 +33,9 @@ def sla_filter(
     spark: SparkSession, source: Source, *, deadline_days: int = defaults.DEADLINE_DAYS
 ) -> DataFrame:
     """Return the SLA items that each saved filter shows."""
-    book = reconcile(spark, source)
-    items = book.sla_items(*SLA_LABELS, deadline_days=deadline_days)
-    return filter_sla(items, saved_filters(book.tables)).select(
+    recon = reconcile(spark, source)
+    items = recon.sla_items(*SLA_LABELS, deadline_days=deadline_days)
+    return filter_sla(items, saved_filters(recon.tables)).select(
         "filter_id",
         "item_id",
         *PAIR,
@@ -49,10 +49,10 @@ def filter_totals(
     spark: SparkSession, source: Source, *, deadline_days: int = defaults.DEADLINE_DAYS
 ) -> DataFrame:
     """Compute the headline counts and the on-time rate of each saved filter, even an empty one."""
-    book = reconcile(spark, source)
-    filters, status = saved_filters(book.tables), F.col("status")
+    recon = reconcile(spark, source)
+    filters, status = saved_filters(recon.tables), F.col("status")
     shipments = (
-        filter_stage(book.labelled(book.shipments), filters)
+        filter_stage(recon.labelled(recon.shipments), filters)
         .groupBy("filter_id")
         .agg(
             F.count_if(status == REGISTERED).alias("registered_rows"),
@@ -64,12 +64,12 @@ def filter_totals(
         )
     )
     items = (
-        filter_sla(book.sla_items(*SLA_LABELS, deadline_days=deadline_days), filters)
+        filter_sla(recon.sla_items(*SLA_LABELS, deadline_days=deadline_days), filters)
         .groupBy("filter_id")
         .agg(F.count("*").alias("sla_items"), F.count_if("on_time").alias("on_time"))
     )
     return (
-        book.tables["dashboard_filters"]
+        recon.tables["dashboard_filters"]
         .select("filter_id")
         .join(shipments, "filter_id", "left")
         .join(items, "filter_id", "left")

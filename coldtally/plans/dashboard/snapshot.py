@@ -24,18 +24,18 @@ def snapshot_metadata(
     run_time: datetime = defaults.RUN_TIME,
 ) -> DataFrame:
     """Describe a snapshot in one row: its stamp, its parameters and the size of each dataset."""
-    book = reconcile(spark, source)
+    recon = reconcile(spark, source)
     in_scope = records.is_since("delivery_time", sla_min_date) & F.col("is_delivered")
-    per_order = book.all_pairs.groupBy("order_key").agg(
+    per_order = recon.all_pairs.groupBy("order_key").agg(
         F.count_if(F.isnull("is_delivered")).alias("registry_only"),
         F.sum(F.when(in_scope, F.col("registrations"))).alias("items"),
     )
-    of_orders = per_order.join(book.excluded_orders, "order_key", "full").selectExpr(
+    of_orders = per_order.join(recon.registry.excluded_orders, "order_key", "full").selectExpr(
         "int(listed IS NOT NULL) AS excluded_orders",
         "registry_only",
         "if(listed IS NULL, items, 0) AS sla_items",
     )
-    of_rows = book.stage.where(records.is_since("collected_at", stage_min_date)).selectExpr(
+    of_rows = recon.stage.where(records.is_since("collected_at", stage_min_date)).selectExpr(
         "int(is_delivered) AS delivered_rows", "int(NOT is_delivered) AS transit_rows"
     )
     names = ["excluded_orders", "registry_only", *of_rows.columns, "sla_items"]
@@ -60,10 +60,10 @@ def dashboard_refresh(
     It becomes current only after it has read back intact, and the previous one stays as a backup.
     Returns the stored records; ``dataset`` tells ``stage`` from ``sla``.
     """
-    book = reconcile(spark, source).with_stored_registrations()
-    recent = book.stage.where(records.is_since("collected_at", stage_min_date))
-    shipments = book.labelled(book.with_status(recent))
-    items = book.sla_items(*records.SLA_LABELS, deadline_days=deadline_days)
+    recon = reconcile(spark, source).for_several_outputs()
+    recent = recon.stage.where(records.is_since("collected_at", stage_min_date))
+    shipments = recon.labelled(recon.with_status(recent))
+    items = recon.sla_items(*records.SLA_LABELS, deadline_days=deadline_days)
     items = items.where(records.is_since("delivery_time", sla_min_date))
     made = records.parameters(run_time, stage_min_date, sla_min_date, deadline_days)
 
@@ -72,7 +72,7 @@ def dashboard_refresh(
         {
             "stage": shipments.select(records.stage_record()),
             "sla": items.select(records.sla_record()),
-            "metadata": records.header(book, made, source_name),
+            "metadata": records.header(recon, made, source_name),
         }
     )
     return union_all(

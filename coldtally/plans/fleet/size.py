@@ -18,9 +18,9 @@ def rolling_fleet_size(
     ``<output>/daily_fleet`` gets the sketches. Any other window can be answered from them with
     ``trailing_estimates``, without reading the stage again.
     """
-    book = reconcile(spark, source)
+    recon = reconcile(spark, source)
     daily = (
-        book.labelled(book.stage, "equipment")
+        recon.labelled(recon.stage, "equipment")
         .dropna(subset=["logger_key", "collected_at"])
         .groupBy("equipment", F.to_date("collected_at").alias("day"))
         .agg(F.count("*").alias("stage_rows"), distinct_sketch("logger_key").alias("loggers"))

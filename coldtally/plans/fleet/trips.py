@@ -23,8 +23,8 @@ from coldtally.vocabulary import PAIR
 _LANE = ["state", "mode_label"]
 
 
-def _trips(book: Reconciliation) -> DataFrame:
-    rows = book.main_rows("collected_at").where(F.isnotnull("collected_at"))
+def _trips(recon: Reconciliation) -> DataFrame:
+    rows = recon.main_rows("collected_at").where(F.isnotnull("collected_at"))
     return rows.select(*PAIR, "collected_at", F.col("delivery_time").alias("delivered_at"))
 
 

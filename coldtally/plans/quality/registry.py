@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from coldtally.functions.text import as_key
 from coldtally.operators.grouping import once_per_match
 from coldtally.operators.joins import lookup, spread_join, union_all
-from coldtally.operators.reconcile import reconcile
+from coldtally.operators.registry import Registry
 from coldtally.operators.skew import HotValues
-from coldtally.sources.tables import Source
+from coldtally.sources.tables import Source, Tables
 from coldtally.vocabulary import PAIR
 
 
 def registry_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """List registry rows with blank keys, links that lead nowhere, no time, or an earlier twin."""
-    book = reconcile(spark, source)
-    tables, hot = book.tables, book.hot_in_items
+    tables = Tables.of(spark, source)
+    registry = Registry(tables)
     orders = tables["registry_orders"].select("id", as_key("order_code").alias("order_key"))
     devices = tables["registry_devices"].select("id", as_key("serial_number").alias("logger_key"))
-    items = book.items.withColumn("id", F.col("item_id"))
+    items = registry.items.withColumn("id", F.col("item_id"))
 
     def linked(rows: DataFrame, name: str) -> DataFrame:
         return rows.withColumnRenamed("id", f"fk_{name}").withColumn(f"has_{name}", F.lit(True))
 
     used = items.select(F.col("fk_order").alias("id")).distinct().withColumn("used", F.lit(True))
+    hot = registry.hot_ids
     resolved = spread_join(items, linked(devices, "device"), ["fk_device"], "left", hot)
     resolved = spread_join(resolved, linked(orders, "order"), ["fk_order"], "left", hot)
     findings = {
@@ -41,7 +42,7 @@ def registry_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
             duplicate_serial=_is_later_twin(),
         ),
         "registry_items": _faulty(
-            _with_first_twin(resolved, PAIR, book.hot_in_registrations),
+            _with_first_twin(resolved, PAIR, registry.hot_pairs),
             null_order=F.isnull("fk_order"),
             null_device=F.isnull("fk_device"),
             unknown_order=F.isnotnull("fk_order") & F.isnull("has_order"),

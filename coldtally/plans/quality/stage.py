@@ -36,10 +36,10 @@ def stage_quality_profile(
     output: str | None = None,
 ) -> DataFrame:
     """Count each kind of fault per site; ``<output>/faulty_rows`` gets the rows that have any."""
-    book = reconcile(spark, source)
-    states = [row.state for row in book.tables.settings("state_codes")]
-    pairs = book.stage.where(has_pair()).groupBy(*PAIR).agg(F.count("*").alias("copies"))
-    rows = book.labelled(lookup(book.stage, pairs.where("copies > 1"), PAIR, hot=book.hot_in_stage))
+    recon = reconcile(spark, source)
+    states = [row.state for row in recon.tables.settings("state_codes")]
+    pairs = recon.stage.where(has_pair()).groupBy(*PAIR).agg(F.count("*").alias("copies"))
+    rows = recon.labelled(lookup(recon.stage, pairs.where("copies > 1"), PAIR, hot=recon.hot_keys))
     found = F.concat_ws(",", *(F.when(test, name) for name, test in _faults(states, as_of).items()))
     faulty = rows.where(found != "").select(*STAGE_COLUMNS, F.split(found, ",").alias("faults"))
     stored = publish(faulty, output_folder(spark, output) / "faulty_rows")
@@ -47,7 +47,7 @@ def stage_quality_profile(
         stored.select("site_id", F.explode("faults").alias("fault"))
         .groupBy("site_id", "fault")
         .agg(F.count("*").alias("faulty_rows"))
-        .join(book.stage.groupBy("site_id").count(), "site_id")
+        .join(recon.stage.groupBy("site_id").count(), "site_id")
         .withColumn("share", F.col("faulty_rows") / F.col("count"))
         .drop("count")
     )
@@ -101,7 +101,7 @@ def stage_deduplicate(
 
 def classify_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Show the rule and label that each raw value gets, and so the values that no rule covers."""
-    book = reconcile(spark, source)
+    recon = reconcile(spark, source)
     raw = {kind: or_empty(name) for kind, name in RULE_INPUTS.items()}
 
     def by_kind(outcome: Callable[[str, str], Column]) -> Column:
@@ -109,14 +109,14 @@ def classify_labels(spark: SparkSession, source: Source) -> DataFrame:
         return F.coalesce(*(F.when(kind == name, outcome(name, "raw_value")) for name in raw))
 
     return (
-        book.stage.select(one_row_per(raw, "rule_kind", "raw_value"))
+        recon.stage.select(one_row_per(raw, "rule_kind", "raw_value"))
         .groupBy("rule_kind", "raw_value")
         .count()
         .select(
             "rule_kind",
             "raw_value",
-            by_kind(book.rules.rule_id).alias("rule_id"),
-            by_kind(book.rules.label).alias("label"),
+            by_kind(recon.rules.rule_id).alias("rule_id"),
+            by_kind(recon.rules.label).alias("label"),
             F.col("count").alias("stage_rows"),
         )
     )

@@ -29,14 +29,14 @@ def reconcile_load(
     ``sla_items``, which replace earlier ones together. Other jobs start from them when their
     source names that folder as ``reconciled``. Returns the first two as read back.
     """
-    book = Reconciliation(spark, source).with_stored_registrations()
+    recon = Reconciliation(spark, source).for_several_outputs()
     # Rows in transit have their status without a look at the registry.
-    in_transit = book.stage.where("NOT is_delivered").withColumn("status", F.lit(IN_TRANSIT))
+    in_transit = recon.stage.where("NOT is_delivered").withColumn("status", F.lit(IN_TRANSIT))
     writers = {
-        "delivered": book.labelled(book.with_status(book.delivered)).write.partitionBy("status"),
-        "in_transit": book.labelled(in_transit).write,
-        "registry_only": book.registry_only_pairs.write,
-        "sla_items": book.sla_items(*STORED_SLA_COLUMNS, deadline_days=deadline_days).write,
+        "delivered": recon.labelled(recon.with_status(recon.delivered)).write.partitionBy("status"),
+        "in_transit": recon.labelled(in_transit).write,
+        "registry_only": recon.registry_only_pairs.write,
+        "sla_items": recon.sla_items(*STORED_SLA_COLUMNS, deadline_days=deadline_days).write,
     }
     target = output_folder(spark, output) / "reconciled"
     with replacing(target) as draft:

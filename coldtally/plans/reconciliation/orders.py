@@ -19,10 +19,10 @@ def registered_orders(spark: SparkSession, source: Source) -> DataFrame:
 
 def unregistered_orders(spark: SparkSession, source: Source, *, equipment: str = SYOS) -> DataFrame:
     """List the orders that have pending loggers of one type and nothing registered at all."""
-    book = reconcile(spark, source)
+    recon = reconcile(spark, source)
     # Every delivered row of such an order is pending, so pairs need not be matched.
-    delivered = book.delivered_of(equipment).select("order_key").dropna().distinct()
-    return delivered.join(book.registered_orders, "order_key", "left_anti")
+    delivered = recon.delivered_of(equipment).select("order_key").dropna().distinct()
+    return delivered.join(recon.registry.registered_orders, "order_key", "left_anti")
 
 
 def registry_only_pairs(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,21 +56,22 @@ def order_completeness(spark: SparkSession, source: Source) -> DataFrame:
 
 def pending_causes(spark: SparkSession, source: Source) -> DataFrame:
     """Name the first thing that stands between each pending row and its registration."""
-    book = reconcile(spark, source)
+    recon = reconcile(spark, source)
     in_upper_case = {f"upper_{key}": F.upper(key) for key in PAIR}
-    any_case = book.registrations.withColumns(in_upper_case).select(*in_upper_case).distinct()
+    registry = recon.registry
+    any_case = registry.registrations.withColumns(in_upper_case).select(*in_upper_case).distinct()
     any_case = any_case.withColumn("in_other_case", F.lit(True))
     orders = (
-        book.orders.select("order_key", F.lit(False).alias("has_items"))
-        .unionByName(book.registered_orders.withColumn("has_items", F.lit(True)))
+        registry.orders.select("order_key", F.lit(False).alias("has_items"))
+        .unionByName(registry.registered_orders.withColumn("has_items", F.lit(True)))
         .groupBy("order_key")
         .agg(F.max("has_items").alias("has_items"))
     )
-    devices = book.devices.select("logger_key").distinct().withColumn("device_known", F.lit(True))
+    devices = registry.devices.select("logger_key", F.lit(True).alias("device_known")).distinct()
 
-    hot = book.hot_in_stage
+    hot = recon.hot_keys
     hot_upper = {f"upper_{key}": [v and v.upper() for v in hot.by_column[key]] for key in PAIR}
-    rows = book.pending.withColumns(in_upper_case)
+    rows = recon.pending.withColumns(in_upper_case)
     rows = lookup(rows, any_case, list(in_upper_case), hot=replace(hot, by_column=hot_upper))
     rows = lookup(lookup(rows, orders, ["order_key"], hot=hot), devices, ["logger_key"], hot=hot)
     cause = (

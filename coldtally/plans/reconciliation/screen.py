@@ -18,10 +18,10 @@ def registered_pair_screen(
     The summary is stored as ``<output>/registry_summary``. No registered pair is ever listed;
     about one pending pair in 1,000 is missed.
     """
-    book = reconcile(spark, source)
+    recon = reconcile(spark, source)
     summary = output_folder(spark, output) / "registry_summary"
-    store_registry_summary(book.registrations, summary)
-    return screen_deliveries(book.stage, summary)
+    store_registry_summary(recon.registry.registrations, summary)
+    return screen_deliveries(recon.stage, summary)
 
 
 def store_registry_summary(registrations: DataFrame, target: Location) -> None:

@@ -52,11 +52,11 @@ def pending_listing(
     ``<output>/listing`` gets a workbook per site, the CSV files, and the table ``sites`` with the
     source, stamp and row count of every site.
     """
-    book = reconcile(spark, source)
-    sites = pin(_site_sources(book.tables, equipment, run_time))
+    recon = reconcile(spark, source)
+    sites = pin(_site_sources(recon.tables, equipment, run_time))
     shown = F.col("collected_date")
     compared = shown if date_order == "text" else F.to_date(parse_time(shown))
-    rows = _rows(book, sites, equipment).withColumn("collected", compared)
+    rows = _rows(recon, sites, equipment).withColumn("collected", compared)
     keys = ["collected", "order_code", "logger"]
     window = SplitWindow(rows, ["site_id"], [F.desc(keys[0]), *keys[1:]])
     listing = pin(window.rank("position", keys, "line").drop("collected"))
@@ -84,9 +84,9 @@ def source_fallback(
 
     Every site has a row with its source, stamp and row count, even if it has nothing to list.
     """
-    book = reconcile(spark, source)
-    sites = pin(_site_sources(book.tables, equipment, run_time))
-    return _overview(sites, _rows(book, sites, equipment))
+    recon = reconcile(spark, source)
+    sites = pin(_site_sources(recon.tables, equipment, run_time))
+    return _overview(sites, _rows(recon, sites, equipment))
 
 
 def _site_sources(tables: Tables, equipment: str, run_time: datetime) -> DataFrame:
@@ -108,7 +108,7 @@ def _site_sources(tables: Tables, equipment: str, run_time: datetime) -> DataFra
     )
 
 
-def _rows(book: Reconciliation, sites: DataFrame, equipment: str) -> DataFrame:
+def _rows(recon: Reconciliation, sites: DataFrame, equipment: str) -> DataFrame:
     def listed(rows: DataFrame, order: str, dates: list[Column], state: str) -> DataFrame:
         values = [or_empty(order), or_empty("logger"), *dates, or_empty(state)]
         return rows.select(*_ORIGIN, *values).toDF(*_ORIGIN, *LISTING_HEADERS)
@@ -116,7 +116,7 @@ def _rows(book: Reconciliation, sites: DataFrame, equipment: str) -> DataFrame:
     records = sites.select(*_ORIGIN, F.inline("records"))
     written = [reformat_iso_date("data_coleta"), reformat_iso_date("data_entrega")]
     fallen_back = sites.where(F.col("source") == FROM_TABLES).select(_ORIGIN)
-    live = lookup(book.pending_of(equipment), fallen_back, ["site_id"], "inner", book.hot_in_stage)
+    live = lookup(recon.pending_of(equipment), fallen_back, ["site_id"], "inner", recon.hot_keys)
     stored = [day_first_date("collected_at"), day_first_date("delivery_time")]
     from_pages = listed(records, "pedido", written, "uf")
     return from_pages.union(listed(live, "order_code", stored, "state"))

@@ -66,11 +66,11 @@ def unregistered_report(
     return report.write(rows, output_folder(spark, output) / report.stem)
 
 
-def standard_report_rows(book: Reconciliation) -> DataFrame:
+def standard_report_rows(recon: Reconciliation) -> DataFrame:
     """The rows of all three reports; ``syos``, ``outros`` and ``unregistered`` say of which."""
-    registered = book.registered_orders.withColumn("order_registered", F.lit(True))
-    rows = book.pending_of(SYOS, OTHER_EQUIPMENT)
-    rows = lookup(rows, registered, ["order_key"], hot=book.hot_in_stage)
+    registered = recon.registry.registered_orders.withColumn("order_registered", F.lit(True))
+    rows = recon.pending_of(SYOS, OTHER_EQUIPMENT)
+    rows = lookup(rows, registered, ["order_key"], hot=recon.hot_keys)
     syos = F.col("equipment") == SYOS
     return rows.select(
         *REPORT_INPUT,
@@ -101,8 +101,8 @@ def all_reports_run(
     }
     folder = output_folder(spark, output)
     run = folder / "_unfinished"
-    book = reconcile(spark, source)
-    rows = _reading(book, run, f"{book.tables.path('shipment_stage')} {cutoff} {date_order}")
+    recon = reconcile(spark, source)
+    rows = _reading(recon, run, f"{recon.tables.path('shipment_stage')} {cutoff} {date_order}")
     unwritten = {name: report for name, report in reports.items() if not (run / name).exists()}
     side_by_side(spark, (partial(r.write, rows.where(n), run / n) for n, r in unwritten.items()))
 
@@ -113,11 +113,11 @@ def all_reports_run(
     return spark.read.schema(manifest.schema).parquet((folder / "reports/manifest").path)
 
 
-def _reading(book: Reconciliation, run: Location, settings: str) -> DataFrame:
+def _reading(recon: Reconciliation, run: Location, settings: str) -> DataFrame:
     """The stored report rows of the run under way, or else those of a new run."""
     noted = run / "_settings"
     if not (noted.exists() and noted.read_text() == settings):
         with replacing(run) as draft:
-            standard_report_rows(book).write.parquet((draft / "rows").path)
+            standard_report_rows(recon).write.parquet((draft / "rows").path)
             (draft / noted.name).create_text(settings)
-    return book.spark.read.parquet((run / "rows").path)
+    return recon.spark.read.parquet((run / "rows").path)

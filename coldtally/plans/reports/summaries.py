@@ -60,9 +60,9 @@ def unregistered_order_summary(
     return summarize_orders(rows, latest="collected")
 
 
-def _rows_by_report(book: Reconciliation) -> DataFrame:
+def _rows_by_report(recon: Reconciliation) -> DataFrame:
     reports = {name: F.col(name) for name in ("syos", "outros", "unregistered")}
-    return once_per_match(standard_report_rows(book), "report", reports)
+    return once_per_match(standard_report_rows(recon), "report", reports)
 
 
 def report_totals(spark: SparkSession, source: Source) -> DataFrame:

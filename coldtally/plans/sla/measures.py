@@ -23,8 +23,8 @@ def sla_measure(
     spark: SparkSession, source: Source, *, deadline_days: int = defaults.DEADLINE_DAYS
 ) -> DataFrame:
     """Measure each registration's days since delivery against the deadline."""
-    book = reconcile(spark, source)
-    return book.sla_items("equipment", "mode_label", deadline_days=deadline_days).select(
+    recon = reconcile(spark, source)
+    return recon.sla_items("equipment", "mode_label", deadline_days=deadline_days).select(
         "item_id",
         *PAIR,
         "client",
@@ -41,16 +41,17 @@ def sla_exclusion_impact(
     spark: SparkSession, source: Source, *, deadline_days: int = defaults.DEADLINE_DAYS
 ) -> DataFrame:
     """Show how many items, and how many late ones, each excluded order takes out of the SLA."""
-    book = reconcile(spark, source)
-    excluded = lookup(book.orders, book.excluded_orders, ["order_key"], "left_semi")
+    recon = reconcile(spark, source)
+    registry = recon.registry
+    excluded = lookup(registry.orders, registry.excluded_orders, ["order_key"], "left_semi")
     removed = (
-        book.timed(book.resolved(book.items, orders=excluded), deadline_days=deadline_days)
+        recon.timed(registry.resolved(registry.items, orders=excluded), deadline_days=deadline_days)
         .groupBy("order_key")
         .agg(
             F.count("*").alias("removed_items"), F.count_if(~F.col("on_time")).alias("removed_late")
         )
     )
-    return book.excluded_orders.join(removed, "order_key", "left").fillna(0)
+    return registry.excluded_orders.join(removed, "order_key", "left").fillna(0)
 
 
 def sla_rate_by_month(
@@ -71,8 +72,8 @@ def sla_breakdown(
     spark: SparkSession, source: Source, *, deadline_days: int = defaults.DEADLINE_DAYS
 ) -> DataFrame:
     """Count on-time and late items by equipment, mode, month and client, for all and for Ares."""
-    book = reconcile(spark, source)
-    items = book.sla_items("equipment", "mode_label", deadline_days=deadline_days)
+    recon = reconcile(spark, source)
+    items = recon.sla_items("equipment", "mode_label", deadline_days=deadline_days)
     fields = {
         "equipment": chart_equipment("equipment"),
         "mode_label": "mode_label",

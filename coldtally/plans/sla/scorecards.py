@@ -24,13 +24,14 @@ def client_scorecard(
 
     An order code that the registry has under several ids belongs to the client of the lowest.
     """
-    book = reconcile(spark, source)
-    owners = book.orders.groupBy("order_key").agg(F.min_by("client", "fk_order").alias("owner"))
+    recon = reconcile(spark, source)
+    owner = F.min_by("client", "fk_order").alias("owner")
+    owners = recon.registry.orders.groupBy("order_key").agg(owner)
     first_of_order = F.row_number().over(Window.partitionBy("order_key").orderBy("days")) == 1
     histogram = (
-        _delays_by_order(book)
+        _delays_by_order(recon)
         .join(owners, "order_key", "left")
-        .join(book.excluded_orders, "order_key", "left")
+        .join(recon.registry.excluded_orders, "order_key", "left")
         .withColumn("is_first", first_of_order)
         .groupBy(chart_label(as_key("owner")).alias("client"), "days")
         .agg(
@@ -59,16 +60,17 @@ def client_scorecard(
     )
 
 
-def _delays_by_order(book: Reconciliation) -> DataFrame:
+def _delays_by_order(recon: Reconciliation) -> DataFrame:
     """Delivered pairs and their ``items`` per order and number of ``days`` to registration.
 
     From here on, the largest order or client has no more rows than there are different delays, and
     that is enough for an exact median. A pair registered on several days counts under one of them.
     """
-    entries = book.registrations.groupBy(*PAIR, F.to_date("included_at").alias("day")).count()
+    day = F.to_date("included_at").alias("day")
+    entries = recon.registry.registrations.groupBy(*PAIR, day).count()
     first_of_pair = F.row_number().over(Window.partitionBy(*PAIR).orderBy("day")) == 1
     return (
-        book.main_rows()
+        recon.main_rows()
         .where("is_delivered")
         .join(entries.withColumn("is_first", first_of_pair), PAIR, "left")
         .groupBy("order_key", days_between("delivery_time", "day").alias("days"))

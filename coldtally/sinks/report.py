@@ -29,25 +29,40 @@ def write_report(
     ``workbook/<stem>.xlsx``. ``csv_files`` maps table names to folders under ``csv``. The manifest
     comes last and has each table's row count as read back.
     """
-    lengths = _per_table([table.rows.select("line") for table in tables], F.max("line"))
-    kept = [(table, n) for table, n in zip(tables, lengths, strict=True) if n or not table.optional]
-    shown = {table.name: _in_files(table, last_line) for table, last_line in kept}
-    places = {
-        name: f"tables/{position:02d}_{re.sub('[^a-z0-9]+', '_', name.lower())}"
-        for position, name in enumerate(shown, 1)
+    last_lines = _per_table([table.rows.select("line") for table in tables], F.max("line"))
+    in_files = {
+        table.name: _in_files(table, last_line)
+        for table, last_line in zip(tables, last_lines, strict=True)
+        if last_line or not table.optional
     }
+    sheets = [table for table in tables if table.name in in_files]
+    writes = [
+        partial(_write_tables, in_files, folder),
+        partial(write_workbooks, sheets, folder / "workbook", stem),
+    ]
+    for name, csv_name in csv_files.items():
+        writes.append(partial(write_csv, in_files[name], folder / "csv" / csv_name))
+    manifest, *_ = side_by_side(folder.spark, writes)
+    manifest.write.parquet((folder / "manifest").path)
 
-    def parquet() -> list[int]:
-        stores = (partial((folder / places[name]).store, rows) for name, rows in shown.items())
-        stored = side_by_side(folder.spark, stores)
-        return _per_table([rows.select() for rows in stored], F.count("*"))
 
-    workbook = partial(write_workbooks, [table for table, _ in kept], folder / "workbook", stem)
-    exports = (partial(write_csv, shown[t], folder / "csv" / to) for t, to in csv_files.items())
-    _, counts, *_ = side_by_side(folder.spark, [workbook, parquet, *exports])
-    entries = [(n + 1, name, place, counts[n]) for n, (name, place) in enumerate(places.items())]
-    manifest = fixed_rows(folder.spark, entries, _MANIFEST)
-    manifest.coalesce(1).write.parquet((folder / "manifest").path)
+def read_manifest(folder: Location) -> DataFrame:
+    """A written report's tables: ``position``, ``table_name``, ``folder`` and ``row_count``."""
+    return folder.spark.read.schema(_MANIFEST).parquet((folder / "manifest").path)
+
+
+def _write_tables(tables: Mapping[str, DataFrame], folder: Location) -> DataFrame:
+    """Write the tables as Parquet and return their manifest."""
+    positions = range(1, len(tables) + 1)
+    places = [
+        f"tables/{position:02d}_{re.sub('[^a-z0-9]+', '_', name.lower())}"
+        for position, name in zip(positions, tables, strict=True)
+    ]
+    writes = (partial((folder / place).store, rows) for place, rows in zip(places, tables.values()))
+    stored = side_by_side(folder.spark, writes)
+    counts = _per_table([rows.select() for rows in stored], F.count("*"))
+    entries = list(zip(positions, tables, places, counts, strict=True))
+    return fixed_rows(folder.spark, entries, _MANIFEST).coalesce(1)
 
 
 def _per_table(tables: Sequence[DataFrame], measure: Column) -> list[int]:
@@ -63,8 +78,3 @@ def _in_files(table: NamedTable, last_line: int) -> DataFrame:
     lines = min(max(per_core, FEWEST_LINES), MOST_LINES)
     rows = table.rows.repartitionById(last_line // lines + 1, F.expr(f"int(line div {lines})"))
     return table.titled(rows.sortWithinPartitions("line"))
-
-
-def read_manifest(folder: Location) -> DataFrame:
-    """A written report's tables: ``position``, ``table_name``, ``folder`` and ``row_count``."""
-    return folder.spark.read.schema(_MANIFEST).parquet((folder / "manifest").path)

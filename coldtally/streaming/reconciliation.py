@@ -9,7 +9,8 @@ from coldtally import defaults
 from coldtally.functions.text import has_pair
 from coldtally.operators.joins import union_all
 from coldtally.operators.ledger import Ledger
-from coldtally.operators.reconcile import reconcile, with_pair
+from coldtally.operators.reconcile import with_pair
+from coldtally.operators.registry import Registry
 from coldtally.sources.tables import Source, Tables
 from coldtally.storage.keyed import BATCH_ORDER, KeyedTable, as_changes
 from coldtally.storage.paths import Location, publish
@@ -39,8 +40,8 @@ def stream_pending_reconcile(
 
     A registration clears a pair whichever comes first, and losing the last one brings it back.
     """
-    book, folder = reconcile(spark, source), output_folder(spark, output)
-    ledger = Ledger(book, folder / "ledger")
+    tables, folder = Tables.of(spark, source), output_folder(spark, output)
+    ledger = Ledger(tables, folder / "ledger")
     shown = [*PAIR, "site_id", F.col("delivery_time").alias("delivered_at"), "change_id"]
     pending = KeyedTable(folder / "pending", PAIR, BATCH_ORDER)
     pending.create(as_changes(ledger.shipments.read().select(shown), 0))
@@ -50,7 +51,7 @@ def stream_pending_reconcile(
         touched = as_changes(ledger.apply(*_apart(changes), batch), batch, deleted=cleared)
         pending.merge(touched.select(*shown, *BATCH_ORDER, "is_deleted"), batch)
 
-    for_each_batch(_both_feeds(book.tables, folder, batches), folder, restate)
+    for_each_batch(_both_feeds(tables, folder, batches), folder, restate)
     return pending.read()
 
 
@@ -70,19 +71,21 @@ def stream_sla_breach_alerts(
     registration, and drops one however late that arrives. ``<output>/alerts`` gets those among
     them that fell due before the day of the ``clock``.
     """
-    book, folder = reconcile(spark, source), output_folder(spark, output)
+    tables, folder = Tables.of(spark, source), output_folder(spark, output)
+    registry = Registry(tables)
 
     def first_times(events: DataFrame) -> DataFrame:
         times = (F.min(name).alias(name) for name in ("delivered_at", "included_at"))
         return events.groupBy(*PAIR).agg(*times)
 
     def as_unmet(pairs: DataFrame, batch: int) -> DataFrame:
-        watched = book.not_excluded(pairs.where(F.isnotnull("delivered_at")))
+        watched = registry.not_excluded(pairs.where(F.isnotnull("delivered_at")))
         due = watched.withColumn("due_date", F.date_add(F.to_date("delivered_at"), deadline_days))
         met = F.coalesce(F.to_date("included_at") <= F.col("due_date"), F.lit(False))
         return as_changes(due, batch, deleted=met).drop("included_at")
 
-    registered = book.registrations.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
+    undelivered = F.lit(None).cast("timestamp_ntz")
+    registered = registry.registrations.withColumn("delivered_at", undelivered)
     known = first_times(registered)
     earliest = KeyedTable(folder / "earliest", PAIR, BATCH_ORDER)
     earliest.create(as_changes(known, 0), known)
@@ -93,11 +96,11 @@ def stream_sla_breach_alerts(
         deliveries = with_pair(shipments).where(has_pair() & F.isnotnull("delivery_time"))
         events = [
             deliveries.select(*PAIR, "delivered_at"),
-            book.resolved(items).select(*PAIR, "included_at"),
+            registry.resolved(items).select(*PAIR, "included_at"),
         ]
         news = pin(first_times(union_all(events)))
         earliest.merge(as_changes(first_times(news.union(earliest.read(news))), batch), batch)
         unmet.merge(as_unmet(earliest.last_changes(), batch), batch)
 
-    for_each_batch(_both_feeds(book.tables, folder, batches), folder, restate)
+    for_each_batch(_both_feeds(tables, folder, batches), folder, restate)
     return publish(unmet.read().where(F.col("due_date") < clock.date()), folder / "alerts")

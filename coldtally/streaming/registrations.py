@@ -20,13 +20,13 @@ def stream_daily_registrations(
     Orders and devices are joined inside each batch, where Spark can split the hot order; in a
     stream with state it could not. A batch rewrites only the days that it adds to.
     """
-    book, folder = reconcile(spark, source), output_folder(spark, output)
-    items = read_stream(book.tables, "registry_items", folder, batches)
+    recon, folder = reconcile(spark, source), output_folder(spark, output)
+    items = read_stream(recon.tables, "registry_items", folder, batches)
 
     def tally(rows: DataFrame) -> DataFrame:
-        equipment = book.rules.label("equipment", "logger_key").alias("equipment")
+        equipment = recon.rules.label("equipment", "logger_key").alias("equipment")
         return (
-            book.resolved(rows.where(F.isnotnull("included_at")))
+            recon.registry.resolved(rows.where(F.isnotnull("included_at")))
             .groupBy(F.to_date("included_at").alias("day"), equipment)
             .agg(
                 F.count("*").alias("registrations"),

@@ -20,9 +20,9 @@ def stream_stage_upsert(
 
     The table itself knows which change is the newest, so the stream carries no state.
     """
-    book, folder = reconcile(spark, source), output_folder(spark, output)
-    feed = with_pair(read_stream(book.tables, "stage_changes", folder, batches))
-    changes = book.labelled(feed.where(has_pair())).select(
+    recon, folder = reconcile(spark, source), output_folder(spark, output)
+    feed = with_pair(read_stream(recon.tables, "stage_changes", folder, batches))
+    changes = recon.labelled(feed.where(has_pair())).select(
         *PAIR,
         "change_id",
         "changed_at",

@@ -8,7 +8,7 @@ from tests.support.tables import registry, shipment, write_tables
 
 
 @pytest.fixture(scope="module")
-def book(spark, tmp_path_factory):
+def recon(spark, tmp_path_factory):
     stage = [
         shipment("A", "SY1", "05-01", "05-31 23:59", state="SP"),
         shipment("A", "xk2", "06-01", "06-09", is_delivered=False),
@@ -32,17 +32,17 @@ def book(spark, tmp_path_factory):
         ({"search_text": "1 client"}, "", "SY1"),
     ],
 )
-def test_what_passes(book, settings, stage_rows, sla_items):
+def test_what_passes(recon, settings, stage_rows, sla_items):
     def loggers(rows) -> str:
         return " ".join(sorted(row.logger_key for row in rows.collect()))
 
     filters = [DashboardFilter(1, **settings)]
-    assert loggers(filter_stage(book.labelled(book.shipments), filters)) == stage_rows
-    assert loggers(filter_sla(book.sla_items("equipment", "mode_label"), filters)) == sla_items
+    assert loggers(filter_stage(recon.labelled(recon.shipments), filters)) == stage_rows
+    assert loggers(filter_sla(recon.sla_items("equipment", "mode_label"), filters)) == sla_items
 
 
 @pytest.mark.parametrize("count", [0, 2 * FILTERS_PER_SCAN + 1])
-def test_any_number_of_filters(book, count):
+def test_any_number_of_filters(recon, count):
     filters = [DashboardFilter(number, state="SP") for number in range(count)]
-    passed = filter_stage(book.labelled(book.shipments), filters)
+    passed = filter_stage(recon.labelled(recon.shipments), filters)
     assert sorted(row.filter_id for row in passed.collect()) == list(range(count))

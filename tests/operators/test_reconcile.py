@@ -7,7 +7,7 @@ from tests.support.tables import at, registry, shipment, write_tables
 
 
 @pytest.fixture(scope="module")
-def book(spark, tmp_path_factory):
+def recon(spark, tmp_path_factory):
     stage = [
         shipment("A\t", " SY1"),
         shipment("A", "SY1", delivered="05-10 23:00", site_id=2),
@@ -34,29 +34,29 @@ def book(spark, tmp_path_factory):
     )
 
 
-def test_padding_is_ignored_case_is_not_and_blanks_match_nothing(book):
-    assert rows_of(book.pending, "order_code", "logger") == [(" ", "AR4"), ("A", "sy1")]
+def test_padding_is_ignored_case_is_not_and_blanks_match_nothing(recon):
+    assert rows_of(recon.pending, "order_code", "logger") == [(" ", "AR4"), ("A", "sy1")]
 
 
-def test_a_pair_registered_twice_adds_no_stage_row(book):
-    statuses = dict(book.shipments.groupBy("status").count().collect())
+def test_a_pair_registered_twice_adds_no_stage_row(recon):
+    statuses = dict(recon.shipments.groupBy("status").count().collect())
     assert statuses == {"inserido": 4, "pendente": 2, "em_transito": 2}
 
 
-def test_a_row_in_transit_keeps_its_pair_from_being_registry_only(book):
-    assert rows_of(book.registry_only_pairs) == [("F", "AR5", 1, None)]
+def test_a_row_in_transit_keeps_its_pair_from_being_registry_only(recon):
+    assert rows_of(recon.registry_only_pairs) == [("F", "AR5", 1, None)]
 
 
-def test_sla_counts_calendar_days_from_the_latest_delivery(book):
-    items = rows_of(book.sla_items("site_id"), "item_id", "site_id", "days", "on_time")
+def test_sla_counts_calendar_days_from_the_latest_delivery(recon):
+    items = rows_of(recon.sla_items("site_id"), "item_id", "site_id", "days", "on_time")
     assert items == [(1, 2, 2, True), (2, 2, 3, False), (3, 1, None, False)]
-    assert rows_of(book.sla_items(deadline_days=3).where("on_time"), "item_id") == [(1,), (2,)]
+    assert rows_of(recon.sla_items(deadline_days=3).where("on_time"), "item_id") == [(1,), (2,)]
 
 
-def test_filters_reach_the_scan_and_unused_columns_are_not_read(book):
-    pending = physical_plan(book.pending.select("logger"))
+def test_filters_reach_the_scan_and_unused_columns_are_not_read(recon):
+    pending = physical_plan(recon.pending.select("logger"))
     assert "EqualTo(is_delivered,true)" in pending
     assert "packaging" not in pending and "client" not in pending
-    assert "packaging" not in physical_plan(book.sla_items("site_id"))
-    recent = book.shipments.where(is_since("collected_at", at("05-01").date()))
+    assert "packaging" not in physical_plan(recon.sla_items("site_id"))
+    recent = recon.shipments.where(is_since("collected_at", at("05-01").date()))
     assert "GreaterThanOrEqual(collected_at" in physical_plan(recent)

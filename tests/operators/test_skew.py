@@ -62,6 +62,7 @@ def test_the_reconciliation_spreads_copies_even_without_adaptive_execution(ids):
         "registry_devices": ids.where("id = n").selectExpr("id", f"{serial} AS serial_number"),
         "sla_exclusions": ids.where("id = 1").selectExpr(code),
     }
-    book = Reconciliation(ids.sparkSession, Tables(ids.sparkSession, frames=frames))
-    for rows in (book.registrations, book.shipments.where("status = 'inserido'"), book.sla_items()):
+    recon = Reconciliation(ids.sparkSession, Tables(ids.sparkSession, frames=frames))
+    matched = recon.shipments.where("status = 'inserido'")
+    for rows in (recon.registry.registrations, matched, recon.sla_items()):
         assert largest_share(rows) < 0.12

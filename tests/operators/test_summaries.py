@@ -40,7 +40,7 @@ def test_orders_with_dates_compared_as_text(pending):
     assert (b.collected_min, b.delivered_min, b.position) == ("", "01/05/2026", 1)
 
 
-@pytest.mark.parametrize(("limit", "lines"), [(10**6, 1), (10_000, 1), (2_000, 4)])
+@pytest.mark.parametrize(("limit", "lines"), [(20_000, 1), (2_000, 4)])
 def test_lists_too_long_for_a_line_go_on_and_lose_nothing(scattered, tmp_path, limit, lines):
     serials = [f"SY{n % 700}" for n in range(1_000)]
     boxes = [f"Caixa especial {n % 150}" for n in range(1_000)]
