@@ -14,7 +14,7 @@ from coldtally.vocabulary import PAIR, SYOS
 
 def registered_orders(spark: SparkSession, source: Source) -> DataFrame:
     """List the orders for which the registry has at least one device with a serial."""
-    return reconcile(spark, source).registered_orders
+    return reconcile(spark, source).registry.registered_orders
 
 
 def unregistered_orders(spark: SparkSession, source: Source, *, equipment: str = SYOS) -> DataFrame:
