@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +15,9 @@ from coldtally.operators.reconcile import reconcile
 from coldtally.sources.tables import Source
 from coldtally.storage.scratch import output_folder, pin
 
+#: The model has this many weights for each type, and knows at most this many of the commonest.
 _FEATURES = 2**14
+MAX_TYPES = 1_000
 
 
 def equipment_model(
@@ -33,23 +35,19 @@ def equipment_model(
     loggers = pin(_loggers(reconcile(spark, source).stage, holdout_from))
     described = loggers.withColumn("serial", F.upper("logger_key")).withColumn("traits", _traits())
     learning = described.where("declared IS NOT NULL AND NOT held_out")
-    if learning.isEmpty():
-        predicted = loggers.withColumn("predicted", F.lit(None).cast("string"))
-    else:
+    ranked = learning.groupBy("declared").count().orderBy(F.desc("count"), "declared")
+    if types := [row.declared for row in ranked.take(MAX_TYPES)]:
         steps = [
-            StringIndexer(inputCol="declared", outputCol="label", stringOrderType="alphabetAsc"),
             HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES),
             NaiveBayes(smoothing=0.1),
+            IndexToString(inputCol="prediction", outputCol="predicted", labels=types),
         ]
-        model = store_and_reload(Pipeline(stages=steps).fit(learning), folder)
-        names = F.lit(list(model.stages[0].labels))
-        # With the declared value out of its sight, the model cannot depend on it.
-        predicted = model.transform(described.withColumnRenamed("declared", "hidden")).select(
-            "logger_key",
-            F.col("hidden").alias("declared"),
-            "held_out",
-            names[F.col("prediction").cast("int")].alias("predicted"),
-        )
+        label = F.array_position(F.lit(types), F.col("declared")) - 1
+        fitted = Pipeline(stages=steps).fit(learning.withColumn("label", label).where("label >= 0"))
+        predicted = store_and_reload(fitted, folder).transform(described)
+    else:
+        predicted = loggers.withColumn("predicted", F.lit(None).cast("string"))
+    predicted = predicted.select(*loggers.columns, "predicted")
     judged = predicted.where("held_out AND declared IS NOT NULL")
     report_quality(
         judged.selectExpr("count(*) loggers", "avg(int(predicted = declared)) accuracy"), folder

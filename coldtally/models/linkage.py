@@ -13,6 +13,7 @@ from coldtally.functions.text import bare_serial
 from coldtally.operators.joins import join_within_days, lookup, union_all
 from coldtally.operators.reconcile import reconcile
 from coldtally.operators.similarity import within_one_edit
+from coldtally.operators.skew import find_hot_values
 from coldtally.sources.tables import Source
 from coldtally.storage.paths import publish
 from coldtally.storage.scratch import output_folder, pin
@@ -78,9 +79,11 @@ def learned_pair_linkage(
 
 
 def _candidates(deliveries: DataFrame, surplus: DataFrame, window_days: int) -> DataFrame:
+    hot = find_hot_values(deliveries, ["code", "serial"])
+
     def sharing(part: str) -> tuple[DataFrame, DataFrame]:
         theirs = surplus.withColumn(part, F.col(f"registry_{part}")).where(F.col(part) != "")
-        return lookup(deliveries, theirs.select(part).distinct(), [part], "left_semi"), theirs
+        return lookup(deliveries, theirs.select(part).distinct(), [part], "left_semi", hot), theirs
 
     same_order = within_one_edit(*sharing("code"), ["code"], "serial", "registry_serial")
     same_serial = within_one_edit(*sharing("serial"), ["serial"], "code", "registry_code")

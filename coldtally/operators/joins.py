@@ -46,7 +46,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_within_days(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_day: str, right_day: str, days: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_day: str,
+    right_day: str,
+    days: int,
+    hot: HotValues | None = None,
 ) -> DataFrame:
     """Pair rows with equal keys whose dates are at most ``days`` apart; null dates meet nothing.
 
@@ -58,6 +64,7 @@ def join_within_days(
     def stretch(day: str, offset: int) -> Column:
         return F.floor((F.unix_date(day) + offset) / (2 * days + 1))
 
+    left, right, keys = salted(left, right, keys, hot)
     reach = F.explode(F.sequence(stretch(right_day, -days), stretch(right_day, days)))
     ours = left.withColumn("_stretch", stretch(left_day, 0))
     theirs = right.withColumn("_stretch", reach)

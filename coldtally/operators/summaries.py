@@ -13,6 +13,7 @@ from coldtally.functions.text import logger_prefix, or_empty
 from coldtally.functions.times import month_label, wall_clock
 from coldtally.operators.grouping import fixed_rows, once_per_match, one_row_per
 from coldtally.operators.joins import lookup
+from coldtally.operators.skew import find_hot_values
 
 
 def cutoff_bucket(cutoff: date) -> Column:
@@ -33,8 +34,9 @@ def with_order_pending(rows: DataFrame, counted: DataFrame) -> DataFrame:
 
     Counting first and joining back keeps a very large order from landing in one window task.
     """
-    counts = counted.where(F.isnotnull("order_code")).groupBy("order_code")
-    return lookup(rows, counts.agg(F.count("logger").alias("order_pending")), ["order_code"])
+    key = ["order_code"]
+    counts = counted.dropna(subset=key).groupBy(key).agg(F.count("logger").alias("order_pending"))
+    return lookup(rows, counts, key, hot=find_hot_values(counted, key, row_tag="line"))
 
 
 def _orders_and_loggers() -> list[Column]:

@@ -27,8 +27,9 @@ def misfiled_loggers(
     ).agg(F.count("*").alias("entries"), F.min(entry).alias("entry"))
     pending = recon.pending_pairs().withColumn("delivered_on", F.to_date("delivery_time"))
     best = F.min(F.struct(F.abs("days_apart"), "entry", "days_apart"))
+    dates = "delivered_on", "included_on"
     return (
-        join_within_days(pending, filed, ["logger_key"], "delivered_on", "included_on", window_days)
+        join_within_days(pending, filed, ["logger_key"], *dates, window_days, recon.hot_keys)
         .groupBy(*PAIR)
         .agg(best.alias("best"), F.sum("entries").alias("matches"))
         .select(*PAIR, "best.entry.*", "best.days_apart", "matches")
