@@ -186,12 +186,6 @@ class Reconciliation:
         """The registered pairs that no stage row has, delivered or not."""
         return self.registry.pairs.join(self.main_rows(), PAIR, "left_anti")
 
-    @cached_property
-    def registry_only_registrations(self) -> DataFrame:
-        """The registrations of those pairs."""
-        registry, shipped = self.registry, self.main_rows()
-        return lookup(registry.registrations, shipped, PAIR, "left_anti", registry.hot_pairs)
-
     def timed(self, registrations: DataFrame, *columns: str, deadline_days: int) -> DataFrame:
         """The registrations whose pair is delivered, with ``columns`` of the pair's main row.
 

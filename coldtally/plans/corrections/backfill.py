@@ -1,6 +1,7 @@
 """Creating the registry items that pending loggers lack."""
 
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from coldtally.storage.appended import AppendedTable
 from coldtally.storage.scratch import output_folder, pin
 from coldtally.vocabulary import PAIR
 
+#: New ids are taken from a stretch of at least this many unused ones.
+_ID_ROOM = 2**48
+
 
 def registration_backfill(
     spark: SparkSession,
@@ -50,9 +54,17 @@ def registration_backfill(
     pairs = pin(pairs.withColumn("outcome", outcome))
 
     insertable = F.col("outcome") == "inserted"
-    last_id = items.agg(F.max("id")).first()[0] or 0
     numbered = SplitWindow(pairs.where(insertable), (), PAIR).row_number("new_item_id")
-    inserted = numbered.withColumn("new_item_id", F.col("new_item_id") + last_id)
+    inserted = numbered.withColumn("new_item_id", F.col("new_item_id") + _unused_ids_after(items))
     new_items = inserted.withColumns({"id": F.col("new_item_id"), "included_at": wall_clock(as_of)})
     copy.append(new_items.select(items.columns))
     return union_all([inserted, pairs.where(~insertable)])
+
+
+def _unused_ids_after(items: DataFrame) -> int:
+    """The greatest id, or the start of an empty stretch if too few ids are left above that."""
+    greatest = items.agg(F.max("id")).first()[0] or 0
+    if greatest < 2**63 - _ID_ROOM:
+        return greatest
+    used = {row[0] for row in items.selectExpr(f"id div {_ID_ROOM}").distinct().collect()}
+    return next(stretch for stretch in count() if stretch not in used) * _ID_ROOM

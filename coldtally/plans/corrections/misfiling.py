@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coldtally.operators.joins import join_within_days
 from coldtally.operators.reconcile import reconcile
+from coldtally.plans.corrections.unmatched import Unmatched
 from coldtally.sources.tables import Source
 from coldtally.vocabulary import PAIR
 
@@ -21,11 +22,14 @@ def misfiled_loggers(
     rows on both sides does not multiply them.
     """
     recon = reconcile(spark, source)
+    unmatched = Unmatched(recon)
     entry = F.struct("item_id", F.col("order_key").alias("filed_under"))
-    filed = recon.registry_only_registrations.groupBy(
-        "logger_key", F.to_date("included_at").alias("included_on")
-    ).agg(F.count("*").alias("entries"), F.min(entry).alias("entry"))
-    pending = recon.pending_pairs().withColumn("delivered_on", F.to_date("delivery_time"))
+    filed = (
+        unmatched.registry_only_registrations()
+        .groupBy("logger_key", F.to_date("included_at").alias("included_on"))
+        .agg(F.count("*").alias("entries"), F.min(entry).alias("entry"))
+    )
+    pending = unmatched.pending.withColumn("delivered_on", F.to_date("delivery_time"))
     best = F.min(F.struct(F.abs("days_apart"), "entry", "days_apart"))
     dates = "delivered_on", "included_on"
     return (

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from coldtally.operators.graph import connected_components
 from coldtally.operators.joins import join_within_days, lookup, union_all
-from coldtally.operators.reconcile import Reconciliation, reconcile
+from coldtally.operators.reconcile import reconcile
 from coldtally.operators.tasks import side_by_side
 from coldtally.plans.corrections.misfiling import WINDOW_DAYS
+from coldtally.plans.corrections.unmatched import Unmatched
 from coldtally.sources.tables import Source
 from coldtally.storage.scratch import pin
 
@@ -25,7 +26,7 @@ def mixup_groups(
     spark: SparkSession, source: Source, *, window_days: int = WINDOW_DAYS
 ) -> DataFrame:
     """Gather orders linked by misfiled loggers into the groups that must be corrected together."""
-    members = pin(_members(reconcile(spark, source)))
+    members = pin(_members(Unmatched(reconcile(spark, source))))
     meetings = pin(_meetings(members, window_days))
 
     # Tying each order to one order of every cell it meets connects as much as all links would.
@@ -45,15 +46,15 @@ def _cell(is_pending: Column, logger: Column, day: Column) -> Column:
     return F.struct(is_pending.alias("is_pending"), logger.alias("logger"), day.alias("day"))
 
 
-def _members(recon: Reconciliation) -> DataFrame:
+def _members(unmatched: Unmatched) -> DataFrame:
     """Which ``order_key`` is in which ``cell``."""
 
     def kind(rows: DataFrame, is_pending: bool, time: str) -> DataFrame:
         cell = _cell(F.lit(is_pending), F.col("logger_key"), F.to_date(time))
         return rows.where(F.isnotnull(time)).select("order_key", cell.alias("cell"))
 
-    filed = kind(recon.registry_only_registrations, False, "included_at").distinct()
-    return kind(recon.pending_pairs(), True, "delivery_time").union(filed)
+    filed = kind(unmatched.registry_only_registrations(), False, "included_at").distinct()
+    return kind(unmatched.pending, True, "delivery_time").union(filed)
 
 
 def _meetings(members: DataFrame, window_days: int) -> DataFrame:

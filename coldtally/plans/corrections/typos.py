@@ -8,23 +8,20 @@ from coldtally.operators.joins import lookup
 from coldtally.operators.matching import greedy_matching
 from coldtally.operators.reconcile import Reconciliation, reconcile
 from coldtally.operators.similarity import within_one_edit
+from coldtally.plans.corrections.unmatched import Unmatched
 from coldtally.sources.tables import Source
-from coldtally.storage.scratch import pin
 from coldtally.vocabulary import PAIR
 
 
 def _candidates(recon: Reconciliation) -> DataFrame:
     """Pending and registry-only pairs of one order whose bare serials are at most an edit apart."""
-    # One pass finds both kinds: is_delivered is true for the first and null for the second.
-    is_pending = F.col("is_delivered") & F.isnull("registrations")
-    pairs = recon.all_pairs.where(is_pending | F.isnull("is_delivered"))
-    unmatched = pin(pairs.select(*PAIR, bare_serial("logger_key").alias("bare"), "is_delivered"))
 
-    def side(name: str, condition: str) -> DataFrame:
-        rows = unmatched.where(condition).drop("is_delivered")
+    def side(name: str, pairs: DataFrame) -> DataFrame:
+        rows = pairs.select(*PAIR, bare_serial("logger_key"))
         return rows.toDF("order_key", f"{name}_logger", f"{name}_bare")
 
-    pending, surplus = side("stage", "is_delivered"), side("registry", "is_delivered IS NULL")
+    unmatched = Unmatched(recon)
+    pending, surplus = side("stage", unmatched.pending), side("registry", unmatched.registry_only)
     orders = surplus.select("order_key").distinct()
     pending = lookup(pending, orders, ["order_key"], "left_semi", recon.hot_keys)
     near = within_one_edit(pending, surplus, ["order_key"], "stage_bare", "registry_bare")

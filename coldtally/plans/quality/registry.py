@@ -11,6 +11,7 @@ from coldtally.operators.joins import lookup, spread_join, union_all
 from coldtally.operators.registry import Registry
 from coldtally.operators.skew import HotValues
 from coldtally.sources.tables import Source, Tables
+from coldtally.storage.scratch import pin
 from coldtally.vocabulary import PAIR
 
 
@@ -28,7 +29,7 @@ def registry_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     used = items.select(F.col("fk_order").alias("id")).distinct().withColumn("used", F.lit(True))
     hot = registry.hot_ids
     resolved = spread_join(items, linked(devices, "device"), ["fk_device"], "left", hot)
-    resolved = spread_join(resolved, linked(orders, "order"), ["fk_order"], "left", hot)
+    resolved = pin(spread_join(resolved, linked(orders, "order"), ["fk_order"], "left", hot))
     findings = {
         "registry_orders": _faulty(
             _with_first_twin(orders, ["order_key"]).join(used, "id", "left"),

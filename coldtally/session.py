@@ -36,7 +36,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session; without ``master`` it runs wherever ``spark-submit`` says."""
-    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
-    builder = SparkSession.builder.appName("coldtally")
-    builder = builder.config(map={**SETTINGS, **local, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("coldtally").config(map={**SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        for name, value in LOCAL_SETTINGS.items():
+            if not spark.sparkContext.getConf().contains(name):
+                spark.conf.set(name, value)
+    return spark

@@ -102,3 +102,9 @@ def test_a_second_backfill_inserts_nothing(spark, messy, folder):
     new = {(row[5], row[2], row[3], at("07-01")) for row in first if row[4] == "inserted"}
     assert new and set(items) == new | set(truth(messy, "FROM registry_items"))
     assert len({item[0] for item in items}) == len(items)
+
+
+def test_backfill_finds_unused_ids_when_the_greatest_is_taken(spark, tmp_path):
+    tables = registry(("A", "S1", None)) | {"registry_items": [{"id": 1}, {"id": 2**63 - 1}]}
+    source = write_tables(tmp_path, shipment_stage=[shipment("A", "S1")], **tables)
+    assert rows_of(registration_backfill(spark, source), "new_item_id") == [(2**48 + 1,)]
