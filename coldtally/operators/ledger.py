@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldtally.functions.text import has_pair
-from coldtally.operators.joins import lookup, union_all
+from coldtally.operators.joins import union_all
 from coldtally.operators.reconcile import status, with_pair
 from coldtally.operators.registry import Registry
 from coldtally.operators.tasks import side_by_side
@@ -53,12 +53,11 @@ class Ledger:
         )
         changed_items = self.registrations.last_changes()
         # An item that was moved or deleted also affects the pair that it used to register.
-        left_behind = self.registrations.read(only=changed_items, before=batch)
+        left_behind = self.registrations.read(only=changed_items.select("item_id"), before=batch)
         changed = (self.shipments.last_changes(), changed_items, left_behind)
         touched = pin(union_all(rows.select(*PAIR) for rows in changed).dropna().distinct())
 
-        hot = self._registry.hot_pairs
-        registered = lookup(self.registrations.read(), touched, PAIR, "left_semi", hot)
+        registered = self.registrations.read(only=touched, hot=self._registry.hot_pairs)
         return touched.join(with_status(self.shipments.read(touched), registered), PAIR, "left")
 
     def _registrations(self, changes: DataFrame) -> DataFrame:

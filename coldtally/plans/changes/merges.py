@@ -1,19 +1,20 @@
 """Merging the change feeds into stored copies of the stage and of the registry's items."""
 
-from datetime import datetime
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtally.functions.text import has_pair
 from coldtally.functions.times import wall_clock
-from coldtally.operators.reconcile import reconcile, with_pair
+from coldtally.operators.reconcile import with_pair
+from coldtally.operators.skew import find_hot_values
 from coldtally.operators.tasks import side_by_side
 from coldtally.sources.schemas import STAGE_COLUMNS
 from coldtally.sources.tables import Source, Tables
 from coldtally.storage.keyed import KeyedTable
 from coldtally.storage.paths import publish
-from coldtally.storage.scratch import output_folder
+from coldtally.storage.scratch import output_folder, pin
 from coldtally.vocabulary import PAIR
 
 
@@ -22,40 +23,36 @@ def stage_merge_changes(
 ) -> DataFrame:
     """Merge inserts, corrections and deletes into ``<output>/stage``, and return it as read back.
 
-    The feed goes in by arrival time, in ``batches`` steps. The table remembers how far it has got,
-    so a later run takes only what arrived since. Changes that name no pair are not applied but
+    The feed goes in by arrival time, in ``batches`` steps. A later run, after a stop or with a new
+    feed, takes only the changes that the table lacks. Those that name no pair are not applied but
     listed in ``<output>/changes_without_pair``.
     """
     tables, folder = Tables.of(spark, source), output_folder(spark, output)
-    changes = tables["stage_changes"]
-    feed = with_pair(changes).drop("delivery_time")
+    extract = with_pair(tables["shipment_stage"]).drop("delivery_time")
+    feed = with_pair(tables["stage_changes"]).drop("delivery_time")
     stage = KeyedTable(folder / "stage", PAIR)
-    keyless = feed.where(~has_pair()).select(changes.columns)
-
-    def unmerged() -> DataFrame:
-        if stage.note is None:
-            return feed
-        return feed.where(F.col("received_at") > wall_clock(datetime.fromisoformat(stage.note)))
-
-    *_, ends = side_by_side(
+    unmerged = stage.news_in(feed.where(has_pair()))
+    *_, news = side_by_side(
         spark,
         [
-            lambda: stage.create(feed, with_pair(tables["shipment_stage"]).drop("delivery_time")),
-            lambda: publish(keyless, folder / "changes_without_pair"),
-            lambda: _batch_ends(unmerged(), batches),
+            lambda: stage.create(feed, extract),
+            lambda: publish(feed.where(~has_pair()).drop(*PAIR), folder / "changes_without_pair"),
+            lambda: pin(unmerged),
         ],
     )
-    for end in ends:
-        arrived = unmerged().where(has_pair() & (F.col("received_at") <= wall_clock(end)))
-        stage.merge(arrived, note=end.isoformat())
-    return stage.read(hot=reconcile(spark, tables).hot_keys).select(STAGE_COLUMNS)
+    for batch in _by_arrival(news, batches):
+        stage.merge(batch)
+    return stage.read(hot=find_hot_values(extract, PAIR)).select(STAGE_COLUMNS)
 
 
-def _batch_ends(feed: DataFrame, batches: int) -> list[datetime]:
-    """Arrival times that divide the feed into batches of similar size; the last is its end."""
-    shares = [number / batches for number in range(1, batches + 1)]
-    ends, last = feed.agg(F.percentile_approx("received_at", shares), F.max("received_at")).first()
-    return sorted({*ends, last}) if last else []
+def _by_arrival(feed: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """The feed in batches of similar size, the earliest arrivals first; none if it is empty."""
+    arrival, shares = F.col("received_at"), [(number + 1) / batches for number in range(batches)]
+    if ends := feed.agg(F.percentile_approx(arrival, shares)).first()[0]:
+        for end in sorted(set(ends))[:-1]:
+            yield feed.where(arrival <= wall_clock(end))
+            feed = feed.where(arrival > wall_clock(end))
+        yield feed
 
 
 def registry_merge_changes(
@@ -66,5 +63,5 @@ def registry_merge_changes(
     extract, feed = tables["registry_items"], tables["registry_changes"]
     changes = feed.withColumnRenamed("item_id", "id").drop("received_at")
     items = KeyedTable(output_folder(spark, output) / "registry_items", ["id"])
-    items.create(changes, extract).merge(changes)
+    items.create(changes, extract).merge(items.news_in(changes))
     return items.read().select(*extract.columns, F.col("change_id").alias("last_change_id"))

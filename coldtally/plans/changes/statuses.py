@@ -32,7 +32,7 @@ def incremental_reconcile(
         feeds = recon.tables["stage_changes"], recon.tables["registry_changes"]
         restated = ledger.apply(*feeds, batch)
         restated = pin(restated.select(*PAIR, "status"))
-        news = _differences(statuses.read(only=restated), restated)
+        news = _differences(statuses.read(only=restated.select(*PAIR)), restated)
         news = news.select(*PAIR, F.col("new_status").alias("status"))
         statuses.merge(as_changes(news, batch, deleted=F.isnull("status")), batch)
 

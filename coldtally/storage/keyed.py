@@ -20,7 +20,7 @@ BATCH_ORDER = ("batch",)
 #: This many folders of changes, merged equally often before, are merged into one.
 MERGE_WIDTH = 8
 
-_NEW = {"next_batch": 0, "extract": None, "changes": [], "note": None}
+_NEW = {"next_batch": 0, "extract": None, "changes": []}
 
 
 def as_changes(rows: DataFrame, batch: int, deleted: Column | None = None) -> DataFrame:
@@ -49,22 +49,16 @@ class KeyedTable:
         """The lowest batch number that has not been merged."""
         return self._commit["next_batch"]
 
-    @property
-    def note(self) -> str | None:
-        """What the last merge asked to have remembered with it."""
-        return self._commit["note"]
-
     def create(self, like: DataFrame, extract: DataFrame | None = None) -> "KeyedTable":
         """Start the table for changes shaped ``like`` these, unless an earlier run has done so."""
         if self._commit is _NEW:
-            stored = extract and {
-                "folder": self._write(extract, "extract"),
-                "schema": schema_text(extract),
-            }
+            stored = None
+            if extract is not None:
+                stored = {"folder": self._write(extract, "extract"), "schema": schema_text(extract)}
             self._record(extract=stored, schema=schema_text(like))
         return self
 
-    def merge(self, changes: DataFrame, batch: int | None = None, note: str | None = None) -> None:
+    def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Add changes as the next batch, or as a numbered one, which is skipped if it is in."""
         batch = self.next_batch if batch is None else batch
         if batch < self.next_batch:
@@ -77,7 +71,7 @@ class KeyedTable:
                 break
             merged = self._write(self._newest(self._load(alike)), "changes")
             folders[-MERGE_WIDTH:] = [{"folder": merged, "merges": alike[0]["merges"] + 1}]
-        self._record(next_batch=batch + 1, changes=folders, last=added, note=note)
+        self._record(next_batch=batch + 1, changes=folders, last=added)
 
     def extract(self) -> DataFrame:
         """The rows that the table started with."""
@@ -93,23 +87,35 @@ class KeyedTable:
         """The same for the last merged batch alone."""
         return self._load([self._commit["last"]])
 
+    def news_in(self, changes: DataFrame) -> DataFrame:
+        """The changes that are newer than what the table has for their key."""
+        if not self._commit["changes"]:
+            return changes
+        version = F.struct(*self.version)
+        known = lookup(changes, self.changes().select(*self.keys, version.alias("_had")), self.keys)
+        return known.where(F.isnull("_had") | (version > F.col("_had"))).drop("_had")
+
     def read(
         self, only: DataFrame | None = None, before: int | None = None, hot: HotValues | None = None
     ) -> DataFrame:
         """The live rows.
 
-        ``only`` keeps the keys it lists, before any other work is done. ``before`` shows the table
-        as it was until that batch was merged. ``hot`` names values that dominate the extract.
+        ``only`` keeps rows that equal one of its own in all its columns, and sifts the extract
+        before any other work. ``before`` shows the table as it was until that batch was merged.
+        ``hot`` names values that dominate the extract.
         """
         commit = self._commit
         if before is not None:
             commit = next(c for c in self._log.newest_first() if c["next_batch"] <= before)
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else lookup(rows, only, self.keys, "left_semi")
+            return rows if only is None else lookup(rows, only, only.columns, "left_semi", hot)
 
-        newest = self._newest(wanted(self._load(commit["changes"])))
-        alive = newest.where(~F.col("is_deleted")).drop("is_deleted", *BATCH_ORDER)
+        # A newer change may differ in any column but the key, so only keys can be sifted early.
+        changes, by_key = self._load(commit["changes"]), only is None or only.columns == self.keys
+        newest = self._newest(wanted(changes) if by_key else changes)
+        alive = (newest if by_key else wanted(newest)).where(~F.col("is_deleted"))
+        alive = alive.drop("is_deleted", *BATCH_ORDER)
         if commit["extract"] is None:
             return alive
         untouched = lookup(wanted(self.extract()), newest, self.keys, "left_anti", hot)

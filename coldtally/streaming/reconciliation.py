@@ -99,7 +99,8 @@ def stream_sla_breach_alerts(
             registry.resolved(items).select(*PAIR, "included_at"),
         ]
         news = pin(first_times(union_all(events)))
-        earliest.merge(as_changes(first_times(news.union(earliest.read(news))), batch), batch)
+        so_far = earliest.read(only=news.select(*PAIR))
+        earliest.merge(as_changes(first_times(news.union(so_far)), batch), batch)
         unmet.merge(as_unmet(earliest.last_changes(), batch), batch)
 
     for_each_batch(_both_feeds(tables, folder, batches), folder, restate)

@@ -28,6 +28,15 @@ def test_the_stage_merge_goes_on_from_its_last_finished_batch(spark, messy, fold
     assert rows_of(aside, "change_id") == keyless
 
 
+def test_a_later_feed_may_hold_changes_that_arrived_earlier(spark, tmp_path, folder):
+    first = [change(1, "07-05", shipment("A", "S1"), deleted=True)]
+    second = [change(2, "07-01", shipment("A", "S1")), change(3, "07-01", shipment("A", "S2"))]
+    for feed in (first, second):
+        source = write_tables(tmp_path, stage_changes=feed)
+        merged = stage_merge_changes(spark, source, output=folder.path)
+    assert rows_of(merged, "logger") == [("S2",)]
+
+
 def test_a_stopped_registry_merge_leaves_the_earlier_table(spark, messy, folder):
     with stopping(KeyedTable, "merge"):
         registry_merge_changes(spark, messy, output=folder.path)
