@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldtally.functions.text import default_if_empty, trimmed
@@ -12,13 +12,15 @@ from coldtally.vocabulary import OTHER_EQUIPMENT
 #: The stage column that each kind of rule reads.
 RULE_INPUTS = {"equipment": "logger", "thermal": "thermal_range", "mode": "transport_mode"}
 
-#: The labels of a stage row, with the stored columns that each comes from.
+#: The labels of a stage row, with the stored columns that each needs besides the pair.
 LABEL_INPUTS = {
-    "equipment": ["logger", "declared_equipment"],
+    "equipment": ["declared_equipment"],
     "mode_label": ["transport_mode"],
     "thermal_type": ["thermal_range"],
 }
 
+_RULE_KINDS = {"equipment": "equipment", "mode_label": "mode", "thermal_type": "thermal"}
+
 
 class Rule(NamedTuple):
     """A value of this ``kind`` that starts with ``prefix`` gets ``label``."""
@@ -29,30 +31,43 @@ class Rule(NamedTuple):
     label: str
 
 
+def rule_text(name: str) -> Column:
+    """A column as the rules see it: trimmed and in upper case."""
+    return F.upper(trimmed(name))
+
+
 class LabelRules:
-    """Turns the rules into expressions, so that labelling needs neither a join nor a shuffle."""
+    """Turns the rules into expressions, so that labelling needs neither a join nor a shuffle.
+
+    Rules test a column that already holds the ``rule_text``. Cleaning the text anew for each rule
+    makes the generated code too long for the JVM to compile, and three times slower.
+    """
 
     def __init__(self, rules: Iterable[Rule]):
         self._rules = sorted(rules)
 
-    def _first_match(self, kind: str, name: str, field: str, default: str | None) -> Column:
-        text, choice = F.upper(trimmed(name)), F.when(F.lit(False), None)
+    def _first_match(self, kind: str, text: str, field: str, default: str | None) -> Column:
+        choice = F.when(F.lit(False), None)
         for rule in self._rules:
             if rule.kind == kind:
-                choice = choice.when(text.startswith(rule.prefix), getattr(rule, field))
+                choice = choice.when(F.col(text).startswith(rule.prefix), getattr(rule, field))
         return choice.otherwise(default)
 
-    def rule_id(self, kind: str, name: str) -> Column:
-        """The first rule whose prefix starts the trimmed, upper-cased column; null if none does."""
-        return self._first_match(kind, name, "rule_id", None).cast("bigint")
+    def rule_id(self, kind: str, text: str) -> Column:
+        """The first rule whose prefix starts the text; null if none does."""
+        return self._first_match(kind, text, "rule_id", None).cast("bigint")
 
-    def label(self, kind: str, name: str) -> Column:
+    def label(self, kind: str, text: str) -> Column:
         """That rule's label; without a rule, ``Outros`` for equipment and empty for the rest."""
         default = OTHER_EQUIPMENT if kind == "equipment" else ""
-        return self._first_match(kind, name, "label", default)
+        return self._first_match(kind, text, "label", default)
 
-    def stage_label(self, name: str) -> Column:
-        """One of ``LABEL_INPUTS`` for a stage row. The sender's word on equipment comes first."""
-        kind = {"equipment": "equipment", "mode_label": "mode", "thermal_type": "thermal"}[name]
-        label = self.label(kind, RULE_INPUTS[kind])
-        return default_if_empty("declared_equipment", label) if name == "equipment" else label
+    def labelled(self, rows: DataFrame, names: Iterable[str]) -> DataFrame:
+        """Rows of pairs with the named labels. Declared equipment comes before the rules."""
+        kinds = {name: _RULE_KINDS[name] for name in names}
+        labels = {name: self.label(kind, name) for name, kind in kinds.items()}
+        texts = {name: rule_text(RULE_INPUTS[kind]) for name, kind in kinds.items()}
+        if "equipment" in labels:
+            texts["equipment"] = F.upper("logger_key")
+            labels["equipment"] = default_if_empty("declared_equipment", labels["equipment"])
+        return rows.withColumns(texts).withColumns(labels)

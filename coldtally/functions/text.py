@@ -20,6 +20,11 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def evaluated_once(value: Column) -> Column:
+    """Keep the optimizer from copying a costly expression into every filter that uses it."""
+    return F.explode(F.array(value))
+
+
 def _unless_tidy(name: str, cleaned: str) -> Column:
     """Skip the trimming for text that starts and ends in visible ASCII, as nearly all does.
 

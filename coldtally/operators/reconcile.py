@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coldtally import defaults
 from coldtally.functions.labels import LABEL_INPUTS, LabelRules, Rule
-from coldtally.functions.text import as_key, has_pair
+from coldtally.functions.text import as_key, evaluated_once, has_pair
 from coldtally.functions.times import days_between
 from coldtally.operators.grouping import greatest_per
 from coldtally.operators.joins import lookup
@@ -93,8 +93,7 @@ class Reconciliation:
 
     def labelled(self, rows: DataFrame, *labels: str) -> DataFrame:
         """Add the named labels, or all three, to rows that have the stage's columns."""
-        names = labels or LABEL_INPUTS
-        return rows.withColumns({name: self.rules.stage_label(name) for name in names})
+        return self.rules.labelled(rows, labels or LABEL_INPUTS)
 
     @cached_property
     def stage(self) -> DataFrame:
@@ -142,7 +141,10 @@ class Reconciliation:
 
     def delivered_of(self, *equipment: str) -> DataFrame:
         """The delivered stage rows of the given equipment types, with their labels."""
-        return self.labelled(self.delivered).where(F.col("equipment").isin(*equipment))
+        label = F.col("equipment")
+        rows = self.labelled(self.delivered, "equipment")
+        rows = rows.withColumn("equipment", evaluated_once(label)).where(label.isin(*equipment))
+        return self.labelled(rows, "mode_label", "thermal_type")
 
     def pending_of(self, *equipment: str) -> DataFrame:
         """Those of them that are pending."""
@@ -237,6 +239,9 @@ class StoredReconciliation(Reconciliation):
     def _pending_among(self, delivered: DataFrame) -> DataFrame:
         return delivered.where(F.col("status") == PENDING)
 
+    def delivered_of(self, *equipment: str) -> DataFrame:
+        return self.delivered.where(F.col("equipment").isin(*equipment))
+
     def sla_items(self, *columns: str, deadline_days: int = defaults.DEADLINE_DAYS) -> DataFrame:
         if not set(columns) <= set(STORED_SLA_COLUMNS):
             return super().sla_items(*columns, deadline_days=deadline_days)

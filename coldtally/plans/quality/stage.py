@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtally import defaults
-from coldtally.functions.labels import RULE_INPUTS
-from coldtally.functions.text import has_pair, or_empty
+from coldtally.functions.labels import RULE_INPUTS, rule_text
+from coldtally.functions.text import evaluated_once, has_pair, or_empty
 from coldtally.functions.times import wall_clock
 from coldtally.operators.grouping import one_row_per
 from coldtally.operators.joins import lookup
@@ -41,7 +41,8 @@ def stage_quality_profile(
     pairs = recon.stage.where(has_pair()).groupBy(*PAIR).agg(F.count("*").alias("copies"))
     rows = recon.labelled(lookup(recon.stage, pairs.where("copies > 1"), PAIR, hot=recon.hot_keys))
     found = F.concat_ws(",", *(F.when(test, name) for name, test in _faults(states, as_of).items()))
-    faulty = rows.where(found != "").select(*STAGE_COLUMNS, F.split(found, ",").alias("faults"))
+    checked = rows.select(*STAGE_COLUMNS, evaluated_once(found).alias("faults"))
+    faulty = checked.where("faults != ''").withColumn("faults", F.split("faults", ","))
     stored = publish(faulty, output_folder(spark, output) / "faulty_rows")
     return (
         stored.select("site_id", F.explode("faults").alias("fault"))
@@ -106,12 +107,13 @@ def classify_labels(spark: SparkSession, source: Source) -> DataFrame:
 
     def by_kind(outcome: Callable[[str, str], Column]) -> Column:
         kind = F.col("rule_kind")
-        return F.coalesce(*(F.when(kind == name, outcome(name, "raw_value")) for name in raw))
+        return F.coalesce(*(F.when(kind == name, outcome(name, "text")) for name in raw))
 
     return (
         recon.stage.select(one_row_per(raw, "rule_kind", "raw_value"))
         .groupBy("rule_kind", "raw_value")
         .count()
+        .withColumn("text", rule_text("raw_value"))
         .select(
             "rule_kind",
             "raw_value",

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldtally.functions.text import as_key
+from coldtally.functions.text import WHITE_SPACE
 from coldtally.functions.times import parse_time
 
 # The fields of a line, in order.
@@ -17,9 +17,11 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^";]*+)'
 _LINE = rf"\A{_FIELD}(?:;{_FIELD}){{{len(FIELDS) - 1}}}\z"
 
 
-def _unquoted(field: Column) -> Column:
+def _value(field: Column) -> Column:
+    """A field unquoted and trimmed; null if nothing is left."""
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    unquoted = F.when(field.startswith('"'), inner).otherwise(field)
+    return F.nullif(F.btrim(unquoted, F.lit(WHITE_SPACE)), F.lit(""))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -31,9 +33,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     split = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(rf"\G({_FIELD});"), 1)
     texts = (
         lines.where(F.col("line_no") != 1)
-        .withColumn("_fields", F.when(line.rlike(_LINE), split))
-        .withColumns({name: _unquoted(fields[i]) for i, name in enumerate(FIELDS)})
-        .withColumns({name: as_key(name) for name in FIELDS})
+        .withColumn("_fields", F.when(line.rlike(_LINE), F.transform(split, _value)))
+        .withColumns({name: fields[i] for i, name in enumerate(FIELDS)})
         .withColumns({f"_{name}": parse_time(name) for name in TIME_FIELDS})
     )
     verdict = (

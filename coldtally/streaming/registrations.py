@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coldtally.functions.labels import rule_text
 from coldtally.operators.reconcile import reconcile
 from coldtally.sources.tables import Source, Tables
 from coldtally.storage.keyed import BATCH_ORDER, KeyedTable, as_changes
@@ -24,9 +25,10 @@ def stream_daily_registrations(
     items = read_stream(recon.tables, "registry_items", folder, batches)
 
     def tally(rows: DataFrame) -> DataFrame:
-        equipment = recon.rules.label("equipment", "logger_key").alias("equipment")
+        equipment = recon.rules.label("equipment", "serial").alias("equipment")
         return (
             recon.registry.resolved(rows.where(F.isnotnull("included_at")))
+            .withColumn("serial", rule_text("logger_key"))
             .groupBy(F.to_date("included_at").alias("day"), equipment)
             .agg(
                 F.count("*").alias("registrations"),

@@ -22,7 +22,7 @@ def stream_stage_upsert(
     """
     recon, folder = reconcile(spark, source), output_folder(spark, output)
     feed = with_pair(read_stream(recon.tables, "stage_changes", folder, batches))
-    changes = recon.labelled(feed.where(has_pair())).select(
+    changes = recon.labelled(feed).select(
         *PAIR,
         "change_id",
         "changed_at",
@@ -35,7 +35,11 @@ def stream_stage_upsert(
         "is_deleted",
     )
     shipments = KeyedTable(folder / "shipments", PAIR).create(changes)
-    for_each_batch(changes, folder, shipments.merge)
+
+    def upsert(rows: DataFrame, batch: int) -> None:
+        shipments.merge(rows.where(has_pair()), batch)
+
+    for_each_batch(changes, folder, upsert)
     return shipments.read().select(changes.drop("is_deleted").columns)
 
 

@@ -1,6 +1,5 @@
-from coldtally.functions.labels import LabelRules, Rule
+from coldtally.functions.labels import LabelRules, Rule, rule_text
 from coldtally.operators.grouping import fixed_rows
-from tests.support.results import evaluate
 
 RULES = LabelRules(
     [
@@ -13,30 +12,36 @@ RULES = LabelRules(
 )
 
 
+def outcomes(spark, outcome, kind: str, values: list) -> list:
+    rows = fixed_rows(spark, [(value,) for value in values], "value string")
+    texts = rows.select(rule_text("value").alias("text"))
+    return [row[0] for row in texts.select(outcome(kind, "text")).collect()]
+
+
 def test_the_lowest_rule_wins_and_not_the_longest_prefix(spark):
     serials = ["ARS1", "\tar1 ", "ZT1", None]
-    assert evaluate(spark, RULES.rule_id("equipment", "value"), serials) == [2, 2, None, None]
-    labels = evaluate(spark, RULES.label("equipment", "value"), serials)
+    assert outcomes(spark, RULES.rule_id, "equipment", serials) == [2, 2, None, None]
+    labels = outcomes(spark, RULES.label, "equipment", serials)
     assert labels == ["Ares", "Ares", "Outros", "Outros"]
 
 
 def test_prefixes_are_literal(spark):
-    labels = evaluate(spark, RULES.label("thermal", "value"), ["+2 a +8 °C", "22 A 8", "%x", "x"])
+    labels = outcomes(spark, RULES.label, "thermal", ["+2 a +8 °C", "22 A 8", "%x", "x"])
     assert labels == ["Refrigerado", "", "odd", ""]
 
 
 def test_accents_matter_and_are_not_normalized(spark):
     modes = ["aéreo", "aereo", "ae\N{COMBINING ACUTE ACCENT}reo"]
-    assert evaluate(spark, RULES.label("mode", "value"), modes) == ["MultiModal", "", ""]
+    assert outcomes(spark, RULES.label, "mode", modes) == ["MultiModal", "", ""]
 
 
 def test_declared_equipment_comes_first_unless_empty(spark):
     declared = [("AR1", "Syos"), ("AR1", ""), ("AR1", None), ("AR1", " ")]
-    rows = fixed_rows(spark, declared, "logger string, declared_equipment string")
-    labels = [row[0] for row in rows.select(RULES.stage_label("equipment")).collect()]
+    rows = fixed_rows(spark, declared, "logger_key string, declared_equipment string")
+    labels = [row.equipment for row in RULES.labelled(rows, ["equipment"]).collect()]
     assert labels == ["Syos", "Ares", "Ares", " "]
 
 
 def test_no_rules_give_the_defaults(spark):
-    assert evaluate(spark, LabelRules([]).label("equipment", "value"), ["AR1"]) == ["Outros"]
-    assert evaluate(spark, LabelRules([]).rule_id("mode", "value"), ["RODO"]) == [None]
+    assert outcomes(spark, LabelRules([]).label, "equipment", ["AR1"]) == ["Outros"]
+    assert outcomes(spark, LabelRules([]).rule_id, "mode", ["RODO"]) == [None]

@@ -30,3 +30,12 @@ def test_shuffles_are_few_and_columns_are_pruned(scattered, messy, name, shuffle
 def test_the_stage_is_scanned_once(scattered, messy, name):
     plan = physical_plan(JOBS[name](scattered, messy))
     assert len(re.findall(r"FileScan parquet \[order_code#\d+,logger#", plan)) == 1
+
+
+@pytest.mark.parametrize("name", ["dimension_summaries", "filter_totals", "sla_rate_by_month"])
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, sample, name, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    JOBS[name](session, sample).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) <= 8_000
