@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldtally.operators.joins import lookup
-from coldtally.storage.scratch import pin
+from coldtally.storage.scratch import pin, unpin
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass every node moves into the neighbour, or itself, that draws the lowest hash. A
     constant share of the nodes goes each time, whatever the shape of the graph, so even a long
-    chain takes logarithmically many passes, each smaller than the last. Every pass is stored.
+    chain takes logarithmically many passes, each smaller than the last. Every pass is stored until
+    nothing reads it, and the result is pinned.
     """
     moves, links = [], pin(links.select("node", "other"))
     for draw in count():
@@ -31,14 +32,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         moves.append(move)
         moved = _renamed(_renamed(links, "node", move), "other", move)
         ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
-        links = pin(moved.where("node != other").select(*ends).distinct())
+        contracted = pin(moved.where("node != other").select(*ends).distinct())
+        unpin(links)
+        links = contracted
         if links.isEmpty():
             break
 
     # Later passes are smaller, so they are combined first and the largest is joined only once.
-    components = moves.pop()
-    while moves:
-        components = _renamed(moves.pop(), "component", components)
+    components = moves[-1]
+    for move in reversed(moves[:-1]):
+        components = _renamed(move, "component", components)
+    components = pin(components)
+    unpin(links, *moves)
     return components
 
 

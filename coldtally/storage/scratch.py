@@ -1,38 +1,45 @@
 """Scratch space in the cluster's shared checkpoint folder."""
 
+import re
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coldtally.storage.paths import Location, OwnFolder, unique_name
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: dict[str, OwnFolder] = {}
+_pinned: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session that runs on one machine may go without; it gets a temporary folder.
+    Only a session that runs in a single process may go without; it gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return tempfile.mkdtemp(prefix="coldtally-")
 
 
-def scratch(spark: SparkSession, purpose: str) -> Location:
+def scratch(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new, unused path inside this application's scratch folder."""
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _run_folders:
             shared = Location(spark, shared_folder(spark))
             _run_folders[application] = OwnFolder(shared, "coldtally")
-        return Location(spark, _run_folders[application]) / unique_name(purpose)
+        return OwnFolder(Location(spark, _run_folders[application]), purpose)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> Location:
@@ -46,7 +53,34 @@ def pin(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of any executor. It cuts the lineage, lets each
     reader prune columns, and tells the optimizer its true size.
     """
-    return scratch(rows.sparkSession, "pinned").store(rows)
+    folder = scratch(rows.sparkSession, "pinned")
+    stored = folder.store(rows)
+    with _lock:
+        _pinned[stored] = folder
+    return stored
+
+
+def unpin(*tables: DataFrame) -> None:
+    """Free tables that ``pin`` returned, once nothing will read them. Others are left alone."""
+    with _lock:
+        folders = [_pinned.pop(table) for table in tables if table in _pinned]
+    for folder in folders:
+        folder.discard()
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, an action's shuffle files go when it ends and not at some later time.
+
+    A job of several stored steps then needs the disk of its largest step instead of their sum.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def release_scratch(spark: SparkSession) -> None:
