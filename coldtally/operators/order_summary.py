@@ -4,24 +4,20 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldtally.functions.text import as_key, is_blank, or_empty
 from coldtally.functions.times import day_first_date, wall_clock
 from coldtally.operators.grouping import one_row_per
-from coldtally.operators.joins import lookup, union_all
-from coldtally.operators.windows import SplitWindow
-from coldtally.storage.scratch import pin
+from coldtally.operators.joins import lookup
+from coldtally.operators.windows import SplitWindow, in_slices
 
 #: How dates compare. As day-first ``text``, 31/05 comes after 01/06; older reports did that.
 DateOrder = Literal["calendar", "text"]
 
-#: The most characters that an order's rows may hold for one list: about two million rows' worth.
-MAX_LIST_LENGTH = 2**25
-
-#: The lists of a larger order run over many lines, with about this many characters on each.
-CONTINUED_LENGTH = 2_000
+#: The most bytes that the lists of one line may have. Spark cannot hold a row of twice as many.
+MAX_LINE_BYTES = 2**30
 
 _SEPARATOR = ", "
 _VALUE_LISTS = {"modes": "mode_label", "packagings": "packaging", "thermal_types": "thermal_type"}
@@ -34,33 +30,28 @@ def summarize_orders(
     by: Sequence[str] = (),
     latest: Literal["delivered", "collected"] = "delivered",
     date_order: DateOrder = "calendar",
-    max_list_length: int = MAX_LIST_LENGTH,
+    part_length: int | None = None,
 ) -> DataFrame:
     """Summarize stored, labelled rows per ``by`` and order code, newest ``latest`` date first.
 
-    No task gathers more than ``max_list_length`` of a list. Orders are measured first, and one
-    that exceeds it is sorted across the cluster. Its lists continue on further lines, which have
-    the same order code and dates and a ``row_count`` of 0.
+    The values of all lists are sorted and strung into pieces across the cluster, so the task that
+    makes an order's line only joins finished pieces. An order that no line can hold is an error
+    that names it. With a ``part_length``, pieces of about that many characters are not joined:
+    each is a line with its order's figures and position, and with its ``part``, counted from 1.
     """
     keys, facts = [*by, "order_code"], _facts(rows, by, date_order)
-    longest = F.greatest(*(F.sum(_room_taken(name)) for name in _LISTS))
-    measured = facts.groupBy(*keys).agg(longest.alias("longest"))
-    large = measured.where(F.col("longest") > max_list_length)
-    if large.isEmpty():
-        lines = _whole_lines(facts, keys)
+    figures, pieces = facts.groupBy(*keys).agg(*_figures()), _pieces(facts, keys, part_length)
+    order = [F.desc_nulls_last(f"{latest}_max"), "order_code"]
+    if part_length:
+        lines = lookup(pieces, SplitWindow(figures, by, order).row_number("position"), keys)
     else:
-        large = pin(large)
-        lines = _whole_lines(lookup(facts, large, keys, "left_anti"), keys).unionByName(
-            _continued_lines(lookup(facts, large, keys, "left_semi"), keys)
-        )
+        whole = figures.join(_whole_lists(pieces, keys), keys)
+        lines = SplitWindow(whole, by, order).row_number("position")
 
-    order = [F.desc_nulls_last(f"{latest}_max"), "order_code", "part"]
     shown = or_empty if date_order == "text" else day_first_date
-    return (
-        SplitWindow(lines, by, order)
-        .row_number("position")
-        .withColumns({name: shown(name) for name in _DATES})
-        .select(*keys, "row_count", "state", *_VALUE_LISTS, *_DATES, "loggers", "position")
+    places = ["position", "part"] if part_length else ["position"]
+    return lines.withColumns({name: shown(name) for name in _DATES}).select(
+        *keys, "row_count", "state", *_VALUE_LISTS, *_DATES, "loggers", *places
     )
 
 
@@ -82,14 +73,6 @@ def _facts(rows: DataFrame, by: Sequence[str], date_order: DateOrder) -> DataFra
     )
 
 
-def _room_taken(value: str) -> Column:
-    return F.length(value) + len(_SEPARATOR)
-
-
-def _joined(values: Column) -> Column:
-    return F.array_join(F.sort_array(values), _SEPARATOR)
-
-
 def _figures() -> list[Column]:
     extremes = (pick(day) for day in ("collected", "delivered") for pick in (F.min, F.max))
     return [
@@ -99,31 +82,33 @@ def _figures() -> list[Column]:
     ]
 
 
-def _whole_lines(facts: DataFrame, keys: list[str]) -> DataFrame:
-    return facts.groupBy(*keys).agg(
-        *_figures(),
-        *(_joined(F.collect_set(name)).alias(name) for name in _VALUE_LISTS),
-        _joined(F.collect_list("loggers")).alias("loggers"),
-        F.lit(0).alias("part"),
-    )
+def _pieces(facts: DataFrame, keys: list[str], part_length: int | None) -> DataFrame:
+    """For each order and ``part``, the next stretch of each list; null where it has none."""
+    listed = facts.select(*keys, one_row_per({n: n for n in _VALUE_LISTS}, "list", "value"))
+    loggers = facts.select(*keys, F.lit("loggers"), "loggers")
+    values = listed.dropna(subset="value").distinct().union(loggers)
+    if part_length:
+        sized = values.withColumn("room", F.length("value") + len(_SEPARATOR))
+        placed = SplitWindow(sized, [*keys, "list"], ["value"]).running_sums(length="room")
+        parts = placed.withColumn("part", F.expr(f"(length - room) div {part_length} + 1"))
+    else:
+        parts = in_slices(values, *keys, "list", "value").withColumnRenamed("_slice", "part")
 
+    def stretch(name: str) -> Column:
+        own = F.collect_list(F.when(F.col("list") == name, F.col("value")))
+        joined = F.array_join(F.sort_array(own), _SEPARATOR)
+        return F.when(F.size(own) > 0, joined).alias(name)
 
-def _continued_lines(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Cut each list by the running length of its sorted values, then put the parts side by side."""
-    distinct = facts.select(*keys, one_row_per({n: n for n in _VALUE_LISTS}, "list", "value"))
-    loggers = facts.select(*keys, one_row_per({"loggers": "loggers"}, "list", "value"))
-    values = union_all([distinct.dropna().distinct(), loggers])
-    values = values.withColumn("room", _room_taken("value"))
-    window = SplitWindow(values, [*keys, "list"], ["value"])
+    return parts.groupBy(*keys, "part").agg(*map(stretch, _LISTS))
 
-    def part_of(name: str) -> Column:
-        return _joined(F.collect_list(F.when(F.col("list") == name, F.col("value")))).alias(name)
 
-    parts = (
-        window.running_sums(length="room")
-        .groupBy(*keys, F.expr(f"int((length - room) div {CONTINUED_LENGTH}) AS part"))
-        .agg(*map(part_of, _LISTS))
-    )
-    counted_once = F.when(F.col("part") == 0, F.col("row_count")).otherwise(0)
-    figures = pin(facts.groupBy(*keys).agg(*_figures()))
-    return lookup(parts, figures, keys).withColumn("row_count", counted_once)
+def _whole_lists(pieces: DataFrame, keys: list[str]) -> DataFrame:
+    def whole(name: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("part", name)))[name]
+        return F.array_join(in_order, _SEPARATOR).alias(name)
+
+    # A window can spill to disk, so the size is known before anything is gathered in memory.
+    size = F.sum(F.octet_length(F.concat_ws("", *_LISTS))).over(Window.partitionBy(*keys))
+    complaint = F.format_string("order '%s' is too large for one line; set part_length", keys[-1])
+    part = F.when(size <= MAX_LINE_BYTES, F.col("part")).otherwise(F.raise_error(complaint))
+    return pieces.withColumn("part", part).groupBy(*keys).agg(*map(whole, _LISTS))

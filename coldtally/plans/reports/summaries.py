@@ -39,25 +39,34 @@ def order_summary(
     *,
     cutoff: date = defaults.CUTOFF,
     date_order: DateOrder = "calendar",
+    part_length: int | None = None,
 ) -> DataFrame:
-    """Summarize pending loggers per order, in total and on each side of the cutoff."""
+    """Summarize pending loggers per order, in total and on each side of the cutoff.
+
+    With a ``part_length``, an order's lists come in numbered parts of about that many characters.
+    """
     rows = pin(reconcile(spark, source).pending_of(*_REPORTED).select(REPORT_INPUT))
-    return summarize_orders(in_scopes(rows, cutoff), ["equipment", "scope"], date_order=date_order)
+    layout = {"date_order": date_order, "part_length": part_length}
+    return summarize_orders(in_scopes(rows, cutoff), ["equipment", "scope"], **layout)
 
 
 def order_summary_text_dates(
-    spark: SparkSession, source: Source, *, cutoff: date = defaults.CUTOFF
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: date = defaults.CUTOFF,
+    part_length: int | None = None,
 ) -> DataFrame:
     """The order summary with day-first dates compared as text, to check against older reports."""
-    return order_summary(spark, source, cutoff=cutoff, date_order="text")
+    return order_summary(spark, source, cutoff=cutoff, date_order="text", part_length=part_length)
 
 
 def unregistered_order_summary(
-    spark: SparkSession, source: Source, *, equipment: str = SYOS
+    spark: SparkSession, source: Source, *, equipment: str = SYOS, part_length: int | None = None
 ) -> DataFrame:
     """Summarize the orders with nothing registered, the most recently collected first."""
     rows = pin(reconcile(spark, source).unregistered_of(equipment).select(REPORT_INPUT))
-    return summarize_orders(rows, latest="collected")
+    return summarize_orders(rows, latest="collected", part_length=part_length)
 
 
 def _rows_by_report(recon: Reconciliation) -> DataFrame:

@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from coldtally.operators import summaries
+from coldtally.operators import order_summary, summaries
 from coldtally.operators.order_summary import summarize_orders
 from coldtally.operators.reconcile import Reconciliation
 from tests.support.results import rows_of
@@ -40,20 +40,42 @@ def test_orders_with_dates_compared_as_text(pending):
     assert (b.collected_min, b.delivered_min, b.position) == ("", "01/05/2026", 1)
 
 
-@pytest.mark.parametrize(("limit", "lines"), [(20_000, 1), (2_000, 4)])
-def test_lists_too_long_for_a_line_go_on_and_lose_nothing(scattered, tmp_path, limit, lines):
-    serials = [f"SY{n % 700}" for n in range(1_000)]
-    boxes = [f"Caixa especial {n % 150}" for n in range(1_000)]
-    stage = [shipment("A", serial, packaging=box) for serial, box in zip(serials, boxes)]
-    source = write_tables(tmp_path, shipment_stage=[*stage, shipment("B", "SY1")])
-    rows = Reconciliation(scattered, source).pending_of("Syos")
-    *large, small = summarize_orders(rows, max_list_length=limit).orderBy("position").collect()
-    assert [line.row_count for line in large] == [1_000] + [0] * (lines - 1)
-    assert ", ".join(line.loggers for line in large) == ", ".join(sorted(serials))
+SERIALS = [f"SY{n % 7_000}" for n in range(9_000)]
+BOXES = ["C" * 4_000, *(f"Caixa especial {n}" for n in range(150))]
+
+
+@pytest.fixture(scope="module")
+def large_order(scattered, tmp_path_factory):
+    boxes = [*BOXES, *[BOXES[0]] * len(SERIALS)]
+    stage = [shipment("A", serial, packaging=box) for serial, box in zip(SERIALS, boxes)]
+    folder = tmp_path_factory.mktemp("tables")
+    source = write_tables(folder, shipment_stage=[*stage, shipment("B", "SY1")])
+    return Reconciliation(scattered, source).pending_of("Syos")
+
+
+def test_an_order_that_spans_many_tasks_is_one_line(large_order):
+    large, small = summarize_orders(large_order).orderBy("position").collect()
+    assert (large.row_count, large.loggers) == (9_000, ", ".join(sorted(SERIALS)))
+    assert large.packagings == ", ".join(sorted(BOXES))
+    assert (small.order_code, small.loggers, small.position) == ("B", "SY1", 2)
+
+
+def test_an_order_that_no_line_can_hold_is_named(large_order, monkeypatch):
+    monkeypatch.setattr(order_summary, "MAX_LINE_BYTES", 50_000)
+    with pytest.raises(Exception, match="order 'A' is too large for one line"):
+        summarize_orders(large_order).collect()
+
+
+def test_lists_come_in_numbered_parts_on_request(large_order):
+    lines = summarize_orders(large_order, part_length=2_000).orderBy("position", "part")
+    *large, small = lines.collect()
+    assert [line.part for line in large] == list(range(1, len(large) + 1))
+    assert {(line.row_count, line.position) for line in large} == {(9_000, 1)}
+    assert ", ".join(line.loggers for line in large) == ", ".join(sorted(SERIALS))
     listed_boxes = ", ".join(line.packagings for line in large if line.packagings)
-    assert listed_boxes == ", ".join(sorted(set(boxes)))
-    assert max(len(line.loggers) for line in large) < limit + 10
-    assert (small.order_code, small.loggers, small.position) == ("B", "SY1", lines + 1)
+    assert listed_boxes == ", ".join(sorted(BOXES))
+    assert max(len(line.loggers) for line in large) < 2_010
+    assert (small.order_code, small.loggers, small.position, small.part) == ("B", "SY1", 2, 1)
 
 
 def test_the_count_on_each_row_skips_null_loggers_and_null_orders(pending):
