@@ -13,8 +13,8 @@ from coldtally.storage.appended import AppendedTable
 from coldtally.storage.paths import Location, replacing
 from coldtally.storage.scratch import output_folder, pin
 
-#: What tells that a line has been loaded before.
-LINE_IDENTITY = ["site_id", "file_name", "line_no"]
+#: What tells that a line has been loaded before. A site may send new lines under an old file name.
+LINE_IDENTITY = ["site_id", "file_name", "line_no", "line_hash"]
 
 
 def stage_upload_ingest(
@@ -22,10 +22,12 @@ def stage_upload_ingest(
 ) -> DataFrame:
     """Load uploaded lines into ``<output>/accepted``, typed, or else into ``<output>/quarantine``.
 
-    Lines that an earlier run loaded are skipped. Returns all stored lines with their verdict.
+    A line is skipped if an earlier run loaded the same text at the same place of the same file.
+    Returns all stored lines with their verdict.
     """
     folder = output_folder(spark, output)
-    lines = pin(parse_lines(Tables.of(spark, source)["stage_uploads"]))
+    uploads = Tables.of(spark, source)["stage_uploads"]
+    lines = pin(parse_lines(uploads.withColumn("line_hash", F.xxhash64("line_text"))))
     is_accepted = F.col("verdict") == "accepted"
     accepted, quarantined = side_by_side(
         spark,

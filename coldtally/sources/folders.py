@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from coldtally.functions.text import site_of_file
 from coldtally.functions.times import wall_clock
+from coldtally.storage.paths import Location
 
 
 def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -35,15 +36,19 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the ``.csv`` files under a folder as ``stage_uploads``."""
+    """The lines of the ``.csv`` files under a folder as ``stage_uploads``.
+
+    A file's name is its path within the folder.
+    """
+    inside = F.replace("path", F.lit(f"{Location(spark, folder).absolute}/"))
     lines = F.split(F.regexp_replace("text", r"\r?\n\z", ""), r"\r?\n")
     return (
         _files(spark, folder, "*.csv")
         .select("path", "site_id", F.posexplode(lines).alias("index", "line_text"))
         .select(
-            F.xxhash64("path", "index").alias("line_id"),
+            F.xxhash64("path", "index", "line_text").alias("line_id"),
             "site_id",
-            F.substring_index("path", "/", -1).alias("file_name"),
+            inside.alias("file_name"),
             (F.col("index") + 1).alias("line_no"),
             "line_text",
         )

@@ -3,6 +3,7 @@ from datetime import UTC, datetime
 
 from coldtally.plans.dashboard.publishing import site_pages_publish
 from coldtally.plans.reports.listing import pending_listing
+from coldtally.plans.transfers.files import stage_upload_ingest
 from coldtally.sources.folders import read_page_files, read_upload_files
 from coldtally.sources.tables import Tables
 from tests.support.results import rows_of
@@ -36,4 +37,18 @@ def test_upload_files_become_numbered_lines(spark, tmp_path):
     (tmp_path / "site_3/a.csv").write_bytes(b"header\r\nA;S\n\nB;\xe9\n")
     lines = read_upload_files(spark, str(tmp_path)).drop("line_id")
     texts = ["header", "A;S", "", "B;\N{REPLACEMENT CHARACTER}"]
-    assert rows_of(lines) == [(3, "a.csv", number, text) for number, text in enumerate(texts, 1)]
+    assert rows_of(lines) == [(3, "site_3/a.csv", n, text) for n, text in enumerate(texts, 1)]
+
+
+def test_new_lines_under_an_old_file_name_are_loaded(spark, tmp_path, folder):
+    def loaded_after(name: str, logger: str) -> list[str]:
+        path = tmp_path / "inbox/site_3" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"header\nA;{logger};;;;;;\n")
+        frames = {"stage_uploads": read_upload_files(spark, str(tmp_path / "inbox"))}
+        lines = stage_upload_ingest(spark, Tables(spark, frames=frames), output=folder.path)
+        return sorted(dict(rows_of(lines, "line_id", "logger")).values())
+
+    assert loaded_after("a.csv", "S1") == loaded_after("a.csv", "S1") == ["S1"]
+    assert loaded_after("a.csv", "S2") == ["S1", "S2"]
+    assert loaded_after("june/a.csv", "S2") == ["S1", "S2", "S2"]
