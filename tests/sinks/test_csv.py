@@ -6,7 +6,7 @@ from coldtally.sinks.csv import BYTE_ORDER_MARK, read_csv, write_csv
 from tests.support.results import in_any_order, rows_of
 
 AWKWARD = ["a\rb", "a\r\nb", "\n", "#x", " a ", "\t", '"', '""', 'a\\"', "\\", ";", "nan", "\0"]
-AWKWARD += ["Ânfora 🧊", BYTE_ORDER_MARK + "x", "Pedido", "x" * 100_000, "", None]
+AWKWARD += ['a\0"b', "Ânfora 🧊", BYTE_ORDER_MARK + "x", "Pedido", "x" * 100_000, "", None]
 
 
 def test_every_value_survives_for_spark_and_for_other_readers(spark, folder):
