@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from coldtally.sources.footers import file_lacking
 from coldtally.sources.schemas import SCHEMAS
 from coldtally.storage.paths import Location
 
@@ -63,11 +64,16 @@ class Tables:
 
     def _read(self, name: str, path: str) -> DataFrame:
         """A declared column that the files lack reads as null, so required ones are looked for."""
-        rows = self.spark.read.schema(SCHEMAS[name].ddl).parquet(path)
-        stored = Location(self.spark, path).parquet_columns()
-        if stored and not set(SCHEMAS[name].required) <= set(stored):
+        schema = SCHEMAS[name]
+        rows = self.spark.read.schema(schema.ddl).parquet(path)
+        stored, is_only_file = Location(self.spark, path).parquet_columns()
+        if stored and not set(schema.required) <= set(stored):
             # One footer does not tell all: a column may also stand in the names of folders.
-            _require_columns(self.spark.read.parquet(path), name)
+            _require_columns(self.spark.read.parquet(path, mergeSchema=True), name)
+        if stored and not is_only_file:
+            required = {column: schema.columns[column] for column in schema.required}
+            if bad := file_lacking(self.spark, path, required):
+                raise SourceError(f"table {name} lacks required column {bad.column} in {bad.file}")
         return rows
 
     def settings(self, name: str) -> list[Row]:

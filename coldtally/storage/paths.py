@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,20 +70,25 @@ class Location:
         """How many files lie in the folder, at any depth."""
         return self._file_system.getContentSummary(self._hadoop_path).getFileCount()
 
-    def parquet_columns(self) -> list[str]:
-        """The columns of one of the table's files, if it has any, found without a Spark job."""
+    def parquet_columns(self) -> tuple[list[str], bool]:
+        """The columns of one of the table's files, if it has any, and whether it has no other."""
+        files = list(islice(self._data_files(), 2))
+        if not files:
+            return [], True
+        opener = getattr(self.spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        reading = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        source = opener.fromStatus(files[0], self._file_system.getConf())
+        with closing(reading.open(source)) as reader:
+            schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(n) for n in range(schema.getFieldCount())], len(files) == 1
+
+    def _data_files(self) -> Iterator:
         root, files = self.absolute, self._file_system.listFiles(self._hadoop_path, True)
         while files.hasNext():
             file = files.next()
             inside = file.getPath().toString().removeprefix(root)
             if file.getLen() and "/_" not in inside and "/." not in inside:
-                opener = getattr(self.spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
-                reading = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-                source = opener.fromStatus(file, self._file_system.getConf())
-                with closing(reading.open(source)) as reader:
-                    schema = reader.getFileMetaData().getSchema()
-                return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
-        return []
+                yield file
 
     def make(self) -> "Location":
         self._file_system.mkdirs(self._hadoop_path)

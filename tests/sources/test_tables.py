@@ -29,8 +29,23 @@ def test_an_absent_key_column_is_named(spark, tmp_path):
             source["shipment_stage"]
 
 
+@pytest.mark.parametrize("absent", ["logger", "site_id", "is_delivered"])
+def test_the_one_file_that_lacks_a_key_column_is_named(spark, tmp_path, absent):
+    whole, files = pa.table(BARE_STAGE), tmp_path / "shipment_stage.parquet"
+    odd = pa.Table.from_pylist([{}, {"site_id": 2**63 - 1}], whole.schema)
+    files.mkdir()
+    for name, table in {"a": whole, "b": odd, "z": whole}.items():
+        pq.write_table(table, files / f"{name}.parquet")
+    assert Tables(spark, tmp_path)["shipment_stage"].count() == 4
+
+    pq.write_table(whole.drop_columns(absent), files / "m.parquet")
+    with pytest.raises(SourceError, match=f"lacks required column {absent} in .*/m.parquet"):
+        Tables(spark, tmp_path)["shipment_stage"]
+
+
 def test_a_key_column_may_stand_in_folder_names(spark, tmp_path):
-    pq.write_to_dataset(pa.table(BARE_STAGE), tmp_path / "shipment_stage.parquet", ["site_id"])
+    for _ in range(2):
+        pq.write_to_dataset(pa.table(BARE_STAGE), tmp_path / "shipment_stage.parquet", ["site_id"])
     assert Tables(spark, tmp_path)["shipment_stage"].first().site_id == 7
 
 

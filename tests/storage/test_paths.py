@@ -1,10 +1,11 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote, urlparse
 
 import pytest
 
 from coldtally.storage.paths import publish, replacing
-from coldtally.storage.scratch import pin, shared_folder
+from coldtally.storage.scratch import pin, shared_folder, unpin
 
 
 def test_replacing_keeps_what_it_replaces(spark, folder):
@@ -35,6 +36,13 @@ def test_pinned_rows_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in pin(spark.range(3)).inputFiles())
 
 
+def test_only_pinned_tables_can_be_freed(spark, folder):
+    tables = pin(spark.range(3)), pin(spark.range(3)), folder.store(spark.range(3))
+    files = [Path(unquote(urlparse(table.inputFiles()[0]).path)) for table in tables]
+    unpin(tables[0], tables[1].select("id"), tables[2])
+    assert [file.exists() for file in files] == [False, True, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
