@@ -1,25 +1,26 @@
 """Workbooks built on the cluster.
 
 Rows are rendered and compressed in blocks, in parallel whichever sheet they belong to. The task
-that owns a workbook only copies compressed bytes into the archive, one sheet at a time.
+that owns a workbook only copies those blocks from the spool into the archive.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from zipfile import ZipFile
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldtally.operators.grouping import fixed_rows
 from coldtally.operators.joins import union_all
 from coldtally.operators.tasks import in_order, map_rows
 from coldtally.sinks import spreadsheet_xml as xml
-from coldtally.sinks.files import TaskFolder, open_file, spread_out, task_folder
-from coldtally.sinks.zip_blocks import Block, add_entry
+from coldtally.sinks.files import SPOOLED, TaskFolder, open_file, spread_out, task_folder
+from coldtally.sinks.zip_blocks import Block, ZipWriter, deflate
 from coldtally.storage.paths import Location
 from coldtally.storage.scratch import pin
 
@@ -27,7 +28,7 @@ from coldtally.storage.scratch import pin
 BLOCK_ROWS = 4_096
 
 _SHEET = "file_name string, sheet_no int, part int"
-_BLOCK = "content binary, crc bigint, size bigint"
+_BLOCK = f"{SPOOLED}, size bigint, crc bigint, shift bigint"
 _MAX_SHEET_NAME = 31
 
 
@@ -37,13 +38,14 @@ class NamedTable:
 
     ``rows`` has a column ``line`` that orders them: positive and unique within one workbook.
     ``headers`` maps the columns to show to their titles. An ``optional`` table is left out where it
-    has no rows.
+    has no rows. A table ``is_sorted`` if each partition holds one stretch of its lines, in order.
     """
 
     name: str
     rows: DataFrame
     headers: Mapping[str, str]
     optional: bool = False
+    is_sorted: bool = False
 
     def titled(self, rows: DataFrame) -> DataFrame:
         """The shown columns of the table's rows, under their titles."""
@@ -56,39 +58,57 @@ def write_workbooks(
     stem: Column | str,
     in_volumes: bool = True,
     sheet_rows: int = xml.SHEET_ROWS,
+    always: DataFrame | None = None,
 ) -> DataFrame:
     """Write ``<stem>.xlsx`` with a sheet per table; a column as ``stem`` gives a file per value.
 
     Rows beyond ``sheet_rows`` go on in ``<stem>_2.xlsx`` and so on, so that no workbook outgrows
     what a spreadsheet can open. Without ``in_volumes`` they go on in further sheets of one file.
+    A stem that is a string, or that of a row of ``always``, gets its file even without any rows.
 
     Returns a row per written sheet: ``file_name``, ``sheet_no`` (its table's place, from 1),
     ``part`` (from 0) and ``place`` (its own, from 1).
     """
-    named = F.lit(stem).alias("stem")
-    parts = [_sheet_cells(table, number, named) for number, table in enumerate(tables, 1)]
+    named, parts = F.lit(stem).alias("stem"), {True: [], False: []}
+    for number, table in enumerate(tables, 1):
+        parts[table.is_sorted].append(_sheet_cells(table, number, named))
     if isinstance(stem, str):
+        always = folder.spark.range(1, numPartitions=1)
+    if always is not None:
         # A row without a line has no cells, but makes sure that the file is written.
-        parts.append(fixed_rows(folder.spark, [(stem, 1)], "stem string, sheet_no int"))
+        nothing = always.withColumn("line", F.lit(None).cast("bigint"))
+        parts[False].append(_sheet_cells(NamedTable("", nothing, {"line": ""}), 1, named))
+
     overflow = F.expr(f"int(zeroifnull((line - 1) div {sheet_rows}))")
     volume, part = (overflow, F.lit(0)) if in_volumes else (F.lit(0), overflow)
     file_name = F.concat(F.concat_ws("_", "stem", F.when(volume > 0, volume + 1)), F.lit(".xlsx"))
-    cells = union_all(parts).withColumns({"file_name": file_name, "part": part})
-
-    place = ["file_name", "sheet_no", "part", "block"]
+    sheet = ["file_name", "sheet_no", "part"]
     row = xml.row_xml(max(len(table.headers) for table in tables))
-    content = F.when(F.isnull("line"), "").otherwise(row).cast("binary").alias("xml")
-    rows = in_order(cells, place, ["line"]).select(*place, content)
-    blocks = map_rows(rows, _compress, f"{_SHEET}, block bigint, {_BLOCK}")
+    content = F.when(F.isnull("line"), "").otherwise(row).alias("xml")
+
+    def rendered(is_sorted: bool) -> DataFrame:
+        cells = union_all(parts[is_sorted]).withColumns({"file_name": file_name, "part": part})
+        cells = cells if is_sorted else in_order(cells, [*sheet, "block"], ["line"])
+        block = F.concat_ws("/", *sheet, "block").alias("block")
+        return cells.select(*sheet, "line", block, content)
+
     layout = [
-        (table.name, Block.of(xml.sheet_start(table.headers.values()).encode()), table.optional)
+        (table.name, deflate(xml.sheet_start(table.headers.values()).encode()), table.optional)
         for table in tables
     ]
+    rows = union_all(rendered(is_sorted) for is_sorted in parts if parts[is_sorted])
     with task_folder(folder) as target:
-        blocks = in_order(blocks, place[:1], place[1:])
+        blocks = rows.mapInArrow(partial(_compress, target), f"{_SHEET}, line bigint, {_BLOCK}")
+        blocks = in_order(blocks, sheet[:1], [*sheet[1:], "line"])
         return pin(map_rows(blocks, partial(_assemble, layout, target), f"{_SHEET}, place int"))
 
 
+def volume_names(stem: str, last_line: int, sheet_rows: int = xml.SHEET_ROWS) -> list[str]:
+    """The files over which ``write_workbooks`` spreads a table's lines."""
+    further = range(2, (last_line - 1) // sheet_rows + 2)
+    return [f"{stem}.xlsx", *(f"{stem}_{number}.xlsx" for number in further)]
+
+
 def measure_sheets(sheets: DataFrame, folder: Location) -> DataFrame:
     """Read back the sheets that ``write_workbooks`` reported, in parallel; damage is an error.
 
@@ -108,9 +128,16 @@ def _sheet_cells(table: NamedTable, number: int, stem: Column) -> DataFrame:
     return table.rows.select(stem, *place, *xml.cells([schema[name] for name in table.headers]))
 
 
-def _compress(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for place, block_rows in groupby(rows, itemgetter(0, 1, 2, 3)):
-        yield *place, *Block.of(b"".join(map(itemgetter(4), block_rows)))
+def _compress(target: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each run of a block's rows into one spooled piece, which stands at its first line."""
+    for batch in batches:
+        borders = [0, *pc.run_end_encode(batch["block"]).run_ends.to_pylist()]
+        runs = pc.binary_join(pa.ListArray.from_arrays(borders, batch["xml"].cast(pa.string())), "")
+        blocks, contents = zip(*(deflate(memoryview(run.as_buffer())) for run in runs))
+        spools, offsets, _ = zip(*target.spool(contents))
+        firsts = batch.drop_columns(["block", "xml"]).take(borders[:-1])
+        names = [*firsts.schema.names, "spool", "offset", *Block._fields]
+        yield pa.record_batch([*firsts.columns, spools, offsets, *zip(*blocks)], names)
 
 
 def _sheets(layout: list[tuple], blocks: Iterator[tuple]) -> Iterator[tuple]:
@@ -121,23 +148,27 @@ def _sheets(layout: list[tuple], blocks: Iterator[tuple]) -> Iterator[tuple]:
         if sheet[0] != number and not optional:
             yield number, 0, []
         while sheet[0] == number:
-            yield *sheet, [Block(*row[4:]) for row in sheet_blocks]
+            yield *sheet, [row[4:] for row in sheet_blocks]
             sheet, sheet_blocks = next(filled, ((None, None), None))
 
 
 def _assemble(layout: list[tuple], target: TaskFolder, blocks: Iterator[tuple]) -> Iterator[tuple]:
-    end = Block.of(xml.SHEET_END.encode())
+    end, closing = deflate(xml.SHEET_END.encode())
     for file_name, file_blocks in groupby(blocks, itemgetter(0)):
-        with target.create(file_name) as stream, ZipFile(stream, "w") as archive:
-            names = []
-            for number, part, rows in _sheets(layout, file_blocks):
-                name, start, _ = layout[number - 1]
+        with target.create(file_name) as stream:
+            archive, names = ZipWriter(stream), []
+            for number, part, spooled in _sheets(layout, file_blocks):
+                name, (start, opening), _ = layout[number - 1]
                 suffix = f" ({part + 1})" if part else ""
                 names.append(name[: _MAX_SHEET_NAME - len(suffix)] + suffix)
-                add_entry(archive, xml.sheet_entry(len(names)), [start, *rows, end])
+                contents = chain([opening], target.fetch(row[:3] for row in spooled), [closing])
+                rows = (Block(*row[2:]) for row in spooled)
+                archive.add(xml.sheet_entry(len(names)), [start, *rows, end], contents)
                 yield file_name, number, part, len(names)
             for entry, text in xml.index_entries(names).items():
-                add_entry(archive, entry, [Block.of(text.encode())])
+                block, content = deflate(text.encode())
+                archive.add(entry, [block], [content])
+            archive.finish()
 
 
 def _measure_sheets(folder_uri: str, sheets: Iterator[tuple]) -> Iterator[tuple]:

@@ -1,40 +1,84 @@
-"""Zip entries put together from blocks that were compressed apart, on different machines."""
+"""Zip archives put together from blocks that were compressed apart, on different machines."""
 
+import struct
 import zlib
-from collections.abc import Sequence
-from typing import NamedTuple
-from zipfile import ZIP_DEFLATED, ZipFile, ZipInfo
+from collections.abc import Iterable, Sequence
+from typing import BinaryIO, NamedTuple
 
 _RAW_DEFLATE = -zlib.MAX_WBITS
 _END_OF_STREAM = zlib.compress(b"", wbits=_RAW_DEFLATE)
 
+# The polynomial of CRC-32 and the polynomial 1, both with the lowest power in the highest bit.
+_POLYNOMIAL, _ONE = 0xEDB88320, 1 << 31
+
+#: Sizes and offsets from this one on are recorded in the 64-bit form of the format.
+WIDE_FROM = _SEE_WIDE_FORM = 0xFFFFFFFF
+
 
 class Block(NamedTuple):
-    """Deflated bytes that any other block may follow, with their original checksum and size."""
+    """What is known of a deflated block: its ``length``, and the ``size`` and ``crc`` of its data.
 
-    content: bytes
-    crc: int
+    ``shift`` is the factor by which that data moves the checksum of whatever came before it.
+    """
+
+    length: int
     size: int
+    crc: int
+    shift: int
+
+
+def deflate(data: bytes | memoryview) -> tuple[Block, bytes]:
+    """Compress data so that any other block may follow it."""
+    packer, crc = zlib.compressobj(level=3, wbits=_RAW_DEFLATE), zlib.crc32(data)
+    content = packer.compress(data) + packer.flush(zlib.Z_SYNC_FLUSH)
+    return Block(len(content), len(data), crc, zlib.crc32(data, _ONE) ^ crc), content
+
+
+class ZipWriter:
+    """Writes the records of the public zip specification around bytes that it only copies."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._directory = stream, []
+
+    def add(self, name: str, blocks: Sequence[Block], contents: Iterable[bytes]) -> None:
+        """Append the blocks as one entry. Their contents are taken one at a time."""
+        crc, label, offset = 0, name.encode("ascii"), self._stream.tell()
+        for block in blocks:
+            crc = _multiply(crc, block.shift) ^ block.crc
+        size = sum(block.size for block in blocks)
+        length = sum(block.length for block in blocks) + len(_END_OF_STREAM)
+        version, extra = 20, b""
+        if max(size, length, offset) >= WIDE_FROM:
+            version, extra = 45, struct.pack("<2H3Q", 1, 24, size, length, offset)
+            size = length = offset = _SEE_WIDE_FORM
+
+        # No flags, deflated, dated 1980-01-01 00:00.
+        facts = struct.pack("<5H3I", version, 0, 8, 0, 33, crc, length, size)
+        facts += struct.pack("<2H", len(label), len(extra))
+        self._stream.write(b"PK\3\4" + facts + label + extra)
+        for content in contents:
+            self._stream.write(content)
+        self._stream.write(_END_OF_STREAM)
+        listing = struct.pack("<4sH26s10xI", b"PK\1\2", version, facts, offset)
+        self._directory.append(listing + label + extra)
+
+    def finish(self) -> None:
+        """Write the directory of the entries."""
+        start, listing, count = self._stream.tell(), b"".join(self._directory), len(self._directory)
+        self._stream.write(listing)
+        if start >= WIDE_FROM:
+            wide = b"PK\6\6", 44, 45, 45, count, count, len(listing), start
+            self._stream.write(struct.pack("<4sQ2H8x4Q", *wide))
+            self._stream.write(struct.pack("<4s4xQI", b"PK\6\7", start + len(listing), 1))
+            start = _SEE_WIDE_FORM
+        self._stream.write(struct.pack("<4s4x2H2I2x", b"PK\5\6", count, count, len(listing), start))
+
 
-    @classmethod
-    def of(cls, data: bytes) -> "Block":
-        packer = zlib.compressobj(level=3, wbits=_RAW_DEFLATE)
-        content = packer.compress(data) + packer.flush(zlib.Z_SYNC_FLUSH)
-        return cls(content, zlib.crc32(data), len(data))
-
-
-def add_entry(archive: ZipFile, name: str, blocks: Sequence[Block]) -> None:
-    """Append the blocks as one entry, without inflating them."""
-    entry = ZipInfo(name)
-    entry.compress_type, entry.header_offset, entry.CRC = ZIP_DEFLATED, archive.fp.tell(), 0
-    entry.file_size = sum(block.size for block in blocks)
-    entry.compress_size = sum(len(block.content) for block in blocks) + len(_END_OF_STREAM)
-    for block in blocks:
-        # The checksum is linear: what came before has the same effect on any data as on zeros.
-        zeros = bytes(block.size)
-        entry.CRC = block.crc ^ zlib.crc32(zeros, entry.CRC) ^ zlib.crc32(zeros)
-
-    for content in (entry.FileHeader(), *(block.content for block in blocks), _END_OF_STREAM):
-        archive.fp.write(content)
-    archive.filelist.append(entry)
-    archive.start_dir = archive.fp.tell()
+def _multiply(one: int, other: int) -> int:
+    """The product of two polynomials, modulo that of CRC-32."""
+    product = 0
+    for power in range(32):
+        if one & _ONE >> power:
+            product ^= other
+        other = other >> 1 ^ (_POLYNOMIAL if other & 1 else 0)
+    return product

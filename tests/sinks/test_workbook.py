@@ -1,9 +1,12 @@
+from io import BytesIO
 from pathlib import Path
+from zipfile import ZipFile
 
 import pytest
 from pyspark.sql import functions as F
 
 from coldtally.operators.grouping import fixed_rows
+from coldtally.sinks import zip_blocks
 from coldtally.sinks.files import task_folder
 from coldtally.sinks.spreadsheet_xml import CELL_LENGTH
 from coldtally.sinks.workbook import BLOCK_ROWS, NamedTable, measure_sheets, write_workbooks
@@ -64,6 +67,18 @@ def test_a_sheet_of_many_blocks_is_one_valid_entry(scattered, folder):
     assert open_workbook(Path(folder, "book.xlsx")) == {"T": [HEADER, *values]}
 
 
+@pytest.mark.parametrize("wide_from", [zip_blocks.WIDE_FROM, 30])
+def test_blocks_make_a_valid_archive_in_either_form(monkeypatch, wide_from):
+    monkeypatch.setattr(zip_blocks, "WIDE_FROM", wide_from)
+    entries, stream = {"a": [b"short"], "b/c": [b"one" * 999, b"", bytes(range(256))]}, BytesIO()
+    writer = zip_blocks.ZipWriter(stream)
+    for name, pieces in entries.items():
+        writer.add(name, *zip(*map(zip_blocks.deflate, pieces)))
+    writer.finish()
+    with ZipFile(stream) as archive:
+        assert [archive.read(name) for name in entries] == list(map(b"".join, entries.values()))
+
+
 def test_volumes_bound_each_workbook(spark, folder):
     values = [[f"row {n}", n] for n in range(5)]
     write_workbooks([table(spark, "T", values)], folder, "r", sheet_rows=2)
