@@ -14,7 +14,6 @@ from coldtally.functions.times import (
     parse_time,
     reformat_iso_date,
 )
-from coldtally.operators.grouping import greatest_per
 from coldtally.operators.joins import lookup
 from coldtally.operators.order_summary import DateOrder
 from coldtally.operators.reconcile import Reconciliation, reconcile
@@ -23,7 +22,7 @@ from coldtally.operators.windows import SplitWindow
 from coldtally.plans.reports.titles import LISTING_HEADERS
 from coldtally.sinks.csv import write_csv
 from coldtally.sinks.workbook import NamedTable, write_workbooks
-from coldtally.sources.pages import PAGE_ORDER, with_payload
+from coldtally.sources.pages import newest_pages, with_payload
 from coldtally.sources.tables import Source, Tables
 from coldtally.storage.paths import replacing
 from coldtally.storage.scratch import output_folder, pin
@@ -49,8 +48,8 @@ def pending_listing(
 
     A site whose newest page is missing or unreadable is listed from the live tables. Pages may hold
     any text for a date, so rows are ordered by that text unless ``date_order`` is ``calendar``.
-    ``<output>/listing`` gets a workbook per site, the CSV files, and the table ``sites`` with the
-    source, stamp and row count of every site.
+    ``<output>/listing`` gets a workbook for every site, even with nothing to list, the CSV files,
+    and the table ``sites`` with the source, stamp and row count of every site.
     """
     recon = reconcile(spark, source)
     sites = pin(_site_sources(recon.tables, equipment, run_time))
@@ -65,7 +64,7 @@ def pending_listing(
     all_sites = replace(sheet, headers={"site_id": "Unidade", **LISTING_HEADERS})
     with replacing(output_folder(spark, output) / "listing") as draft:
         writes = [
-            lambda: write_workbooks([sheet], draft / "workbooks", site_file_stem()),
+            lambda: write_workbooks([sheet], draft / "workbooks", site_file_stem(), always=sites),
             lambda: write_csv(all_sites.titled(listing.orderBy("site_id", "line")), draft / "csv"),
             lambda: (draft / "sites").store(_overview(sites, listing)),
         ]
@@ -91,7 +90,7 @@ def source_fallback(
 
 def _site_sources(tables: Tables, equipment: str, run_time: datetime) -> DataFrame:
     """Every site's source and stamp, and the wanted ``records`` of its newest page."""
-    newest = greatest_per(tables["dashboard_pages"], ["site_id"], PAGE_ORDER)
+    newest = newest_pages(tables["dashboard_pages"])
     shipping = tables["shipment_stage"].select("site_id").distinct()
     readable = F.col("is_readable")
     wanted = F.filter("stage", lambda r: (r.status == PENDING) & (r.equipamento == equipment))
