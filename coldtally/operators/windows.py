@@ -48,7 +48,9 @@ class SplitWindow:
         self._columns = rows.columns
         self._within = list(within) or ["_everything"]
         self._order = list(order)
-        sliced = in_slices(rows, *within, *order)
+        sliced = in_slices(rows, *within, *order).sortWithinPartitions(*within, *order)
+        # The low 33 bits of this id count the rows of a partition.
+        sliced = sliced.withColumn("_opens_slice", F.monotonically_increasing_id() % 2**33 == 0)
         self._sliced = pin(sliced if within else sliced.withColumn("_everything", F.lit(True)))
         self._has_borders = len(self._sliced.inputFiles()) > 1
         self._local = Window.partitionBy("_slice", *self._within).orderBy(*order)
@@ -63,19 +65,29 @@ class SplitWindow:
         rows = self._carry(self._sliced, _before=_rows_before())
         return rows.select(*self._columns, self._number(F.row_number()).alias(name))
 
-    def rank(self, name: str, ties: Sequence[str], row_number: str) -> DataFrame:
+    def rank(
+        self, name: str, ties: Sequence[str], row_number: str, **within_class: str
+    ) -> DataFrame:
         """The rows with their rank and their row number.
 
         ``ties`` names the columns that the order is made of. Rows equal in them share the lowest
-        rank.
+        rank. Each ``name=column`` also numbers the rows per value of a column that has only a few.
         """
+        # Only the rows that tie with the first of some slice can lie on both sides of a border.
+        tied = [*self._within, *ties]
+        firsts = F.broadcast(self._sliced.where("_opens_slice").select(tied))
+        at_borders = lookup(self._sliced, firsts, tied, "left_semi")
         rows = self._carry(self._sliced, _before=_rows_before())
-        rows = self._carry(rows, *ties, _tied_before=_rows_before())
-        return rows.select(
-            *self._columns,
-            (self._number(F.rank()) - F.zeroifnull("_tied_before")).alias(name),
-            self._number(F.row_number()).alias(row_number),
-        )
+        rows = self._carry(rows, *ties, among=at_borders, _tied_before=_rows_before())
+        numbers = {
+            name: self._number(F.rank()) - F.zeroifnull("_tied_before"),
+            row_number: self._number(F.row_number()),
+        }
+        for number, column in within_class.items():
+            rows = self._carry(rows, column, **{f"_{number}": _rows_before()})
+            alike = Window.partitionBy("_slice", *self._within, column).orderBy(*self._order)
+            numbers[number] = F.row_number().over(alike).cast("bigint") + F.zeroifnull(f"_{number}")
+        return rows.select(*self._columns, *(value.alias(n) for n, value in numbers.items()))
 
     def running_sums(self, **values: str) -> DataFrame:
         """The rows with, for each ``name=column``, the column's sum up to and including them."""
@@ -110,8 +122,13 @@ class SplitWindow:
     def _number(self, local_number: Column) -> Column:
         return local_number.over(self._local).cast("bigint") + F.zeroifnull("_before")
 
-    def _carry(self, rows: DataFrame, *also_by: str, **carries: _Carry) -> DataFrame:
-        """Add what other slices carry over to each group, narrowed by the ``also_by`` columns."""
+    def _carry(
+        self, rows: DataFrame, *also_by: str, among: DataFrame | None = None, **carries: _Carry
+    ) -> DataFrame:
+        """Add what other slices carry over to each group, narrowed by the ``also_by`` columns.
+
+        ``among`` holds all the stored rows that can matter, if they are not simply all.
+        """
         if not self._has_borders:
             return rows.withColumns(dict.fromkeys(carries, F.lit(None)))
         group = [*self._within, *also_by]
@@ -122,10 +139,11 @@ class SplitWindow:
             return slices.rowsBetween(Window.unboundedPreceding, -1)
 
         carried = (
-            self._sliced.groupBy("_slice", *group)
+            (self._sliced if among is None else among)
+            .groupBy("_slice", *group)
             .agg(*(carry.per_slice.alias(name) for name, carry in carries.items()))
             .withColumns({name: c.combine(name).over(others(c)) for name, c in carries.items()})
             .dropna(how="all", subset=list(carries))
         )
-        # A border between two slices cuts at most one group: under two rows per partition.
+        # A border between two slices cuts at most one group, so there are a few rows per slice.
         return lookup(rows, F.broadcast(carried), ["_slice", *group])

@@ -35,6 +35,7 @@ class Report:
 
     With a ``cutoff``, the detail and the order summary are also split by delivery date.
     ``unregistered_orders`` marks the report on orders for which nothing was keyed in.
+    ``part_length`` spreads each order's lists over lines, as in ``summarize_orders``.
     """
 
     equipment: str
@@ -42,6 +43,7 @@ class Report:
     with_prefix: bool = False
     unregistered_orders: bool = False
     date_order: DateOrder = "calendar"
+    part_length: int | None = None
 
     @property
     def stem(self) -> str:
@@ -64,12 +66,13 @@ class Report:
         """
         keys = ["collected_at", "order_code", "logger"]
         order = [F.desc_nulls_last(keys[0]), *map(F.asc_nulls_last, keys[1:])]
-        window = SplitWindow(pending.select(REPORT_INPUT), (), order)
-        rows = window.rows
+        bucket = [summaries.cutoff_bucket(self.cutoff).alias("bucket")] if self.cutoff else []
+        window = SplitWindow(pending.select(*REPORT_INPUT, *bucket), (), order)
+        rows, sides = window.rows, {"bucket_line": "bucket"} if self.cutoff else {}
         detail, orders, dimensions, totals = side_by_side(
             target.spark,
             [
-                lambda: pin(self._detail(window.rank("position", keys, "line"), rows)),
+                lambda: pin(self._detail(window.rank("position", keys, "line", **sides), rows)),
                 lambda: pin(self._orders(rows)),
                 lambda: pin(summaries.summarize_dimensions(rows, self._dimensions())),
                 lambda: pin(self._totals(rows)),
@@ -82,7 +85,7 @@ class Report:
         for line in sorted(totals.collect(), key=lambda line: line.position):
             figures = self.stem, line.label, line.orders, line.loggers
             log.info("%s, %s: %d orders, %d loggers", *figures)
-        return detail.drop("line")
+        return detail.drop("line", "bucket_line")
 
     def _detail(self, ranked: DataFrame, rows: DataFrame) -> DataFrame:
         shown = {name: or_empty(name) for name in _STORED_TEXT}
@@ -93,7 +96,7 @@ class Report:
         shown["logger_prefix"] = logger_prefix("logger")
         shown["pair_key"] = or_empty(pair_key())
         shown["order_unregistered"] = F.lit("Sim")
-        bucket = [summaries.cutoff_bucket(self.cutoff).alias("bucket")] if self.cutoff else []
+        bucket = ["bucket", "bucket_line"] if self.cutoff else []
         counted = summaries.with_order_pending(ranked, rows)
         return counted.withColumns(shown).select(*self.detail_headers, *bucket, "position", "line")
 
@@ -101,7 +104,11 @@ class Report:
         whole = rows.withColumn("scope", F.lit("all"))
         scoped = summaries.in_scopes(rows, self.cutoff) if self.cutoff else whole
         latest = "collected" if self.unregistered_orders else "delivered"
-        return summarize_orders(scoped, ["scope"], latest, self.date_order)
+        lines = summarize_orders(scoped, ["scope"], latest, self.date_order, self.part_length)
+        if not self.part_length:
+            return lines
+        parts = lines.withColumnRenamed("position", "order_position")
+        return SplitWindow(parts, ["scope"], ["order_position", "part"]).row_number("position")
 
     def _dimensions(self) -> dict[str, Column]:
         dimensions = summaries.report_dimensions().items()
@@ -137,10 +144,11 @@ class Report:
             return NamedTable(name, rows.withColumnRenamed("position", "line"), headers)
 
         def orders_in(name: str, scope: str) -> NamedTable:
-            return summary(name, orders.where(F.col("scope") == scope), titles.ORDER_HEADERS)
+            headers = titles.ORDER_HEADERS | ({"part": "Parte"} if self.part_length else {})
+            return summary(name, orders.where(F.col("scope") == scope), headers)
 
         def detail_in(name: str, bucket: str) -> NamedTable:
-            rows = detail.where(F.col("bucket") == bucket)
+            rows = detail.where(F.col("bucket") == bucket).withColumn("line", F.col("bucket_line"))
             return NamedTable(name, rows, self.detail_headers, optional=bucket == "undated")
 
         tables = [

@@ -1,6 +1,8 @@
 """The three full reports, alone or in one run.
 
 Each writes a folder with ``tables``, ``workbook``, ``csv``, ``totals`` and ``manifest``.
+``part_length`` spreads the lists of each order over lines of about that many characters, for
+orders that are too large for one.
 """
 
 from datetime import date
@@ -29,10 +31,11 @@ def pending_report(
     equipment: str = SYOS,
     cutoff: date = defaults.CUTOFF,
     date_order: DateOrder = "calendar",
+    part_length: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Report the delivered but unregistered loggers of one type, split at the delivery cutoff."""
-    report = Report(equipment, cutoff, date_order=date_order)
+    report = Report(equipment, cutoff, date_order=date_order, part_length=part_length)
     rows = reconcile(spark, source).pending_of(equipment)
     return report.write(rows, output_folder(spark, output) / report.stem)
 
@@ -44,10 +47,12 @@ def prefix_report(
     equipment: str = OTHER_EQUIPMENT,
     cutoff: date = defaults.CUTOFF,
     date_order: DateOrder = "calendar",
+    part_length: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Report pending loggers of unrecognized equipment, with the prefixes that lack a rule."""
-    report = Report(equipment, cutoff, with_prefix=True, date_order=date_order)
+    layout = {"date_order": date_order, "part_length": part_length}
+    report = Report(equipment, cutoff, with_prefix=True, **layout)
     rows = reconcile(spark, source).pending_of(equipment)
     return report.write(rows, output_folder(spark, output) / report.stem)
 
@@ -58,10 +63,12 @@ def unregistered_report(
     *,
     equipment: str = SYOS,
     date_order: DateOrder = "calendar",
+    part_length: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Report the pending loggers of one type whose order has no registered device at all."""
-    report = Report(equipment, unregistered_orders=True, date_order=date_order)
+    layout = {"date_order": date_order, "part_length": part_length}
+    report = Report(equipment, unregistered_orders=True, **layout)
     rows = reconcile(spark, source).unregistered_of(equipment)
     return report.write(rows, output_folder(spark, output) / report.stem)
 
@@ -86,6 +93,7 @@ def all_reports_run(
     *,
     cutoff: date = defaults.CUTOFF,
     date_order: DateOrder = "calendar",
+    part_length: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Write all three reports from one reading of the sources, and list the tables written.
@@ -94,15 +102,16 @@ def all_reports_run(
     written. After a stop, a run with the same arguments keeps that reading and the finished reports
     and writes only the others.
     """
+    layout = {"date_order": date_order, "part_length": part_length}
     reports = {
-        "syos": Report(SYOS, cutoff, date_order=date_order),
-        "outros": Report(OTHER_EQUIPMENT, cutoff, with_prefix=True, date_order=date_order),
-        "unregistered": Report(SYOS, unregistered_orders=True, date_order=date_order),
+        "syos": Report(SYOS, cutoff, **layout),
+        "outros": Report(OTHER_EQUIPMENT, cutoff, with_prefix=True, **layout),
+        "unregistered": Report(SYOS, unregistered_orders=True, **layout),
     }
     folder = output_folder(spark, output)
     run = folder / "_unfinished"
     recon = reconcile(spark, source)
-    rows = _reading(recon, run, f"{recon.tables.path('shipment_stage')} {cutoff} {date_order}")
+    rows = _reading(recon, run, f"{recon.tables.path('shipment_stage')} {cutoff} {layout}")
     unwritten = {name: report for name, report in reports.items() if not (run / name).exists()}
     side_by_side(spark, (partial(r.write, rows.where(n), run / n) for n, r in unwritten.items()))
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -11,47 +12,52 @@ from coldtally.operators.grouping import fixed_rows
 from coldtally.operators.joins import union_all
 from coldtally.operators.tasks import side_by_side
 from coldtally.sinks.csv import write_csv
-from coldtally.sinks.workbook import NamedTable, write_workbooks
+from coldtally.sinks.spreadsheet_xml import SHEET_ROWS
+from coldtally.sinks.workbook import NamedTable, volume_names, write_workbooks
 from coldtally.storage.paths import Location
 
 #: A table is spread over the cores in files whose length stays within these bounds.
 FEWEST_LINES, MOST_LINES = 20_000, 1_000_000
 
-_MANIFEST = "position int, table_name string, folder string, row_count bigint"
+_MANIFEST = (
+    "position int, table_name string, folder string, row_count bigint, workbooks array<string>"
+)
 
 
 def write_report(
     tables: Sequence[NamedTable], folder: Location, stem: str, csv_files: Mapping[str, str]
 ) -> None:
-    """Write a report into a new folder.
+    """Write a report into a new folder. Each table's lines count from 1.
 
     Every table becomes a sorted Parquet table under ``tables`` and a sheet of
-    ``workbook/<stem>.xlsx``. ``csv_files`` maps table names to folders under ``csv``. The manifest
-    comes last and has each table's row count as read back.
+    ``workbook/<stem>.xlsx``. ``csv_files`` maps table names to folders under ``csv``. Those are the
+    large tables, so they are sorted once for all three forms. The manifest comes last.
     """
     last_lines = _per_table([table.rows.select("line") for table in tables], F.max("line"))
-    in_files = {
-        table.name: _in_files(table, last_line)
-        for table, last_line in zip(tables, last_lines, strict=True)
-        if last_line or not table.optional
-    }
-    sheets = [table for table in tables if table.name in in_files]
+    given = [(table, last) for table, last in zip(tables, last_lines) if last or not table.optional]
+    in_files = {table.name: _in_files(table, last_line) for table, last_line in given}
+    sheets = [in_files[table.name] if table.name in csv_files else table for table, _ in given]
+    shared = [in_files[name].rows.persist() for name in csv_files]
+    titled = {name: table.titled(table.rows) for name, table in in_files.items()}
     writes = [
-        partial(_write_tables, in_files, folder),
-        partial(write_workbooks, sheets, folder / "workbook", stem),
+        partial(write_workbooks, sheets, folder / "workbook", stem, sheet_rows=SHEET_ROWS),
+        *(partial(write_csv, titled[name], folder / "csv" / to) for name, to in csv_files.items()),
+        partial(_write_tables, titled, folder, stem),
     ]
-    for name, csv_name in csv_files.items():
-        writes.append(partial(write_csv, in_files[name], folder / "csv" / csv_name))
-    manifest, *_ = side_by_side(folder.spark, writes)
+    try:
+        *_, manifest = side_by_side(folder.spark, writes)
+    finally:
+        for rows in shared:
+            rows.unpersist()
     manifest.write.parquet((folder / "manifest").path)
 
 
 def read_manifest(folder: Location) -> DataFrame:
-    """A written report's tables: ``position``, ``table_name``, ``folder`` and ``row_count``."""
+    """A report's tables in order, each with its folder, its rows as read back and its workbooks."""
     return folder.spark.read.schema(_MANIFEST).parquet((folder / "manifest").path)
 
 
-def _write_tables(tables: Mapping[str, DataFrame], folder: Location) -> DataFrame:
+def _write_tables(tables: Mapping[str, DataFrame], folder: Location, stem: str) -> DataFrame:
     """Write the tables as Parquet and return their manifest."""
     positions = range(1, len(tables) + 1)
     places = [
@@ -61,7 +67,8 @@ def _write_tables(tables: Mapping[str, DataFrame], folder: Location) -> DataFram
     writes = (partial((folder / place).store, rows) for place, rows in zip(places, tables.values()))
     stored = side_by_side(folder.spark, writes)
     counts = _per_table([rows.select() for rows in stored], F.count("*"))
-    entries = list(zip(positions, tables, places, counts, strict=True))
+    volumes = [volume_names(stem, count, SHEET_ROWS) for count in counts]
+    entries = list(zip(positions, tables, places, counts, volumes, strict=True))
     return fixed_rows(folder.spark, entries, _MANIFEST).coalesce(1)
 
 
@@ -72,9 +79,9 @@ def _per_table(tables: Sequence[DataFrame], measure: Column) -> list[int]:
     return [figures.get(n, 0) for n in range(len(tables))]
 
 
-def _in_files(table: NamedTable, last_line: int) -> DataFrame:
+def _in_files(table: NamedTable, last_line: int) -> NamedTable:
     """The table sorted into files. Line numbers say which, so nothing needs to be sampled."""
     per_core = last_line // table.rows.sparkSession.sparkContext.defaultParallelism + 1
     lines = min(max(per_core, FEWEST_LINES), MOST_LINES)
     rows = table.rows.repartitionById(last_line // lines + 1, F.expr(f"int(line div {lines})"))
-    return table.titled(rows.sortWithinPartitions("line"))
+    return replace(table, rows=rows.sortWithinPartitions("line"), is_sorted=True)

@@ -10,6 +10,7 @@ import pytest
 from coldtally.plans.reports.builder import Report
 from coldtally.plans.reports.listing import pending_listing
 from coldtally.plans.reports.pending import all_reports_run, pending_report
+from coldtally.plans.reports.titles import LISTING_HEADERS
 from coldtally.plans.reports.workbooks import site_workbooks
 from tests.support.results import assert_as_defined, open_workbook, rows_of
 from tests.support.stops import stopping
@@ -136,6 +137,25 @@ def test_a_rerun_replaces_the_whole_report(spark, tmp_path, folder):
     assert (len(tables), tables[0]) == (11, "01_entrega_antes_02_01_2026")
 
 
+def test_small_tables_lie_whole_in_the_first_volume(scattered, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr("coldtally.sinks.report.SHEET_ROWS", 10)
+    monkeypatch.setattr("coldtally.sinks.report.FEWEST_LINES", 7)
+    days = [None if n % 12 == 11 else "05-03" for n in range(25)]
+    stage = [shipment("A", f"SY{n:02d}", delivered=day) for n, day in enumerate(days)]
+    source = write_tables(tmp_path, shipment_stage=stage)
+    pending_report(scattered, source, part_length=60, output=folder.path)
+
+    report = Path(folder, "syos_pendentes")
+    names = [f"syos_pendentes{n}.xlsx" for n in ("", "_2", "_3")]
+    manifest = dict(rows_of(pq.read_table(report / "manifest"), "table_name", "workbooks"))
+    assert (manifest[WHOLE[0]], manifest["Sem data entrega"]) == (names, names[:1])
+    volumes = [open_workbook(report / "workbook" / name) for name in names]
+    assert [row[1] for row in volumes[0]["Sem data entrega"][1:]] == ["SY11", "SY23"]
+    listed = [row[1] for volume in volumes for row in volume[WHOLE[0]][1:]]
+    assert listed == [row["logger"] for row in stage]
+    assert [row[-1] for row in volumes[0][WHOLE[1]]] == ["Parte", 1, 2, 3]
+
+
 def test_the_listing_falls_back_only_without_a_readable_newest_page(spark, tmp_path, folder):
     wanted = '"status":"pendente","equipamento":"Sensor web"'
     record = f'{{"pedido":"H",{wanted},"data_coleta":"2025-9-1"}}'
@@ -163,6 +183,9 @@ def test_the_listing_falls_back_only_without_a_readable_newest_page(spark, tmp_p
         ["Pedido", "Logger", "Data coleta", "Data entrega", "UF"],
         ["H", "", "01/09/2025", "", ""],
     ]
+    for site in (2, 5):
+        [sheet] = open_workbook(listing / f"workbooks/site_{site}.xlsx").items()
+        assert sheet == ("Sensor web pendentes", [list(LISTING_HEADERS.values())])
     assert [line[0] for line in csv_lines(listing / "csv")] == ["Unidade", "1", "3", "4"]
 
 

@@ -27,6 +27,13 @@ def test_rank_and_row_number(rows, within):
     assert rows_of(found, *within, "score", "n") == rows_of(expected, *within, "score", "n")
 
 
+def test_rows_are_also_numbered_within_their_class(rows):
+    classed = rows.withColumn("kind", F.expr("nullif(id % 3, 0)"))
+    found = SplitWindow(classed, ["g"], ["id"]).rank("rank", ["id"], "n", own="kind")
+    own = F.row_number().over(Window.partitionBy("g", "kind").orderBy("id"))
+    assert rows_of(found, "id", "own") == rows_of(classed.select("id", own))
+
+
 def test_running_sums(rows):
     plain = Window.partitionBy("g").orderBy("score", "id")
     found = SplitWindow(rows, ["g"], ["score", "id"]).running_sums(total="id")
