@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coldtally import defaults
 from coldtally.jobs import JOBS
 from coldtally.session import build_session
-from coldtally.sources.database import REGISTRY_TABLES, Database
+from coldtally.sources.database import Database
 from coldtally.sources.folders import read_page_files, read_upload_files
 from coldtally.sources.tables import Tables
 from coldtally.storage.scratch import release_scratch
@@ -93,7 +93,7 @@ def _database(options: argparse.Namespace) -> Database | None:
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace, registry: Database | None) -> Tables:
-    frames = {name: registry.read(spark, name) for name in REGISTRY_TABLES if registry}
+    frames = registry.land_registry(spark) if registry else {}
     if options.page_files:
         frames["dashboard_pages"] = read_page_files(spark, options.page_files)
     if options.upload_files:

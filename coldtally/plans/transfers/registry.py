@@ -4,11 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coldtally.operators.joins import spread_join
+from coldtally.operators.registry import Registry
 from coldtally.operators.tasks import side_by_side
 from coldtally.sources.database import REGISTRY_TABLES, Database, in_process_database
 from coldtally.sources.tables import Source, Tables
 from coldtally.storage.paths import Location, publish
-from coldtally.storage.scratch import output_folder
+from coldtally.storage.scratch import output_folder, unpin
 
 
 def registry_database_extract(
@@ -34,13 +36,14 @@ def registry_database_extract(
 
 
 def _extract(database: Database, target: Location) -> DataFrame:
-    """The database only scans id ranges; the joins run on the cluster."""
-    reads = (partial(database.read, target.spark, name) for name in REGISTRY_TABLES)
-    orders, devices, items = side_by_side(target.spark, reads)
-    flat = (
-        items.withColumnRenamed("id", "item_id")
-        .join(devices.withColumnRenamed("id", "fk_device"), "fk_device", "left")
-        .join(orders.withColumnRenamed("id", "fk_order"), "fk_order", "left")
-        .select("item_id", "order_code", "client", "serial_number", "included_at")
-    )
-    return publish(flat, target)
+    """The database only scans id ranges; the joins run on the cluster, with hot ids salted."""
+    landed = database.land_registry(target.spark)
+    registry = Registry(Tables(target.spark, frames=landed))
+    flat = registry.items
+    for name, link in (("registry_devices", "fk_device"), ("registry_orders", "fk_order")):
+        table = landed[name].withColumnRenamed("id", link)
+        flat = spread_join(flat, table, [link], "left", registry.hot_ids)
+    columns = ["item_id", "order_code", "client", "serial_number", "included_at"]
+    extract = publish(flat.select(columns), target)
+    unpin(*landed.values())
+    return extract
