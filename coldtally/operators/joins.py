@@ -40,6 +40,24 @@ def lookup(
     return joined.drop("_salt", *theirs.values())
 
 
+def lookup_grouped(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: HotValues
+) -> DataFrame:
+    """``lookup`` in a table that was just grouped by these trimmed text keys, none of them null.
+
+    Unless some key may be hot, the join uses the table's partitions as they are and so saves it a
+    shuffle. A row with a null key is scattered under a stand-in that no trimmed key can equal.
+    """
+    if all(set(hot.by_column.get(key, ())) - {None} for key in keys):
+        return lookup(rows, table, keys, how, hot)
+    if how == "inner":
+        return rows.join(table, list(keys))
+    tag = F.col(hot.row_tag) if hot.row_tag in rows.columns else F.spark_partition_id()
+    ours = {f"_joined_{key}": F.coalesce(key, F.concat(F.lit(" "), tag)) for key in keys}
+    theirs = table.withColumnsRenamed(dict(zip(keys, ours, strict=True)))
+    return rows.withColumns(ours).join(theirs, list(ours), how).drop(*ours)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, aligned by name; a column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -32,7 +32,7 @@ class Ledger:
             [
                 lambda: self.shipments.create(_shipments(tables["stage_changes"]), shipped),
                 lambda: self.registrations.create(
-                    self._registrations(tables["registry_changes"]),
+                    _registrations(self._registry.resolved(tables["registry_changes"], "left")),
                     self._registry.registrations.select("item_id", *PAIR),
                 ),
             ],
@@ -48,7 +48,7 @@ class Ledger:
             self._spark,
             [
                 lambda: self.shipments.merge(_shipments(stage_changes), batch),
-                lambda: self.registrations.merge(self._registrations(registry_changes), batch),
+                lambda: self._merge_items(registry_changes, batch),
             ],
         )
         changed_items = self.registrations.last_changes()
@@ -60,10 +60,9 @@ class Ledger:
         registered = self.registrations.read(only=touched, hot=self._registry.hot_pairs)
         return touched.join(with_status(self.shipments.read(touched), registered), PAIR, "left")
 
-    def _registrations(self, changes: DataFrame) -> DataFrame:
-        """Item changes as changes of registrations: an item that names no pair registers none."""
-        gone = (F.col("is_deleted") | ~has_pair()).alias("is_deleted")
-        return self._registry.resolved(changes, "left").select("item_id", *PAIR, *FEED_ORDER, gone)
+    def _merge_items(self, changes: DataFrame, batch: int) -> None:
+        with self._registry.resolving(changes, "left") as resolved:
+            self.registrations.merge(_registrations(resolved), batch)
 
 
 def with_status(shipments: DataFrame, registrations: DataFrame) -> DataFrame:
@@ -73,6 +72,12 @@ def with_status(shipments: DataFrame, registrations: DataFrame) -> DataFrame:
     return rows.withColumn("status", status(F.col("_registered"))).drop("_registered")
 
 
+def _registrations(resolved: DataFrame) -> DataFrame:
+    """Item changes as changes of registrations: an item that names no pair registers none."""
+    gone = (F.col("is_deleted") | ~has_pair()).alias("is_deleted")
+    return resolved.select("item_id", *PAIR, *FEED_ORDER, gone)
+
+
 def _shipments(changes: DataFrame) -> DataFrame:
     state = ["is_deleted", "is_delivered", "site_id", "delivery_time"]
     return with_pair(changes).where(has_pair()).select(*PAIR, *FEED_ORDER, *state)

@@ -15,11 +15,12 @@ from coldtally.functions.labels import LABEL_INPUTS, LabelRules, Rule
 from coldtally.functions.text import as_key, evaluated_once, has_pair
 from coldtally.functions.times import days_between
 from coldtally.operators.grouping import greatest_per
-from coldtally.operators.joins import lookup
-from coldtally.operators.registry import Registry
+from coldtally.operators.joins import lookup, lookup_grouped
+from coldtally.operators.registry import Registry, per_pair
 from coldtally.operators.skew import HotValues, find_hot_values
 from coldtally.sources.schemas import STAGE_COLUMNS
 from coldtally.sources.tables import Source, Tables
+from coldtally.storage.scratch import pin
 from coldtally.vocabulary import IN_TRANSIT, PAIR, PENDING, REGISTERED
 
 _DECIDING = ["is_delivered", "delivered_at", "collected_at"]
@@ -27,6 +28,9 @@ _DECIDING = ["is_delivered", "delivered_at", "collected_at"]
 #: A pair's *main row* is its greatest stage row in this order: the latest delivery wins.
 MAIN_ROW_ORDER = _DECIDING + [name for name in STAGE_COLUMNS if name not in _DECIDING]
 
+#: A helper column of the stage that tells copies of a row apart, for spreading them over tasks.
+ROW_TAG = "row_in_file"
+
 #: What stored SLA items have of their main row.
 STORED_SLA_COLUMNS = ("site_id", "equipment", "mode_label")
 
@@ -46,6 +50,11 @@ def _is_on_time(deadline_days: int) -> Column:
     return F.coalesce(F.col("days") <= deadline_days, F.lit(False))
 
 
+def _with_timing(items: DataFrame, deadline_days: int) -> DataFrame:
+    days = days_between("delivery_time", "included_at")
+    return items.withColumn("days", days).withColumn("on_time", _is_on_time(deadline_days))
+
+
 def with_pair(rows: DataFrame) -> DataFrame:
     """Stage rows or stage changes with ``order_key``, ``logger_key`` and ``delivery_time``."""
     return rows.withColumns(
@@ -100,24 +109,25 @@ class Reconciliation:
         """Every stage row as stored, with its pair, its delivery time and its place in its file."""
         rows = self.tables["shipment_stage"]
         if self.tables.path("shipment_stage"):
-            rows = rows.withColumn("row_in_file", F.col("_metadata.row_index"))
+            rows = rows.withColumn(ROW_TAG, F.col("_metadata.row_index"))
         return with_pair(rows)
 
     @cached_property
     def hot_keys(self) -> HotValues:
         """The orders, loggers and sites that dominate the stage."""
-        return find_hot_values(self.stage, [*PAIR, "site_id"], "row_in_file")
+        return find_hot_values(self.stage, [*PAIR, "site_id"], ROW_TAG)
 
-    def for_several_outputs(self) -> "Reconciliation":
-        """The same reconciliation with the registry joined once, not anew for every output."""
-        shared = Reconciliation(self.spark, self.tables)
-        shared.registry = self.registry.joined_once()
-        return shared
+    def for_several_outputs(self, *sla_columns: str) -> "Reconciliation":
+        """The same reconciliation, with the joins that its datasets have in common made once.
+
+        ``sla_columns`` are the columns of their main rows that SLA items will be asked for.
+        """
+        return _SharedReconciliation(self, sla_columns)
 
     def with_status(self, stage_rows: DataFrame) -> DataFrame:
         """Stage rows, once each, with their ``status``. Filter them first, so the scan does it."""
         registered = self.registry.pairs.select(*PAIR, F.lit(True).alias("_registered"))
-        rows = lookup(stage_rows, registered, PAIR, hot=self.hot_keys)
+        rows = lookup_grouped(stage_rows, registered, PAIR, "left", self.hot_keys)
         return rows.withColumn("status", status(F.col("_registered"))).drop("_registered")
 
     @cached_property
@@ -131,7 +141,7 @@ class Reconciliation:
         return self.stage.where("is_delivered")
 
     def _pending_among(self, delivered: DataFrame) -> DataFrame:
-        rows = lookup(delivered, self.registry.pairs, PAIR, "left_anti", self.hot_keys)
+        rows = lookup_grouped(delivered, self.registry.pairs, PAIR, "left_anti", self.hot_keys)
         return rows.withColumn("status", F.lit(PENDING))
 
     @cached_property
@@ -195,15 +205,37 @@ class Reconciliation:
         item that lacks either time is late.
         """
         deliveries = self.main_rows(*columns).where("is_delivered").drop("is_delivered")
-        days = days_between("delivery_time", "included_at")
-        matched = lookup(registrations, deliveries, PAIR, "inner", self.registry.hot_pairs)
-        return matched.withColumn("days", days).withColumn("on_time", _is_on_time(deadline_days))
+        matched = lookup_grouped(registrations, deliveries, PAIR, "inner", self.registry.hot_pairs)
+        return _with_timing(matched, deadline_days)
 
     def sla_items(self, *columns: str, deadline_days: int = defaults.DEADLINE_DAYS) -> DataFrame:
         """The timed registrations that count for the SLA."""
         return self.timed(self.registry.sla_registrations, *columns, deadline_days=deadline_days)
 
 
+class _SharedReconciliation(Reconciliation):
+    """Stores every registration with its pair's main row, and takes all it can from that table."""
+
+    def __init__(self, lazy: Reconciliation, sla_columns: Sequence[str]):
+        super().__init__(lazy.spark, lazy.tables)
+        registry, self.rules, self._sla_columns = lazy.registry, lazy.rules, sla_columns
+        marked = lookup(registry.orders, registry.excluded_orders, ["order_key"])
+        items, main = registry.resolved(registry.items, orders=marked), lazy.main_rows(*sla_columns)
+        self._matched = pin(lookup_grouped(items, main, PAIR, "left", registry.hot_pairs))
+        self.registry.registrations = self._matched.select(items.drop("listed").columns)
+
+    @cached_property
+    def registry_only_pairs(self) -> DataFrame:
+        return per_pair(self._matched.where(F.isnull("is_delivered")))
+
+    def sla_items(self, *columns: str, deadline_days: int = defaults.DEADLINE_DAYS) -> DataFrame:
+        if not set(columns) <= set(self._sla_columns):
+            return super().sla_items(*columns, deadline_days=deadline_days)
+        counted = self._matched.where("is_delivered AND listed IS NULL")
+        items = counted.select(*self.registry.registrations.columns, "delivery_time", *columns)
+        return _with_timing(items, deadline_days)
+
+
 class StoredReconciliation(Reconciliation):
     """The same datasets, taken from a stored reconciliation where it has them.
 
@@ -230,7 +262,7 @@ class StoredReconciliation(Reconciliation):
     def labelled(self, rows: DataFrame, *labels: str) -> DataFrame:
         return rows if "equipment" in rows.columns else super().labelled(rows, *labels)
 
-    def for_several_outputs(self) -> Reconciliation:
+    def for_several_outputs(self, *sla_columns: str) -> Reconciliation:
         return self
 
     def with_status(self, stage_rows: DataFrame) -> DataFrame:

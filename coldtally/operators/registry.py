@@ -4,7 +4,8 @@ A *registration* is an item whose order and device exist and have a code and a s
 trimmed, are its *pair*.
 """
 
-from copy import copy
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,17 @@ from coldtally.functions.text import as_key
 from coldtally.operators.joins import lookup, spread_join
 from coldtally.operators.skew import HOT_ONE_IN, HotValues, find_hot_values
 from coldtally.sources.tables import Tables
-from coldtally.storage.scratch import pin
+from coldtally.storage.scratch import pin, unpin
 from coldtally.vocabulary import PAIR
 
 
+def per_pair(registrations: DataFrame) -> DataFrame:
+    """One row for each of their pairs, with its ``registrations`` and ``first_included_at``."""
+    return registrations.groupBy(*PAIR).agg(
+        F.count("*").alias("registrations"), F.min("included_at").alias("first_included_at")
+    )
+
+
 class Registry:
     """Lazy plans over the registry's tables and the SLA exclusions. None is assumed to be small."""
 
@@ -80,9 +88,7 @@ class Registry:
     @property
     def pairs(self) -> DataFrame:
         """One row per registered pair, with its ``registrations`` and ``first_included_at``."""
-        return self.registrations.groupBy(*PAIR).agg(
-            F.count("*").alias("registrations"), F.min("included_at").alias("first_included_at")
-        )
+        return per_pair(self.registrations)
 
     @cached_property
     def registered_orders(self) -> DataFrame:
@@ -106,10 +112,19 @@ class Registry:
         """The registrations of such orders, which are sifted before the join while they are few."""
         return self.resolved(self.items, orders=self.not_excluded(self.orders))
 
-    def joined_once(self) -> "Registry":
-        """The same registry with its registrations stored, for jobs that use them several times."""
-        marked = lookup(self.orders, self.excluded_orders, ["order_key"])
-        rows, stored = pin(self.resolved(self.items, orders=marked)), copy(self)
-        stored.registrations = rows.drop("listed")
-        stored.sla_registrations = rows.where(F.isnull("listed")).drop("listed")
-        return stored
+    @contextmanager
+    def resolving(self, batch: DataFrame, how: str = "inner") -> Iterator[DataFrame]:
+        """``resolved`` for a batch of items, to be used within the block.
+
+        The batch is stored, which tells Spark its size. Orders and devices are then narrowed to
+        those that it names while they are scanned, so a small batch shuffles neither.
+        """
+        rows = items = pin(batch)
+        hot = find_hot_values(items, ["fk_order", "fk_device"])
+        for table, link in ((self.devices, "fk_device"), (self.orders, "fk_order")):
+            named = table.join(items.select(link).distinct(), link, "left_semi")
+            rows = spread_join(rows, named, [link], how, hot).drop(link)
+        try:
+            yield rows
+        finally:
+            unpin(items)

@@ -30,7 +30,7 @@ def dashboard_panels(
 
     ``filters`` is a table of settings to use instead of the saved ones.
     """
-    recon = reconcile(spark, source)
+    recon = reconcile(spark, source).for_several_outputs(*SLA_LABELS)
     given = Tables(spark, frames={"dashboard_filters": filters})
     settings = saved_filters(recon.tables if filters is None else given)
 

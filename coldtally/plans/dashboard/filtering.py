@@ -49,7 +49,7 @@ def filter_totals(
     spark: SparkSession, source: Source, *, deadline_days: int = defaults.DEADLINE_DAYS
 ) -> DataFrame:
     """Compute the headline counts and the on-time rate of each saved filter, even an empty one."""
-    recon = reconcile(spark, source)
+    recon = reconcile(spark, source).for_several_outputs(*SLA_LABELS)
     filters, status = saved_filters(recon.tables), F.col("status")
     shipments = (
         filter_stage(recon.labelled(recon.shipments), filters)

@@ -1,8 +1,9 @@
 """The snapshot that the dashboard reads: stage records, SLA records and a header."""
 
+import logging
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coldtally import defaults
@@ -13,6 +14,8 @@ from coldtally.sinks.snapshot import SnapshotStore
 from coldtally.sources.tables import Source
 from coldtally.storage.scratch import output_folder
 
+log = logging.getLogger(__name__)
+
 
 def snapshot_metadata(
     spark: SparkSession,
@@ -58,23 +61,27 @@ def dashboard_refresh(
     """Build the snapshot and make it the current one under ``<output>/snapshots``.
 
     It becomes current only after it has read back intact, and the previous one stays as a backup.
-    Returns the stored records; ``dataset`` tells ``stage`` from ``sla``.
+    Logs its counts, and returns the stored records; ``dataset`` tells ``stage`` from ``sla``.
     """
-    recon = reconcile(spark, source).for_several_outputs()
+    recon = reconcile(spark, source).for_several_outputs(*records.SLA_LABELS)
     recent = recon.stage.where(records.is_since("collected_at", stage_min_date))
-    shipments = recon.labelled(recon.with_status(recent))
+    seen, deliveries = Observation(), F.count_if("is_delivered").alias("delivered")
+    shipments = recon.labelled(recon.with_status(recent)).observe(seen, deliveries)
     items = recon.sla_items(*records.SLA_LABELS, deadline_days=deadline_days)
     items = items.where(records.is_since("delivery_time", sla_min_date))
     made = records.parameters(run_time, stage_min_date, sla_min_date, deadline_days)
 
     store = SnapshotStore(output_folder(spark, output) / "snapshots")
-    store.save(
+    counts = store.save(
         {
             "stage": shipments.select(records.stage_record()),
             "sla": items.select(records.sla_record()),
             "metadata": records.header(recon, made, source_name),
         }
     )
+    stage, delivered = counts["stage"], seen.get["delivered"] if counts["stage"] else 0
+    figures = stage, delivered, stage - delivered, counts["sla"]
+    log.info("stage: %d (%d delivered, %d in transit), SLA: %d", *figures)
     return union_all(
         store.read(name).select(F.lit(name).alias("dataset"), "*") for name in ("stage", "sla")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coldtally import defaults
 from coldtally.functions.text import pair_key
 from coldtally.functions.times import month_label
-from coldtally.operators.reconcile import STORED_SLA_COLUMNS, Reconciliation, reconcile
+from coldtally.operators.reconcile import ROW_TAG, STORED_SLA_COLUMNS, Reconciliation, reconcile
 from coldtally.operators.tasks import side_by_side
 from coldtally.sources.tables import Source, Tables
 from coldtally.storage.paths import replacing
@@ -29,12 +29,13 @@ def reconcile_load(
     ``sla_items``, which replace earlier ones together. Other jobs start from them when their
     source names that folder as ``reconciled``. Returns the first two as read back.
     """
-    recon = Reconciliation(spark, source).for_several_outputs()
+    recon = Reconciliation(spark, source).for_several_outputs(*STORED_SLA_COLUMNS)
     # Rows in transit have their status without a look at the registry.
     in_transit = recon.stage.where("NOT is_delivered").withColumn("status", F.lit(IN_TRANSIT))
+    delivered = recon.with_status(recon.delivered)
     writers = {
-        "delivered": recon.labelled(recon.with_status(recon.delivered)).write.partitionBy("status"),
-        "in_transit": recon.labelled(in_transit).write,
+        "delivered": recon.labelled(delivered).drop(ROW_TAG).write.partitionBy("status"),
+        "in_transit": recon.labelled(in_transit).drop(ROW_TAG).write,
         "registry_only": recon.registry_only_pairs.write,
         "sla_items": recon.sla_items(*STORED_SLA_COLUMNS, deadline_days=deadline_days).write,
     }

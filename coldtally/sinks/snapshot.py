@@ -23,17 +23,21 @@ class SnapshotStore:
         self.root = root
         self._log = CommitLog(root)
 
-    def save(self, datasets: Mapping[str, DataFrame]) -> None:
-        """Write the datasets as compact JSON lines, check them, and only then make them current."""
+    def save(self, datasets: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Write the datasets as compact JSON lines, check them, and only then make them current.
+
+        Returns the number of records in each.
+        """
         version = OwnFolder(self.root, "snapshot")
         writes = [partial(_write_checked, rows, version / name) for name, rows in datasets.items()]
         try:
-            side_by_side(self.root.spark, writes)
+            counts = side_by_side(self.root.spark, writes)
         except Exception:
             version.discard()
             raise
         schemas = {name: schema_text(rows) for name, rows in datasets.items()}
         self._log.append({"folder": version.name, "schemas": schemas})
+        return dict(zip(datasets, counts, strict=True))
 
     def read(self, name: str, versions_back: int = 0) -> DataFrame:
         """A dataset of the current snapshot, or of an earlier one."""
@@ -52,10 +56,11 @@ def _fingerprint(rows: DataFrame) -> list[Column]:
     return [F.count("*").alias("rows"), checksum.cast("string").alias("checksum")]
 
 
-def _write_checked(rows: DataFrame, folder: Location) -> None:
+def _write_checked(rows: DataFrame, folder: Location) -> int:
     """Measure the rows on their way out, which costs no second pass, and again from the files."""
     written = Observation()
     rows.observe(written, *_fingerprint(rows)).write.json(folder.path, ignoreNullFields=False)
     found = _read(folder, schema_text(rows)).agg(*_fingerprint(rows)).first().asDict()
     if found != written.get:
         raise SnapshotError(f"{folder} reads back as {found}, but {written.get} was written")
+    return found["rows"]

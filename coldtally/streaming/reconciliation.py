@@ -14,7 +14,7 @@ from coldtally.operators.registry import Registry
 from coldtally.sources.tables import Source, Tables
 from coldtally.storage.keyed import BATCH_ORDER, KeyedTable, as_changes
 from coldtally.storage.paths import Location, publish
-from coldtally.storage.scratch import output_folder, pin
+from coldtally.storage.scratch import output_folder, pin, unpin
 from coldtally.streaming.runner import BATCHES, for_each_batch, read_stream
 from coldtally.vocabulary import PAIR, PENDING
 
@@ -94,14 +94,16 @@ def stream_sla_breach_alerts(
     def restate(changes: DataFrame, batch: int) -> None:
         shipments, items = (feed.where("NOT is_deleted") for feed in _apart(changes))
         deliveries = with_pair(shipments).where(has_pair() & F.isnotnull("delivery_time"))
-        events = [
-            deliveries.select(*PAIR, "delivered_at"),
-            registry.resolved(items).select(*PAIR, "included_at"),
-        ]
-        news = pin(first_times(union_all(events)))
+        with registry.resolving(items) as entries:
+            events = [
+                deliveries.select(*PAIR, "delivered_at"),
+                entries.select(*PAIR, "included_at"),
+            ]
+            news = pin(first_times(union_all(events)))
         so_far = earliest.read(only=news.select(*PAIR))
         earliest.merge(as_changes(first_times(news.union(so_far)), batch), batch)
         unmet.merge(as_unmet(earliest.last_changes(), batch), batch)
+        unpin(news)
 
     for_each_batch(_both_feeds(tables, folder, batches), folder, restate)
     return publish(unmet.read().where(F.col("due_date") < clock.date()), folder / "alerts")

@@ -24,10 +24,10 @@ def stream_daily_registrations(
     recon, folder = reconcile(spark, source), output_folder(spark, output)
     items = read_stream(recon.tables, "registry_items", folder, batches)
 
-    def tally(rows: DataFrame) -> DataFrame:
+    def tally(registrations: DataFrame) -> DataFrame:
         equipment = recon.rules.label("equipment", "serial").alias("equipment")
         return (
-            recon.registry.resolved(rows.where(F.isnotnull("included_at")))
+            registrations.where(F.isnotnull("included_at"))
             .withColumn("serial", rule_text("logger_key"))
             .groupBy(F.to_date("included_at").alias("day"), equipment)
             .agg(
@@ -38,11 +38,11 @@ def stream_daily_registrations(
         )
 
     days = KeyedTable(folder / "daily_registrations", _DAY, BATCH_ORDER)
-    days.create(as_changes(tally(items), 0))
+    days.create(as_changes(tally(recon.registry.resolved(items)), 0))
 
-    def add(rows: DataFrame, batch: int) -> None:
+    def grown_days(registrations: DataFrame) -> DataFrame:
         totals = (
-            tally(rows)
+            tally(registrations)
             .withColumn("grew", F.lit(True))
             .unionByName(days.read(), allowMissingColumns=True)
             .groupBy(*_DAY)
@@ -53,7 +53,11 @@ def stream_daily_registrations(
                 F.max("grew").alias("grew"),
             )
         )
-        days.merge(as_changes(totals.where("grew").drop("grew"), batch), batch)
+        return totals.where("grew").drop("grew")
+
+    def add(rows: DataFrame, batch: int) -> None:
+        with recon.registry.resolving(rows) as registrations:
+            days.merge(as_changes(grown_days(registrations), batch), batch)
 
     for_each_batch(items, folder, add)
     return days.read()

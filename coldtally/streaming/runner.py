@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from coldtally.session import STATE_SETTINGS
 from coldtally.sources.schemas import SCHEMAS
 from coldtally.sources.tables import Tables
 from coldtally.storage.keyed import BATCH_ORDER, KeyedTable, as_changes
@@ -35,7 +36,12 @@ def read_stream(tables: Tables, name: str, folder: Location, batches: int = BATC
 
 
 def catch_up(writer: DataStreamWriter, folder: Location) -> None:
-    """Run from the checkpoint in ``folder`` until all that had arrived at the start is done."""
+    """Run from the checkpoint in ``folder`` until all that had arrived at the start is done.
+
+    A session that has not chosen where to keep state is set to keep it on disk.
+    """
+    for name, value in STATE_SETTINGS.items():
+        folder.spark.conf.set(name, folder.spark.conf.get(name, value))
     checkpointed = writer.option("checkpointLocation", (folder / "checkpoint").path)
     checkpointed.trigger(availableNow=True).start().awaitTermination()
 

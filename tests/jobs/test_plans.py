@@ -5,7 +5,10 @@ import re
 import pytest
 
 from coldtally.jobs import JOBS
-from tests.support.results import physical_plan
+from coldtally.operators.registry import Registry
+from coldtally.sources.tables import Tables
+from tests.support.plans import plans_of
+from tests.support.results import physical_plan, rows_of
 
 
 # Joining the registry's three tables takes four shuffles, and reducing them to pairs a fifth.
@@ -26,12 +29,36 @@ def test_shuffles_are_few_and_columns_are_pruned(scattered, messy, name, shuffle
     assert not any(unread in columns for columns in re.findall(r"FileScan parquet \[(.*?)]", plan))
 
 
+@pytest.mark.parametrize("name", ["pending_by_state", "stage_filter", "sla_measure"])
+def test_without_a_hot_pair_each_side_is_shuffled_by_pair_once(scattered, sample, name):
+    plan = physical_plan(JOBS[name](scattered, sample))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*order_key.*logger_key", plan)) == 2
+
+
 @pytest.mark.parametrize("name", ["sla_measure", "client_scorecard", "approx_distinct_summaries"])
 def test_the_stage_is_scanned_once(scattered, messy, name):
     plan = physical_plan(JOBS[name](scattered, messy))
     assert len(re.findall(r"FileScan parquet \[order_code#\d+,logger#", plan)) == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["reconcile_load", "dashboard_refresh", "dashboard_panels", "filter_totals"]
+)
+def test_the_registry_is_joined_once(scattered, messy, name):
+    plans = "".join(plans_of(scattered, lambda: JOBS[name](scattered, messy).collect()))
+    assert len(re.findall(r"FileScan parquet \[id#\d+L,serial_number#\d+](?!.*In\(id)", plans)) == 1
+
+
+def test_a_small_batch_of_items_does_not_shuffle_the_registry(spark, sample):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    registry = Registry(Tables(session, sample))
+    batch = registry.items.orderBy("item_id").limit(20)
+    with registry.resolving(batch, "left") as resolved:
+        assert len(re.findall("BroadcastHashJoin.*LeftSemi", physical_plan(resolved))) == 2
+        assert rows_of(resolved) == rows_of(registry.resolved(batch, "left"))
+
+
 @pytest.mark.parametrize("name", ["dimension_summaries", "filter_totals", "sla_rate_by_month"])
 def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, sample, name, capsys):
     session = spark.newSession()

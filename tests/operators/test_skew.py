@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldtally.operators import skew
-from coldtally.operators.joins import lookup
+from coldtally.operators.joins import lookup, lookup_grouped
 from coldtally.operators.reconcile import Reconciliation
 from coldtally.operators.skew import HotValues, find_hot_values
 from coldtally.sources.tables import Tables
-from tests.support.results import rows_of
+from tests.support.results import physical_plan, rows_of
 
 ROWS = 30_000
 
@@ -52,6 +52,16 @@ def test_salting_changes_no_result(ids, how, row_tag):
     assert rows_of(salted) == rows_of(lookup(rows, table, ["key"], how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_a_grouped_table_is_not_shuffled_again_and_null_keys_are_scattered(ids, how):
+    rows = ids.selectExpr("id", "string(nullif(n, 0)) AS key")
+    table = ids.groupBy(F.expr("string(id % 20000)").alias("key")).count()
+    joined = lookup_grouped(rows, table, ["key"], how, HotValues({"key": [None]}, "id"))
+    expected = rows.join(table, "key", how)
+    assert rows_of(joined, *expected.columns) == rows_of(expected)
+    assert physical_plan(joined).count("Exchange") == 2 and largest_share(joined) < 0.12
+
+
 def test_the_reconciliation_spreads_copies_even_without_adaptive_execution(ids):
     code, serial = "concat('P', n) AS order_code", "concat('S', n)"
     delivered = "1 AS site_id", "true AS is_delivered"
