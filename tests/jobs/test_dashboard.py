@@ -5,13 +5,14 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from coldtally.operators.grouping import fixed_rows
 from coldtally.plans.dashboard import publishing
 from coldtally.plans.dashboard.charts import dashboard_panels
 from coldtally.plans.dashboard.publishing import site_pages_publish
 from coldtally.plans.dashboard.snapshot import dashboard_refresh
-from coldtally.sinks.snapshot import SnapshotError, SnapshotStore
+from coldtally.sinks.snapshot import SnapshotStore
 from coldtally.sources.pages import SLA_FIELDS, STAGE_FIELDS
 from tests.support.results import rows_of
 from tests.support.tables import at, page, registry, shipment, write_tables
@@ -65,14 +66,29 @@ def test_only_the_data_changes_and_reruns_agree(spark, scattered, source, folder
     assert files_in(Path(folder, "pages")) == files
 
 
-def test_pages_that_read_back_damaged_are_not_published(spark, source, folder, monkeypatch):
-    read = publishing.read_text_pieces
+def test_a_page_that_reads_back_damaged_holds_up_no_other(spark, tmp_path, folder, monkeypatch):
+    pages = [(site, site, at("01-01"), page("{}")) for site in (1, 2, 3)]
+    source, read = write_tables(tmp_path, dashboard_pages=pages), publishing.read_text_pieces
+    damaged = F.expr("if(file_name = 'site_2.html', replace(text, '[', ''), text)")
     monkeypatch.setattr(
-        publishing, "read_text_pieces", lambda *place: read(*place).replace('],"sla":[', "][")
+        publishing, "read_text_pieces", lambda *place: read(*place).withColumn("text", damaged)
     )
-    with pytest.raises(SnapshotError, match="did not read back whole"):
-        site_pages_publish(spark, source, output=folder.path)
-    assert folder.names() == []
+    outcomes = site_pages_publish(spark, source, output=folder.path)
+    assert rows_of(outcomes, "site_id", "outcome", "stage_records") == [
+        (1, "published", 0),
+        (2, "bad_data_block", None),
+        (3, "published", 0),
+    ]
+    assert folder.names() == ["pages"]
+    assert {name[:6] for name in (folder / "pages").names()} == {"site_1", "site_3"}
+
+
+def test_a_refresh_reports_its_counts(spark, tmp_path, caplog):
+    stage = [shipment("A", "AR1"), shipment("A", "AR2"), shipment("A", "AR3", is_delivered=False)]
+    source = write_tables(tmp_path, shipment_stage=stage, **registry(("A", "AR1", "05-04")))
+    with caplog.at_level("INFO", "coldtally"):
+        dashboard_refresh(spark, source)
+    assert "stage: 3 (2 delivered, 1 in transit), SLA: 1" in caplog.messages
 
 
 def test_the_snapshot_follows_and_records_its_parameters(spark, source, folder):
