@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coldtally.operators.joins import lookup, union_all
 from coldtally.operators.tasks import in_order, map_rows
 from coldtally.storage.commits import schema_text
-from coldtally.storage.scratch import pin
+from coldtally.storage.scratch import pin, unpin
 
 #: About the most candidates that one task walks through.
 MAX_WALK = 500_000
@@ -22,13 +22,21 @@ def greedy_matching(
 ) -> DataFrame:
     """Go through each group's candidates by (cost, left, right); accept those with both ends free.
 
-    The candidates are cut, in that order, into slices that are walked in parallel. A walk settles
-    every candidate whose fate does not hang on an earlier slice, and leaves the rest for the next
-    pass. The first slice of a group is always settled whole, so even a group in which each choice
-    depends on the one before takes no more passes than it has slices.
+    A candidate without a rival at either end is accepted outright. The others are cut, in that
+    order, into slices that are walked in parallel. A walk settles every candidate whose fate does
+    not hang on an earlier slice, and leaves the rest for the next pass. The first slice of a group
+    is always settled whole, so even a group in which each choice depends on the one before takes no
+    more passes than it has slices.
     """
-    remaining, matches = pin(candidates.select(group, left, right, cost)), []
-    columns, order = remaining.columns, [cost, left, right]
+    counted = given = pin(candidates.select(group, left, right, cost))
+    columns, order = given.columns, [cost, left, right]
+    for end in (left, right):
+        claims = given.groupBy(group, end).agg(F.count("*").alias(f"_{end}_claims"))
+        counted = lookup(counted, claims, [group, end])
+    is_contested = F.greatest(f"_{left}_claims", f"_{right}_claims") > 1
+    counted = pin(counted.select(*columns, is_contested.alias("_contested")))
+    remaining, matches = counted.where("_contested").select(columns), [counted.where("!_contested")]
+    unpin(given)
 
     def walk(rows: DataFrame) -> DataFrame:
         ordered = in_order(rows, ["_slice", group], order)
@@ -46,7 +54,8 @@ def greedy_matching(
         undecided = walked.where("NOT accepted").select(columns)
         for end in (left, right):
             undecided = lookup(undecided, matches[-1], [group, end], "left_anti")
-        remaining = pin(undecided)
+        earlier, remaining = remaining, pin(undecided)
+        unpin(earlier, sliced)
 
     one_slice = dict.fromkeys(["_slice", f"_{left}_from", f"_{right}_from"], F.lit(0))
     return union_all([*matches, walk(remaining.withColumns(one_slice))]).select(columns)
