@@ -9,9 +9,11 @@ other. A placeholder serial makes huge cells, so those links are never spelled o
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtally.operators.graph import connected_components
+from coldtally.operators.graph import both_ways, connected_components
+from coldtally.operators.grouping import greatest_per
 from coldtally.operators.joins import join_within_days, lookup, union_all
 from coldtally.operators.reconcile import reconcile
+from coldtally.operators.skew import HotValues, find_hot_values
 from coldtally.operators.tasks import side_by_side
 from coldtally.plans.corrections.misfiling import WINDOW_DAYS
 from coldtally.plans.corrections.unmatched import Unmatched
@@ -21,92 +23,140 @@ from coldtally.storage.scratch import pin
 #: Where both cells of a meeting have more orders than this, links are counted and not listed.
 CROWD = 8
 
+_CIRCLES = ["circle", "other_circle"]
+
 
 def mixup_groups(
     spark: SparkSession, source: Source, *, window_days: int = WINDOW_DAYS
 ) -> DataFrame:
     """Gather orders linked by misfiled loggers into the groups that must be corrected together."""
     members = pin(_members(Unmatched(reconcile(spark, source))))
-    meetings = pin(_meetings(members, window_days))
+    meetings, hot = pin(_meetings(members, window_days)), find_hot_values(members, ["cell"], "node")
 
     # Tying each order to one order of every cell it meets connects as much as all links would.
-    ties = members.join(meetings, "cell").selectExpr("order_key AS node", "met_first AS other")
+    ties = _by_cell(members, meetings, hot).selectExpr("node", "met_first AS other")
     components, neighbours = side_by_side(
-        spark, [lambda: connected_components(ties), lambda: pin(_neighbours(members, meetings))]
+        spark,
+        [lambda: connected_components(ties), lambda: pin(_neighbours(members, meetings, hot))],
     )
-    components = pin(components.withColumnRenamed("node", "order_key"))
     groups = components.groupBy("component").agg(
-        F.min("order_key").alias("group_key"), F.count("*").alias("group_size")
+        F.min("node").alias("group_key"), F.count("*").alias("group_size")
     )
-    grouped = lookup(components, pin(groups), ["component"]).drop("component")
-    return grouped.join(neighbours, "order_key")
+    largest = find_hot_values(components, ["component"], "node")
+    grouped = lookup(components, pin(groups), ["component"], hot=largest).drop("component")
+    return grouped.join(neighbours, "node").withColumnRenamed("node", "order_key")
 
 
-def _cell(is_pending: Column, logger: Column, day: Column) -> Column:
-    return F.struct(is_pending.alias("is_pending"), logger.alias("logger"), day.alias("day"))
+def _by_cell(rows: DataFrame, table: DataFrame, hot: HotValues, how: str = "inner") -> DataFrame:
+    return lookup(rows, table, ["cell"], how, hot)
 
 
 def _members(unmatched: Unmatched) -> DataFrame:
-    """Which ``order_key`` is in which ``cell``."""
+    """Which order, as ``node``, is in which ``cell``."""
 
     def kind(rows: DataFrame, is_pending: bool, time: str) -> DataFrame:
-        cell = _cell(F.lit(is_pending), F.col("logger_key"), F.to_date(time))
-        return rows.where(F.isnotnull(time)).select("order_key", cell.alias("cell"))
+        place = [F.lit(is_pending), F.to_date(time), "logger_key"]
+        placed = rows.where(F.isnotnull(time)).select("order_key", F.concat_ws(" ", *place), *place)
+        return placed.toDF("node", "cell", "is_pending", "day", "logger")
 
     filed = kind(unmatched.registry_only_registrations(), False, "included_at").distinct()
     return kind(unmatched.pending, True, "delivery_time").union(filed)
 
 
 def _meetings(members: DataFrame, window_days: int) -> DataFrame:
-    """Each ``cell`` with every cell it has ``met``, and that one's first order."""
-    cells = members.groupBy("cell").agg(F.count("*"), F.min("order_key"))
+    """Each ``cell`` with every cell it has ``met``, that one's first order, and both sizes."""
+    cells = members.groupBy("is_pending", "logger", "day", "cell").agg(
+        F.count("*").alias("size"), F.min("node").alias("first")
+    )
 
     def kind(name: str, condition: str) -> DataFrame:
-        rows = cells.where(condition).select("cell.logger", "*")
-        return rows.toDF("logger", name, f"{name}_size", f"{name}_first")
+        return cells.where(condition).selectExpr("logger", f"struct(cell, day, size, first) {name}")
 
     def seen_from(ours: str, theirs: str) -> Column:
-        return F.expr(f"struct({ours} AS cell, {theirs} AS met, {theirs}_first AS met_first)")
+        met = f"{theirs}.cell met, {theirs}.size met_size, {theirs}.first met_first"
+        return F.expr(f"struct({ours}.cell cell, {ours}.size size, {met})")
 
-    pending, filed = kind("pending", "cell.is_pending"), kind("filed", "NOT cell.is_pending")
+    pending, filed = kind("pending", "is_pending"), kind("filed", "NOT is_pending")
     met = join_within_days(pending, filed, ["logger"], "pending.day", "filed.day", window_days)
     return met.select(
         F.inline(F.array(seen_from("pending", "filed"), seen_from("filed", "pending"))),
-        (F.least("pending_size", "filed_size") > CROWD).alias("crowded"),
+        (F.least("pending.size", "filed.size") > CROWD).alias("crowded"),
     )
 
 
-def _linked(members: DataFrame, meetings: DataFrame, name: str) -> DataFrame:
-    """Distinct (``name``, ``other``) for the members of cells that meet."""
-    others = members.select(F.col("cell").alias("met"), F.col(name).alias("other"))
-    return members.join(meetings, "cell").join(others, "met").select(name, "other").distinct()
-
-
-def _neighbours(members: DataFrame, meetings: DataFrame) -> DataFrame:
+def _neighbours(members: DataFrame, meetings: DataFrame, hot: HotValues) -> DataFrame:
     """The exact number of orders that each order is linked to.
 
     Links of uncrowded meetings are listed, which takes rows in proportion to the members. For the
     rest, orders in the same crowded cells form a *circle*; its orders all have the same neighbours
-    there, so circles are linked in place of orders and their sizes added up.
+    there, so those are counted once per circle.
     """
-    listed = _linked(members, meetings.where("NOT crowded"), "order_key")
-    crowded = meetings.where("crowded")
+    smaller = meetings.where("NOT crowded AND size <= met_size").select("cell", "met")
+    partners = _by_cell(members, smaller, hot).selectExpr("met AS cell", "node AS other")
+    listed = both_ways(_by_cell(members, partners, hot).select("node", "other")).distinct()
+    crowded = meetings.where("crowded").select("cell", "met")
     if crowded.isEmpty():
-        return listed.groupBy("order_key").agg(F.count("*").alias("neighbours"))
+        return listed.groupBy("node").agg(F.count("*").alias("neighbours"))
 
-    in_crowds = lookup(members, crowded.select("cell").distinct(), ["cell"], "left_semi")
+    in_crowds = _by_cell(members, crowded.select("cell").distinct(), hot, "left_semi")
     # A set of cells is named by 128 bits of hashes, which spares gathering the cells of an order.
     digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(n), "cell")).alias(f"half_{n}") for n in (1, 2)))
-    circles = pin(in_crowds.groupBy("order_key").agg(digest.alias("circle")))
-    circle_cells = in_crowds.join(circles, "order_key").select("circle", "cell").distinct()
-    circle_links = pin(_linked(circle_cells, crowded, "circle"))
-    sizes = circles.groupBy(F.col("circle").alias("other")).count()
-    reach = lookup(circle_links, sizes, ["other"]).groupBy("circle").agg(F.sum("count").alias("n"))
+    circles = pin(in_crowds.groupBy("node").agg(digest.alias("circle")))
+    places = lookup(in_crowds, circles, ["node"]).groupBy("circle", "logger", "is_pending", "cell")
+    crowds = _Crowds(pin(places.agg(F.count("*").alias("orders"))), crowded, hot)
 
     # A listed link must not count again if the two circles are linked as well.
-    placed = lookup(listed, circles, ["order_key"])
+    placed = lookup(listed, circles, ["node"])
     placed = lookup(placed, circles.toDF("other", "other_circle"), ["other"])
-    both = ["circle", "other_circle"]
-    extra = lookup(placed, circle_links.toDF(*both), both, "left_anti").withColumn("n", F.lit(1))
-    counts = union_all([lookup(circles, reach, ["circle"]), extra])
-    return counts.groupBy("order_key").agg(F.sum("n").alias("neighbours"))
+    in_circles = F.isnotnull("circle") & F.isnotnull("other_circle")
+    extra = union_all([placed.where(~in_circles), crowds.unlinked(placed.where(in_circles))])
+    reached = lookup(circles, crowds.reach(), ["circle"])
+    counts = union_all([reached, extra.withColumn("n", F.lit(1))])
+    return counts.groupBy("node").agg(F.sum("n").alias("neighbours"))
+
+
+class _Crowds:
+    """The links between circles, given the ``orders`` that each circle has in each of its cells.
+
+    A circle's neighbours through its *main* logger, the one that brings it the most, are counted
+    from the totals of cells. Only those that its other loggers add are listed.
+    """
+
+    def __init__(self, places: DataFrame, meetings: DataFrame, hot: HotValues):
+        reached = _by_cell(places, meetings, hot).drop("cell").withColumnRenamed("met", "cell")
+        reached = pin(reached.distinct())
+
+        # An order has a logger pending in one cell at most, so totals of those cells never overlap.
+        pending, filed = places.where("is_pending"), reached.where("NOT is_pending")
+        counted = union_all(
+            _by_cell(ours, theirs.groupBy("cell").agg(F.sum("orders").alias("n")), hot)
+            for ours, theirs in ((pending, filed), (filed, pending))
+        )
+        by_logger = counted.groupBy("circle", "logger").agg(F.sum("n").alias("n"))
+        self._main = pin(
+            greatest_per(by_logger, ["circle"], ["n"])
+            .join(reached, ["circle", "logger"])
+            .groupBy("circle", "logger", "n")
+            .agg(F.collect_set("cell").alias("reached"))
+        )
+        held = places.groupBy(F.col("circle").alias("other_circle"), "logger")
+        self._held = pin(held.agg(F.collect_set("cell").alias("held")))
+
+        others = lookup(reached, self._main, ["circle", "logger"], "left_anti")
+        met = places.selectExpr("cell", "circle AS other_circle", "orders AS n")
+        links = _by_cell(met, others.select("circle", "cell"), hot).select(*_CIRCLES, "n")
+        self._further = pin(self._not_by_main(links.distinct()))
+
+    def reach(self) -> DataFrame:
+        """For each ``circle``, the number ``n`` of orders that its own are linked to."""
+        counts = union_all(rows.select("circle", "n") for rows in (self._main, self._further))
+        return counts.groupBy("circle").agg(F.sum("n").alias("n"))
+
+    def unlinked(self, pairs: DataFrame) -> DataFrame:
+        """The rows whose ``circle`` and ``other_circle`` no crowded meeting links."""
+        return lookup(self._not_by_main(pairs), self._further, _CIRCLES, "left_anti")
+
+    def _not_by_main(self, pairs: DataFrame) -> DataFrame:
+        rows = lookup(pairs, self._main.drop("n"), ["circle"])
+        rows = lookup(rows, self._held, ["other_circle", "logger"])
+        return rows.where("held IS NULL OR NOT arrays_overlap(reached, held)").select(pairs.columns)

@@ -7,6 +7,7 @@ import pytest
 from coldtally.plans.corrections import mixups
 from coldtally.plans.corrections.misfiling import misfiled_loggers
 from coldtally.plans.fleet.trips import logger_double_booking
+from coldtally.storage.scratch import pin
 from tests.support.results import assert_as_defined, rows_of
 from tests.support.tables import registry, shipment, write_tables
 
@@ -26,6 +27,26 @@ def test_counting_crowds_gives_what_listing_all_links_gives(spark, tmp_path, mon
     assert_as_defined(mixups.mixup_groups, spark, source)
 
 
+def test_work_grows_with_the_orders_if_each_also_has_a_second_crowd(spark, tmp_path, monkeypatch):
+    def stored_rows(size: int) -> int:
+        def entries(kind: str) -> list[tuple]:
+            return [(f"{kind}{n}", s) for n in range(size) for s in ("sem logger", f"S{n // 9}")]
+
+        stage, filed = [shipment(*pair) for pair in entries("P")], entries("Q")
+        tables = registry(*((*pair, "05-04") for pair in filed))
+        source, sizes = write_tables(tmp_path / str(size), shipment_stage=stage, **tables), []
+
+        def measured(rows):
+            sizes.append((stored := pin(rows)).count())
+            return stored
+
+        monkeypatch.setattr(mixups, "pin", measured)
+        assert set(rows_of(mixups.mixup_groups(spark, source), "neighbours")) == {(size,)}
+        return sum(sizes)
+
+    assert stored_rows(1_800) < 2.1 * stored_rows(900)
+
+
 def test_hundreds_of_millions_of_links_are_never_spelled_out(spark, tmp_path):
     size = 20_000
     stage = [shipment(f"P{n}", "sem logger") for n in range(size)]
