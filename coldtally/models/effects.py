@@ -8,24 +8,22 @@ The matrix is sparse, symmetric and diagonally dominant by the penalty. Conjugat
 it, and no effect is off by more than the largest residual over the penalty.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coldtally import defaults
 from coldtally.functions.text import or_empty
 from coldtally.operators.graph import both_ways
+from coldtally.operators.joins import union_all
 from coldtally.operators.reconcile import reconcile
+from coldtally.operators.skew import find_hot_values, salted, shuffle_partitions
 from coldtally.plans.sla.measures import item_counts
 from coldtally.sources.tables import Source
-from coldtally.storage.scratch import pin
+from coldtally.storage.scratch import pin, unpin
 
-#: With at most this many (site, client) combinations, one task solves the system in memory.
-MAX_CELLS_IN_MEMORY = 500_000
-
-_TOLERANCE = 1e-11
-_MAX_STEPS = 10_000
+# The solver stops once the largest residual has shrunk to this share of what it was at first.
+_TOLERANCE = 1e-12
+_MAX_STEPS = 1_000
 
 
 def adjusted_sla_rates(
@@ -34,7 +32,6 @@ def adjusted_sla_rates(
     *,
     penalty: float = 50.0,
     deadline_days: int = defaults.DEADLINE_DAYS,
-    max_cells_in_memory: int = MAX_CELLS_IN_MEMORY,
 ) -> DataFrame:
     """Rate each site net of its clients, and each client net of its sites; 100 is average.
 
@@ -48,14 +45,13 @@ def adjusted_sla_rates(
         .agg(*item_counts("items"))
         .selectExpr("'site:' || site_id node", "'client:' || client other", "items", "on_time")
     )
-    size, mean = cells.agg(F.count("*"), F.sum("on_time") / F.sum("items")).first()
+    mean = cells.agg(F.sum("on_time") / F.sum("items")).first()[0]
     surplus = F.col("on_time") - F.col("items") * (mean or 0.0)
     links = both_ways(cells).withColumn("surplus", surplus)
-    solve = _solve_in_memory if size <= max_cells_in_memory else _solve_with_joins
     return (
         links.groupBy("node")
         .agg(F.sum("items").alias("items"), (F.sum("on_time") / F.sum("items")).alias("raw_rate"))
-        .join(solve(links, penalty), "node")
+        .join(_solve(links, penalty), "node")
         .withColumn("parts", F.split("node", ":", 2))
         .selectExpr(
             "parts[0] AS factor",
@@ -74,12 +70,13 @@ class _Steps:
     the matrix times the guess.
     """
 
-    def __init__(self, penalty: float):
-        self._limit = _TOLERANCE * penalty
+    def __init__(self):
+        self._limit = 0.0
         self._taken = 0
         self._last = None
 
     def arrived(self, largest_residual: float) -> bool:
+        self._limit = self._limit or _TOLERANCE * largest_residual
         self._taken += 1
         if self._taken > _MAX_STEPS:
             raise ArithmeticError(f"the effects did not settle within {_MAX_STEPS} steps")
@@ -95,49 +92,51 @@ class _Steps:
         return keep, self._last[1]
 
 
-def _solve_in_memory(links: DataFrame, penalty: float) -> DataFrame:
-    def solve(table: pd.DataFrame) -> pd.DataFrame:
-        rows, nodes = pd.factorize(table["node"])
-        columns, items = nodes.get_indexer(table["other"]), table["items"].to_numpy(float)
-        diagonal, residual = np.bincount(rows, items) + penalty, np.bincount(rows, table["surplus"])
-        effect, direction, change = np.zeros((3, len(nodes)))
-        steps = _Steps(penalty)
-        while not steps.arrived(np.abs(residual).max()):
-            guess = residual / diagonal
-            pushed = residual + np.bincount(rows, items * guess[columns])
-            keep, length = steps.sizes(residual @ guess, pushed @ guess)
-            direction, change = guess + keep * direction, pushed + keep * change
-            effect, residual = effect + length * direction, residual - length * change
-        return pd.DataFrame({"node": nodes, "effect": effect})
-
-    return links.groupBy().applyInPandas(solve, "node string, effect double")
-
+def _solve(links: DataFrame, penalty: float) -> DataFrame:
+    """Every node's ``effect``. The matrix product is a join and a sum.
 
-def _solve_with_joins(links: DataFrame, penalty: float) -> DataFrame:
-    """The same steps on tables: the matrix product is a join and a sum, and each step is stored."""
+    The links are salted and partitioned once, so a step shuffles only one row per site and client.
+    Each step is stored in place of the one before it, and measured while it is written.
+    """
     state = links.groupBy("node").agg(
         (F.sum("items") + penalty).alias("diagonal"), F.sum("surplus").alias("residual")
     )
     state = state.withColumns(dict.fromkeys(["effect", "direction", "change"], F.lit(0.0)))
+    if links.isEmpty():
+        return state.select("node", "effect")
+
+    hot = find_hot_values(links, ["other"], row_tag="node")
+    matrix, _, keys = salted(links.select("node", "other", "items"), links, ["other"], hot)
+    matrix = matrix.repartition(shuffle_partitions(links.sparkSession), *keys).persist()
     residual, pushed = F.col("residual"), F.col("pushed")
-    guess, steps = residual / F.col("diagonal"), _Steps(penalty)
-    while True:
-        shared = (
-            links.join(state.select(F.col("node").alias("other"), guess.alias("guess")), "other")
-            .groupBy("node")
-            .agg(F.sum(F.col("items") * F.col("guess")).alias("pushed"))
-        )
-        state = pin(state.join(shared, "node").withColumn("pushed", residual + pushed))
-        totals = F.max(F.abs(residual)), F.sum(residual * guess), F.sum(pushed * guess)
-        largest, *products = state.agg(*totals).first()
-        if steps.arrived(largest):
-            return state.select("node", "effect")
-        keep, length = steps.sizes(*products)
-        direction, change = guess + keep * F.col("direction"), pushed + keep * F.col("change")
-        moved = {
-            "direction": direction,
-            "change": change,
-            "effect": F.col("effect") + length * direction,
-            "residual": residual - length * change,
-        }
-        state = state.withColumns(moved).drop("pushed")
+    guess, steps, stored = residual / F.col("diagonal"), _Steps(), state
+    totals = {
+        "largest": F.max(F.abs(residual)),
+        "residual_by_guess": F.sum(residual * guess),
+        "pushed_by_guess": F.sum(pushed * guess),
+    }
+    try:
+        while True:
+            guesses = state.select(F.col("node").alias("other"), guess.alias("guess"))
+            shares = matrix.join(salted(links, guesses, ["other"], hot)[1], keys)
+            shares = shares.selectExpr("node", "items * guess AS pushed")
+            parts = [state.withColumn("pushed", residual), shares]
+            sums = (F.sum(name).alias(name) for name in parts[0].columns[1:])
+            summed, seen = union_all(parts).groupBy("node").agg(*sums), Observation()
+            measured = summed.observe(seen, *(total.alias(n) for n, total in totals.items()))
+            earlier, stored = stored, pin(measured)
+            unpin(earlier)
+            largest, *products = map(seen.get.get, totals)
+            if steps.arrived(largest):
+                return stored.select("node", "effect")
+            keep, length = steps.sizes(*products)
+            direction, change = guess + keep * F.col("direction"), pushed + keep * F.col("change")
+            moved = {
+                "direction": direction,
+                "change": change,
+                "effect": F.col("effect") + length * direction,
+                "residual": residual - length * change,
+            }
+            state = stored.withColumns(moved).drop("pushed")
+    finally:
+        matrix.unpersist()

@@ -4,20 +4,20 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtally import defaults
 from coldtally.functions.times import wall_clock
 from coldtally.models.artifacts import report_quality, store_and_reload
+from coldtally.models.features import MAX_WEIGHTS
 from coldtally.operators.reconcile import reconcile
 from coldtally.sources.tables import Source
 from coldtally.storage.scratch import output_folder, pin
 
-#: The model has this many weights for each type, and knows at most this many of the commonest.
+#: Weights for each type, or fewer if there are so many types that the model would grow too large.
 _FEATURES = 2**14
-MAX_TYPES = 1_000
 
 
 def equipment_model(
@@ -25,25 +25,32 @@ def equipment_model(
     source: Source,
     *,
     holdout_from: date = defaults.HOLDOUT_FROM,
+    max_labelled: int = 1_000_000,
     output: str | None = None,
 ) -> DataFrame:
     """Predict every logger's equipment from its serial, also where no prefix rule applies.
 
-    Naive Bayes learns in a single pass from loggers first collected before ``holdout_from``.
+    Naive Bayes learns in a single pass from loggers first collected before ``holdout_from``, and
+    knows every type that is declared among them. If more than ``max_labelled`` of them have a
+    declared type, it learns from a random sample of that size.
     """
     folder = output_folder(spark, output)
     loggers = pin(_loggers(reconcile(spark, source).stage, holdout_from))
     described = loggers.withColumn("serial", F.upper("logger_key")).withColumn("traits", _traits())
-    learning = described.where("declared IS NOT NULL AND NOT held_out")
-    ranked = learning.groupBy("declared").count().orderBy(F.desc("count"), "declared")
-    if types := [row.declared for row in ranked.take(MAX_TYPES)]:
+    labelled = described.where("declared IS NOT NULL AND NOT held_out")
+    # Thinning first keeps the tasks from sending ``max_labelled`` rows each to the final choice.
+    lot, one_in = F.xxhash64("logger_key"), max(labelled.count() // (2 * max_labelled), 1)
+    learning = pin(labelled.where(lot % one_in == 0).orderBy(lot).limit(max_labelled))
+    if not learning.isEmpty():
+        indexer = StringIndexer(inputCol="declared", outputCol="label").fit(learning)
+        types = indexer.labels
+        width = min(_FEATURES, max(MAX_WEIGHTS // len(types), 1))
         steps = [
-            HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES),
+            HashingTF(inputCol="traits", outputCol="features", numFeatures=width),
             NaiveBayes(smoothing=0.1),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=types),
         ]
-        label = F.array_position(F.lit(types), F.col("declared")) - 1
-        fitted = Pipeline(stages=steps).fit(learning.withColumn("label", label).where("label >= 0"))
+        fitted = Pipeline(stages=steps).fit(indexer.transform(learning))
         predicted = store_and_reload(fitted, folder).transform(described)
     else:
         predicted = loggers.withColumn("predicted", F.lit(None).cast("string"))

@@ -29,6 +29,7 @@ _UNRELATED = 2
 _DOUBT = 0.5
 
 _PATTERN = ["serial_edits", "order_edits", "timing_band", "is_crowded"]
+_ENTRY = ["registry_order", "registry_logger", "filing"]
 
 
 def learned_pair_linkage(
@@ -37,9 +38,14 @@ def learned_pair_linkage(
     """Give registry-only pairs that resemble a pending pair the probability of being meant for it.
 
     Candidates are within one edit in serial or in order code, or have the same serial and were
-    registered within ``window_days`` of the delivery. ``alike`` counts the registry pairs that the
-    evidence cannot tell from the one shown. The probabilities of one pending pair add up to less
-    than 1. ``<output>/patterns`` gets what was learned.
+    registered within ``window_days`` of the delivery. The probabilities of one pending pair add up
+    to less than 1, and so do those of one registry pair.
+
+    Several pairs with one serial, registered on one day under orders unlike the pending one, cannot
+    be told apart. They share a row that names no pair but their ``filing``, with their number as
+    ``alike`` and the probability of each. ``<output>/filings`` lists the pairs of every filing; any
+    of them with a row of its own for that pending pair is not counted in the shared row.
+    ``<output>/patterns`` gets what was learned.
     """
     bare = {"code": bare_serial("order_key"), "serial": bare_serial("logger_key")}
     pairs = pin(reconcile(spark, source).all_pairs.withColumns(bare))
@@ -56,28 +62,43 @@ def learned_pair_linkage(
         "code AS registry_code",
         "serial AS registry_serial",
         "to_date(first_included_at) AS included_on",
+        "concat_ws(' ', serial, to_date(first_included_at)) AS filing",
     )
+    folder = output_folder(spark, output)
+    surplus = publish(surplus, folder / "filings")
     candidates = pin(_compared(_candidates(deliveries, surplus, window_days)))
     is_pending = F.col("is_pending")
     pending, decoys = deliveries.agg(F.count_if(is_pending), F.count_if(~is_pending)).first()
     learned = _learn(candidates, pending / max(decoys, 1))
-    patterns = publish(learned, output_folder(spark, output) / "patterns")
+    patterns = publish(learned, folder / "patterns")
 
-    # At most one candidate of a pending pair is right: they compete with each other and with none.
-    weighed = lookup(candidates.where("is_pending"), patterns, _PATTERN)
-    rivalry = weighed.groupBy(*PAIR).agg(F.sum(F.col("odds") * F.col("alike")).alias("all_odds"))
-    return lookup(weighed, rivalry, PAIR).select(
+    # A candidate competes with no match at all, and with the other candidates at both of its ends.
+    weighed = pin(lookup(candidates.where("is_pending"), patterns, _PATTERN))
+    rivalry = weighed.groupBy(*PAIR).agg(F.expr("sum(odds * alike) AS pending_odds"))
+    contested = lookup(lookup(weighed, rivalry, PAIR), _claims(weighed), _ENTRY)
+    return contested.select(
         *PAIR,
-        "registry_order",
-        "registry_logger",
+        *_ENTRY,
         "serial_edits",
         "order_edits",
         "days_apart",
         "alike",
-        (F.col("odds") / (1 + F.col("all_odds"))).alias("match_probability"),
+        F.expr("odds / (1 + pending_odds + registry_odds - odds) AS match_probability"),
     )
 
 
+def _claims(weighed: DataFrame) -> DataFrame:
+    """The odds of all claims on each registry pair; for a shared row, on its most claimed pair."""
+    is_shared, odds = F.isnull("registry_order"), F.col("odds")
+    sums = weighed.groupBy(*_ENTRY).agg(F.sum("odds").alias("odds"))
+    filings = sums.groupBy("filing").agg(
+        F.sum(F.when(is_shared, odds).otherwise(0)).alias("on_all"),
+        F.max(F.when(~is_shared, odds).otherwise(0)).alias("most_on_one"),
+    )
+    claimed = F.col("on_all") + F.when(is_shared, F.col("most_on_one")).otherwise(odds)
+    return lookup(sums, filings, ["filing"]).select(*_ENTRY, claimed.alias("registry_odds"))
+
+
 def _candidates(deliveries: DataFrame, surplus: DataFrame, window_days: int) -> DataFrame:
     hot = find_hot_values(deliveries, ["code", "serial"])
 
@@ -87,32 +108,21 @@ def _candidates(deliveries: DataFrame, surplus: DataFrame, window_days: int) ->
 
     same_order = within_one_edit(*sharing("code"), ["code"], "serial", "registry_serial")
     same_serial = within_one_edit(*sharing("serial"), ["serial"], "code", "registry_code")
-    mistyped = union_all([same_order, same_serial.where("distance > 0")])
-    mistyped = mistyped.withColumn("alike", F.lit(1))
-    return union_all([mistyped, _same_serial_nearby(*sharing("serial"), window_days)])
-
-
-def _same_serial_nearby(deliveries: DataFrame, surplus: DataFrame, window_days: int) -> DataFrame:
-    """Candidates under unrelated orders: the nearest of each band of timing stands for its band.
-
-    A placeholder serial thus gives each delivery only a handful. If the nearest has a related
-    order code, it is a candidate already and a better one than the rest of its band.
-    """
-    entry = F.struct(*surplus.drop("serial").columns)
-    filed = surplus.groupBy("serial", "included_on").agg(
-        F.min(entry).alias("entry"), F.count("*").alias("alike")
-    )
-    occasion = ["serial", "delivered_on"]
-    occasions = deliveries.select(occasion).distinct()
-    nearest = F.min(F.struct(F.abs("days_apart"), "entry")).alias("nearest")
-    bands = (
-        join_within_days(occasions, filed, ["serial"], "delivered_on", "included_on", window_days)
-        .groupBy(*occasion, _timing_band(F.col("days_apart")))
-        .agg(nearest, F.sum("alike").alias("alike"))
-        .select(*occasion, "nearest.entry.*", "alike")
+    mistyped = pin(union_all([same_order, same_serial.where("distance > 0")]))
+
+    # A placeholder serial gives each delivery one row per day of the window, not one per pair.
+    ours, theirs = sharing("serial")
+    alone = F.count("*") == 1
+    filings = theirs.groupBy("filing", "serial", "registry_serial", "included_on").agg(
+        *(F.when(alone, F.min(name)).alias(name) for name in (*_ENTRY[:2], "registry_code")),
+        F.count("*").alias("alike"),
     )
-    is_unrelated = F.levenshtein("code", "registry_code", _UNRELATED - 1) < 0
-    return lookup(deliveries, bands, occasion, "inner").where(is_unrelated)
+    dates = "delivered_on", "included_on"
+    nearby = join_within_days(ours, filings, ["serial"], *dates, window_days, hot)
+    listed = mistyped.groupBy(*PAIR, "filing").agg(F.count("*").alias("listed"))
+    unlisted = F.col("alike") - F.zeroifnull("listed")
+    misfiled = lookup(nearby, listed, [*PAIR, "filing"]).withColumn("alike", unlisted)
+    return union_all([mistyped.withColumn("alike", F.lit(1)), misfiled.where("alike > 0")])
 
 
 def _timing_band(days: Column) -> Column:
@@ -128,8 +138,7 @@ def _compared(candidates: DataFrame) -> DataFrame:
     return candidates.select(
         *PAIR,
         "is_pending",
-        "registry_order",
-        "registry_logger",
+        *_ENTRY,
         "alike",
         *edits,
         days.alias("days_apart"),

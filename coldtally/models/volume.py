@@ -11,8 +11,10 @@ from coldtally.models.artifacts import report_quality
 from coldtally.sources.tables import Source, Tables
 from coldtally.storage.scratch import output_folder, pin
 
-#: Weeks of history behind a forecast, and the last ones among them that set its level.
-HISTORY_WEEKS = 12
+#: A week counts half as much as one that is this many weeks newer.
+HALF_LIFE_WEEKS = 6
+
+#: The last weeks of the history, which set a forecast's level.
 RECENT_WEEKS = 4
 
 
@@ -27,30 +29,32 @@ def delivery_volume_forecast(
     """Forecast each state's daily deliveries for the weeks from ``first_day``, beside the actual.
 
     A day gets the state's median for that weekday, which one bulk order cannot move, scaled by how
-    the whole country's recent weeks compare with its history. ``baseline`` repeats the last week.
+    the whole country's recent weeks compare with its history. The history is every earlier week in
+    which anything was delivered, the newer the weightier. ``baseline`` repeats the last week.
     """
     tables = Tables.of(spark, source)
-    start, end = first_day - timedelta(weeks=HISTORY_WEEKS), first_day + timedelta(weeks=weeks)
-    delivered = F.col("delivered_at")
-    counts = (
+    delivered, end = F.col("delivered_at"), wall_clock(first_day + timedelta(weeks=weeks))
+    counts = pin(
         tables["shipment_stage"]
-        .where("is_delivered")
-        .where((delivered >= wall_clock(start)) & (delivered < wall_clock(end)))
+        .where(F.col("is_delivered") & (delivered < end))
         .groupBy("state", days_between(F.lit(first_day), delivered).alias("offset"))
         .agg(F.count("*").alias("actual"))
     )
-    offsets = F.sequence(F.lit(-7 * HISTORY_WEEKS), F.lit(7 * weeks - 1))
+    states = F.lit([row.state for row in tables.settings("state_codes")]).cast("array<string>")
     calendar = pin(
-        tables["state_codes"]
-        .select("state", F.explode(offsets).alias("offset"))
+        counts.select(F.floor(F.col("offset") / 7).alias("week"))
+        .union(spark.range(-RECENT_WEEKS, weeks))
+        .distinct()
+        .withColumn("state", F.explode(states))
+        .withColumn("weekday", F.explode(F.lit(list(range(7)))))
+        .withColumn("offset", F.expr("int(7 * week + weekday)"))
         .join(counts, ["state", "offset"], "left")
         .fillna(0)
-        .withColumns({"week": F.floor(F.col("offset") / 7), "weekday": F.pmod("offset", F.lit(7))})
     )
     history = calendar.where("week < 0")
     weekdays = history.groupBy("state", "weekday").agg(
         F.max_by("actual", "week").alias("baseline"),
-        (F.median("actual") * _growth(history)).alias("forecast"),
+        (_weighted_median("actual") * _growth(history)).alias("forecast"),
     )
     day = F.date_add(F.lit(first_day), F.col("offset")).alias("day")
     forecast = (
@@ -68,9 +72,14 @@ def delivery_volume_forecast(
     return forecast
 
 
+def _weighted_median(value: str) -> Column:
+    weight = F.floor(1000 * F.pow(2, F.col("week") / HALF_LIFE_WEEKS)) + 1
+    return F.percentile(value, 0.5, weight)
+
+
 def _growth(history: DataFrame) -> float:
     """The median recent week over the median week, for all states together."""
     recent = F.when(F.col("week") >= -RECENT_WEEKS, F.col("total"))
     totals = history.groupBy("week").agg(F.sum("actual").alias("total"))
-    growth = totals.agg(F.try_divide(F.median(recent), F.median("total"))).first()[0]
+    growth = totals.agg(F.try_divide(F.median(recent), _weighted_median("total"))).first()[0]
     return 1.0 if growth is None else growth

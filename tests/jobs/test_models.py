@@ -1,6 +1,7 @@
 """Models on held-out data, and on made-up data with a known answer."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 from statistics import mean, median
@@ -59,6 +60,21 @@ def test_held_out_declarations_teach_nothing(spark, tmp_path):
     assert set(rows_of(predicted, "predicted")) == {("Syos",)}
 
 
+def test_even_the_rarest_of_very_many_types_is_learned(spark, tmp_path):
+    def serial(kind: int, number: int) -> str:
+        return f"{chr(0x4E00 + kind) * 4}{number}"
+
+    counts = [3] * 1_000 + [2]
+    stage = [
+        shipment("A", serial(kind, n), "04-01", declared_equipment=f"type {kind}")
+        for kind, count in enumerate(counts)
+        for n in range(count)
+    ]
+    source = write_tables(tmp_path, shipment_stage=[*stage, shipment("A", serial(1_000, 7))])
+    new = equipment_model(spark, source).where("held_out")
+    assert rows_of(new, "predicted") == [("type 1000",)]
+
+
 def test_transit_times_beat_the_overall_median(spark, sample, folder):
     trips = rows_of(transit_time_model(spark, sample, output=folder.path))
     known = exact(sample, transit_time_model, "trip_hours")
@@ -89,13 +105,26 @@ def test_the_forecast_beats_repeating_last_week_without_seeing_the_future(spark,
     assert [row[4] for row in rows_of(blind)] == [row[4] for row in days]
 
 
-@pytest.mark.parametrize(
-    ("tables", "in_memory"), [("sample", 10**6), ("messy", 10**6), ("messy", 0)]
-)
-def test_effects_are_the_ridge_solution(request, spark, tables, in_memory):
+def test_history_older_than_a_quarter_moves_the_forecast(spark, tmp_path):
+    def forecast(weekly: list[int]) -> float:
+        days = [f"{at('05-27') - timedelta(weeks=age):%m-%d}" for age in range(len(weekly))]
+        stage = [
+            shipment("A", "S", delivered=day, state="SP" if n < count else "RJ")
+            for day, count in zip(days, weekly)
+            for n in range(9)
+        ]
+        source = write_tables(tmp_path / str(len(weekly)), shipment_stage=stage)
+        first = delivery_volume_forecast(spark, source).where("state = 'SP' AND day = '2026-06-03'")
+        return first.first().forecast
+
+    assert (forecast([1, 5] * 6), forecast([1, 5] * 6 + [5] * 8)) == (1, 5)
+
+
+@pytest.mark.parametrize("tables", ["sample", "messy"])
+def test_effects_are_the_ridge_solution(request, spark, scattered, tables):
     source = request.getfixturevalue(tables)
     items = exact(source, adjusted_sla_rates, "item_outcomes")
-    found = rows_of(adjusted_sla_rates(spark, source, max_cells_in_memory=in_memory))
+    found = rows_of(adjusted_sla_rates(scattered if tables == "messy" else spark, source))
     places = {row[:2]: place for place, row in enumerate(found)}
     design, outcome = np.zeros((len(items), len(found))), np.array([item[2] for item in items])
     for row, (site, client, _) in enumerate(items):
@@ -148,3 +177,25 @@ def test_linkage_recovers_planted_slips_among_chance_resemblances(spark, tmp_pat
     likely = {link for link, chance in chances.items() if chance > 0.5}
     assert len(chances) > 1.3 * len(planted) and all(0 <= p < 1 for p in chances.values())
     assert len(likely & planted) > 0.95 * max(len(likely), len(planted))
+
+
+def test_linkage_adds_up_on_both_sides_and_loses_no_candidate(spark, tmp_path, folder):
+    # One placeholder serial on several pending orders, and on surplus entries of two days.
+    stage = [shipment(f"PEND{n}{n}", "sem logger") for n in range(5)] + [shipment("DONE", "S1")]
+    surplus = [("PEND001", "05-04"), ("AAA", "05-04"), ("BBB", "05-04"), ("CCC", "05-05")]
+    entries = registry(("DONE", "S1", None), *((code, "sem logger", day) for code, day in surplus))
+    source = write_tables(tmp_path, shipment_stage=stage, **entries)
+    links = learned_pair_linkage(spark, source, output=folder.path).collect()
+    members = rows_of(pq.read_table(Path(folder, "filings")), "filing", "registry_order")
+
+    named = (row for row in links if row.registry_order)
+    chances = {(row.order_key, row.registry_order): row.match_probability for row in named}
+    for row in (row for row in links if not row.registry_order):
+        shared = {(row.order_key, order) for filing, order in members if filing == row.filing}
+        assert len(shared - chances.keys()) == row.alike
+        chances = dict.fromkeys(shared, row.match_probability) | chances
+    assert len(chances) == 5 * 4 and min(chances.values()) > 0
+    totals = Counter()
+    for ends, chance in chances.items():
+        totals.update(dict.fromkeys(ends, chance))
+    assert max(totals.values()) < 1
