@@ -1,28 +1,37 @@
 """Every job against its SQL definition, on realistic, messy and empty tables."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from coldtally.definitions import definition
 from coldtally.jobs import JOBS
-from tests.support.results import assert_same, physical_plan, run_sql
+from coldtally.storage.scratch import pin
+from tests.support.plans import faults_in, labelled, recording_plans
+from tests.support.results import assert_same, run_sql
 
 TABLES = ["sample", "messy", "empty"]
 DEFINED = [name for name, job in JOBS.items() if definition(job)]
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, scattered, sample, messy, empty):
+def plans(spark):
+    with recording_plans(spark) as recorded:
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def runs(request, plans, spark, scattered, sample, messy, empty):
     """The selected runs, started ahead: on small data a job mostly waits for its own planning."""
     setups = {"sample": (spark, sample), "messy": (scattered, messy), "empty": (spark, empty)}
 
     def run(name: str, tables: str):
-        result = JOBS[name](*setups[tables])
-        return result.toArrow(), physical_plan(result)
+        label = None if tables == "sample" else f"{name} {tables}"
+        with labelled(spark, label):
+            return JOBS[name](*setups[tables]).toArrow(), plans[label]
 
-    selected = (item.callspec.params for item in request.session.items if item.path == request.path)
+    here = (item for item in request.session.items if item.path == request.path)
+    selected = (item.callspec.params for item in here if "runs" in item.fixturenames)
     wanted = dict.fromkeys((case["name"], case["tables"]) for case in selected)
     pool = ThreadPoolExecutor(5)
     yield {case: pool.submit(run, *case) for case in wanted}
@@ -40,6 +49,13 @@ def test_result_is_as_defined(request, runs, name, tables):
 @pytest.mark.parametrize("tables", ["messy", "empty"])
 @pytest.mark.parametrize("name", JOBS)
 def test_plan_has_no_step_that_cannot_scale(runs, name, tables):
-    plan = runs[name, tables].result()[1]
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"windowspecdefinition\([^,]+ (ASC|DESC)", plan), "window over all rows"
+    executed = runs[name, tables].result()[1]
+    assert executed and faults_in(executed) == []
+
+
+def test_such_steps_are_seen_behind_a_stored_table(spark, plans):
+    rows = spark.range(3)
+    with labelled(spark, "faulty"):
+        pin(rows.crossJoin(rows.toDF("other"))).collect()
+        pin(rows.groupBy().applyInArrow(lambda table: table, "id bigint")).collect()
+    assert faults_in(plans["faulty"]) == ["cross join", "one group in Python"]
