@@ -4,16 +4,10 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url), each as ``<name>.parquet``.
 """
 
-import zlib
-from collections.abc import Iterator
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtally.functions.text import or_empty
-from coldtally.llm.batches import offsets_of
 from coldtally.llm.decontamination import find_overlaps
 from coldtally.llm.exact_dedup import mark_copies
 from coldtally.llm.jaccard_join import similar_groups
@@ -22,7 +16,7 @@ from coldtally.llm.mixing import plan_mix
 from coldtally.llm.quality import QualityClassifier
 from coldtally.llm.secret_scan import SHAPES, scan_secrets
 from coldtally.llm.token_counts import longest_prefix_within, token_count, with_prefix_tokens
-from coldtally.llm.token_files import read_tokens, write_tokens
+from coldtally.llm.token_files import read_checksums, write_tokens
 from coldtally.llm.tokenizer import tokenizer_file
 from coldtally.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, longest_rule, mine_rules
 from coldtally.storage.scratch import output_folder
@@ -138,15 +132,6 @@ def export_and_check(
     docs: DataFrame, tokenizer: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Write token files, and give each stored document's ``start``, ``n_tokens`` and ``ids_crc32``."""
-
-    @F.arrow_udf("bigint")
-    def crc32(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            ids = batch.flatten().to_numpy().astype("<u4")
-            borders = pairwise(offsets_of(batch.value_lengths().to_numpy()))
-            yield pa.array([zlib.crc32(ids[start:end]) for start, end in borders], pa.int64())
-
     target = output_folder(docs.sparkSession, output) / "tokens"
     write_tokens(docs, tokenizer or tokenizer_file(TOKENIZER), target)
-    figures = F.size("ids").cast("bigint").alias("n_tokens"), crc32("ids").alias("ids_crc32")
-    return read_tokens(docs.sparkSession, target).select("doc_id", "start", *figures)
+    return read_checksums(docs.sparkSession, target)

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from coldtally.functions.text import WHITE_SPACE, or_empty
-from coldtally.llm.batches import is_continuation, lists, offsets_of, text_slices, utf8_of
+from coldtally.llm.batches import is_continuation, lists, offsets_of, utf8_of
 from coldtally.llm.columns import with_fields
-from coldtally.llm.tokenizer import ChunkCache, is_plain_byte_bpe, ship_tokenizer, special_strings
+from coldtally.llm.tokenizer import ChunkMapper, is_plain_byte_bpe, ship_tokenizer, special_strings
 
 # The contractions of the split pattern that fall apart when their last letter is cut off.
 _LONG_CONTRACTIONS = {"'re", "'ve", "'ll"}
@@ -41,10 +41,9 @@ def with_prefix_tokens(docs: DataFrame, tokenizer: str | os.PathLike) -> DataFra
 
     @F.arrow_udf("array<int>")
     def prefix_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        loaded = Tokenizer.from_str(shipped.value)
-        chunk_counts = ChunkCache(loaded, PrefixCounter(loaded))
-        for texts in text_slices(batches):
-            yield prefix_tables(texts, chunk_counts)
+        count_chunks = chunk_counter(Tokenizer.from_str(shipped.value))
+        for batch in batches:
+            yield from (prefix_tables(*counted) for counted in count_chunks(batch))
 
     return with_fields(docs, F.struct(prefix_tokens("text")), ["prefix_tokens"])
 
@@ -76,9 +75,14 @@ def truncated(budget: Column | int) -> Column:
     return F.left(or_empty("text"), longest_prefix_within(budget).cast("int"))
 
 
-def prefix_tables(texts: pa.Array, chunk_counts: ChunkCache) -> pa.ListArray:
+def chunk_counter(tokenizer: Tokenizer) -> ChunkMapper:
+    """Gives each chunk of a batch of texts its token count after every byte."""
+    counter = PrefixCounter(tokenizer)
+    return ChunkMapper(tokenizer, counter.text_counts, counter.piece_counts)
+
+
+def prefix_tables(texts: pa.Array, chunks: pa.ListArray, text_offsets: np.ndarray) -> pa.ListArray:
     """A prefix has the tokens of the whole chunks in it, plus those of the chunk that it cuts."""
-    chunks, text_offsets = chunk_counts(texts)
     within, borders = chunks.values.to_numpy(), chunks.offsets.to_numpy()
     before = offsets_of(within[borders[1:] - 1]).astype(np.int32)
     before_in_text = before[:-1] - np.repeat(before[text_offsets[:-1]], np.diff(text_offsets))
@@ -103,7 +107,8 @@ class PrefixCounter:
             self._tokens.add_word(token, token)
         self._tokens.make_automaton()
 
-    def __call__(self, text: str) -> list[int]:
+    def text_counts(self, text: str) -> list[int]:
+        """The counts for any text."""
         counts, done = [0], 0
         for special in self._special.finditer(text):
             # A special string is ordinary text until its last character makes it one token.
@@ -117,19 +122,20 @@ class PrefixCounter:
         """Append the counts of ordinary text. Its end is split as if nothing came after it."""
         total, space, before_space = counts[-1], "", 0
         for piece, (start, end) in self._split(text):
-            own = [total + count for count in self._piece_counts(piece)]
+            own = [total + count for count in self.piece_counts(piece)]
             after = own[-1]
             if piece in _LONG_CONTRACTIONS:
                 own[1] = total + 2
             if space and text[start] in WHITE_SPACE:
                 # White space gives up its last character only once something follows it.
                 width = len(text[start].encode())
-                own[width - 1] = before_space + self._piece_counts(space + piece[:width])[-1]
+                own[width - 1] = before_space + self.piece_counts(space + piece[:width])[-1]
             space, before_space = piece if text[end - 1] in WHITE_SPACE else "", total
             counts += own
             total = after
 
-    def _piece_counts(self, piece: str) -> list[int]:
+    def piece_counts(self, piece: str) -> list[int]:
+        """The counts for one piece of the split pattern, in its byte-level spelling."""
         last, counts = [""], [0]
         for end, token in self._tokens.iter(piece):
             start = end + 1 - len(token)

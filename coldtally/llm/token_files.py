@@ -9,19 +9,22 @@ commits the files exactly once on any file system, and a loader needs nothing bu
 """
 
 import os
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from coldtally.functions.text import or_empty
-from coldtally.llm.batches import lists, offsets_of, text_slices
+from coldtally.llm.batches import lists, offsets_of
 from coldtally.llm.pfor import decode, encode
-from coldtally.llm.tokenizer import ChunkCache, ship_tokenizer
+from coldtally.llm.tokenizer import ChunkMapper, ship_tokenizer
 from coldtally.operators.windows import in_slices
 from coldtally.storage.paths import Location, replacing
 
@@ -65,12 +68,10 @@ def write_tokens(
     shipped = ship_tokenizer(spark, tokenizer)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded, start = Tokenizer.from_str(shipped.value), 0
-        ids_of = ChunkCache(loaded, lambda text: loaded.encode(text, add_special_tokens=False).ids)
+        encode_chunks, start = chunk_encoder(Tokenizer.from_str(shipped.value)), 0
         for batch in batches:
             doc_ids = batch["doc_id"]
-            for texts in text_slices([batch["text"]]):
-                chunks, text_offsets = ids_of(texts)
+            for texts, chunks, text_offsets in encode_chunks(batch["text"]):
                 offsets = chunks.offsets.to_numpy()[text_offsets]
                 ids = np.insert(chunks.values.to_numpy(), offsets[1:], end_id)
                 blocks, block_starts = encode(ids, percentile)
@@ -95,6 +96,45 @@ def read_tokens(
 
     With a ``doc_id``, only the shards and the blocks that hold that document are decoded.
     """
+
+    def as_lists(ids: np.ndarray, offsets: np.ndarray) -> list:
+        return [lists(offsets, ids.view(np.int32))]
+
+    return _read_documents(spark, folder, as_lists, "ids array<int>", doc_id)
+
+
+def read_checksums(spark: SparkSession, folder: str | os.PathLike) -> DataFrame:
+    """Decode all documents, and give each one's ``doc_id``, ``start``, ``n_tokens`` and checksum.
+
+    ``ids_crc32`` is taken over its ids as little-endian unsigned 32-bit integers.
+    """
+
+    def as_checksums(ids: np.ndarray, offsets: np.ndarray) -> list:
+        words = ids.astype("<u4")
+        return [np.diff(offsets), [zlib.crc32(words[a:b]) for a, b in pairwise(offsets)]]
+
+    return _read_documents(spark, folder, as_checksums, "n_tokens bigint, ids_crc32 bigint")
+
+
+def chunk_encoder(tokenizer: Tokenizer) -> ChunkMapper:
+    """Gives each chunk of a batch of texts its ids, with no tokens added."""
+    merge = tokenizer.model.tokenize
+    return ChunkMapper(
+        tokenizer,
+        of_text=lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
+        of_piece=lambda piece: [token.id for token in merge(piece)],
+    )
+
+
+def _read_documents(
+    spark: SparkSession,
+    folder: str | os.PathLike,
+    describe: Callable[[np.ndarray, np.ndarray], list],
+    described: str,
+    doc_id: int | None = None,
+) -> DataFrame:
+    """Per document, the columns that ``describe`` makes of a segment's ids and their offsets."""
+    schema = StructType.fromDDL(f"doc_id bigint, start bigint, {described}")
     root = Location(spark, folder)
     segments, shards = _read_segments(root), spark.read.parquet((root / "shards").path)
     if doc_id is not None:
@@ -112,12 +152,12 @@ def read_tokens(
             index = segment["block_starts"].values.to_numpy()
             ids = decode(segment["blocks"].as_buffer(), index, offsets[0], offsets[-1])
             starts = segment["start"].as_py() + segment["start_in_shard"].as_py() + offsets[:-1]
-            columns = [doc_ids, starts, lists(offsets - offsets[0], ids.view(np.int32))]
-            yield pa.record_batch(columns, ["doc_id", "start", "ids"])
+            columns = [doc_ids, starts, *describe(ids, offsets - offsets[0])]
+            yield pa.record_batch(columns, schema.names)
 
     # There is one shard per partition of the job that wrote them.
     placed = segments.join(F.broadcast(shards.select("shard", "start")), "shard")
-    return placed.mapInArrow(documents, "doc_id bigint, start bigint, ids array<int>")
+    return placed.mapInArrow(documents, schema)
 
 
 def _read_segments(root: Location) -> DataFrame:

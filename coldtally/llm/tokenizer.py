@@ -1,32 +1,37 @@
 """Sending a tokenizer to the tasks, and cutting texts into chunks that it encodes independently.
 
-A corpus repeats a few hundred thousand chunks, roughly words, billions of times. Whatever is
-computed per chunk is therefore computed once per task and then looked up.
+Chunks are roughly words, so a batch of texts repeats each many times. Whatever is computed per
+chunk is therefore computed once per batch and then looked up.
 """
 
 import json
 import os
 from array import array
-from collections.abc import Callable, Iterable
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from coldtally.llm.batches import lists, offsets_of, strings_of, utf8_of
+from coldtally.llm.batches import lists, strings_of, text_slices, utf8_of
 from coldtally.llm.columns import SPACES
 
 #: A tokenizer file is broadcast, and no larger one is accepted. Real ones have a few megabytes.
 MAX_FILE_BYTES = 256 << 20
 
-_CACHED_CHUNKS = 1 << 18
-_LONGEST_CACHED_CHUNK = 64
+# Chunks that are one piece under the split pattern in every version of Unicode.
+_ONE_PIECE = r"\A ?[^\P{L}\x{500}-\x{10FFFF}]+\z"
+
+# Byte-level tokens spell a visible Latin-1 byte as itself, and the n-th other byte as 256 + n.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[_HIDDEN_BYTES] = 256 + np.arange(len(_HIDDEN_BYTES))
 
 # No white space lies beyond the ideographic space.
 _WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
@@ -71,20 +76,27 @@ def is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
     )
 
 
-class ChunkCache:
-    """Cuts texts into chunks and gives each the integers that ``compute`` makes of it.
+class ChunkMapper:
+    """Cuts texts into chunks and gives each the integers that ``of_text`` makes of it.
 
     The standard split pattern always ends a piece before white space that follows anything else,
     and between an ASCII letter and punctuation. Texts are cut only there, and never between two
     bytes that are neighbours in a special string. For other tokenizers a text is one chunk.
+
+    A plain word need not be split any further, and goes to ``of_piece`` in its byte-level spelling.
     """
 
-    def __init__(self, tokenizer: Tokenizer, compute: Callable[[str], Iterable[int]]):
-        self._compute = lambda chunk: array("i", compute(chunk)).tobytes()
-        self._recall = lru_cache(_CACHED_CHUNKS)(self._compute)
+    def __init__(
+        self,
+        tokenizer: Tokenizer,
+        of_text: Callable[[str], Iterable[int]],
+        of_piece: Callable[[str], Iterable[int]],
+    ):
+        self._of_text, self._of_piece = of_text, of_piece
+        self._is_plain = is_plain_byte_bpe(tokenizer)
         self._may_cut = np.zeros((256, 256), bool)
         self._may_end_space = np.zeros((256, 256), bool)
-        if is_plain_byte_bpe(tokenizer):
+        if self._is_plain:
             self._may_cut[:, list(SPACES.encode())] = True
             self._may_cut[np.ix_(list(ascii_letters.encode()), list(punctuation.encode()))] = True
         for special in special_strings(tokenizer):
@@ -93,20 +105,33 @@ class ChunkCache:
         for *lead, last in _WHITE_SPACE:
             self._may_end_space[lead[-1] if lead else slice(None), last] = True
 
-    def __call__(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        """The integers of every chunk, and for each text the offset of its chunks."""
+    def __call__(self, batch: pa.Array) -> Iterator[tuple[pa.Array, pa.ListArray, np.ndarray]]:
+        """Slice by slice: the texts, the integers of every chunk, and each text's first chunk."""
+        slices, chunks, text_offsets = zip(*map(self._cut, text_slices([batch])))
+        ends = np.cumsum(list(map(len, chunks)))
+        chunks = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+        results = self._compute(chunks.dictionary)
+        for texts, offsets, start, end in zip(slices, text_offsets, [0, *ends], ends):
+            yield texts, results.take(chunks.indices[start:end]), offsets
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
         data, text_starts = utf8_of(texts)
         cuts = np.flatnonzero(self._may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])) + 1
         is_border = np.zeros(len(data) + 1, bool)
         is_border[cuts[~self._may_end_space[data[cuts - 2], data[cuts - 1]]]] = True
         is_border[text_starts] = True
         borders = np.flatnonzero(is_border)
-
-        chunks = strings_of(data, borders).dictionary_encode()
-        results = [
-            self._recall(chunk) if len(chunk) <= _LONGEST_CACHED_CHUNK else self._compute(chunk)
-            for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        sizes = np.fromiter(map(len, results), np.int64, len(results)) // 4
-        distinct = lists(offsets_of(sizes), np.frombuffer(b"".join(results), np.int32))
-        return distinct.take(chunks.indices), np.searchsorted(borders, text_starts)
+        return texts, strings_of(data, borders), np.searchsorted(borders, text_starts)
+
+    def _compute(self, chunks: pa.Array) -> pa.ListArray:
+        data, borders = utf8_of(chunks)
+        spelled = str(_SPELLING[data], "utf-16-le") if self._is_plain else ""
+        one_piece = np.asarray(pc.match_substring_regex(chunks, _ONE_PIECE)) & self._is_plain
+        values, offsets = array("i"), array("i", [0])
+        for (start, end), is_piece in zip(pairwise(memoryview(borders)), memoryview(one_piece)):
+            if is_piece:
+                values.extend(self._of_piece(spelled[start:end]))
+            else:
+                values.extend(self._of_text(str(data[start:end], "utf-8")))
+            offsets.append(len(values))
+        return lists(np.asarray(offsets), np.asarray(values))

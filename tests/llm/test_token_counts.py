@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coldtally.llm import queries
 from coldtally.llm.token_counts import (
-    PrefixCounter,
+    chunk_counter,
     longest_prefix_within,
     prefix_tables,
     token_count,
@@ -16,7 +16,8 @@ from coldtally.llm.token_counts import (
     truncated,
     with_prefix_tokens,
 )
-from coldtally.llm.tokenizer import ChunkCache, tokenizer_file
+from coldtally.llm.token_files import chunk_encoder
+from coldtally.llm.tokenizer import tokenizer_file
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -35,21 +36,28 @@ TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text
 
 
 @pytest.fixture(scope="module")
-def caches(tokenizer, encode):
-    return ChunkCache(tokenizer, PrefixCounter(tokenizer)), ChunkCache(tokenizer, encode)
+def mappers(tokenizer):
+    return chunk_counter(tokenizer), chunk_encoder(tokenizer)
 
 
 @settings(max_examples=600, deadline=None, database=None)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=4))
-def test_every_prefix_has_the_count_of_encoding_it(caches, encode, texts):
+def test_every_prefix_has_the_count_of_encoding_it(mappers, encode, texts):
     expected = [[len(encode(text[: n + 1])) for n in range(len(text))] for text in texts]
-    assert prefix_tables(pa.array(texts), caches[0]).to_pylist() == expected
+    [counted] = mappers[0](pa.array(texts))
+    assert prefix_tables(*counted).to_pylist() == expected
 
 
 @settings(max_examples=600, deadline=None, database=None)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=4))
-def test_chunks_encode_like_the_whole_text(caches, encode, texts):
-    chunks, _ = caches[1](pa.array(texts))
+def test_chunks_encode_like_the_whole_text(mappers, encode, texts):
+    [(_, chunks, _)] = mappers[1](pa.array(texts))
+    assert chunks.flatten().to_pylist() == [token for text in texts for token in encode(text)]
+
+
+def test_every_letter_that_skips_the_split_pattern_encodes_as_with_it(mappers, encode):
+    texts = [f" a{chr(code)}b" for code in range(0x600)]
+    [(_, chunks, _)] = mappers[1](pa.array(texts))
     assert chunks.flatten().to_pylist() == [token for text in texts for token in encode(text)]
 
 
