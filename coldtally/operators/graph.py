@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from coldtally.operators.joins import lookup
 from coldtally.storage.scratch import pin, unpin
 
+# In this many first passes the smallest node wins, which is the centre of many graphs' stars.
+_PASSES_BY_NAME = 3
+
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Links between ``node`` and ``other``, each in both directions."""
@@ -27,8 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     moves, links = [], pin(links.select("node", "other"))
     for draw in count():
         lots = (F.expr(f"struct(xxhash64({draw}, {n}) lot, {n} name)") for n in ("node", "other"))
-        lowest = F.min(F.least(*lots))["name"].alias("component")
-        move = pin(both_ways(links).groupBy("node").agg(lowest))
+        by_name, by_lot = F.min(F.least("node", "other")), F.min(F.least(*lots))["name"]
+        lowest = by_name if draw < _PASSES_BY_NAME else by_lot
+        move = pin(both_ways(links).groupBy("node").agg(lowest.alias("component")))
         moves.append(move)
         moved = _renamed(_renamed(links, "node", move), "other", move)
         ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
