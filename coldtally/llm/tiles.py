@@ -1,7 +1,7 @@
 """Comparing sets tile by tile, with the bitmap filter of Sandes, Teodoro and Melo (2020).
 
 A cell is a group of sets of one size band that may be similar to one another. It is compared in
-tiles of bounded size. A tile returns a spanning forest of its links, never all its pairs.
+tiles of bounded size. A tile returns at most one link per set, never all its pairs.
 """
 
 import numpy as np
@@ -94,25 +94,28 @@ def _links(members: DataFrame, tiles: Column, sets: DataFrame, min_percent: int)
 def spanning_links(
     sets: pa.ListArray, components: np.ndarray, band: int, min_percent: int
 ) -> list[tuple[int, int]]:
-    """Just enough links between the sets' components to connect all that similar sets connect."""
+    """Links from the sets' components to the smallest that similar sets connect each with."""
     values, sizes = sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)
-    offsets, components, links = offsets_of(sizes), components.copy(), []
+    offsets, joined = offsets_of(sizes), components.copy()
     bitmaps, arrays = signatures(values, offsets, band), np.split(values, offsets[1:-1])
 
-    def is_enough(overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
-        return 100 * overlap >= min_percent * (both_sizes - overlap)
+    def is_enough(shared: np.ndarray | int, own: int, others: np.ndarray | int) -> np.ndarray:
+        return 100 * shared >= min_percent * (sizes[own] + sizes[others] - shared)
 
     for own in range(1, len(sizes)):
-        others = np.flatnonzero(components[:own] != components[own])
+        others = np.flatnonzero(joined[:own] != joined[own])
         most = overlap_bounds(bitmaps, sizes, own, others)
-        hopeful = is_enough(most, sizes[own] + sizes[others])
+        hopeful = is_enough(most, own, others)
         for other in others[hopeful][np.argsort(-most[hopeful])]:
-            if components[other] != components[own]:
-                meeting = arrays[other].take(np.searchsorted(arrays[other], arrays[own]), mode="clip")
-                if is_enough(np.count_nonzero(meeting == arrays[own]), sizes[own] + sizes[other]):
-                    links.append((components[own], components[other]))
-                    components[components == components[own]] = components[other]
-    return links
+            low, high = sorted([joined[own], joined[other]])
+            if low != high and is_enough(overlap(arrays[own], arrays[other]), own, other):
+                joined[joined == high] = low
+    return sorted({link for link in zip(components, joined) if link[0] != link[1]})
+
+
+def overlap(one: np.ndarray, other: np.ndarray) -> int:
+    """The size of the intersection of two sorted arrays, neither of them empty."""
+    return np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
 
 
 def signatures(values: np.ndarray, offsets: np.ndarray, band: int) -> np.ndarray:
