@@ -1,16 +1,33 @@
 """Array operations on the Arrow batches of texts that a task receives."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 #: Texts are worked on about this many bytes at a time, which bounds the memory of a task.
 SLICE_BYTES = 2 << 20
 
+# Spark builds a batch outside its heap, in a buffer that doubles. This size stays below a doubling.
+_BATCH_SETTING, _SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, texts go to Python a few slices at a time, for tasks that fill the heap."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, _SMALL_BATCH)
+    try:
+        yield
+    finally:
+        if before != _SMALL_BATCH:
+            spark.conf.set(_BATCH_SETTING, before)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive pieces starts, and where the last one ends."""

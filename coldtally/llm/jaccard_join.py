@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldtally.functions.text import or_empty
+from coldtally.llm.batches import small_batches
 from coldtally.llm.columns import NOT_SPACE, digest
 from coldtally.llm.joins import attach
 from coldtally.llm.shingles import shingle_set
@@ -32,7 +33,7 @@ def similar_groups(
     included; null counts only if there is no other. A null or blank text has no shingles and links
     to nothing. Rows link by their texts alone, even if they have the same id.
     """
-    with freeing_shuffles(docs.sparkSession):
+    with freeing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         members, grouped = _group_texts(docs, words, min_percent, block_sets)
     return attach(members, grouped, ["digest"], "copies", "left").select(
         "doc_id",
@@ -46,7 +47,7 @@ def drop_near_copies(
     docs: DataFrame, words: int = 5, min_percent: int = 80, block_sets: int = BLOCK_SETS
 ) -> DataFrame:
     """Of each component of ``similar_groups`` exactly one whole row, with the smallest id."""
-    with freeing_shuffles(docs.sparkSession):
+    with freeing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         members, grouped = _group_texts(docs, words, min_percent, block_sets)
     unpin(members)
     text = or_empty("text")
