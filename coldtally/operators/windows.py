@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coldtally.operators.joins import lookup
-from coldtally.storage.scratch import pin
+from coldtally.storage.scratch import pin, unpin
 
 
 class _Carry(NamedTuple):
@@ -22,6 +22,10 @@ def _rows_before() -> _Carry:
     return _Carry(F.count("*"), F.sum)
 
 
+def _count(carried: str) -> Column:
+    return F.zeroifnull(carried).cast("bigint")
+
+
 def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Cut the rows into consecutive ranges of similar size, numbered by ``_slice``.
 
@@ -47,10 +51,10 @@ class SplitWindow:
     def __init__(self, rows: DataFrame, within: Sequence[str], order: Sequence[Column | str]):
         self._columns = rows.columns
         self._within = list(within) or ["_everything"]
-        self._order = list(order)
+        self._is_grouped, self._order = bool(within), list(order)
         sliced = in_slices(rows, *within, *order).sortWithinPartitions(*within, *order)
         # The low 33 bits of this id count the rows of a partition.
-        sliced = sliced.withColumn("_opens_slice", F.monotonically_increasing_id() % 2**33 == 0)
+        sliced = sliced.withColumn("_place", F.monotonically_increasing_id() % 2**33 + 1)
         self._sliced = pin(sliced if within else sliced.withColumn("_everything", F.lit(True)))
         self._has_borders = len(self._sliced.inputFiles()) > 1
         self._local = Window.partitionBy("_slice", *self._within).orderBy(*order)
@@ -60,10 +64,14 @@ class SplitWindow:
         """The stored rows, for other work that would otherwise compute them again."""
         return self._sliced.select(*self._columns)
 
+    def release(self) -> None:
+        """Free the stored slices, once everything that was made from them is stored itself."""
+        unpin(self._sliced)
+
     def row_number(self, name: str) -> DataFrame:
         """The rows, numbered from 1 within their group."""
         rows = self._carry(self._sliced, _before=_rows_before())
-        return rows.select(*self._columns, self._number(F.row_number()).alias(name))
+        return rows.select(*self._columns, self._row_number().alias(name))
 
     def rank(
         self, name: str, ties: Sequence[str], row_number: str, **within_class: str
@@ -75,18 +83,18 @@ class SplitWindow:
         """
         # Only the rows that tie with the first of some slice can lie on both sides of a border.
         tied = [*self._within, *ties]
-        firsts = F.broadcast(self._sliced.where("_opens_slice").select(tied))
+        firsts = F.broadcast(self._sliced.where("_place = 1").select(tied))
         at_borders = lookup(self._sliced, firsts, tied, "left_semi")
         rows = self._carry(self._sliced, _before=_rows_before())
         rows = self._carry(rows, *ties, among=at_borders, _tied_before=_rows_before())
         numbers = {
-            name: self._number(F.rank()) - F.zeroifnull("_tied_before"),
-            row_number: self._number(F.row_number()),
+            name: F.rank().over(self._local) + _count("_before") - _count("_tied_before"),
+            row_number: self._row_number(),
         }
         for number, column in within_class.items():
             rows = self._carry(rows, column, **{f"_{number}": _rows_before()})
             alike = Window.partitionBy("_slice", *self._within, column).orderBy(*self._order)
-            numbers[number] = F.row_number().over(alike).cast("bigint") + F.zeroifnull(f"_{number}")
+            numbers[number] = F.row_number().over(alike) + _count(f"_{number}")
         return rows.select(*self._columns, *(value.alias(n) for n, value in numbers.items()))
 
     def running_sums(self, **values: str) -> DataFrame:
@@ -114,13 +122,15 @@ class SplitWindow:
         )
         return rows.select(
             *self._columns,
-            self._number(F.row_number()).alias(row_number),
+            self._row_number().alias(row_number),
             F.coalesce(F.lag(shown).over(self._local), "_previous").alias("previous"),
             F.coalesce(F.lead(shown).over(self._local), "_next").alias("next"),
         )
 
-    def _number(self, local_number: Column) -> Column:
-        return local_number.over(self._local).cast("bigint") + F.zeroifnull("_before")
+    def _row_number(self) -> Column:
+        """Without groups the stored place in the slice will do, which saves a shuffle."""
+        local = F.row_number().over(self._local) if self._is_grouped else F.col("_place")
+        return local + _count("_before")
 
     def _carry(
         self, rows: DataFrame, *also_by: str, among: DataFrame | None = None, **carries: _Carry

@@ -17,7 +17,7 @@ from coldtally.plans.reports import titles
 from coldtally.sinks.report import write_report
 from coldtally.sinks.workbook import NamedTable
 from coldtally.storage.paths import Location, replacing
-from coldtally.storage.scratch import pin
+from coldtally.storage.scratch import pin, unpin
 from coldtally.vocabulary import PAIR
 
 log = logging.getLogger(__name__)
@@ -78,13 +78,18 @@ class Report:
                 lambda: pin(self._totals(rows)),
             ],
         )
+        window.release()
         with replacing(target) as draft:
-            totals.write.parquet((draft / "totals").path)
             tables = self._tables(detail, orders, dimensions, totals)
-            write_report(tables, draft, self.stem, self._csv_files())
-        for line in sorted(totals.collect(), key=lambda line: line.position):
+            writes = [
+                lambda: (draft / "totals").store(totals).collect(),
+                lambda: write_report(tables, draft, self.stem, self._csv_files()),
+            ]
+            lines, _ = side_by_side(target.spark, writes)
+        for line in sorted(lines, key=lambda line: line.position):
             figures = self.stem, line.label, line.orders, line.loggers
             log.info("%s, %s: %d orders, %d loggers", *figures)
+        unpin(orders, dimensions, totals)
         return detail.drop("line", "bucket_line")
 
     def _detail(self, ranked: DataFrame, rows: DataFrame) -> DataFrame:

@@ -84,4 +84,6 @@ def _in_files(table: NamedTable, last_line: int) -> NamedTable:
     per_core = last_line // table.rows.sparkSession.sparkContext.defaultParallelism + 1
     lines = min(max(per_core, FEWEST_LINES), MOST_LINES)
     rows = table.rows.repartitionById(last_line // lines + 1, F.expr(f"int(line div {lines})"))
+    if last_line < lines and len(table.rows.inputFiles()) == 1:
+        rows = table.rows.coalesce(1)
     return replace(table, rows=rows.sortWithinPartitions("line"), is_sorted=True)
