@@ -1,8 +1,8 @@
 """What is known about the lines of a growing corpus, kept as levelled sorted runs.
 
 A run is a Parquet table of (``line``, ``documents``, ``keeper``), bucketed and sorted by the line's
-hash. All runs have the same buckets, so neither a merge join against them nor a compaction
-shuffles them again: only each new batch is shuffled, once.
+hash. All runs have the same buckets, so a merge join against them shuffles only the new batch, and
+that once for all of them.
 """
 
 import os
@@ -99,7 +99,7 @@ class LineRuns:
             return entries.groupBy("line").agg(*totals)
 
         # Spark 4.1 plans a union of bare bucketed scans bucket by bucket but does not run it so,
-        # which leaves lines unmerged. With a step between the scans and the union, it does.
+        # which leaves lines unmerged. A step between the scans and the union avoids that.
         return per_line(union_all(map(per_line, runs or [fixed_rows(self._spark, [], _ENTRY)])))
 
     def _write(self, entries: DataFrame) -> str:

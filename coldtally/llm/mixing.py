@@ -20,12 +20,14 @@ from coldtally.functions.text import or_empty
 from coldtally.llm.columns import NOT_SPACE, SPACE, digest
 from coldtally.llm.joins import attach
 from coldtally.operators.joins import lookup
+from coldtally.operators.skew import shuffle_partitions
 from coldtally.operators.windows import SplitWindow
 from coldtally.storage.scratch import pin, unpin
 
 #: Blocks have this many words, or fewer if an average source would get under a thousand of them.
 BLOCK_WORDS = 2048
 _BLOCKS_PER_SOURCE = 1000
+_BUNDLE = 1024
 
 #: A weight per source name, or weights that are dealt in turn to the sources in order, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -69,7 +71,14 @@ class Mix:
         head = F.array_join(F.slice(words, 1, F.col("words").cast("int")), "")
         text = F.when(F.col("words") < F.col("size"), head).otherwise(F.col("row.text"))
         row = F.col("row").withField("text", text).alias("row")
-        return _repeated(rows.join(lengths, "key").select(row, "count")).select("row.*")
+
+        # A row that is to be made very often is dealt out in bundles, so that no task makes all.
+        few = rows.join(lengths.where(F.col("count") <= _BUNDLE), "key").select(row, "count")
+        left = F.explode(F.sequence("count", F.lit(1), F.lit(-_BUNDLE))).alias("count")
+        many = rows.join(lengths.where(F.col("count") > _BUNDLE), "key").select(row, left)
+        each = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(_BUNDLE))))
+        bundles = many.repartition(shuffle_partitions(docs.sparkSession), "count")
+        return few.union(bundles).select("row", each).select("row.*")
 
 
 def plan_mix(
@@ -182,10 +191,3 @@ def _seats(blocks: DataFrame, house: int) -> DataFrame:
     order = [F.desc("quotient"), F.asc_nulls_last("source"), "block"]
     ranked = SplitWindow(quotients, [], order).row_number("rank").where(F.col("rank") <= house)
     return ranked.selectExpr("source", "block", "rank - 1 AS seat")
-
-
-def _repeated(rows: DataFrame, bundle: int = 1024) -> DataFrame:
-    """Each ``row`` as often as its ``count`` says, in bundles so that no array grows with it."""
-    bundles = F.explode(F.sequence("count", F.lit(1), F.lit(-bundle))).alias("left")
-    copies = F.explode(F.sequence(F.lit(1), F.least("left", F.lit(bundle))))
-    return rows.select("row", bundles).select("row", copies)

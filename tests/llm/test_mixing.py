@@ -85,6 +85,11 @@ def test_the_mixed_documents_hold_exactly_the_words_taken(scattered, mix, rows):
     assert not any(words.values()) and keeps_clashing_columns(mixed)
 
 
+def test_thousands_of_repeats_of_one_row_are_all_made(spark):
+    docs = documents(spark, [(1, "two words", "web")] * 2_500 + [(2, "one", "web")], SOURCED)
+    assert rows_of(plan_mix(docs, block_words=1).apply(docs)) == rows_of(docs)
+
+
 def test_only_the_seed_changes_the_choice(spark, mix, rows):
     docs = documents(spark, reversed(rows), SOURCED)
     assert rows_of(plan_mix(docs, block_words=8).taken()) == rows_of(mix.taken())
