@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldtally.operators.joins import lookup
+from coldtally.operators.skew import HotValues, find_hot_values
 from coldtally.storage.scratch import pin, unpin
 
 # In this many first passes the smallest node wins, which is the centre of many graphs' stars.
@@ -34,7 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = by_name if draw < _PASSES_BY_NAME else by_lot
         move = pin(both_ways(links).groupBy("node").agg(lowest.alias("component")))
         moves.append(move)
-        moved = _renamed(_renamed(links, "node", move), "other", move)
+        hubs = find_hot_values(links, ["node", "other"])
+        moved = _renamed(_renamed(links, "node", move, hubs), "other", move, hubs)
         ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
         contracted = pin(moved.where("node != other").select(*ends).distinct())
         unpin(links)
@@ -45,14 +47,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     # Later passes are smaller, so they are combined first and the largest is joined only once.
     components = moves[-1]
     for move in reversed(moves[:-1]):
-        components = _renamed(move, "component", components)
+        components = _renamed(move, "component", components, find_hot_values(move, ["component"]))
     components = pin(components)
     unpin(links, *moves)
     return components
 
 
-def _renamed(rows: DataFrame, name: str, move: DataFrame) -> DataFrame:
+def _renamed(rows: DataFrame, name: str, move: DataFrame, hot: HotValues) -> DataFrame:
     """Replace the node in column ``name`` with the one that it moved into, if it has moved."""
     targets = move.select(F.col("node").alias(name), F.col("component").alias("_target"))
-    moved = lookup(rows, targets, [name])
+    moved = lookup(rows, targets, [name], hot=hot)
     return moved.withColumn(name, F.coalesce("_target", name)).drop("_target")
