@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coldtally.llm.co_training import Training, TwoViews, co_train
 from coldtally.llm.columns import with_fields
-from coldtally.llm.views import views_of
+from coldtally.llm.views import metadata_codes, view_slices, views_of
 from coldtally.operators.tasks import side_by_side
 from coldtally.storage.scratch import pin, unpin
 
@@ -62,11 +62,11 @@ class QualityClassifier:
         for_quality, for_toxic = self.quality, self.toxic
 
         @F.arrow_udf(", ".join(map(" ".join, _SCORES.items())))
-        def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for views in batches:
+        def scores(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for views in view_slices(batches):
                 content, page, quality = for_quality.probabilities(views).values()
                 toxic = for_toxic.probabilities(views)["both"]
                 kept = (quality >= min_quality) & (toxic <= max_toxic)
                 yield pa.StructArray.from_arrays([content, page, quality, toxic, kept], _SCORES)
 
-        return scores(views_of("text", self.quality.metadata))
+        return scores("text", metadata_codes(self.quality.metadata))

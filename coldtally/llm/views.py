@@ -40,18 +40,31 @@ def views_of(text: Column | str, metadata: Sequence[str]) -> Column:
     for the values of the ``metadata`` columns, null being a value like any other.
     """
 
-    @F.arrow_udf("terms array<int>, measures array<float>")
-    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_describe, text_slices(batches))
+    @F.arrow_udf("terms array<int>, measures array<float>, codes array<int>")
+    def views(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return view_slices(batches)
 
+    return views(text, metadata_codes(metadata))
+
+
+def metadata_codes(metadata: Sequence[str]) -> Column:
+    """A code for the value of each of these columns."""
     codes = (CODES * n + F.pmod(F.xxhash64(name), F.lit(CODES)) for n, name in enumerate(metadata))
-    return describe(text).withField("codes", F.array(*codes).cast("array<int>"))
+    return F.array(*codes).cast("array<int>")
+
+
+def view_slices(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.StructArray]:
+    """Inside a task, the views of batches of texts and their ``metadata_codes``."""
+    for batch, codes in batches:
+        for texts in text_slices([batch]):
+            yield _describe(texts, codes[: len(texts)])
+            codes = codes[len(texts) :]
 
 
 def term_matrix(terms: pa.ListArray, vocabulary: np.ndarray) -> np.ndarray:
     """One row per document, with a one for each term of the vocabulary that it has."""
     column = pc.index_in(terms.flatten(), pa.array(vocabulary)).fill_null(-1).to_numpy()
-    matrix = np.zeros((len(terms), len(vocabulary)), np.float32)
+    matrix = np.zeros((len(terms), len(vocabulary)), np.uint8)
     matrix[owners_of(terms.offsets.to_numpy())[column >= 0], column[column >= 0]] = 1
     return matrix
 
@@ -63,7 +76,7 @@ def page_matrix(views: pa.StructArray, metadata: Sequence[str]) -> np.ndarray:
     return np.hstack([measures, term_matrix(views.field("codes"), every_code)])
 
 
-def _describe(texts: pa.Array) -> pa.StructArray:
+def _describe(texts: pa.Array, codes: pa.Array) -> pa.StructArray:
     words, count = Words.of(texts, SPACES, lower=False), len(texts)
     owners, n_words = owners_of(words.offsets), np.diff(words.offsets)
     stems = pc.utf8_trim(words.vocabulary, punctuation)
@@ -95,4 +108,4 @@ def _describe(texts: pa.Array) -> pa.StructArray:
         ]
     )
     rows = lists(np.arange(count + 1) * _MEASURES, measures.astype(np.float32).ravel())
-    return pa.StructArray.from_arrays([terms, rows], ["terms", "measures"])
+    return pa.StructArray.from_arrays([terms, rows, codes], ["terms", "measures", "codes"])
