@@ -6,6 +6,9 @@ import numpy as np
 
 _BIAS_PENALTY = 0.01
 
+# Features may be as narrow as one byte. They are widened only this many rows at a time.
+_ROWS_AT_ONCE = 1024
+
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
@@ -19,30 +22,28 @@ class Logistic(NamedTuple):
     bias: float
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
-        return features @ self.weights.astype(features.dtype) + np.float64(self.bias)
+        return np.einsum("ij,j->i", features, self.weights) + self.bias
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, penalty: float, prior: float = 0.0):
         """Newton's method, with a squared ``penalty`` on each weight's distance from ``prior``."""
-        design = np.column_stack([features, np.ones(len(features), np.float32)])
         penalties = np.append(np.full(features.shape[1], penalty), _BIAS_PENALTY)
         priors, weights = np.append(np.full(features.shape[1], prior), 0), np.zeros(len(penalties))
 
-        def loss(candidate: np.ndarray) -> float:
-            odds = (design @ candidate.astype(design.dtype)).astype(np.float64)
+        def loss_and_odds(candidate: np.ndarray) -> tuple[float, np.ndarray]:
+            odds = cls(candidate[:-1], candidate[-1])(features)
             misfit = np.sum(np.logaddexp(0, odds) - labels * odds)
-            return misfit + penalties @ (candidate - priors) ** 2 / 2
+            return misfit + penalties @ (candidate - priors) ** 2 / 2, odds
 
+        loss, odds = loss_and_odds(weights)
         for _ in range(30):
-            predicted = probability(design @ weights.astype(design.dtype))
-            errors = (predicted - labels).astype(design.dtype)
-            scaled = design * np.sqrt(predicted * (1 - predicted))[:, None]
-            slope = errors @ design + penalties * (weights - priors)
-            step, before = np.linalg.solve(scaled.T @ scaled + np.diag(penalties), slope), loss(weights)
-            while loss(weights - step) > before:
+            slope, curvature = _derivatives(features, labels, probability(odds))
+            slope += penalties * (weights - priors)
+            step, before = np.linalg.solve(curvature + np.diag(penalties), slope), loss
+            while (tried := loss_and_odds(weights - step))[0] > before:
                 step /= 2
-            weights -= step
-            if before - loss(weights) < 1e-3:
+            weights, (loss, odds) = weights - step, tried
+            if before - loss < 1e-3:
                 break
         return cls(weights[:-1], weights[-1])
 
@@ -52,3 +53,18 @@ class Logistic(NamedTuple):
         softened = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
         scale = Logistic.fit(self(features)[:, None], softened, penalty=1.0, prior=1.0)
         return Logistic(self.weights * scale.weights[0], self.bias * scale.weights[0] + scale.bias)
+
+
+def _derivatives(
+    features: np.ndarray, labels: np.ndarray, predicted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slope and the curvature of the misfit in the weights, with the bias as the last one."""
+    width = features.shape[1] + 1
+    slope, curvature = np.zeros(width), np.zeros((width, width))
+    for start in range(0, len(features), _ROWS_AT_ONCE):
+        rows = slice(start, start + _ROWS_AT_ONCE)
+        design = np.pad(features[rows].astype(np.float64), [(0, 0), (0, 1)], constant_values=1)
+        slope += (predicted[rows] - labels[rows]) @ design
+        design *= np.sqrt(predicted[rows] * (1 - predicted[rows]))[:, None]
+        curvature += design.T @ design
+    return slope, curvature
