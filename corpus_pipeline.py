@@ -31,7 +31,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that sources meet their weights; blank ones never."""
+    """Take each document that has words up to three times, so that sources meet their weights."""
     return _remeasured(plan_mix(docs).apply(docs))
 
 
