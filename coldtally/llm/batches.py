@@ -124,7 +124,7 @@ class Words:
         return np.searchsorted(self.offsets, words, side="right") - 1
 
     def code_points(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where within its text each stretch from word ``first`` to word ``last`` starts and ends."""
+        """Where in its text each stretch from word ``first`` to word ``last`` starts and ends."""
         skipped = np.flatnonzero(is_continuation(self._data))
 
         def position(byte: np.ndarray) -> np.ndarray:

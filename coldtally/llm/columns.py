@@ -54,7 +54,8 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
         return F.zeroifnull(F.get(spans, at - 1)["end"])
 
     kept = F.transform(spans, lambda s, at: F.substr(text, resumes(at) + 1, s.start - resumes(at)))
-    return F.array_join(F.array_append(kept, F.substr(text, resumes(F.size(spans)) + 1)), replacement)
+    rest = F.substr(text, resumes(F.size(spans)) + 1)
+    return F.array_join(F.array_append(kept, rest), replacement)
 
 
 def quoted(name: str) -> Column:

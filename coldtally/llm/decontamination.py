@@ -113,7 +113,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 
 def _windows(items: pa.Table, window: int) -> dict:
-    """The items' vocabulary and ids, and per length their distinct windows with the items of each."""
+    """The items' vocabulary and ids, and per length each distinct window with its items."""
     words = Words.of(items["text"].combine_chunks().cast(pa.string()), SEPARATORS, lower=True)
     sizes, by_length = np.diff(words.offsets), []
     for length in np.unique(np.minimum(sizes[sizes > 0], window)):

@@ -81,8 +81,8 @@ def _facts(docs: DataFrame) -> DataFrame:
         F.isnull("doc_id").alias("unnamed"),
         "doc_id",
     )
-    digest = F.sha2(_without_spaces(or_empty("text")), 256)
-    return docs.select(F.struct("*").alias("row"), digest.alias("text_sha256"), merit.alias("merit"))
+    digest = F.sha2(_without_spaces(or_empty("text")), 256).alias("text_sha256")
+    return docs.select(F.struct("*").alias("row"), digest, merit.alias("merit"))
 
 
 def _without_spaces(text: Column) -> Column:

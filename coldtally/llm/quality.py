@@ -34,7 +34,7 @@ class QualityClassifier:
     def train(
         cls, docs: DataFrame, labels: DataFrame, training: Training = Training()
     ) -> "QualityClassifier":
-        """Learn from (``doc_id``, ``quality``, ``toxic``) labels of some documents and from the rest.
+        """Learn from (``doc_id``, ``quality``, ``toxic``) labels and from unlabelled documents.
 
         Null, conflicting and unmatched labels are handled as in ``co_train``. A classifier that had
         no labels at all gives every document one half, and keeps it.
@@ -54,7 +54,9 @@ class QualityClassifier:
         """
         return with_fields(docs, self._scores(min_quality, max_toxic), list(_SCORES))
 
-    def filter(self, docs: DataFrame, min_quality: float = 0.5, max_toxic: float = 0.5) -> DataFrame:
+    def filter(
+        self, docs: DataFrame, min_quality: float = 0.5, max_toxic: float = 0.5
+    ) -> DataFrame:
         """The rows that ``score`` keeps, unchanged."""
         return docs.where(self._scores(min_quality, max_toxic)["kept"])
 

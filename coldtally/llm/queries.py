@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a corpus folder, with a report of one row per input row.
+"""Each operator applied to a whole table of a corpus folder, with one result row per input row.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
 toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url), each as ``<name>.parquet``.
@@ -54,11 +54,12 @@ def token_counts(
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the long lines that five or more documents share, and digest the text that is left."""
     cleaned = dedup_lines(corpus_table(spark, folder, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Count and digest each document's secrets of known shape, and list them with those by entropy."""
+    """Count and digest each document's secrets of known shape, and list all of its spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
@@ -82,14 +83,14 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge each page's URL by the listed rules, or else by rules mined from the pages they label."""
+    """Judge each page's URL by the listed rules, or else by rules mined from their verdicts."""
     pages = corpus_table(spark, folder, "pages").select("page_id", "url")
     labelled = pages.select("url", longest_rule(F.col("url"), URL_RULES).verdict.alias("verdict"))
     return judge_urls(pages, URL_RULES, mine_rules(labelled)).drop("url")
 
 
 def decontamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Count each document's words that lie in ten-word windows of the benchmark, and whose they are."""
+    """Count each document's words that lie in ten-word windows of the benchmark, and its items."""
     docs, benchmark = (corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
     spans = F.transform("spans", lambda span: F.concat_ws(":", span.start, span.end))
     return find_overlaps(docs, benchmark).select(
@@ -131,7 +132,7 @@ def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
 def export_and_check(
     docs: DataFrame, tokenizer: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Write token files, and give each stored document's ``start``, ``n_tokens`` and ``ids_crc32``."""
+    """Write token files, and give each document's ``start``, ``n_tokens`` and ``ids_crc32``."""
     target = output_folder(docs.sparkSession, output) / "tokens"
     write_tokens(docs, tokenizer or tokenizer_file(TOKENIZER), target)
     return read_checksums(docs.sparkSession, target)

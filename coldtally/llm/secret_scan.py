@@ -24,7 +24,7 @@ class Shape(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """ASCII ``characters`` of which ``window`` in a row look random from ``min_bits`` of entropy."""
+    """ASCII ``characters`` of which ``window`` in a row look random from ``min_bits`` on."""
 
     kind: str
     characters: str

@@ -126,7 +126,9 @@ def signatures(values: np.ndarray, offsets: np.ndarray, band: int) -> np.ndarray
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
-def overlap_bounds(bitmaps: np.ndarray, sizes: np.ndarray, own: int, others: np.ndarray):
+def overlap_bounds(
+    bitmaps: np.ndarray, sizes: np.ndarray, own: int, others: np.ndarray
+) -> np.ndarray:
     """The most shingles that a set can share with each of some others.
 
     A bit that only one of two bitmaps has stands for a shingle that only that set has.

@@ -56,7 +56,7 @@ def write_tokens(
     end_id: int = 0,
     percentile: float = 90,
 ) -> None:
-    """Encode each ``text``, end it with ``end_id``, and store all ids in ascending ``doc_id`` order.
+    """Encode each ``text``, end it with ``end_id``, and store all ids in order of ``doc_id``.
 
     ``percentile`` of a block's values are packed, and the rest become exceptions. A null or empty
     text is just the end id. Null ids come first. Rows with equal ids are all written, in an order

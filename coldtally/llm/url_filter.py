@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtally.functions.text import or_empty
@@ -57,7 +57,7 @@ def judge_urls(
         evidence = learned_rule.rule.alias("learned_rule"), learned_rule.confidence
         return F.struct(host_of(url), path_of(url), listed_rule.rule, verdict, *evidence)
 
-    matched = _first_learned_rule(pages, learned)(url_tokens(url))
+    matched = _first_learned_rule(pages.sparkSession, url, learned)
     found = F.struct(longest_rule(url, listed).alias("listed"), matched.alias("learned"))
     names = ["host", "path", "rule", "verdict", "learned_rule", "confidence"]
     return with_fields(pages, let(found, fields), names)
@@ -66,7 +66,7 @@ def judge_urls(
 def mine_rules(
     labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.9, min_urls: int = 5
 ) -> list[LearnedRule]:
-    """Learn rules from all (``url``, ``verdict``) rows; the most confident, then the commonest, first.
+    """Learn rules from all (``url``, ``verdict``) rows, ranked by confidence and then support.
 
     A rule must hold for a share ``min_support`` of the rows and for ``min_urls`` of them, and for a
     share ``min_confidence`` of those that it fits. One that a more general rule always precedes is
@@ -151,7 +151,7 @@ class RuleIndex:
 
 
 def _telling_tokens(examples: DataFrame, least: float, blocked_share: float) -> list[str]:
-    """The frequent tokens, first those whose verdicts differ most clearly from those of all URLs."""
+    """The frequent tokens, first those whose verdicts differ most clearly from the usual."""
     surplus = F.count_if(F.col("verdict") == BLOCK) - blocked_share * F.count("*")
     tokens = (
         examples.select(F.explode("tokens").alias("token"), "verdict")
@@ -181,9 +181,9 @@ def _recount(examples: DataFrame, combinations: list[tuple[str, ...]]) -> list[t
     return [(combinations[n], verdict, count, totals[n]) for n, verdict, count in counts]
 
 
-def _first_learned_rule(pages: DataFrame, rules: Sequence[LearnedRule]):
-    """A function from a column of tokens to the first rule that fits them, or to null."""
-    shipped = pages.sparkSession.sparkContext.broadcast([tuple(rule) for rule in rules])
+def _first_learned_rule(spark: SparkSession, url: Column, rules: Sequence[LearnedRule]) -> Column:
+    """The first of the rules that fits the URL; null if none does."""
+    shipped = spark.sparkContext.broadcast([tuple(rule) for rule in rules])
     outcome = pa.struct({"rule": pa.string(), "verdict": pa.string(), "confidence": pa.float64()})
 
     @F.arrow_udf("rule string, verdict string, confidence double")
@@ -194,4 +194,4 @@ def _first_learned_rule(pages: DataFrame, rules: Sequence[LearnedRule]):
             first = (min(index.fitting(tokens), default=None) for tokens in batch.to_pylist())
             yield shown.take(pa.array(first, pa.int32()))
 
-    return first_rule
+    return first_rule(url_tokens(url))

@@ -17,8 +17,8 @@ ODD_TEXTS = [None, "", " \t\r\n", "a", "Ünï 😀 çödé\x00 \xa0end", "line\n
 
 # Names that the operators use for columns of their own, and some that need quoting.
 _CLASHING = (
-    "row size count key line lines digest place node words dropped merit winner views _found _slice "
-    "_salt text_hash N_WORDS n_lines kept secrets verdict prefix_tokens a.b we`ird"
+    "row size count key line lines digest place node words dropped merit winner views _found "
+    "_slice _salt text_hash N_WORDS n_lines kept secrets verdict prefix_tokens a.b we`ird"
 ).split()
 
 
@@ -47,7 +47,8 @@ def keeps_clashing_columns(result: DataFrame, *replaced: str) -> bool:
 
 
 def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(Path(folder, f"{table}.parquet")).select(columns).to_pydict().values()))
+    stored = pq.read_table(Path(folder, f"{table}.parquet")).select(columns)
+    return list(zip(*stored.to_pydict().values()))
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:

@@ -76,7 +76,8 @@ def test_overlaps_are_those_of_a_plain_scan(scattered, sizes):
 
     items = [*enumerate(babble(rng.randrange(3, 9)) for _ in range(12))]
     items += [(20, None), (21, "?!"), (3, "7 7"), (None, "😀 😀 a"), items[0], (22, "unseen word")]
-    rows = [*enumerate([*ODD_TEXTS, babble(20_000), *(babble(rng.randrange(40)) for _ in range(80))])]
+    texts = [*ODD_TEXTS, babble(20_000), *(babble(rng.randrange(40)) for _ in range(80))]
+    rows = list(enumerate(texts))
     rows += [rows[-1], (None, items[1][1])]
     docs, benchmark = documents(scattered, rows), documents(scattered, items, ITEMS)
     found = find_overlaps(docs, with_clashing_columns(benchmark), window=4, **sizes).collect()

@@ -1,9 +1,9 @@
 """Exact deduplication against a dictionary of texts."""
 
-import hashlib
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
@@ -38,7 +38,7 @@ def expected_marks(rows):
     for doc_id, text in sorted(rows, key=lambda r: (-len(r[1] or ""), r[0] is None, r[0] or 0)):
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", text or ""), []).append((doc_id, text))
     return [
-        (doc_id, group[0][0], len(group), place == 0, hashlib.sha256(key.encode()).hexdigest(), text)
+        (doc_id, group[0][0], len(group), place == 0, sha256(key.encode()).hexdigest(), text)
         for key, group in groups.items()
         for place, (doc_id, text) in enumerate(group)
     ]
@@ -68,4 +68,5 @@ def test_the_split_changes_no_result(scattered, rows, counters):
 
 
 def test_the_report_is_as_defined(spark, sample):
-    assert_same(queries.exact_dedup(spark, sample), run_sql(sample, definition(queries.exact_dedup)))
+    expected = run_sql(sample, definition(queries.exact_dedup))
+    assert_same(queries.exact_dedup(spark, sample), expected)

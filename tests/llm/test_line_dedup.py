@@ -51,7 +51,8 @@ def test_lines_go_as_a_dictionary_says(scattered, batches, fan_in):
     texts = ["\n".join(line() for _ in range(rng.randrange(1, 7))) for _ in range(120)]
     rows = [*enumerate([*ODD_TEXTS, f"{pool[0]}\nown\n" * 20_000, *texts], -20)]
     rows += [rows[30], (rows[31][0], pool[1]), (None, pool[0]), (500, f"{pool[0]}\n{pool[0]}")]
-    rows += [(600 + n % 4, "y" * 40) for n in range(8)] + [(n * 30 + 1000, "z" * 40) for n in range(5)]
+    rows += [(600 + n % 4, "y" * 40) for n in range(8)]
+    rows += [(n * 30 + 1000, "z" * 40) for n in range(5)]
     docs = with_clashing_columns(documents(scattered, rows))
     cleaned = dedup_lines(docs, batches=batches, fan_in=fan_in)
     found = rows_of(cleaned, "doc_id", "text", "n_lines", "n_dropped")

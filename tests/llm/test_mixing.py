@@ -43,9 +43,11 @@ def expected_targets(rows):
 
 def assert_is_a_mix_of(report, rows, tolerance):
     (sizes, targets), taken = expected_targets(rows), Counter()
-    assert Counter((r.doc_id, r["size"]) for r in report) == Counter((r[0], size_of(r[1])) for r in rows)
+    measured = Counter((doc_id, size_of(text)) for doc_id, text, _ in rows)
+    assert Counter((row.doc_id, row["size"]) for row in report) == measured
     for row in report:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row["size"]
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= tolerance for source, target in targets.items())
@@ -99,7 +101,8 @@ def test_only_the_seed_changes_the_choice(spark, mix, rows):
 def test_each_shard_has_the_quotas_of_the_highest_quotients(scattered):
     votes = {"a": 53, "b": 23, "c": 17, None: 7}
     rows = [(n, "word " * 40, source) for n, source in enumerate([*votes, "unweighted"] * 5)]
-    planned = plan_mix(documents(scattered, rows, SOURCED), votes, 0.5, block_words=10, shard_blocks=7)
+    docs = documents(scattered, rows, SOURCED)
+    planned = plan_mix(docs, votes, budget=0.5, block_words=10, shard_blocks=7)
     seats, expected = Counter(), Counter()
     for seat in range(50):
         winner = max(votes, key=lambda source: votes[source] / (2 * seats[source] + 1))

@@ -55,8 +55,9 @@ def planted(sample):
 
 @pytest.fixture(scope="module")
 def corpus(tmp_path_factory, sample, planted):
-    added = [{"doc_id": n, "text": text, "lang": "en", "source": "new"} for n, text in planted.items()]
-    added += [{"doc_id": n, "text": text} for n, text in enumerate(ODD_TEXTS, 6000)] + [added[0], {}]
+    added = [{"doc_id": n, "text": planted[n], "lang": "en", "source": "new"} for n in planted]
+    added += [{"doc_id": n, "text": text} for n, text in enumerate(ODD_TEXTS, 6000)]
+    added += [added[0], {}]
 
     def alter(name, table):
         rows = pa.Table.from_pylist(added if name == "documents" else [], table.schema)

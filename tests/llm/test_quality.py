@@ -17,6 +17,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
+from tests.support.results import physical_plan
 
 PAGES = "doc_id bigint, text string, lang string, source string"
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -53,8 +54,9 @@ def test_the_page_view_teaches_words_that_no_labelled_document_has(spark):
         is_good, is_labelled = doc_id % 2, doc_id < 300
         telling = [["gadget", "theory"], ["casino", "method"]][is_labelled][is_good]
         rows.append((doc_id, f"{prose(rng, 12)} {telling}", "en", ["ads", "journal"][is_good]))
-    docs, labels = documents(spark, rows, PAGES), documents(spark, [(n, n % 2, 0) for n in range(300)], LABELS)
-    elsewhere = documents(spark, [(0, "a gadget", "en", "new"), (1, "a theory", "en", "new")], PAGES)
+    docs = documents(spark, rows, PAGES)
+    labels = documents(spark, [(n, n % 2, 0) for n in range(300)], LABELS)
+    elsewhere = documents(spark, [(0, "gadget", "en", "new"), (1, "theory", "en", "new")], PAGES)
 
     def gap(exchanges):
         classifier = QualityClassifier.train(docs, labels, Training(exchanges=exchanges))
@@ -82,4 +84,5 @@ def test_odd_documents_are_kept_if_no_label_speaks_against_them(scattered, label
     scored, kept = classifier.score(docs), classifier.filter(docs)
     assert [row.kept for row in scored.collect()] == [True] * len(rows)
     assert kept.count() == len(rows) and kept.columns == docs.columns
+    assert physical_plan(kept).count("ArrowEvalPython") == 1
     assert keeps_clashing_columns(scored, "kept") and keeps_clashing_columns(kept)

@@ -26,7 +26,9 @@ from tests.llm.support import (
 )
 from tests.support.results import evaluate, physical_plan, rows_of
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 KINDS = ["assign", "access", "hex", "entropy_hex", "entropy_base64"]
 BASE64 = CHARACTER_CLASSES[1].characters
 
@@ -57,7 +59,8 @@ def expected_spans(text):
 
 def test_incremental_entropy_is_that_of_a_recount(spark):
     rng = random.Random(6)
-    strings = ["".join(rng.choices(BASE64[: rng.randrange(1, 67)], k=n)) for n in (8, 9, 71, 72, 500)]
+    lengths = (8, 9, 71, 72, 500)
+    strings = ["".join(rng.choices(BASE64[: rng.randrange(1, 67)], k=n)) for n in lengths]
     found = evaluate(spark, window_entropies(F.col("value"), BASE64, 8), strings)
     for string, entropies in zip(strings, found, strict=True):
         recounted = [entropy(string[start : start + 8]) for start in range(len(string) - 7)]

@@ -95,7 +95,8 @@ def test_other_kinds_of_tokenizer_are_refused(spark):
 
 
 def test_the_report_agrees_with_the_library(spark, sample, encode):
-    counts = ((i, text, len(encode(text))) for i, text in stored_rows(sample, "documents", "doc_id", "text"))
+    rows = stored_rows(sample, "documents", "doc_id", "text")
+    counts = ((i, text, len(encode(text))) for i, text in rows)
     expected = {(i, len(text.encode()), count, count > 1024) for i, text, count in counts}
     report = queries.token_counts(spark, sample)
     assert set(rows_of(report, "doc_id", "n_bytes", "n_tokens", "over_limit")) == expected

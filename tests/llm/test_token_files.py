@@ -47,10 +47,12 @@ def test_a_block_is_decoded_without_the_others():
 
 def test_documents_come_back_in_id_order_across_shards(scattered, tokenizer_path, encode, folder):
     rng = random.Random(1)
-    texts = [*ODD_TEXTS, "a <|endoftext|>b", prose(rng, 500_000), *(prose(rng, 40) for _ in range(90))]
+    texts = [*ODD_TEXTS, "a <|endoftext|>b", prose(rng, 500_000)]
+    texts += [prose(rng, 40) for _ in range(90)]
     rows = [*zip(rng.sample(range(-50, 500), len(texts)), texts), (None, "no id")]
     rows += [(777, "twice"), (777, "twice"), (777, "the same id")]
-    write_tokens(with_clashing_columns(documents(scattered, rows)), tokenizer_path, folder, end_id=7)
+    docs = with_clashing_columns(documents(scattered, rows))
+    write_tokens(docs, tokenizer_path, folder, end_id=7)
 
     stored = read_tokens(scattered, folder).orderBy("start").collect()
     assert len(scattered.read.parquet((folder / "shards").path).collect()) > 1

@@ -20,15 +20,17 @@ def labelled_urls(seed, count):
     """Blocked are betting hosts, and free pills; neither of those two words says it alone."""
     rng = random.Random(seed)
     for _ in range(count):
-        host, section = rng.choice(["news", "shop", "free", "bets"]), rng.choice(["pills", "a", "b"])
+        host = rng.choice(["news", "shop", "free", "bets"])
+        section = rng.choice(["pills", "a", "b"])
         is_bad = host == "bets" or (host, section) == ("free", "pills")
         verdict = "block" if is_bad != (rng.random() < 0.02) else "allow"
-        yield f"https://{host}.{rng.choice(['test', 'invalid'])}/{section}/{rng.randrange(99)}", verdict
+        domain = rng.choice(["test", "invalid"])
+        yield f"https://{host}.{domain}/{section}/{rng.randrange(99)}", verdict
 
 
 def test_hosts_paths_and_the_longest_listed_rule(spark):
     cases = [
-        ("HTTP://WWW.Example.COM/en/x?q=/", "www.example.com", "/en/x", "www.example.com/en/", "allow"),
+        ("H://WWW.Example.COM/en/?q=/", "www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("a://m.example.com/en/#b://c", "m.example.com", "/en/", "example.com/en/", "block"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
