@@ -1,7 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Sets are compared in size-banded tiles, where bitmaps bound the overlap before it is counted. To keep
-the tiles small, three steps first rule out pairs that provably cannot be similar:
+Sets are compared in size-banded tiles, where bitmaps bound the overlap before it is counted. To
+keep the tiles small, three steps first rule out pairs that provably cannot be similar:
 
 1. Copies of a text become one set.
 2. A set with too many shingles that no other set has is similar to none.
@@ -11,7 +11,7 @@ the tiles small, three steps first rule out pairs that provably cannot be simila
 Nothing is sampled or capped. The only approximation is that a shingle is known by a 64-bit hash.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldtally.functions.text import or_empty
@@ -51,9 +51,10 @@ def drop_near_copies(
         members, grouped = _group_texts(docs, words, min_percent, block_sets)
     unpin(members)
     text = or_empty("text")
-    rows = docs.where(text.rlike(NOT_SPACE)).select(digest(text), F.struct("*")).toDF("digest", "row")
-    place = F.row_number().over(Window.partitionBy("digest").orderBy(F.asc_nulls_last("row.doc_id")))
-    firsts = rows.withColumn("place", place).where("place = 1")
+    worded = docs.where(text.rlike(NOT_SPACE))
+    rows = worded.select(digest(text), F.struct("*")).toDF("digest", "row")
+    copies = Window.partitionBy("digest").orderBy(F.asc_nulls_last("row.doc_id"))
+    firsts = rows.withColumn("place", F.row_number().over(copies)).where("place = 1")
     kept = firsts.join(grouped.where("digest != keeper.digest"), "digest", "left_anti")
     return kept.select("row.*").union(docs.where(~text.rlike(NOT_SPACE)))
 
@@ -61,7 +62,7 @@ def drop_near_copies(
 def _group_texts(
     docs: DataFrame, words: int, min_percent: int, block_sets: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Every row's digest and size, and the ``keeper`` of each text that is not alone in the corpus."""
+    """Every row's digest and size, and the ``keeper`` of each text that has copies or links."""
     if words < 1 or not 0 < min_percent <= 100:
         raise ValueError("a shingle needs a word, and min_percent must lie in (0, 100]")
     text, shingles = or_empty("text"), shingle_set("text", words)
@@ -74,7 +75,7 @@ def _group_texts(
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    contenders = _contenders(texts, rows.select("digest", shingles.alias("shingles")), min_percent)
+    contenders = _contenders(texts, rows, shingles, min_percent)
     distinct = rows.select("digest", "text").dropDuplicates(["digest"])
     sets = pin(distinct.join(contenders, "digest").select("node", shingles.alias("shingles")))
     cells = _cells(sets, min_percent)
@@ -84,7 +85,7 @@ def _group_texts(
     return members, grouped
 
 
-def _contenders(texts: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+def _contenders(texts: DataFrame, rows: DataFrame, shingles: Column, min_percent: int) -> DataFrame:
     """The texts that are not proved to have too many shingles of their own.
 
     The shingles in one half of the hash range prove it for most texts, at half the shuffle. A text
@@ -92,8 +93,8 @@ def _contenders(texts: DataFrame, sets: DataFrame, min_percent: int) -> DataFram
     """
     owner = F.xxhash64("digest").alias("owner")
     unshared = (
-        sets.select(owner, "shingles")
-        .select("owner", F.explode("shingles").alias("shingle"))
+        rows.select(owner, "text")
+        .select("owner", F.explode(shingles).alias("shingle"))
         .where("shingle >= 0")
         .groupBy("shingle")
         .agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
@@ -156,16 +157,16 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _with_keepers(texts: DataFrame, components: DataFrame) -> DataFrame:
-    """The texts that have copies or links, each with the first row and the size of its component."""
+    """The texts that have copies or links, each with its component's first row and size."""
     accompanied = pin(
         texts.join(components, "node", "left")
         .where("component IS NOT NULL OR copies > 1")
         .select("digest", "doc_id", "copies", F.coalesce("component", "node").alias("component"))
     )
     keeper = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest"))
-    figures = keeper.alias("keeper"), F.sum("copies").alias("component_size"), F.count("*").alias("n")
-    keepers = pin(accompanied.groupBy("component").agg(*figures))
-    named = attach(accompanied, keepers, ["component"], "n")
+    figures = keeper.alias("keeper"), F.sum("copies").alias("component_size")
+    keepers = pin(accompanied.groupBy("component").agg(*figures, F.count("*").alias("texts")))
+    named = attach(accompanied, keepers, ["component"], "texts")
     grouped = pin(named.select("digest", "copies", "keeper", "component_size"))
     unpin(accompanied, keepers)
     return grouped

@@ -25,6 +25,7 @@ from tests.llm.support import (
     run_sql,
     with_clashing_columns,
 )
+from tests.support.plans import faults_in, plans_of
 from tests.support.results import assert_same, in_any_order, rows_of
 
 HASHES = st.sets(st.integers(-300, 300), min_size=1, max_size=60)
@@ -107,6 +108,8 @@ def test_exactly_one_row_of_each_component_stays(spark, rows):
     assert keeps_clashing_columns(kept)
 
 
-def test_the_report_is_as_defined(spark, sample):
+def test_the_report_is_as_defined_and_no_step_shingles_twice(spark, sample):
     expected = run_sql(sample, definition(queries.jaccard_groups))
-    assert_same(queries.jaccard_groups(spark, sample), expected)
+    plans = plans_of(spark, lambda: assert_same(queries.jaccard_groups(spark, sample), expected))
+    assert max(plan.count("ArrowEvalPython") for plan in plans) == 1
+    assert faults_in(plans) == []
