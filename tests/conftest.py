@@ -1,9 +1,12 @@
 """Sessions and data shared by all tests."""
 
 import os
+import threading
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from coldtally.session import build_session
 from coldtally.storage.paths import Location
@@ -70,3 +73,29 @@ def empty(tmp_path_factory):
 def folder(spark, tmp_path):
     """A place to write to, with a space in its path."""
     return Location(spark, tmp_path / "out put")
+
+
+@pytest.fixture
+def losses(spark):
+    """Makes Spark forget one task's output of every shuffle, once, as soon as it is complete."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    shuffles, done, hit = tracker.shuffleStatuses(), threading.Event(), []
+
+    def known() -> set[int]:
+        return set(map(int, shuffles.keys().mkString(" ").split()))
+
+    def strike(spared: set[int]) -> None:
+        while not done.wait(0.02):
+            for shuffle in known() - spared - set(hit):
+                # A shuffle may have no tasks, or be cleaned up at any moment.
+                with suppress(IndexError, Py4JJavaError):
+                    status = shuffles.apply(shuffle)
+                    if status.findMissingPartitions().isEmpty():
+                        tracker.unregisterMapOutput(shuffle, 0, status.mapStatuses()[0].location())
+                        hit.append(shuffle)
+
+    striker = threading.Thread(target=strike, args=[known()])
+    striker.start()
+    yield hit
+    done.set()
+    striker.join()
