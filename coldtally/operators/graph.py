@@ -33,12 +33,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         lots = (F.expr(f"struct(xxhash64({draw}, {n}) lot, {n} name)") for n in ("node", "other"))
         by_name, by_lot = F.min(F.least("node", "other")), F.min(F.least(*lots))["name"]
         lowest = by_name if draw < _PASSES_BY_NAME else by_lot
-        move = pin(both_ways(links).groupBy("node").agg(lowest.alias("component")))
+        move = pin(both_ways(links).groupBy("node").agg(lowest.alias("component")), like=links)
         moves.append(move)
         hubs = find_hot_values(links, ["node", "other"])
         moved = _renamed(_renamed(links, "node", move, hubs), "other", move, hubs)
         ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
-        contracted = pin(moved.where("node != other").select(*ends).distinct())
+        contracted = pin(moved.where("node != other").select(*ends).distinct(), like=links)
         unpin(links)
         links = contracted
         if links.isEmpty():
@@ -48,7 +48,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = moves[-1]
     for move in reversed(moves[:-1]):
         components = _renamed(move, "component", components, find_hot_values(move, ["component"]))
-    components = pin(components)
+    components = pin(components, like=moves[0])
     unpin(links, *moves)
     return components
 

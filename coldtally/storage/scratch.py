@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldtally.storage.paths import Location, OwnFolder
 
+_BYTES_PER_TASK = 1 << 20
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[str, OwnFolder] = {}
@@ -47,12 +48,19 @@ def output_folder(spark: SparkSession, output: str | None) -> Location:
     return Location(spark, output) if output else scratch(spark, "output")
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Compute the rows once and keep them as a table in scratch space.
 
     Unlike a cache, the table survives the loss of any executor. It cuts the lineage, lets each
     reader prune columns, and tells the optimizer its true size.
+
+    ``like`` is a stored table of about the same size or more. A small table is then written by
+    fewer tasks, and not as one tiny file for each partition that the largest shuffle needs.
     """
+    if like is not None:
+        size = int(like._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.coalesce(max(size // _BYTES_PER_TASK, cores))
     folder = scratch(rows.sparkSession, "pinned")
     stored = folder.store(rows)
     with _lock:
