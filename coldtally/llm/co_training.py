@@ -17,6 +17,9 @@ from coldtally.storage.scratch import pin, unpin
 _CONTENT, _PAGE, _BOTH, _HELD_OUT = "content", "page", "both", "held_out"
 _HELD_OUT_ONE_IN = 5
 
+# The examples are bounded, so this many tasks suffice for them however large the corpus is.
+_EXAMPLE_TASKS = 8
+
 # The G statistic that chance exceeds for one term in a thousand.
 _LEAST_EVIDENCE = 10.83
 
@@ -104,8 +107,9 @@ def _examples(corpus: DataFrame, chosen: DataFrame) -> DataFrame:
     """The views of a bounded choice of labelled ids. Each id counts once, and so does each text."""
     rows = corpus.join(F.broadcast(chosen), "doc_id")
     per_id = rows.groupBy("doc_id", "role", "label").agg(F.max("views").alias("views"))
-    per_text = per_id.groupBy(F.xxhash64("views.terms"), "role", "label")
-    return pin(per_text.agg(F.max("views").alias("views")).select("role", "label", "views"))
+    per_text = per_id.coalesce(_EXAMPLE_TASKS).groupBy(F.xxhash64("views.terms"), "role", "label")
+    distinct = per_text.agg(F.max("views").alias("views")).select("role", "label", "views")
+    return pin(distinct.coalesce(_EXAMPLE_TASKS))
 
 
 def _confident_labels(corpus: DataFrame, model: TwoViews, confidence: float) -> DataFrame:
@@ -167,6 +171,7 @@ def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
         .groupBy("term")
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
+        .coalesce(_EXAMPLE_TASKS)
         .orderBy(F.desc("evidence"), "term")
     )
     return np.array([row.term for row in terms.take(training.vocabulary)], np.int32)

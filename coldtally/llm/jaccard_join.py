@@ -72,7 +72,8 @@ def _group_texts(
         members.where("size > 0")
         .groupBy("digest", "size")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("node", F.monotonically_increasing_id()),
+        like=members,
     )
 
     contenders = _contenders(texts, rows, shingles, min_percent)
@@ -107,7 +108,8 @@ def _contenders(texts: DataFrame, rows: DataFrame, shingles: Column, min_percent
         texts.select("*", owner)
         .join(unshared, "owner", "left")
         .where(100 * shared_at_most >= min_percent * F.col("size"))
-        .select("digest", "node")
+        .select("digest", "node"),
+        like=texts,
     )
 
 
@@ -127,10 +129,11 @@ def _cells(sets: DataFrame, min_percent: int) -> DataFrame:
             F.min("node").alias("leader"),
             (F.bool_or(is_home) & F.bool_or(fits_smaller)).alias("has_both_sides"),
         )
-        .where("members > 1 AND has_both_sides")
+        .where("members > 1 AND has_both_sides"),
+        like=entries,
     )
     met = attach(entries, meetings, ["shingle", "band"], "members")
-    cells = pin(met.select(*CELL, "node").distinct())
+    cells = pin(met.select(*CELL, "node").distinct(), like=entries)
     unpin(entries, meetings)
     return cells
 
@@ -142,7 +145,7 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
     """
     sized = sets.select("*", F.size("shingles").cast("bigint").alias("size"))
     postings = sized.select("node", "size", F.explode("shingles").alias("shingle"))
-    shared = pin(postings.groupBy("shingle").count().where("count > 1"))
+    shared = pin(postings.groupBy("shingle").count().where("count > 1"), like=sets)
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     largest_partner = F.expr(f"100 * size div {min_percent}")
     bands = F.sequence(size_band(F.col("size")), size_band(largest_partner))
@@ -150,7 +153,8 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
         attach(postings, shared, ["shingle"], "count")
         .withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
         .where(100 * F.col("rest") >= min_percent * F.col("size"))
-        .select("node", "size", "shingle", "rest", F.explode(bands).alias("band"))
+        .select("node", "size", "shingle", "rest", F.explode(bands).alias("band")),
+        like=sets,
     )
     unpin(shared)
     return entries
@@ -161,12 +165,14 @@ def _with_keepers(texts: DataFrame, components: DataFrame) -> DataFrame:
     accompanied = pin(
         texts.join(components, "node", "left")
         .where("component IS NOT NULL OR copies > 1")
-        .select("digest", "doc_id", "copies", F.coalesce("component", "node").alias("component"))
+        .select("digest", "doc_id", "copies", F.coalesce("component", "node").alias("component")),
+        like=texts,
     )
     keeper = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest"))
     figures = keeper.alias("keeper"), F.sum("copies").alias("component_size")
-    keepers = pin(accompanied.groupBy("component").agg(*figures, F.count("*").alias("texts")))
+    counted = accompanied.groupBy("component").agg(*figures, F.count("*").alias("texts"))
+    keepers = pin(counted, like=texts)
     named = attach(accompanied, keepers, ["component"], "texts")
-    grouped = pin(named.select("digest", "copies", "keeper", "component_size"))
+    grouped = pin(named.select("digest", "copies", "keeper", "component_size"), like=texts)
     unpin(accompanied, keepers)
     return grouped

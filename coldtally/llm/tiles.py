@@ -42,7 +42,7 @@ def linked_components(
     def lot(draw: int, blocks: Column) -> Column:
         return F.pmod(F.xxhash64(F.lit(draw), "node"), blocks)
 
-    sizes = pin(cells.groupBy(*CELL).agg(F.count("*").alias("members")))
+    sizes = pin(cells.groupBy(*CELL).agg(F.count("*").alias("members")), like=cells)
     sized, blocks = attach(cells, sizes, CELL, "members"), blocks_for("members")
     dealt = F.array_distinct(F.array(lot(0, blocks), lot(1, blocks)))
     apart = sized.withColumn("component", F.col("node"))
@@ -52,13 +52,15 @@ def linked_components(
         return components
 
     crowded = sized.where(blocks > 1).join(components, "node", "left")
-    crowded = pin(crowded.select(*CELL, "node", F.coalesce("component", "node").alias("component")))
+    so_far = F.coalesce("component", "node").alias("component")
+    crowded = pin(crowded.select(*CELL, "node", so_far), like=cells)
     undecided = pin(
         crowded.groupBy(*CELL, "component")
         .count()
         .groupBy(*CELL)
         .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("members"))
-        .where("members > main.count")
+        .where("members > main.count"),
+        like=cells,
     )
     outer, inner = blocks_for(F.expr("members - main.count")), blocks_for("main.count")
     is_inner = F.expr("component = main.component")
