@@ -19,12 +19,16 @@ from coldtally.llm.batches import small_batches
 from coldtally.llm.columns import NOT_SPACE, digest
 from coldtally.llm.joins import attach
 from coldtally.llm.shingles import shingle_set
-from coldtally.llm.tiles import BLOCK_SETS, CELL, linked_components, size_band
+from coldtally.llm.tiles import BLOCK_SETS, CELL, linked_components, linked_copies, size_band
 from coldtally.storage.scratch import freeing_shuffles, pin, unpin
 
 
 def similar_groups(
-    docs: DataFrame, words: int = 5, min_percent: int = 80, block_sets: int = BLOCK_SETS
+    docs: DataFrame,
+    words: int = 5,
+    min_percent: int = 80,
+    block_sets: int = BLOCK_SETS,
+    count_links: bool = False,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and the rows in that component.
 
@@ -32,14 +36,18 @@ def similar_groups(
     ``words`` words. The component id is the smallest id that links lead to, the document's own
     included; null counts only if there is no other. A null or blank text has no shingles and links
     to nothing. Rows link by their texts alone, even if they have the same id.
+
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links to, its copies
+    included. That compares all pairs in a mass of near copies, which components do not need.
     """
     with freeing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
-        members, grouped = _group_texts(docs, words, min_percent, block_sets)
+        members, grouped = _group_texts(docs, words, min_percent, block_sets, count_links)
     return attach(members, grouped, ["digest"], "copies", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("keeper.doc_id", "doc_id").alias("component_id"),
         F.coalesce("component_size", F.lit(1)).alias("component_size"),
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
     )
 
 
@@ -60,7 +68,7 @@ def drop_near_copies(
 
 
 def _group_texts(
-    docs: DataFrame, words: int, min_percent: int, block_sets: int
+    docs: DataFrame, words: int, min_percent: int, block_sets: int, count_links: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Every row's digest and size, and the ``keeper`` of each text that has copies or links."""
     if words < 1 or not 0 < min_percent <= 100:
@@ -82,6 +90,10 @@ def _group_texts(
     cells = _cells(sets, min_percent)
     components = linked_components(cells, sets, min_percent, block_sets)
     grouped = _with_keepers(texts, components)
+    if count_links:
+        counted = sets.join(texts.select("node", "copies"), "node")
+        linked = texts.join(linked_copies(cells, counted, min_percent, block_sets), "node")
+        grouped = _with_link_counts(grouped, linked)
     unpin(texts, contenders, sets, cells, components)
     return members, grouped
 
@@ -176,3 +188,11 @@ def _with_keepers(texts: DataFrame, components: DataFrame) -> DataFrame:
     grouped = pin(named.select("digest", "copies", "keeper", "component_size"), like=texts)
     unpin(accompanied, keepers)
     return grouped
+
+
+def _with_link_counts(grouped: DataFrame, linked: DataFrame) -> DataFrame:
+    """A row links to the other copies of its text and to every copy of each similar text."""
+    joined = grouped.join(linked.select("digest", "linked"), "digest", "left")
+    counted = pin(joined.withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("linked")))
+    unpin(grouped)
+    return counted

@@ -1,15 +1,17 @@
 """Comparing sets tile by tile, with the bitmap filter of Sandes, Teodoro and Melo (2020).
 
 A cell is a group of sets of one size band that may be similar to one another. It is compared in
-tiles of bounded size. A tile returns at most one link per set, never all its pairs.
+tiles of bounded size. A tile returns at most one link or one count per set, never all its pairs.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldtally.llm.batches import offsets_of, owners_of
+from coldtally.llm.batches import offsets_of, owners_of, ranges
 from coldtally.llm.joins import attach
 from coldtally.operators.graph import connected_components
 from coldtally.storage.scratch import pin, unpin
@@ -34,17 +36,10 @@ def linked_components(
     connects a mass of near copies with linear work. Only sets that stay outside the cell's largest
     component are then compared with all the others, two blocks to a tile, so no link is missed.
     """
-
-    def blocks_for(count: Column | str) -> Column:
-        fitting = F.greatest(F.least(F.pow(2, 20 - F.col("band")), F.lit(block_sets)), F.lit(2))
-        return F.ceil(F.try_divide(count, fitting))
-
-    def lot(draw: int, blocks: Column) -> Column:
-        return F.pmod(F.xxhash64(F.lit(draw), "node"), blocks)
-
+    blocks_for = partial(_blocks_for, block_sets=block_sets)
     sizes = pin(cells.groupBy(*CELL).agg(F.count("*").alias("members")), like=cells)
     sized, blocks = attach(cells, sizes, CELL, "members"), blocks_for("members")
-    dealt = F.array_distinct(F.array(lot(0, blocks), lot(1, blocks)))
+    dealt = F.array_distinct(F.array(_lot(0, blocks), _lot(1, blocks)))
     apart = sized.withColumn("component", F.col("node"))
     components = connected_components(_links(apart, dealt, sets, min_percent))
     if sizes.where(blocks > 1).isEmpty():
@@ -64,7 +59,7 @@ def linked_components(
     )
     outer, inner = blocks_for(F.expr("members - main.count")), blocks_for("main.count")
     is_inner = F.expr("component = main.component")
-    own = F.when(is_inner, outer + lot(2, inner)).otherwise(lot(2, outer))
+    own = F.when(is_inner, outer + _lot(2, inner)).otherwise(_lot(2, outer))
     others = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     pairings = F.transform(F.array_remove(others, own), lambda o: F.sort_array(F.array(own, o)))
     further = pin(_links(attach(crowded, undecided, CELL, "members"), pairings, sets, min_percent))
@@ -76,6 +71,81 @@ def linked_components(
     return components
 
 
+def linked_copies(
+    cells: DataFrame, sets: DataFrame, min_percent: int, block_sets: int = BLOCK_SETS
+) -> DataFrame:
+    """For every ``node`` with a link, the sum of the ``copies`` of its similar sets, as ``linked``.
+
+    Every two blocks of a cell make a tile. Sets that are together in several cells count only in
+    the first of them, so the tiles' counts can be added up and no pair is ever listed.
+    """
+    # A band is below 64, which makes this number a cell's own.
+    number = F.col("leader") * 64 + F.col("band")
+    homes = cells.groupBy("node").agg(F.collect_list(number).alias("cells"))
+    sizes = cells.groupBy(*CELL).agg(F.count("*").alias("members"))
+    blocks = _blocks_for("members", block_sets)
+    own = _lot(0, blocks)
+    tiles = F.transform(F.sequence(F.lit(0), blocks - 1), lambda o: F.sort_array(F.array(own, o)))
+    earlier = F.filter("cells", lambda cell: cell < number)
+
+    def count(tile: pa.Table) -> pa.Table:
+        linked = _count_links(tile, min_percent)
+        return pa.table({"node": tile["node"], "linked": linked}).filter(linked > 0)
+
+    return (
+        attach(cells, sizes, CELL, "members")
+        .join(sets.join(homes, "node"), "node")
+        .withColumns({"block": own, "earlier": earlier})
+        .select(*CELL, "node", "copies", "block", "earlier", "shingles", tiles.alias("tile"))
+        .withColumn("tile", F.explode("tile"))
+        .groupBy(*CELL, "tile")
+        .applyInArrow(count, "node bigint, linked bigint")
+        .groupBy("node")
+        .agg(F.sum("linked").alias("linked"))
+    )
+
+
+def _count_links(tile: pa.Table, min_percent: int) -> np.ndarray:
+    """For each set of a tile, the copies of the similar sets that no other tile counts for it."""
+    sets, earlier = (tile[name].combine_chunks() for name in ("shingles", "earlier"))
+    copies, block = (tile[name].to_numpy() for name in ("copies", "block"))
+    values, sizes = sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)
+    offsets, linked = offsets_of(sizes), np.zeros(len(sizes), np.int64)
+    bitmaps = signatures(values, offsets, tile["band"][0].as_py())
+    cells, cell_owners = earlier.flatten().to_numpy(), owners_of(earlier.offsets.to_numpy())
+    first_block, second_block = tile["tile"][0].as_py()
+
+    for own in range(1, len(sizes)):
+        is_due = (block != block[own]) | (first_block == second_block)
+        is_due[cell_owners[np.isin(cells, cells[cell_owners == own])]] = False
+        others = np.flatnonzero(is_due[:own])
+        most = overlap_bounds(bitmaps, sizes, own, others)
+        others = others[_is_enough(sizes, min_percent, most, own, others)]
+
+        ours, theirs = sets[own].values.to_numpy(), values[ranges(offsets[others], sizes[others])]
+        found = ours.take(np.searchsorted(ours, theirs), mode="clip") == theirs
+        shared = np.diff(offsets_of(found)[offsets_of(sizes[others])])
+        similar = others[_is_enough(sizes, min_percent, shared, own, others)]
+        linked[similar] += copies[own]
+        linked[own] += copies[similar].sum()
+    return linked
+
+
+def _blocks_for(count: Column | str, block_sets: int) -> Column:
+    fitting = F.greatest(F.least(F.pow(2, 20 - F.col("band")), F.lit(block_sets)), F.lit(2))
+    return F.ceil(F.try_divide(count, fitting))
+
+
+def _lot(draw: int, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lit(draw), "node"), blocks)
+
+
+def _is_enough(
+    sizes: np.ndarray, percent: int, shared: np.ndarray | int, own: int, others: np.ndarray | int
+) -> np.ndarray:
+    return 100 * shared >= percent * (sizes[own] + sizes[others] - shared)
+
+
 def _links(members: DataFrame, tiles: Column, sets: DataFrame, min_percent: int) -> DataFrame:
     """Put each member of a cell into its ``tiles``, and link the components that meet in one."""
 
@@ -100,9 +170,7 @@ def spanning_links(
     values, sizes = sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)
     offsets, joined = offsets_of(sizes), components.copy()
     bitmaps, arrays = signatures(values, offsets, band), np.split(values, offsets[1:-1])
-
-    def is_enough(shared: np.ndarray | int, own: int, others: np.ndarray | int) -> np.ndarray:
-        return 100 * shared >= min_percent * (sizes[own] + sizes[others] - shared)
+    is_enough = partial(_is_enough, sizes, min_percent)
 
     for own in range(1, len(sizes)):
         others = np.flatnonzero(joined[:own] != joined[own])

@@ -32,22 +32,23 @@ HASHES = st.sets(st.integers(-300, 300), min_size=1, max_size=60)
 
 
 def all_pairs(rows, length=5, percent=80):
-    """Each row's set size and the number of its component."""
+    """Each row's set size, the number of its component and how many links it has."""
     sets = []
     for _, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(text))
         starts = range(max(len(words) - length + 1, bool(words)))
         sets.append({tuple(words[start : start + length]) for start in starts})
-    groups = list(range(len(rows)))
+    groups, links = list(range(len(rows))), Counter()
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
         if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
             groups = [groups[a] if group == groups[b] else group for group in groups]
-    return [len(shingles) for shingles in sets], groups
+            links.update([a, b])
+    return [len(shingles) for shingles in sets], groups, links
 
 
 def expected_report(rows, *parameters):
-    sizes, groups = all_pairs(rows, *parameters)
+    sizes, groups, _ = all_pairs(rows, *parameters)
     for (doc_id, _), size, group in zip(rows, sizes, groups):
         ids = [row[0] for row, other in zip(rows, groups) if other == group]
         yield doc_id, size, min(set(ids) - {None}, default=None), len(ids)
@@ -99,6 +100,18 @@ def test_components_are_those_of_all_pairs(scattered, rows, words, percent, bloc
     assert found == in_any_order(expected_report(rows, words, percent))
 
 
+@pytest.mark.parametrize("words, percent, block_sets", [(5, 80, 128), (2, 45, 8)])
+def test_every_link_is_counted_once(spark, rows, words, percent, block_sets):
+    docs = with_clashing_columns(documents(spark, rows))
+    found = rows_of(similar_groups(docs, words, percent, block_sets, count_links=True))
+    report, links = expected_report(rows, words, percent), all_pairs(rows, words, percent)[2]
+    assert found == in_any_order((*row, links[n]) for n, row in enumerate(report))
+
+
+def test_no_documents_have_no_links(spark):
+    assert rows_of(similar_groups(documents(spark, []), count_links=True), "n_links") == []
+
+
 def test_exactly_one_row_of_each_component_stays(spark, rows):
     kept = drop_near_copies(with_clashing_columns(documents(spark, rows)))
     firsts = {group: row[2] for row, group in zip(expected_report(rows), all_pairs(rows)[1])}
