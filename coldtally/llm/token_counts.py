@@ -21,7 +21,13 @@ from tokenizers import Tokenizer
 from coldtally.functions.text import WHITE_SPACE, or_empty
 from coldtally.llm.batches import is_continuation, lists, offsets_of, utf8_of
 from coldtally.llm.columns import with_fields
-from coldtally.llm.tokenizer import ChunkMapper, is_plain_byte_bpe, ship_tokenizer, special_strings
+from coldtally.llm.tokenizer import (
+    ChunkMapper,
+    is_plain_byte_bpe,
+    ship_tokenizer,
+    special_strings,
+    worker_mapper,
+)
 
 # The contractions of the split pattern that fall apart when their last letter is cut off.
 _LONG_CONTRACTIONS = {"'re", "'ve", "'ll"}
@@ -41,7 +47,7 @@ def with_prefix_tokens(docs: DataFrame, tokenizer: str | os.PathLike) -> DataFra
 
     @F.arrow_udf("array<int>")
     def prefix_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count_chunks = chunk_counter(Tokenizer.from_str(shipped.value))
+        count_chunks = worker_mapper(chunk_counter, shipped.value)
         for batch in batches:
             yield from (prefix_tables(*counted) for counted in count_chunks(batch))
 

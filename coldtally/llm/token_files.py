@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from coldtally.functions.text import or_empty
 from coldtally.llm.batches import lists, offsets_of
 from coldtally.llm.pfor import decode, encode
-from coldtally.llm.tokenizer import ChunkMapper, ship_tokenizer
+from coldtally.llm.tokenizer import ChunkMapper, ship_tokenizer, worker_mapper
 from coldtally.operators.windows import in_slices
 from coldtally.storage.paths import Location, replacing
 
@@ -68,7 +68,7 @@ def write_tokens(
     shipped = ship_tokenizer(spark, tokenizer)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_chunks, start = chunk_encoder(Tokenizer.from_str(shipped.value)), 0
+        encode_chunks, start = worker_mapper(chunk_encoder, shipped.value), 0
         for batch in batches:
             doc_ids = batch["doc_id"]
             for texts, chunks, text_offsets in encode_chunks(batch["text"]):

@@ -1,13 +1,14 @@
 """Sending a tokenizer to the tasks, and cutting texts into chunks that it encodes independently.
 
-Chunks are roughly words, so a batch of texts repeats each many times. Whatever is computed per
-chunk is therefore computed once per batch and then looked up.
+Chunks are roughly words, so texts repeat each many times. Whatever is computed per chunk is
+therefore computed once and then looked up, for as long as a worker has room to remember it.
 """
 
 import json
 import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters, punctuation
@@ -25,6 +26,9 @@ from coldtally.llm.columns import SPACES
 #: A tokenizer file is broadcast, and no larger one is accepted. Real ones have a few megabytes.
 MAX_FILE_BYTES = 256 << 20
 
+#: A worker remembers the chunks that it saw last, and their results, up to this many bytes.
+MEMORY_BYTES = 32 << 20
+
 # Chunks that are one piece under the split pattern in every version of Unicode.
 _ONE_PIECE = r"\A ?[^\P{L}\x{500}-\x{10FFFF}]+\z"
 
@@ -93,6 +97,7 @@ class ChunkMapper:
         of_piece: Callable[[str], Iterable[int]],
     ):
         self._of_text, self._of_piece = of_text, of_piece
+        self._known, self._results = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         self._is_plain = is_plain_byte_bpe(tokenizer)
         self._may_cut = np.zeros((256, 256), bool)
         self._may_end_space = np.zeros((256, 256), bool)
@@ -110,7 +115,7 @@ class ChunkMapper:
         slices, chunks, text_offsets = zip(*map(self._cut, text_slices([batch])))
         ends = np.cumsum(list(map(len, chunks)))
         chunks = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
-        results = self._compute(chunks.dictionary)
+        results = self._recall(chunks.dictionary)
         for texts, offsets, start, end in zip(slices, text_offsets, [0, *ends], ends):
             yield texts, results.take(chunks.indices[start:end]), offsets
 
@@ -123,6 +128,23 @@ class ChunkMapper:
         borders = np.flatnonzero(is_border)
         return texts, strings_of(data, borders), np.searchsorted(borders, text_starts)
 
+    def _recall(self, chunks: pa.Array) -> pa.ListArray:
+        """The integers of distinct chunks. Only those that are not remembered are computed."""
+        places = pc.index_in(self._known, chunks).fill_null(-1).to_numpy()
+        is_used, origins = places >= 0, np.full(len(chunks), -1)
+        origins[places[is_used]] = np.flatnonzero(is_used)
+        new = np.flatnonzero(origins < 0)
+        origins[new] = len(self._known) + np.arange(len(new))
+        results = pa.concat_arrays([self._results, self._compute(chunks.take(new))]).take(origins)
+
+        # The batch's chunks move to the front, so those unused for longest are forgotten first.
+        known = pa.concat_arrays([chunks, self._known.filter(~is_used)])
+        kept = pa.concat_arrays([results, self._results.filter(~is_used)])
+        sizes = np.asarray(pc.binary_length(known)) + 4 * np.asarray(kept.value_lengths()) + 8
+        room = np.searchsorted(np.cumsum(sizes), MEMORY_BYTES)
+        self._known, self._results = known[:room], kept[:room]
+        return results
+
     def _compute(self, chunks: pa.Array) -> pa.ListArray:
         data, borders = utf8_of(chunks)
         spelled = str(_SPELLING[data], "utf-16-le") if self._is_plain else ""
@@ -135,3 +157,9 @@ class ChunkMapper:
                 values.extend(self._of_text(str(data[start:end], "utf-8")))
             offsets.append(len(values))
         return lists(np.asarray(offsets), np.asarray(values))
+
+
+@lru_cache(maxsize=1)
+def worker_mapper(build: Callable[[Tokenizer], ChunkMapper], shipped: str) -> ChunkMapper:
+    """The mapper for a shipped tokenizer, shared by the tasks that one Python worker runs."""
+    return build(Tokenizer.from_str(shipped))
