@@ -35,14 +35,14 @@ def write_report(
     """
     last_lines = _per_table([table.rows.select("line") for table in tables], F.max("line"))
     given = [(table, last) for table, last in zip(tables, last_lines) if last or not table.optional]
-    in_files = {table.name: _in_files(table, last_line) for table, last_line in given}
-    sheets = [in_files[table.name] if table.name in csv_files else table for table, _ in given]
-    shared = [in_files[name].rows.persist() for name in csv_files]
-    titled = {name: table.titled(table.rows) for name, table in in_files.items()}
+    large = {table.name: _in_files(table, last) for table, last in given if table.name in csv_files}
+    sheets = [large.get(table.name, table) for table, _ in given]
+    shared = [table.rows.persist() for table in large.values()]
+    titled = {name: table.titled(table.rows) for name, table in large.items()}
     writes = [
         partial(write_workbooks, sheets, folder / "workbook", stem, sheet_rows=SHEET_ROWS),
         *(partial(write_csv, titled[name], folder / "csv" / to) for name, to in csv_files.items()),
-        partial(_write_tables, titled, folder, stem),
+        partial(_write_tables, sheets, [last for _, last in given], folder, stem),
     ]
     try:
         *_, manifest = side_by_side(folder.spark, writes)
@@ -57,18 +57,25 @@ def read_manifest(folder: Location) -> DataFrame:
     return folder.spark.read.schema(_MANIFEST).parquet((folder / "manifest").path)
 
 
-def _write_tables(tables: Mapping[str, DataFrame], folder: Location, stem: str) -> DataFrame:
-    """Write the tables as Parquet and return their manifest."""
-    positions = range(1, len(tables) + 1)
+def _write_tables(
+    tables: Sequence[NamedTable], last_lines: Sequence[int], folder: Location, stem: str
+) -> DataFrame:
+    """Write the tables as sorted Parquet and return their manifest."""
+
+    def store(table: NamedTable, last_line: int, place: str) -> DataFrame:
+        laid_out = table if table.is_sorted else _in_files(table, last_line)
+        return (folder / place).store(table.titled(laid_out.rows))
+
+    positions, names = range(1, len(tables) + 1), [table.name for table in tables]
     places = [
         f"tables/{position:02d}_{re.sub('[^a-z0-9]+', '_', name.lower())}"
-        for position, name in zip(positions, tables, strict=True)
+        for position, name in zip(positions, names, strict=True)
     ]
-    writes = (partial((folder / place).store, rows) for place, rows in zip(places, tables.values()))
+    writes = (partial(store, *each) for each in zip(tables, last_lines, places, strict=True))
     stored = side_by_side(folder.spark, writes)
     counts = _per_table([rows.select() for rows in stored], F.count("*"))
     volumes = [volume_names(stem, count, SHEET_ROWS) for count in counts]
-    entries = list(zip(positions, tables, places, counts, volumes, strict=True))
+    entries = list(zip(positions, names, places, counts, volumes, strict=True))
     return fixed_rows(folder.spark, entries, _MANIFEST).coalesce(1)
 
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Sequence
+from functools import cache
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -69,17 +70,20 @@ def cells(fields: Sequence[StructField]) -> list[Column]:
     return [F.expr(f"array({texts}) AS texts"), F.expr(f"array({numbers}) AS numbers")]
 
 
+@cache
 def row_xml(width: int) -> Column:
     """A sheet row from up to ``width`` of its ``cells``. Text always stays text.
 
     Text too long for one cell continues in extra cells at the end of its row. Most rows need
-    neither that nor escaping, which one test of the whole row finds out.
+    neither that nor escaping, which one test of the whole row finds out. The expression is large,
+    so workbooks of one width share it.
     """
+    tags = _TEXT_START, _TEXT_END, "<c><v>", "</v></c>"
+    text_start, text_end, number_start, number_end = map(F.lit, tags)
 
     def cell(text: Column, is_number: Column) -> Column:
-        as_text = F.concat(F.lit(_TEXT_START), text, F.lit(_TEXT_END))
-        as_number = F.concat(F.lit("<c><v>"), text, F.lit("</v></c>"))
-        return F.when(is_number, as_number).otherwise(as_text)
+        as_number = F.concat(number_start, text, number_end)
+        return F.when(is_number, as_number).otherwise(F.concat(text_start, text, text_end))
 
     texts, numbers = F.col("texts"), F.col("numbers")
     together = F.concat_ws(" ", texts)
