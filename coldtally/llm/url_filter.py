@@ -2,11 +2,11 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import combinations, islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coldtally.functions.text import or_empty
@@ -15,13 +15,12 @@ from coldtally.storage.scratch import pin, unpin
 
 ALLOW, BLOCK = "allow", "block"
 
-#: A URL enters mining with this many of its frequent tokens, the most telling ones. Mining then
-#: finds at most 2^(this + 1) / min_support itemsets, whatever the URLs are.
-MINED_TOKENS = 8
-
-#: The least support that may be asked for, which thereby bounds the rules that are broadcast.
+#: The least support that may be asked for, which keeps rare tokens out of the broadcast rules.
 LEAST_SUPPORT = 0.001
 
+# A task hands its counts to Spark in batches of this many, however many a URL gives.
+_COUNTS_AT_ONCE = 10_000
+
 
 class ListedRule(NamedTuple):
     """A verdict on a host and its subdomains, for paths that start with ``path``."""
@@ -71,25 +70,20 @@ def mine_rules(
     A rule must hold for a share ``min_support`` of the rows and for ``min_urls`` of them, and for a
     share ``min_confidence`` of those that it fits. One that a more general rule always precedes is
     left out. Repeated rows count each time. Rows with another verdict than allow or block, or with
-    none, are ignored, and no rows give no rules.
+    none, are ignored, and no rows give no rules. Every token of every URL takes part, and a rule
+    may have any number of them.
     """
     if not LEAST_SUPPORT <= min_support <= 1:
         raise ValueError(f"min_support must lie between {LEAST_SUPPORT} and 1")
     usable = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     examples = pin(usable.select(url_tokens(F.col("url")).alias("tokens"), "verdict"))
-    total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
-    least, rules = max(min_support * total, min_urls), []
-    if total >= least and (telling := _telling_tokens(examples, least, blocked / total)):
-        mined = F.slice(F.array_intersect(F.lit(telling), "tokens"), 1, MINED_TOKENS)
-        baskets = examples.select(F.array_append(mined, F.col("verdict")).alias("items"))
-        model = FPGrowth(minSupport=least / total, minConfidence=min_confidence).fit(baskets)
-        proposed = model.associationRules.where(F.col("consequent")[0].isin(ALLOW, BLOCK))
-        combinations = {tuple(sorted(row[0])) for row in proposed.select("antecedent").collect()}
-        rules = [
-            LearnedRule(tokens, verdict, count / fitting, count / total)
-            for tokens, verdict, count, fitting in _recount(examples, sorted(combinations))
-            if count >= least and count / fitting >= min_confidence
-        ]
+    total = examples.count()
+    least = max(min_support * total, min_urls)
+    rules = [
+        LearnedRule(tuple(tokens), verdict, hits / (hits + misses), hits / total)
+        for tokens, verdict, hits, misses in _frequent_rules(examples, least)
+        if hits / (hits + misses) >= min_confidence
+    ]
     unpin(examples)
     rules.sort(key=lambda rule: (-rule.confidence, -rule.support, len(rule.tokens), rule))
     index = RuleIndex([rule.tokens for rule in rules])
@@ -150,35 +144,76 @@ class RuleIndex:
         return [number for number, needed in listed if needed <= present]
 
 
-def _telling_tokens(examples: DataFrame, least: float, blocked_share: float) -> list[str]:
-    """The frequent tokens, first those whose verdicts differ most clearly from the usual."""
-    surplus = F.count_if(F.col("verdict") == BLOCK) - blocked_share * F.count("*")
-    tokens = (
-        examples.select(F.explode("tokens").alias("token"), "verdict")
-        .groupBy("token")
-        .agg(F.count("*").alias("urls"), (F.abs(surplus) / F.sqrt(F.count("*"))).alias("evidence"))
-        .where(F.col("urls") >= least)
-        .orderBy(F.desc("evidence"), "token")
+def _frequent_rules(examples: DataFrame, least: float) -> list[Row]:
+    """The (``tokens``, ``verdict``, ``hits``, ``misses``) with ``least`` hits and no idle token.
+
+    Hits are the fitting URLs of that verdict and misses those of the other. A token is idle if the
+    rule has no more misses without it. The shorter rule then precedes, whatever tokens are added to
+    both, so nothing is lost by not growing such a rule. That spares the mining all the combinations
+    of tokens that always stand together. Rules grow by one token per pass over the examples.
+    """
+
+    def frequent(counts: DataFrame, *keys: str) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("hits", "misses"))
+        return counts.groupBy("tokens", "verdict", *keys).agg(*sums).where(F.col("hits") >= least)
+
+    is_hit = (F.col("label") == F.col("verdict")).cast("int")
+    singles = (
+        examples.select(F.explode("tokens").alias("token"), F.col("verdict").alias("label"))
+        .withColumn("verdict", F.explode(F.lit([ALLOW, BLOCK])))
+        .withColumns({"tokens": F.array("token"), "hits": is_hit, "misses": 1 - is_hit})
     )
-    # No more tokens than this can be frequent in baskets of the mined size.
-    return [row.token for row in tokens.take(round(MINED_TOKENS / LEAST_SUPPORT))]
+    longest = frequent(singles).collect()
+    found, growing = list(longest), defaultdict(dict)
+    while imperfect := [rule for rule in longest if rule.misses]:
+        for rule in imperfect:
+            growing[rule.verdict][tuple(rule.tokens)] = rule.misses
+        longer = _count_longer(examples, growing, len(imperfect[0].tokens) + 1)
+        longest = frequent(longer, "to_beat").where("misses < to_beat").drop("to_beat").collect()
+        found += longest
+    return found
 
 
-def _recount(examples: DataFrame, combinations: list[tuple[str, ...]]) -> list[tuple]:
-    """Each combination's URLs per verdict and in all, now that URLs have all their tokens."""
-    shipped = examples.sparkSession.sparkContext.broadcast(combinations)
+def _count_longer(examples: DataFrame, growing: dict[str, dict], size: int) -> DataFrame:
+    """Partial counts of the rules of ``size`` tokens whose shorter forms are all ``growing``.
 
-    @F.arrow_udf("array<int>")
-    def fitting(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = RuleIndex(shipped.value)
-        for batch in batches:
-            yield pa.array(map(index.fitting, batch.to_pylist()), pa.list_(pa.int32()))
+    ``growing`` has the misses by verdict and tokens; ``to_beat`` is the fewest of a shorter form.
+    """
+    shipped = examples.sparkSession.sparkContext.broadcast(growing)
+    numbers = dict.fromkeys(["to_beat", "hits", "misses"], pa.int64())
+    layout = pa.struct({"tokens": pa.list_(pa.string()), "verdict": pa.string(), **numbers})
 
-    matches = examples.select(F.explode(fitting("tokens")).alias("number"), "verdict")
-    counts, totals = matches.groupBy("number", "verdict").count().collect(), Counter()
-    for number, _, count in counts:
-        totals[number] += count
-    return [(combinations[n], verdict, count, totals[n]) for n, verdict, count in counts]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = {token for misses in shipped.value.values() for tokens in misses for token in tokens}
+        for batch in batches:
+            baskets = (tuple(sorted(used.intersection(one))) for one in batch["tokens"].to_pylist())
+            alike = Counter(zip(baskets, batch["verdict"].to_pylist()))
+            counts = (
+                (tokens, verdict, to_beat, urls * (label == verdict), urls * (label != verdict))
+                for (basket, label), urls in alike.items()
+                for verdict, misses in shipped.value.items()
+                for tokens, to_beat in _grown(basket, misses, size)
+            )
+            while some := list(islice(counts, _COUNTS_AT_ONCE)):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, layout))
+
+    schema = "tokens array<string>, verdict string, to_beat bigint, hits bigint, misses bigint"
+    return examples.mapInArrow(count, schema)
+
+
+def _grown(
+    basket: Sequence[str], misses: dict[tuple, int], size: int, head: tuple[str, ...] = ()
+) -> Iterator[tuple[tuple[str, ...], int]]:
+    """Combinations of sorted tokens whose shorter forms all have ``misses``, with the fewest."""
+    if len(head) + 1 < size:
+        basket = [token for token in basket if (*head, token) in misses]
+        for at, token in enumerate(basket):
+            yield from _grown(basket[at + 1 :], misses, size, (*head, token))
+        return
+    for token in basket:
+        tokens = (*head, token)
+        if fewest := min(misses.get(shorter, 0) for shorter in combinations(tokens, size - 1)):
+            yield tokens, fewest
 
 
 def _first_learned_rule(spark: SparkSession, url: Column, rules: Sequence[LearnedRule]) -> Column:

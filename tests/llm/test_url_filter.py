@@ -9,7 +9,7 @@ import pytest
 
 from coldtally.llm import queries
 from coldtally.llm.definitions import statement
-from coldtally.llm.url_filter import MINED_TOKENS, ListedRule, judge_urls, mine_rules
+from coldtally.llm.url_filter import ListedRule, judge_urls, mine_rules
 from tests.llm.support import documents, keeps_clashing_columns, run_sql, with_clashing_columns
 from tests.support.results import assert_same, in_any_order, physical_plan, rows_of
 
@@ -80,11 +80,64 @@ def test_a_common_url_of_many_words_cannot_blow_up_the_mining(spark):
     wordy = "https://spam.test/" + "/".join(map("".join, product("abcdefg", repeat=2)))
     rows = [(wordy, "block")] * 100 + [("https://fine.test/", "allow")] * 200
     rules = mine_rules(documents(spark, rows, LABELLED))
-    assert 0 < len(rules) < 2**MINED_TOKENS
+    assert [len(rule.tokens) for rule in rules] == [1] * (7 * 7 + 2)
     judged = judge_urls(documents(spark, set(rows), "url string, truth string"), [], rules)
     assert all(row.verdict == row.truth for row in judged.collect())
 
 
+def test_every_word_of_a_long_common_url_gives_its_rule(spark):
+    rows = [("https://m.free-bets.net/es/live/casino/bonus/poker", "block")] * 300
+    rows += [("https://news.com/home", "allow")] * 700
+    rules = mine_rules(documents(spark, rows, LABELLED))
+    assert (("path:poker",), "block", 1.0, 0.3) in rules
+    unseen = documents(spark, [("https://other.org/poker",)], "url string")
+    assert judge_urls(unseen, [], rules).first().verdict == "block"
+
+
+def varied_paths():
+    rng = random.Random(5)
+    for _ in range(150):
+        words = sorted(rng.sample("abcdefghijklm", rng.randint(9, 11)))
+        is_bad = set("akm") <= set(words)
+        yield words, "block" if is_bad != (rng.random() < 0.05) else "allow"
+
+
+def paths_that_need_ten_words():
+    yield from [("abcdefghij", "block")] * 6
+    yield from ((words, "allow") for words in combinations("abcdefghij", 9))
+
+
+@pytest.mark.parametrize("paths", [varied_paths, paths_that_need_ten_words])
+def test_rules_of_long_urls_are_those_of_counting_every_combination(spark, paths):
+    def subsets(tokens):
+        return (s for size in range(len(tokens)) for s in combinations(tokens, size + 1))
+
+    counts, fitting, rows = Counter(), Counter(), []
+    for words, verdict in paths():
+        rows.append((f"https://192.0.2.1/{'/'.join(words)}", verdict))
+        for subset in subsets([f"path:{word}" for word in words]):
+            counts[subset, verdict] += 1
+            fitting[subset] += 1
+    holding = {
+        tokens: (tokens, verdict, n / fitting[tokens], n / len(rows))
+        for (tokens, verdict), n in counts.items()
+        if n >= 5 and n / fitting[tokens] >= 0.9
+    }
+    needed = [
+        rule
+        for tokens, rule in holding.items()
+        if all(holding[s][2] < rule[2] for s in subsets(tokens) if s != tokens and s in holding)
+    ]
+    assert needed and sorted(mine_rules(documents(spark, rows, LABELLED))) == sorted(needed)
+
+
+def test_any_number_of_tokens_can_be_frequent(spark):
+    words = list(map("".join, product("abcdefghij", repeat=4)))
+    rows = [(f"https://192.0.2.1/{'/'.join(words)}", "block")] * 5
+    rules = mine_rules(documents(spark, rows, LABELLED))
+    assert [rule.tokens for rule in rules] == [(f"path:{word}",) for word in words]
+
+
 def test_the_report_is_as_defined_where_a_rule_is_listed(spark, sample):
     report = queries.url_filter(spark, sample)
     listed = report.selectExpr(*report.columns[:4], "if(rule IS NULL, NULL, verdict) AS verdict")
