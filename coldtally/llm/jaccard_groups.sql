@@ -20,5 +20,6 @@ WITH RECURSIVE texts AS (
     UNION SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
 )
 SELECT doc_id, size AS n_shingles, min(other) AS component_id,
-       count(*) OVER (PARTITION BY min(other)) AS component_size
+       count(*) OVER (PARTITION BY min(other)) AS component_size,
+       (SELECT count(*) FROM links WHERE links.one = doc_id AND links.other <> doc_id) AS n_links
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size

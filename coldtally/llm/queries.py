@@ -125,8 +125,11 @@ def token_export(
 
 
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the documents that share at least 80% of their five-word shingles, directly or not."""
-    return similar_groups(corpus_table(spark, folder, "documents"))
+    """Group the documents that share at least 80% of their five-word shingles, directly or not.
+
+    ``n_links`` is the number of other documents with which a document does so directly.
+    """
+    return similar_groups(corpus_table(spark, folder, "documents"), count_links=True)
 
 
 def export_and_check(

@@ -121,6 +121,15 @@ def test_exactly_one_row_of_each_component_stays(spark, rows):
     assert keeps_clashing_columns(kept)
 
 
+def test_the_report_counts_direct_links_only(spark, tmp_path):
+    words = [f"w{n}" for n in range(28)]
+    texts = [" ".join(words[start : start + 24]) for start in (0, 2, 4, 4)] + ["alone", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.jaccard_groups(spark, tmp_path)
+    expected = [(0, 4, 1), (1, 4, 3), (2, 4, 2), (3, 4, 2), (4, 1, 0), (5, 1, 0)]
+    assert rows_of(report, "doc_id", "component_size", "n_links") == expected
+
+
 def test_the_report_is_as_defined_and_no_step_shingles_twice(spark, sample):
     expected = run_sql(sample, definition(queries.jaccard_groups))
     plans = plans_of(spark, lambda: assert_same(queries.jaccard_groups(spark, sample), expected))
