@@ -41,25 +41,29 @@ SHAPES = (
     Shape("hex", "[0-9a-f]{24,}"),
 )
 
-#: A random window has about 3.5 and 4.2 bits per character; words and paths have less.
+#: Each limit is reached by at least 99.5% of the random windows over the class's usual alphabet:
+#: 16 hexadecimal digits, 62 letters and digits, any 32 capitals and digits, and 36 in lower case.
 CHARACTER_CLASSES = (
-    CharacterClass("entropy_hex", "0123456789ABCDEFabcdef", 24, 3.0),
+    CharacterClass("entropy_hex", "0123456789ABCDEFabcdef", 24, 2.99),
     CharacterClass(
         "entropy_base64",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
         24,
-        4.1,
+        3.82,
     ),
+    CharacterClass("entropy_base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 24, 3.48),
+    CharacterClass("entropy_base36", "abcdefghijklmnopqrstuvwxyz0123456789", 24, 3.55),
 )
 
 #: Candidates that look random and are no secret: placeholders, alphabets, integrity hashes, UUIDs,
-#: and identifiers or paths that are made of words.
+#: and identifiers or paths that are made of words. Unbroken lower case with digits amid it is not
+#: taken for words, since many random keys look like that.
 ALLOW_LIST = (
     "(?i:example|placeholder|redacted|changeme)",
     "(?i:abcdefgh|0123456789)",
     "^sha(256|384|512)-",
     "(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})",
-    "^(?:[A-Za-z][a-z]{2,}+|[a-z]{1,2}+[/_-]|[0-9]++|[/_-])++$",
+    "^(?![a-z]*+[0-9]++[a-z][a-z0-9]*+$)(?:[A-Za-z][a-z]{2,}+|[a-z]{1,2}+[/_-]|[0-9]++|[/_-])++$",
     "^[A-Z]++(?:_[A-Z]++)++$",
 )
 

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from math import log2
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ ASSIGN = (
     r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
 KINDS = ["assign", "access", "hex", "entropy_hex", "entropy_base64"]
+KINDS += ["entropy_base32", "entropy_base36"]
 BASE64 = CHARACTER_CLASSES[1].characters
 
 # Every key and password in this file is made up for the test.
@@ -87,6 +89,19 @@ def test_spans_are_those_of_a_plain_scan(spark):
         assert [tuple(span) for span in secrets] == expected_spans(text)
 
 
+@pytest.mark.parametrize(
+    "alphabet",
+    [ascii_letters + digits, ascii_lowercase + digits, ascii_uppercase + "234567"],
+    ids=["alphanumeric", "lower case and digits", "base32"],
+)
+def test_nearly_all_random_keys_are_found(spark, alphabet):
+    rng = random.Random(9)
+    # Random keys, made up for the test.
+    keys = ["".join(rng.choices(alphabet, k=length)) for length in (24, 32) * 500]
+    scanned = scan_secrets(documents(spark, enumerate(keys)))
+    assert sum(bool(row.secrets) for row in scanned.collect()) >= 0.99 * len(keys)
+
+
 def test_the_allow_list_suppresses_only_findings_by_entropy(spark):
     harmless = [f"sha256-{RANDOM_KEY}", f"{RANDOM_KEY}EXAMPLE", "quickBrownFoxJumpsOverLazyDwarves"]
     texts = [RANDOM_KEY, f"token={RANDOM_KEY}EXAMPLE", *harmless]
