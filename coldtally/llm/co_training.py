@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldtally.llm.logistic import Logistic, probability
+from coldtally.llm.logistic import Features, Logistic, probability
 from coldtally.llm.views import page_matrix, term_matrix
 from coldtally.operators.joins import union_all
 from coldtally.storage.scratch import pin, unpin
@@ -32,7 +32,7 @@ class Training:
     - after each of the ``exchanges``, at most ``taught`` more per classifier and class. They are
       drawn from all the other documents whose class the other classifier gives ``confidence``.
 
-    The content classifier uses the ``vocabulary`` terms that say most about the label.
+    The content classifier uses every term whose presence clearly depends on the label.
     """
 
     metadata: tuple[str, ...] = ("lang", "source")
@@ -40,7 +40,6 @@ class Training:
     exchanges: int = 2
     taught: int = 500
     confidence: float = 0.95
-    vocabulary: int = 500
     seed: int = 0
 
 
@@ -131,7 +130,7 @@ def _confident_labels(corpus: DataFrame, model: TwoViews, confidence: float) ->
 
 
 def _fit(examples: DataFrame, training: Training) -> TwoViews:
-    vocabulary = _telling_terms(examples.where(F.col("role").isin(_BOTH, _CONTENT)), training)
+    vocabulary = _telling_terms(examples.where(F.col("role").isin(_BOTH, _CONTENT)))
     known = F.from_json(F.lit(str(vocabulary.tolist())), "array<int>")
     narrowed = F.col("views").withField("terms", F.array_intersect("views.terms", known))
     table = examples.select("role", "label", narrowed.alias("views"), F.xxhash64("*").alias("lot"))
@@ -139,7 +138,7 @@ def _fit(examples: DataFrame, training: Training) -> TwoViews:
     roles, labels = (table[name].to_numpy() for name in ("role", "label"))
     views, held_out = table["views"].combine_chunks(), roles == _HELD_OUT
 
-    def fit_view(view: str, features: np.ndarray, penalty: float) -> Logistic:
+    def fit_view(view: str, features: Features, penalty: float) -> Logistic:
         own = np.isin(roles, [_BOTH, view])
         fitted = Logistic.fit(features[own], labels[own], penalty)
         return fitted.calibrated(features[held_out], labels[held_out])
@@ -155,8 +154,8 @@ def _fit(examples: DataFrame, training: Training) -> TwoViews:
     )
 
 
-def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
-    """The terms whose presence depends most clearly on the label, by the G-test."""
+def _telling_terms(examples: DataFrame) -> np.ndarray:
+    """All the terms whose presence clearly depends on the label, by the G-test."""
     rows, ones = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
@@ -172,6 +171,5 @@ def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .coalesce(_EXAMPLE_TASKS)
-        .orderBy(F.desc("evidence"), "term")
     )
-    return np.array([row.term for row in terms.take(training.vocabulary)], np.int32)
+    return np.array(sorted(row.term for row in terms.collect()), np.int32)

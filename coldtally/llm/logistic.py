@@ -1,5 +1,6 @@
 """Logistic regression on a bounded table of examples, and its calibration."""
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -15,17 +16,44 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
+@dataclass(frozen=True)
+class Indicators:
+    """A matrix of zeros and ones that stores only the ``rows`` and ``columns`` of its ones."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    shape: tuple[int, int]
+
+    def __getitem__(self, is_chosen: np.ndarray) -> "Indicators":
+        stays, renumbered = is_chosen[self.rows], np.cumsum(is_chosen) - 1
+        shape = np.count_nonzero(is_chosen), self.shape[1]
+        return Indicators(renumbered[self.rows[stays]], self.columns[stays], shape)
+
+    def row_sums(self, per_column: np.ndarray) -> np.ndarray:
+        """The matrix times a vector."""
+        return np.bincount(self.rows, per_column[self.columns], self.shape[0])
+
+    def column_sums(self, per_row: np.ndarray) -> np.ndarray:
+        """A vector times the matrix."""
+        return np.bincount(self.columns, per_row[self.rows], self.shape[1])
+
+
+Features = np.ndarray | Indicators
+
+
 class Logistic(NamedTuple):
     """A linear model of the log odds that a label is 1."""
 
     weights: np.ndarray
     bias: float
 
-    def __call__(self, features: np.ndarray) -> np.ndarray:
+    def __call__(self, features: Features) -> np.ndarray:
+        if isinstance(features, Indicators):
+            return features.row_sums(self.weights) + self.bias
         return np.einsum("ij,j->i", features, self.weights) + self.bias
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, penalty: float, prior: float = 0.0):
+    def fit(cls, features: Features, labels: np.ndarray, penalty: float, prior: float = 0.0):
         """Newton's method, with a squared ``penalty`` on each weight's distance from ``prior``."""
         penalties = np.append(np.full(features.shape[1], penalty), _BIAS_PENALTY)
         priors, weights = np.append(np.full(features.shape[1], prior), 0), np.zeros(len(penalties))
@@ -35,11 +63,11 @@ class Logistic(NamedTuple):
             misfit = np.sum(np.logaddexp(0, odds) - labels * odds)
             return misfit + penalties @ (candidate - priors) ** 2 / 2, odds
 
+        newton_step = _sparse_step if isinstance(features, Indicators) else _dense_step
         loss, odds = loss_and_odds(weights)
         for _ in range(30):
-            slope, curvature = _derivatives(features, labels, probability(odds))
-            slope += penalties * (weights - priors)
-            step, before = np.linalg.solve(curvature + np.diag(penalties), slope), loss
+            pull = penalties * (weights - priors)
+            step, before = newton_step(features, labels, probability(odds), penalties, pull), loss
             while (tried := loss_and_odds(weights - step))[0] > before:
                 step /= 2
             weights, (loss, odds) = weights - step, tried
@@ -47,7 +75,7 @@ class Logistic(NamedTuple):
                 break
         return cls(weights[:-1], weights[-1])
 
-    def calibrated(self, features: np.ndarray, labels: np.ndarray) -> "Logistic":
+    def calibrated(self, features: Features, labels: np.ndarray) -> "Logistic":
         """Rescaled so that its odds hold on examples that it was not fitted to (Platt, 1999)."""
         ones, zeros = np.sum(labels == 1), np.sum(labels == 0)
         softened = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
@@ -55,6 +83,44 @@ class Logistic(NamedTuple):
         return Logistic(self.weights * scale.weights[0], self.bias * scale.weights[0] + scale.bias)
 
 
+def _dense_step(
+    features: np.ndarray,
+    labels: np.ndarray,
+    predicted: np.ndarray,
+    penalties: np.ndarray,
+    pull: np.ndarray,
+) -> np.ndarray:
+    """Newton's step, where ``pull`` is the slope of the penalties."""
+    slope, curvature = _derivatives(features, labels, predicted)
+    return np.linalg.solve(curvature + np.diag(penalties), slope + pull)
+
+
+def _sparse_step(
+    features: Indicators,
+    labels: np.ndarray,
+    predicted: np.ndarray,
+    penalties: np.ndarray,
+    pull: np.ndarray,
+) -> np.ndarray:
+    """The same step by conjugate gradients, which need no table of all pairs of features."""
+
+    def per_weight(per_row: np.ndarray) -> np.ndarray:
+        return np.append(features.column_sums(per_row), per_row.sum())
+
+    variance, rest = predicted * (1 - predicted), per_weight(predicted - labels) + pull
+    step, direction, error = np.zeros(len(rest)), rest, rest @ rest
+    # What one step leaves unsolved is part of the next one's slope.
+    close_enough = 1e-4 * error
+    while error > close_enough:
+        change = features.row_sums(direction[:-1]) + direction[-1]
+        curved = per_weight(variance * change) + penalties * direction
+        length = error / (direction @ curved)
+        step, rest = step + length * direction, rest - length * curved
+        before, error = error, rest @ rest
+        direction = rest + error / before * direction
+    return step
+
+
 def _derivatives(
     features: np.ndarray, labels: np.ndarray, predicted: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -19,6 +19,7 @@ from coldtally.llm.batches import (
     utf8_of,
 )
 from coldtally.llm.columns import SPACES
+from coldtally.llm.logistic import Indicators
 
 #: The values of each metadata column are hashed to this many codes.
 CODES = 32
@@ -61,19 +62,21 @@ def view_slices(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Str
             codes = codes[len(texts) :]
 
 
-def term_matrix(terms: pa.ListArray, vocabulary: np.ndarray) -> np.ndarray:
+def term_matrix(terms: pa.ListArray, vocabulary: np.ndarray) -> Indicators:
     """One row per document, with a one for each term of the vocabulary that it has."""
     column = pc.index_in(terms.flatten(), pa.array(vocabulary)).fill_null(-1).to_numpy()
-    matrix = np.zeros((len(terms), len(vocabulary)), np.uint8)
-    matrix[owners_of(terms.offsets.to_numpy())[column >= 0], column[column >= 0]] = 1
-    return matrix
+    rows, columns = owners_of(terms.offsets.to_numpy())[column >= 0], column[column >= 0]
+    return Indicators(rows, columns.astype(np.intp), (len(terms), len(vocabulary)))
 
 
 def page_matrix(views: pa.StructArray, metadata: Sequence[str]) -> np.ndarray:
     """One row per document: its measures, then a one for each of its codes."""
     measures = views.field("measures").flatten().to_numpy().reshape(-1, _MEASURES)
     every_code = np.arange(CODES * len(metadata), dtype=np.int32)
-    return np.hstack([measures, term_matrix(views.field("codes"), every_code)])
+    ones = term_matrix(views.field("codes"), every_code)
+    codes = np.zeros(ones.shape, np.uint8)
+    codes[ones.rows, ones.columns] = 1
+    return np.hstack([measures, codes])
 
 
 def _describe(texts: pa.Array, codes: pa.Array) -> pa.StructArray:

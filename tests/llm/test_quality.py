@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coldtally.llm.co_training import Training
-from coldtally.llm.logistic import Logistic, probability
+from coldtally.llm.logistic import Indicators, Logistic, probability
 from coldtally.llm.quality import QualityClassifier
 from coldtally.llm.queries import corpus_table
 from tests.llm.support import (
@@ -33,6 +33,27 @@ def test_the_fit_and_its_calibration_recover_known_odds():
         assert [*model.weights, model.bias] == pytest.approx([2, -1, 0.5], abs=0.1)
 
 
+def test_the_sparse_fit_is_the_dense_one():
+    rng = np.random.default_rng(14)
+    dense = (rng.random((3000, 200)) < 0.05).astype(np.uint8)
+    labels = (rng.random(3000) < probability(dense @ rng.normal(size=200))).astype(int)
+    sparse, chosen = Indicators(*np.nonzero(dense), dense.shape), rng.random(3000) < 0.8
+    found, expected = (Logistic.fit(x[chosen], labels[chosen], 0.3)(x) for x in (sparse, dense))
+    assert found == pytest.approx(expected, abs=1e-3)
+
+
+def test_every_telling_word_gets_a_weight(spark):
+    rng, words = random.Random(15), [[f"{stem}{n}" for n in range(400)] for stem in ("ad", "fact")]
+    rows = [(n, " ".join(rng.sample(words[n % 2], 40)), "en", "web") for n in range(1000)]
+    labels = documents(spark, [(n, n % 2, 0) for n in range(1000)], LABELS)
+    docs = documents(spark, rows, PAGES)
+    classifier = QualityClassifier.train(docs, labels, Training(exchanges=0))
+    alone = [(n, word, "en", "web") for n, word in enumerate(["unseen", *words[0], *words[1]])]
+    scored = classifier.score(documents(spark, alone, PAGES)).orderBy("doc_id")
+    neutral, *scores = (row.content_score for row in scored.collect())
+    assert max(scores[:400]) < neutral < min(scores[400:])
+
+
 def test_held_out_labels_are_predicted(spark, data_dir):
     docs, labels = (corpus_table(spark, data_dir / "sf0.1", n) for n in ("documents", "labels"))
     unseen = F.pmod(F.hash("doc_id"), F.lit(3)) == 0
