@@ -104,14 +104,15 @@ def _candidates(deliveries: DataFrame, surplus: DataFrame, window_days: int) ->
 
     def sharing(part: str) -> tuple[DataFrame, DataFrame]:
         theirs = surplus.withColumn(part, F.col(f"registry_{part}")).where(F.col(part) != "")
-        return lookup(deliveries, theirs.select(part).distinct(), [part], "left_semi", hot), theirs
+        ours = lookup(deliveries, theirs.select(part).distinct(), [part], "left_semi", hot)
+        return pin(ours), theirs
 
-    same_order = within_one_edit(*sharing("code"), ["code"], "serial", "registry_serial")
-    same_serial = within_one_edit(*sharing("serial"), ["serial"], "code", "registry_code")
+    ours, theirs = sharing("serial")
+    same_order = within_one_edit(*sharing("code"), ["code"], "serial", "registry_serial", hot)
+    same_serial = within_one_edit(ours, theirs, ["serial"], "code", "registry_code", hot)
     mistyped = pin(union_all([same_order, same_serial.where("distance > 0")]))
 
     # A placeholder serial gives each delivery one row per day of the window, not one per pair.
-    ours, theirs = sharing("serial")
     alone = F.count("*") == 1
     filings = theirs.groupBy("filing", "serial", "registry_serial", "included_on").agg(
         *(F.when(alone, F.min(name)).alias(name) for name in (*_ENTRY[:2], "registry_code")),

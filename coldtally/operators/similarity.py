@@ -5,34 +5,66 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldtally.operators.joins import lookup, spread_join
+from coldtally.operators.skew import HotValues
+from coldtally.storage.scratch import pin
 
-def _with_deletions(rows: DataFrame, text: str, within: Sequence[str], place: str) -> DataFrame:
-    """Each row once for its whole text (place 0) and once for each character left out."""
-    at = F.col(place)
+#: A group with more right rows than this is searched by variants, and not row against row.
+FEW_ROWS = 32
+
+
+def _variants(rows: DataFrame, text: str, within: Sequence[str], side: str) -> DataFrame:
+    """A hash of each whole text (place 0), and one for each character left out."""
+    at = F.col(f"{side}_place")
     shortened = F.concat(F.left(text, at - 1), F.substr(text, at + 1))
-    return (
-        rows.where(F.length(text) > 0)
-        .withColumn(place, F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("_variant", F.xxhash64(*within, shortened))
+    places = rows.withColumn(f"{side}_place", F.explode(F.sequence(F.lit(0), F.length(text))))
+    return places.select(side, at, F.xxhash64(*within, shortened).alias("_variant"))
+
+
+def _sharing_a_variant(
+    left: DataFrame, right: DataFrame, within: Sequence[str], left_text: str, right_text: str
+) -> DataFrame:
+    """Pair the rows that may be one edit apart. Only hashes are repeated, never whole rows."""
+    left = left.withColumn("_left", F.xxhash64(*within, left_text))
+    right = right.withColumn("_right", F.xxhash64(*within, right_text))
+    met = (
+        _variants(left, left_text, within, "_left")
+        .join(_variants(right, right_text, within, "_right"), "_variant")
+        .where("_left_place = _right_place OR _left_place = 0 OR _right_place = 0")
+        .select("_left", "_right")
+        .distinct()
     )
+    return left.join(met.join(right, "_right"), [*within, "_left"]).drop("_left", "_right")
 
 
 def within_one_edit(
-    left: DataFrame, right: DataFrame, within: Sequence[str], left_text: str, right_text: str
+    left: DataFrame,
+    right: DataFrame,
+    within: Sequence[str],
+    left_text: str,
+    right_text: str,
+    hot: HotValues | None = None,
 ) -> DataFrame:
     """Pair rows with equal ``within`` columns whose non-empty texts have a ``distance`` of 0 or 1.
 
+    Where a group has few right rows, each is compared with its left rows, of which the ``hot``
+    ones are salted. In the other groups that would be quadratic.
+
     Two texts are one edit apart exactly if leaving out a character of one gives the other, or
     leaving out the same place in both gives the same. Joining on those variants scatters even the
     largest group over the cluster, and what meets in the join is a match or very nearly one.
     """
-    ours = _with_deletions(left, left_text, within, "_left_place")
-    theirs = _with_deletions(right, right_text, within, "_right_place")
+    sides = left.where(F.length(left_text) > 0), right.where(F.length(right_text) > 0)
+    sizes = sides[1].groupBy(*within).agg(F.count("*").alias("_rows"))
+    crowded = pin(sizes.where(F.col("_rows") > FEW_ROWS).select(*within))
+    few, many = (
+        [lookup(rows, crowded, within, how, hot) for rows in sides]
+        for how in ("left_anti", "left_semi")
+    )
     return (
-        ours.join(theirs, [*within, "_variant"])
-        .where("_left_place = _right_place OR _left_place = 0 OR _right_place = 0")
-        .drop("_variant", "_left_place", "_right_place")
-        .distinct()
+        spread_join(*few, within, "inner", hot)
+        .unionByName(_sharing_a_variant(*many, within, left_text, right_text))
         .withColumn("distance", F.levenshtein(left_text, right_text, 1))
         .where(F.col("distance") >= 0)
+        .distinct()
     )

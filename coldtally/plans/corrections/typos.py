@@ -10,6 +10,7 @@ from coldtally.operators.reconcile import Reconciliation, reconcile
 from coldtally.operators.similarity import within_one_edit
 from coldtally.plans.corrections.unmatched import Unmatched
 from coldtally.sources.tables import Source
+from coldtally.storage.scratch import pin
 from coldtally.vocabulary import PAIR
 
 
@@ -23,8 +24,9 @@ def _candidates(recon: Reconciliation) -> DataFrame:
     unmatched = Unmatched(recon)
     pending, surplus = side("stage", unmatched.pending), side("registry", unmatched.registry_only)
     orders = surplus.select("order_key").distinct()
-    pending = lookup(pending, orders, ["order_key"], "left_semi", recon.hot_keys)
-    near = within_one_edit(pending, surplus, ["order_key"], "stage_bare", "registry_bare")
+    pending = pin(lookup(pending, orders, ["order_key"], "left_semi", recon.hot_keys))
+    serials = "stage_bare", "registry_bare"
+    near = within_one_edit(pending, surplus, ["order_key"], *serials, recon.hot_keys)
     return near.select("order_key", "stage_logger", "registry_logger", "distance")
 
 

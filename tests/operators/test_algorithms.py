@@ -24,6 +24,24 @@ def test_one_edit_join_finds_what_comparing_all_finds(spark):
     assert rows_of(within_one_edit(left, right, ["g"], "a", "b")) == rows_of(expected)
 
 
+@pytest.mark.parametrize("groups", [1, 500])
+def test_one_edit_join_does_not_shuffle_a_row_for_each_of_its_characters(scattered, groups):
+    def shuffled_bytes() -> int:
+        context = scattered.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    # Random notes made up for the test, too long for the shuffle to compress their repeats.
+    draw, count, length = random.Random(3), 100, 70_000
+    texts = [(n % groups, draw.randbytes(10).hex()) for n in range(count)]
+    noted = [(*row, draw.randbytes(length)) for row in texts]
+    left = fixed_rows(scattered, noted, "g int, a string, note binary")
+    right = fixed_rows(scattered, [(g, text[1:]) for g, text in texts], "g int, b string")
+    before = shuffled_bytes()
+    assert len(within_one_edit(left, right, ["g"], "a", "b").collect()) == count
+    assert shuffled_bytes() - before < 6 * count * length
+
+
 @pytest.mark.parametrize("max_walk", [1, 20, 1_000])
 def test_matching_is_the_greedy_one_however_it_is_divided(spark, max_walk):
     draw = random.Random(2)
