@@ -56,14 +56,16 @@ def dashboard_refresh(
     deadline_days: int = defaults.DEADLINE_DAYS,
     run_time: datetime = defaults.RUN_TIME,
     source_name: str = defaults.SOURCE_NAME,
+    compression: str = "gzip",
     output: str | None = None,
 ) -> DataFrame:
     """Build the snapshot and make it the current one under ``<output>/snapshots``.
 
     It becomes current only after it has read back intact, and the previous one stays as a backup.
     Logs its counts, and returns the stored records; ``dataset`` tells ``stage`` from ``sla``.
+    JSON repeats every field name in every record, so the files get a ``compression``, or ``none``.
     """
-    recon = reconcile(spark, source).for_several_outputs(*records.SLA_LABELS)
+    recon = reconcile(spark, source).for_several_outputs(*records.SLA_LABELS, whole_rows=True)
     recent = recon.stage.where(records.is_since("collected_at", stage_min_date))
     seen, deliveries = Observation(), F.count_if("is_delivered").alias("delivered")
     shipments = recon.labelled(recon.with_status(recent)).observe(seen, deliveries)
@@ -71,7 +73,7 @@ def dashboard_refresh(
     items = items.where(records.is_since("delivery_time", sla_min_date))
     made = records.parameters(run_time, stage_min_date, sla_min_date, deadline_days)
 
-    store = SnapshotStore(output_folder(spark, output) / "snapshots")
+    store = SnapshotStore(output_folder(spark, output) / "snapshots", compression)
     counts = store.save(
         {
             "stage": shipments.select(records.stage_record()),

@@ -11,16 +11,23 @@ from coldtally.operators.tasks import side_by_side
 from coldtally.storage.commits import CommitLog, schema_text
 from coldtally.storage.paths import Location, OwnFolder
 
+# Repeated field names shrink well even at the fastest level.
+_QUICK_GZIP = {"zlib.compress.level": "BEST_SPEED"}
+
 
 class SnapshotError(RuntimeError):
     """A snapshot is missing, or did not read back as it was written."""
 
 
 class SnapshotStore:
-    """Every save makes a new version; earlier ones stay as backups."""
+    """Every save makes a new version; earlier ones stay as backups.
+
+    ``compression`` is the codec of the files that are saved. Versions with any codec can be read.
+    """
 
-    def __init__(self, root: Location):
+    def __init__(self, root: Location, compression: str = "none"):
         self.root = root
+        self._compression = compression
         self._log = CommitLog(root)
 
     def save(self, datasets: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -29,7 +36,8 @@ class SnapshotStore:
         Returns the number of records in each.
         """
         version = OwnFolder(self.root, "snapshot")
-        writes = [partial(_write_checked, rows, version / name) for name, rows in datasets.items()]
+        write = partial(_write_checked, compression=self._compression)
+        writes = [partial(write, rows, version / name) for name, rows in datasets.items()]
         try:
             counts = side_by_side(self.root.spark, writes)
         except Exception:
@@ -56,10 +64,11 @@ def _fingerprint(rows: DataFrame) -> list[Column]:
     return [F.count("*").alias("rows"), checksum.cast("string").alias("checksum")]
 
 
-def _write_checked(rows: DataFrame, folder: Location) -> int:
+def _write_checked(rows: DataFrame, folder: Location, compression: str) -> int:
     """Measure the rows on their way out, which costs no second pass, and again from the files."""
     written = Observation()
-    rows.observe(written, *_fingerprint(rows)).write.json(folder.path, ignoreNullFields=False)
+    writer = rows.observe(written, *_fingerprint(rows)).write.options(**_QUICK_GZIP)
+    writer.json(folder.path, compression=compression, ignoreNullFields=False)
     found = _read(folder, schema_text(rows)).agg(*_fingerprint(rows)).first().asDict()
     if found != written.get:
         raise SnapshotError(f"{folder} reads back as {found}, but {written.get} was written")
