@@ -1,6 +1,7 @@
 """The snapshot, the pages and the panels as they are stored."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from coldtally.plans.dashboard.publishing import site_pages_publish
 from coldtally.plans.dashboard.snapshot import dashboard_refresh
 from coldtally.sinks.snapshot import SnapshotStore
 from coldtally.sources.pages import SLA_FIELDS, STAGE_FIELDS
+from tests.support.plans import plans_of
 from tests.support.results import rows_of
 from tests.support.tables import at, page, registry, shipment, write_tables
 
@@ -66,6 +68,12 @@ def test_only_the_data_changes_and_reruns_agree(spark, scattered, source, folder
     assert files_in(Path(folder, "pages")) == files
 
 
+def test_records_are_shuffled_once_on_their_way_into_the_pages(scattered, source):
+    plans = plans_of(scattered, lambda: site_pages_publish(scattered, source))
+    [sorting] = [plan for plan in plans if "rangepartitioning" in plan]
+    assert len(re.findall(r"Exchange \w+\(.*section", sorting)) == 1
+
+
 def test_a_page_that_reads_back_damaged_holds_up_no_other(spark, tmp_path, folder, monkeypatch):
     pages = [(site, site, at("01-01"), page("{}")) for site in (1, 2, 3)]
     source, read = write_tables(tmp_path, dashboard_pages=pages), publishing.read_text_pieces
