@@ -1,22 +1,45 @@
 """Turning categories into model inputs."""
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline, Transformer
+from pyspark.ml.feature import CountVectorizer, FeatureHasher
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Weights per category seen, which keeps clashes rare, and the most that a model may have.
+#: Slots per category seen, which keeps clashes rare, and the most that a model may have.
 _ROOM = 4
 MAX_WEIGHTS = 2**22
 
 
-def hashed_categories(rows: DataFrame, columns: list[str]) -> FeatureHasher:
+class SlotNames(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Lists as ``slots`` the places that the ``hashed`` vector fills, each as often as it counts.
+
+    Every row also gets the empty name. Being constant it earns no weight, but it leaves a model
+    one input even if no row has a category.
+    """
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        def repeated(slot: Column, count: Column) -> Column:
+            return F.array_repeat(slot.cast("string"), count.cast("int"))
+
+        vector = F.unwrap_udt("hashed")
+        names = F.flatten(F.zip_with(vector["indices"], vector["values"], repeated))
+        return dataset.withColumn("slots", F.concat(F.array(F.lit("")), names))
+
+
+def hashed_categories(rows: DataFrame, columns: list[str]) -> Pipeline:
     """A step that hashes the columns' values into ``features``, sized for these rows.
 
     Hashing needs no list of sites or clients, so a model's size is bounded however many there
     are, and one that it has never seen is no error.
+
+    Most slots stay empty and could only get the weight 0. They are left out of ``features``, since
+    every pass of a fit collects one number for each feature.
     """
     categories = sum(rows.agg(*(F.approx_count_distinct(name, 0.1) for name in columns)).first())
-    weights = min(2 ** (_ROOM * categories).bit_length(), MAX_WEIGHTS)
-    return FeatureHasher(
-        inputCols=columns, categoricalCols=columns, outputCol="features", numFeatures=weights
+    slots = min(2 ** (_ROOM * categories).bit_length(), MAX_WEIGHTS)
+    hasher = FeatureHasher(
+        inputCols=columns, categoricalCols=columns, outputCol="hashed", numFeatures=slots
     )
+    filled = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=slots + 1)
+    return Pipeline(stages=[hasher, SlotNames(), filled])

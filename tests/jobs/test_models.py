@@ -9,6 +9,7 @@ from statistics import mean, median
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from coldtally.models.effects import adjusted_sla_rates
@@ -46,6 +47,15 @@ def test_late_scores_do_not_see_the_outcome(spark, messy):
     assert rows_of(after) == [(item, True, pytest.approx(score)) for item, _, score in before]
 
 
+def test_the_late_model_has_no_more_weights_than_categories(spark, tmp_path, folder):
+    stage = [shipment(f"P{n}", "AR1", "04-01", "04-03", site_id=n) for n in range(100)]
+    entries = registry(*((f"P{n}", "AR1", ("04-04", "04-20")[n % 2]) for n in range(100)))
+    source = write_tables(tmp_path, shipment_stage=stage, **entries)
+    late_registration_model(spark, source, output=folder.path)
+    # 100 sites, 100 clients, one value of each other input, and the constant.
+    assert 150 < PipelineModel.load((folder / "model").path).stages[-1].numFeatures <= 205
+
+
 def test_equipment_is_learned_from_serials(spark, sample, folder):
     loggers = rows_of(equipment_model(spark, sample, output=folder.path))
     assert [row[:3] for row in loggers] == exact(sample, equipment_model, "declared_equipment")
