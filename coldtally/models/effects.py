@@ -4,17 +4,20 @@ With W the items that each site shares with each client, the ridge solution x sa
 
     (diag(items + penalty) + W) x = on_time - mean * items
 
-The matrix is sparse, symmetric and diagonally dominant by the penalty. Conjugate gradients solve
-it, and no effect is off by more than the largest residual over the penalty.
+The matrix is sparse, symmetric and diagonally dominant by the penalty, so no effect is off by more
+than the largest residual over the penalty. A client's effect follows directly from those of its
+sites. Conjugate gradients therefore solve for the sites alone (the Schur complement), which takes
+far fewer steps than solving for both.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from contextlib import closing
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coldtally import defaults
 from coldtally.functions.text import or_empty
-from coldtally.operators.graph import both_ways
-from coldtally.operators.joins import union_all
+from coldtally.operators.joins import spread_join, union_all
 from coldtally.operators.reconcile import reconcile
 from coldtally.operators.skew import find_hot_values, salted, shuffle_partitions
 from coldtally.plans.sla.measures import item_counts
@@ -43,26 +46,68 @@ def adjusted_sla_rates(
         .sla_items("site_id", deadline_days=deadline_days)
         .groupBy("site_id", or_empty("client").alias("client"))
         .agg(*item_counts("items"))
-        .selectExpr("'site:' || site_id node", "'client:' || client other", "items", "on_time")
     )
     mean = cells.agg(F.sum("on_time") / F.sum("items")).first()[0]
-    surplus = F.col("on_time") - F.col("items") * (mean or 0.0)
-    links = both_ways(cells).withColumn("surplus", surplus)
-    return (
-        links.groupBy("node")
-        .agg(F.sum("items").alias("items"), (F.sum("on_time") / F.sum("items")).alias("raw_rate"))
-        .join(_solve(links, penalty), "node")
-        .withColumn("parts", F.split("node", ":", 2))
-        .selectExpr(
-            "parts[0] AS factor",
-            "parts[1] AS member",
-            "items",
-            "raw_rate",
-            "100 + 100 * effect AS adjusted_index",
-        )
+    totals = [
+        F.sum("items").alias("items"),
+        (F.sum("on_time") / F.sum("items")).alias("raw_rate"),
+        (F.sum("items") + penalty).alias("weight"),
+        (F.sum("on_time") - F.sum("items") * (mean or 0.0)).alias("surplus"),
+    ]
+    # The steps join and sum by a client's number, which is much quicker than by its name.
+    clients = cells.groupBy("client").agg(*totals)
+    clients = pin(clients.withColumn("client_no", F.monotonically_increasing_id()))
+    of_client = clients.selectExpr("client", "client_no", "weight", "surplus AS client_surplus")
+    links = spread_join(cells, of_client, ["client"], "inner", find_hot_values(cells, ["client"]))
+    links = pin(links.where(F.isnotnull("site_id")).drop("client"))
+    links = links.withColumn("share", F.col("items") / F.col("weight"))
+    sites = links.groupBy("site_id").agg(
+        *totals,
+        F.expr("sum(share * items) AS weight_of_clients"),
+        F.expr("sum(share * client_surplus) AS surplus_of_clients"),
+    )
+    sites = pin(sites)
+    unpin(cells)
+
+    effects = _solve(sites, links)
+    met = spread_join(links, effects, ["site_id"], "inner", find_hot_values(links, ["site_id"]))
+    explained = met.groupBy("client_no").agg(F.expr("sum(items * effect) AS explained"))
+    rest = (F.col("surplus") - F.zeroifnull("explained")) / F.col("weight")
+    return _rated(sites.join(effects, "site_id"), "site", "site_id", F.col("effect")).union(
+        _rated(clients.join(explained, "client_no", "left"), "client", "client", rest)
+    )
+
+
+def _rated(members: DataFrame, factor: str, name: str, effect: Column) -> DataFrame:
+    return members.select(
+        F.lit(factor).alias("factor"),
+        F.col(name).cast("string").alias("member"),
+        "items",
+        "raw_rate",
+        (100 + 100 * effect).alias("adjusted_index"),
     )
 
 
+class _Matrix:
+    """The ``entry`` of each link from a ``source`` to a ``target``, salted and partitioned once."""
+
+    def __init__(self, links: DataFrame, source: str, target: str, entry: str):
+        self._source, self._target = source, target
+        self._links = links.select(source, target, F.col(entry).alias("entry"))
+        self._hot = find_hot_values(links, [source], row_tag=target)
+        rows, _, keys = salted(self._links, self._links, [source], self._hot)
+        self._rows = rows.repartition(shuffle_partitions(links.sparkSession), *keys).persist()
+
+    def terms(self, vector: DataFrame) -> DataFrame:
+        """Each entry times its source's ``value``, by target. The hash join sorts no link."""
+        _, vector, keys = salted(self._links, vector, [self._source], self._hot)
+        met = self._rows.join(vector.hint("shuffle_hash"), keys)
+        return met.selectExpr(self._target, "entry * value AS value")
+
+    def close(self) -> None:
+        self._rows.unpersist()
+
+
 class _Steps:
     """Step sizes of conjugate gradients in the form that needs one reduction per step.
 
@@ -92,22 +137,24 @@ class _Steps:
         return keep, self._last[1]
 
 
-def _solve(links: DataFrame, penalty: float) -> DataFrame:
-    """Every node's ``effect``. The matrix product is a join and a sum.
+def _solve(sites: DataFrame, links: DataFrame) -> DataFrame:
+    """Every site's ``effect``. The matrix product is a join and a sum, to the clients and back.
 
-    The links are salted and partitioned once, so a step shuffles only one row per site and client.
-    Each step is stored in place of the one before it, and measured while it is written.
+    The links stay where they are, so a step shuffles only sums for sites and clients. Each step is
+    stored in place of the one before it, and measured while it is written.
     """
-    state = links.groupBy("node").agg(
-        (F.sum("items") + penalty).alias("diagonal"), F.sum("surplus").alias("residual")
+    state = sites.selectExpr(
+        "site_id",
+        "weight",
+        "weight - weight_of_clients AS diagonal",
+        "surplus - surplus_of_clients AS residual",
     )
     state = state.withColumns(dict.fromkeys(["effect", "direction", "change"], F.lit(0.0)))
-    if links.isEmpty():
-        return state.select("node", "effect")
+    if sites.isEmpty():
+        return state.select("site_id", "effect")
 
-    hot = find_hot_values(links, ["other"], row_tag="node")
-    matrix, _, keys = salted(links.select("node", "other", "items"), links, ["other"], hot)
-    matrix = matrix.repartition(shuffle_partitions(links.sparkSession), *keys).persist()
+    to_clients = _Matrix(links, "site_id", "client_no", "items")
+    to_sites = _Matrix(links, "client_no", "site_id", "share")
     residual, pushed = F.col("residual"), F.col("pushed")
     guess, steps, stored = residual / F.col("diagonal"), _Steps(), state
     totals = {
@@ -115,20 +162,20 @@ def _solve(links: DataFrame, penalty: float) -> DataFrame:
         "residual_by_guess": F.sum(residual * guess),
         "pushed_by_guess": F.sum(pushed * guess),
     }
-    try:
+    with closing(to_clients), closing(to_sites):
         while True:
-            guesses = state.select(F.col("node").alias("other"), guess.alias("guess"))
-            shares = matrix.join(salted(links, guesses, ["other"], hot)[1], keys)
-            shares = shares.selectExpr("node", "items * guess AS pushed")
-            parts = [state.withColumn("pushed", residual), shares]
+            terms = to_clients.terms(state.select("site_id", guess.alias("value")))
+            loads = terms.groupBy("client_no").agg(F.sum("value").alias("value"))
+            shares = to_sites.terms(loads).selectExpr("site_id", "-value AS pushed")
+            parts = [state.withColumn("pushed", F.col("weight") * guess), shares]
             sums = (F.sum(name).alias(name) for name in parts[0].columns[1:])
-            summed, seen = union_all(parts).groupBy("node").agg(*sums), Observation()
+            summed, seen = union_all(parts).groupBy("site_id").agg(*sums), Observation()
             measured = summed.observe(seen, *(total.alias(n) for n, total in totals.items()))
             earlier, stored = stored, pin(measured)
             unpin(earlier)
             largest, *products = map(seen.get.get, totals)
             if steps.arrived(largest):
-                return stored.select("node", "effect")
+                return stored.select("site_id", "effect")
             keep, length = steps.sizes(*products)
             direction, change = guess + keep * F.col("direction"), pushed + keep * F.col("change")
             moved = {
@@ -138,5 +185,3 @@ def _solve(links: DataFrame, penalty: float) -> DataFrame:
                 "residual": residual - length * change,
             }
             state = stored.withColumns(moved).drop("pushed")
-    finally:
-        matrix.unpersist()
